@@ -78,7 +78,7 @@ def login_failures_stream(
     time = F.col("ts")
 
     def step(delivery: Delivery) -> None:
-        clock = EventTime(delivery, delivery.cache(delivery.rows), delay)
+        clock = EventTime(delivery, delivery.rows, delay)
         in_time, late = divert(delivery.cache(clock.rows), time < F.col("watermark"))
         late_attempts.write(late, delivery.number)
         arrived = as_attempts(in_time.drop("watermark")).withColumn("is_judged", F.lit(False))

@@ -4,7 +4,7 @@ Rows without an id are left out at the scan; creations have none, so that also r
 Each job takes `receipts`, the source of the receipt log if that is not in `source` beside the orders.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.conditions import present
@@ -14,27 +14,29 @@ from millrace.operators.joins import band_join
 from millrace.operators.process import Handler, co_process
 from millrace.operators.ranking import first_per_key
 from millrace.operators.routing import union_all
-from millrace.sinks.tables import AppendTable, publish
+from millrace.sinks.tables import publish
 from millrace.sources.files import read_log
 from millrace.streaming.delivery import Delivery
+from millrace.streaming.history import History
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
 
 _PAYMENT = {"seq": "order_seq", "tx_id": "tx_id", "order_id": "order_id", "ts": "pay_ts"}
 _RECEIPT = {"seq": "receipt_seq", "tx_id": "tx_id", "pay_channel": "pay_channel", "ts": "receipt_ts"}
+_REPORT = ("order_seq", "receipt_seq", "status", "tx_id", "order_id", "pay_ts", "pay_channel", "receipt_ts")
 
 # The state of a transaction id: the payment or the receipt that waits for a partner.
 _WAITING = "order_seq bigint, order_id bigint, receipt_seq bigint, pay_channel string"
 _NOBODY = (None, None, None, None)
 
 
-def _with_id(rows: DataFrame, names: dict[str, str]) -> DataFrame:
-    return rows.where(F.col("tx_id") != "").withColumnsRenamed(names)
+def _has_id() -> Column:
+    return F.col("tx_id") != ""
 
 
 def _read_sides(spark: SparkSession, source: str, receipts: str | None) -> tuple[DataFrame, DataFrame]:
     return (
-        _with_id(read_log(spark, source, ORDERS, *_PAYMENT), _PAYMENT),
-        _with_id(read_log(spark, receipts or source, RECEIPTS, *_RECEIPT), _RECEIPT),
+        read_log(spark, source, ORDERS, *_PAYMENT).where(_has_id()).withColumnsRenamed(_PAYMENT),
+        read_log(spark, receipts or source, RECEIPTS, *_RECEIPT).where(_has_id()).withColumnsRenamed(_RECEIPT),
     )
 
 
@@ -118,35 +120,44 @@ def reconcile_payments_stream(
 ) -> DataFrame:
     """Match a payment stream with a receipt stream within half an hour either way.
 
-    A match is published with its second row. No row is too late, so what stays unmatched is known only when
-    the input ends.
+    A match is published with its second row. No row is too late, so every row must be kept, and what stays
+    unmatched is known only when the input ends. That history lies in a table rather than in the state store,
+    and a delivery reads only the part of it that is near in time.
     """
     job = StreamJob(spark, output, options)
-    results, arrivals = job.append_table("reconciliation"), AppendTable(job.state / "arrivals")
-    paid = _with_id(job.read(source, ORDERS, *_PAYMENT).where(present("ts")), _PAYMENT)
-    received = _with_id(job.read(receipts or source, RECEIPTS, *_RECEIPT).where(present("ts")), _RECEIPT)
-    matched = band_join(paid, received, ["tx_id"], "pay_ts", "receipt_ts", within)
-    # Every row also travels on its own, under the status that it gets if no partner ever comes.
-    stream = union_all({"matched": matched, "no_receipt": paid, "no_payment": received}, "status", pad=True)
-    columns = ["order_seq", "receipt_seq", "status", "tx_id", "order_id", "pay_ts", "pay_channel", "receipt_ts"]
-    is_match = F.col("status") == "matched"
+    results, history = job.append_table("reconciliation"), History(job.state / "history", "ts")
 
     def step(delivery: Delivery) -> None:
         if delivery.is_last and delivery.number:
-            matches = results.read_batches(range(delivery.number))
-            results.write(_without_partner(arrivals.read(), matches), delivery.number)
-            return
-        rows = delivery.cache(delivery.rows)
-        results.write(rows.where(is_match), delivery.number)
-        arrivals.write(rows.where(~is_match), delivery.number)
-
-    job.run(stream.select(*columns), step, flush=True)
+            report = _without_partner(history.read(), results.read_batches(range(delivery.number)))
+        else:
+            report = _new_matches(history.add(delivery, reach=within), within)
+        results.write(report.select(*_REPORT), delivery.number)
+
+    paid = job.read(source, ORDERS, *_PAYMENT).withColumnRenamed("seq", "order_seq")
+    received = job.read(receipts or source, RECEIPTS, *_RECEIPT).withColumnRenamed("seq", "receipt_seq")
+    both = paid.unionByName(received, allowMissingColumns=True)
+    job.run(both.where(_has_id() & present("ts")), step, flush=True)
     return results.read()
 
 
-def _without_partner(arrivals: DataFrame, matches: DataFrame) -> DataFrame:
+def _split_sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    payments = rows.where(present("order_seq")).drop("receipt_seq", "pay_channel")
+    receipts = rows.where(present("receipt_seq")).drop("order_seq", "order_id")
+    return (
+        payments.withColumnsRenamed({"ts": "pay_ts", "is_new": "is_new_payment"}),
+        receipts.withColumnsRenamed({"ts": "receipt_ts", "is_new": "is_new_receipt"}),
+    )
+
+
+def _new_matches(rows: DataFrame, within: int) -> DataFrame:
+    pairs = band_join(*_split_sides(rows), ["tx_id"], "pay_ts", "receipt_ts", within)
+    return pairs.where(F.col("is_new_payment") | F.col("is_new_receipt")).withColumn("status", F.lit("matched"))
+
+
+def _without_partner(rows: DataFrame, matches: DataFrame) -> DataFrame:
     payments, receipts = (
-        arrivals.where(present(seq)).join(matches.select(seq).distinct(), seq, "left_anti")
-        for seq in ("order_seq", "receipt_seq")
+        side.join(matches.select(seq).distinct(), seq, "left_anti")
+        for side, seq in zip(_split_sides(rows), ("order_seq", "receipt_seq"))
     )
-    return payments.unionByName(receipts)
+    return union_all({"no_receipt": payments, "no_payment": receipts}, "status", pad=True)

@@ -102,7 +102,7 @@ def bounded_flush(
     windows = job.append_table("reading_counts")
 
     def step(delivery: Delivery) -> None:
-        closed = close_counts(EventTime(delivery, delivery.cache(delivery.rows), delay), size, SENSOR)
+        closed = close_counts(EventTime(delivery, delivery.rows, delay), size, SENSOR)
         windows.write(_as_readings(closed).withColumn("at_end", F.lit(delivery.is_last)), delivery.number)
 
     job.run(stream_readings(job, source, *_TIMED), step, flush=True)
@@ -124,7 +124,7 @@ def late_side_output(
     counts, late_readings = job.upsert_table("reading_counts", ["id", "window_start"]), job.append_table("late_readings")
 
     def step(delivery: Delivery) -> None:
-        clock = EventTime(delivery, delivery.cache(delivery.rows), delay)
+        clock = EventTime(delivery, delivery.rows, delay)
         late = delivery.cache(clock.rows).where(is_late(size, grace=grace)).drop("watermark")
         late_readings.write(late.withColumn("window_end", F.timestamp_seconds(window_end("ts", size))), delivery.number)
         counts.write(_as_readings(close_counts(clock, size, SENSOR, grace)), delivery.number)

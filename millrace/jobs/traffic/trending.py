@@ -54,7 +54,7 @@ def hot_items_stream(
     rankings = job.append_table("hot_items")
 
     def step(delivery: Delivery) -> None:
-        clock = EventTime(delivery, delivery.cache(delivery.rows), delay)
+        clock = EventTime(delivery, delivery.rows, delay)
         views = clock.rows.where(present("item_id"))
         spans = windows.spans(views, ["item_id"], watermark="watermark", click_count=F.lit(1))
         rankings.write(close_rankings(clock, spans, windows, ["item_id"], "click_count", top), delivery.number)

@@ -8,12 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.plans.joins import lookup
+from millrace.plans.thresholds import LOCAL_EDGES
 from millrace.storage import materialize
 
-# Session setting: once the graph has shrunk to this many edges, one task finishes it.
-LOCAL_EDGES_SETTING = "spark.millrace.components.localEdges"
-_LOCAL_EDGES = 250_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every `node` linked to another by `edges` (columns `a` and `b`), a `label` unique to its component.
@@ -22,10 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph by a constant factor whatever its diameter, so the number of passes is logarithmic (Boegeholz,
     Brand and Todor, "In-database connected component analysis", 2020).
     """
-    limit = int(edges.sparkSession.conf.get(LOCAL_EDGES_SETTING, str(_LOCAL_EDGES)))
     edges = _simplify(edges)
     merges: list[DataFrame] = []
-    while edges.count() > limit:
+    while edges.count() > LOCAL_EDGES.of(edges):
         merges.append(materialize(_choose_neighbours(edges, seed=len(merges))))
         edges = _simplify(_relabel(materialize(_relabel(edges, "a", merges[-1]).distinct()), "b", merges[-1]))
     labels = edges.coalesce(1).mapInArrow(_label_locally, "node bigint, label bigint")

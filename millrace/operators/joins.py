@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import at_most_after, window_number
+from millrace.plans.joins import salted_join
 
 
 def band_join(
@@ -13,13 +14,13 @@ def band_join(
 ) -> DataFrame:
     """The pairs with equal keys whose times differ by at most `within`, for two tables or two streams.
 
-    A stretch of time is part of the join key. A key that keeps recurring is thereby spread over tasks, and
-    a row is compared only with rows near it in time instead of with the key's whole history.
+    A stretch of time is part of the join key, so a row is compared only with rows near it in time instead of
+    with the key's whole history.
     """
     width, time = 2 * within + 1, F.col(right_time)
     reachable = F.sequence(window_number(time - within, width), window_number(time + within, width))
-    pairs = left.withColumn("_stretch", window_number(left_time, width)).join(
-        right.withColumn("_stretch", F.explode(reachable)), [*keys, "_stretch"]
-    )
+    left = left.withColumn("_stretch", window_number(left_time, width))
+    right, keys = right.withColumn("_stretch", F.explode(reachable)), [*keys, "_stretch"]
+    pairs = left.join(right, keys) if left.isStreaming or right.isStreaming else salted_join(left, right, keys)
     is_near = at_most_after(F.greatest(left_time, right_time), F.least(left_time, right_time), within)
     return pairs.where(is_near).drop("_stretch")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from millrace.functions.conditions import present
 from millrace.functions.times import MICROS, window_end, window_number, window_start
 from millrace.operators.ordered import OrderedLog, Running
+from millrace.operators.progress import with_earlier_maximum
 from millrace.operators.rolling import rolling
 from millrace.plans.joins import lookup
 from millrace.storage import materialize
@@ -34,7 +35,7 @@ def with_watermark(
     before this part of the log. Rows that differ in the `per` columns belong to separate logs.
     """
     progress = F.col(time) if announces is None else F.when(announces, F.col(time))
-    marked = OrderedLog.of(rows, per, (order,)).with_earlier(watermark=Running.max(progress)).rows
+    marked = with_earlier_maximum(rows, progress, "watermark", per, order)
     return marked.withColumn("watermark", F.greatest("watermark", F.lit(start)) - delay)
 
 

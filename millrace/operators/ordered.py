@@ -47,9 +47,14 @@ class OrderedLog:
     _distributed: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str] = (), order: Sequence[str] = ("seq",)) -> "OrderedLog":
-        """Order `rows` by integer columns that are unique within a key. No keys means one order for all."""
-        slicing = Slicing.plan(rows, keys, order)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str] = (), order: Sequence[str] = ("seq",), total: int | None = None
+    ) -> "OrderedLog":
+        """Order `rows` by integer columns that are unique within a key. No keys means one order for all.
+
+        This counts the rows, unless their `total` is given, and samples them.
+        """
+        slicing = Slicing.plan(rows, keys, order, total)
         return cls(slicing.label(rows), slicing)
 
     @classmethod

@@ -5,8 +5,8 @@ once the state at the start of each is known. Those states are found in one of t
 
 * Logic with a `merge` function runs each slice from the initial state, and the results are merged.
 * Other logic is run on a guess. Most of it forgets its past within a few records, so each slice is run from
-  the state in which the slice before it last ended, until no end state changes (Mytkowicz, Musuvathi and
-  Schulte, "Data-parallel finite-state machines", 2014).
+  the state in which the slice before it last ended, until every slice starts exactly where the one before
+  ends (after Mytkowicz, Musuvathi and Schulte, "Data-parallel finite-state machines", 2014).
 
 Only if the guesses do not settle is each key streamed through a single task, in bounded memory.
 """
@@ -17,9 +17,10 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.operators.records import flat_map_groups, map_partitions, to_groups
+from millrace.operators.records import BATCH_ROWS, flat_map_groups, to_groups
 from millrace.plans.slices import KEY_HASH, SLICE, Slicing
 from millrace.storage import materialize
 
@@ -27,6 +28,7 @@ Handler = Callable[[tuple, tuple, tuple], tuple[tuple, Iterable[tuple]]]
 
 STATE = "_state"
 _EMITTED = "_emitted"
+_END = "_end"
 _GUESSES = 3
 
 
@@ -34,7 +36,7 @@ _GUESSES = 3
 class KeyedLogic:
     """`handle(key, state, record)` returns the key's new state and the rows to emit; it has no side effects.
 
-    States and emitted rows are tuples in the order of their schemas. `merge(earlier, later)` is optional: it
+    States and emitted rows are tuples of plain values in the order of their schemas. `merge(earlier, later)` is optional: it
     gives the state after two successive parts of a key, from the states that each alone would leave.
     """
 
@@ -54,15 +56,15 @@ class Outcome:
 
     @property
     def emitted(self) -> DataFrame:
-        return self.rows.where(F.col(STATE).isNull()).select(f"{_EMITTED}.*")
+        return _unpack(self.rows, _EMITTED)
 
     @property
     def states(self) -> DataFrame:
         """The keys and their `STATE` after their last record."""
-        ends = self.rows.where(F.col(STATE).isNotNull())
+        ends = _unpack(self.rows, _END)
         if SLICE in ends.columns:
             return ends.groupBy(*self.keys).agg(F.max_by(STATE, SLICE).alias(STATE))
-        return ends.select(*self.keys, STATE)
+        return ends
 
 
 def process_by_key(
@@ -133,28 +135,47 @@ def _walk(labelled: DataFrame, slicing: Slicing, logic: KeyedLogic, emit: bool,
     """Run the logic over every group of the slicing."""
     group, key_start = slicing.group, len(slicing.group) - len(slicing.keys)
     columns = [name for name in labelled.columns if name not in (*group, STATE)] + [STATE]
-    schema = labelled.select(*group, STATE).schema.toNullable().add(_EMITTED, StructType.fromDDL(logic.output_schema))
-    padding = (None,) * (len(group) + 1)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    end = labelled.select(*group, STATE).schema.toNullable()
+    schema = StructType().add(_EMITTED, StructType.fromDDL(logic.output_schema)).add(_END, end)
+    emitted_type, end_type = to_arrow_schema(schema).types
+
+    def pack(emitted: list[tuple], ends: list[tuple]) -> pa.RecordBatch:
+        """Take both lists' contents into one batch, side by side, with the shorter one padded."""
+        arrays = [pa.array(emitted, emitted_type), pa.array(ends, end_type)]
+        emitted.clear()
+        ends.clear()
+        length = max(map(len, arrays))
+        padded = [pa.concat_arrays([array, pa.nulls(length - len(array), array.type)]) for array in arrays]
+        return pa.RecordBatch.from_arrays(padded, [_EMITTED, _END])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        handle, emitted, ends = logic.handle, [], []
         for values, records in to_groups(batches, group, columns):
             key, state = values[key_start:], logic.initial
             for record in records:
                 if record[-1] is not None:
                     state = tuple(record[-1].values())
                     continue
-                state, results = logic.handle(key, state, record)
-                if emit:
-                    for result in results:
-                        yield *padding, result
+                state, results = handle(key, state, record)
+                if emit and results:
+                    emitted += results
+                    if len(emitted) >= BATCH_ROWS:
+                        yield pack(emitted, ends)
             if with_states:
-                yield *values, state, None
+                ends.append((*values, state))
+                if len(ends) >= BATCH_ROWS:
+                    yield pack(emitted, ends)
+        yield pack(emitted, ends)
+
+    return slicing.sort(labelled).mapInArrow(run, schema)
 
-    return map_partitions(slicing.sort(labelled), run, schema)
+
+def _unpack(walked: DataFrame, column: str) -> DataFrame:
+    return walked.where(F.col(column).isNotNull()).select(f"{column}.*")
 
 
 def _end_states(hot_rows: DataFrame, slicing: Slicing, logic: KeyedLogic) -> DataFrame:
-    return _walk(hot_rows, slicing, logic, emit=False, with_states=True).drop(_EMITTED)
+    return _unpack(_walk(hot_rows, slicing, logic, emit=False, with_states=True), _END)
 
 
 def _merged_starts(hot_rows: DataFrame, slicing: Slicing, logic: KeyedLogic) -> DataFrame:
@@ -171,12 +192,18 @@ def _merged_starts(hot_rows: DataFrame, slicing: Slicing, logic: KeyedLogic) ->
 
 
 def _settled_starts(hot_rows: DataFrame, slicing: Slicing, logic: KeyedLogic) -> DataFrame | None:
-    previous = F.lag(STATE).over(Window.partitionBy(KEY_HASH, *slicing.keys).orderBy(SLICE))
-    ends = materialize(_end_states(hot_rows, slicing, logic))
+    slices = Window.partitionBy(KEY_HASH, *slicing.keys).orderBy(SLICE)
+    start, end = F.col("_start"), F.col(STATE)
+    # A slice that left its state untouched is expected to pass on whatever it is given.
+    changed = F.when(~end.eqNullSafe(start), end)
+    guess = F.last(changed, ignorenulls=True).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
+    runs = materialize(_end_states(hot_rows, slicing, logic)).withColumn("_start", F.lit(None))
     for _ in range(_GUESSES):
-        starts = ends.withColumn(STATE, previous).where(F.col(STATE).isNotNull())
-        started = hot_rows.unionByName(starts, allowMissingColumns=True)
-        guessed, ends = ends, materialize(_end_states(started, slicing, logic))
-        if ends.exceptAll(guessed).isEmpty():
+        starts = runs.select(*slicing.group, guess.alias(STATE)).where(F.col(STATE).isNotNull())
+        ends = _end_states(hot_rows.unionByName(starts, allowMissingColumns=True), slicing, logic)
+        both = ends.unionByName(starts.withColumnRenamed(STATE, "_start"), allowMissingColumns=True)
+        runs = materialize(both.groupBy(*slicing.group).agg(F.max(start).alias("_start"), F.max(end).alias(STATE)))
+        if runs.select(start.eqNullSafe(F.lag(end).over(slices)).alias("fits")).where("NOT fits").isEmpty():
             return starts
     return None

@@ -11,13 +11,13 @@ from millrace.operators.rolling import rolling
 from millrace.operators.sliding import FIRST, LAST, SlidingWindows, add_up, clip
 from millrace.plans.joins import lookup
 from millrace.plans.slices import key_hash
+from millrace.plans.thresholds import RANKED_PAIRS
 from millrace.session import shuffle_partitions
 
-# Session setting: with fewer (row, window) pairs per task than this, ranking them all is the faster way.
-SHORTLIST_SETTING = "spark.millrace.ranking.shortlistAbove"
-_SHORTLIST_ABOVE = 500_000
-
-_LEADERS_PER_RANK = 20
+# How many leading keys are noted per stretch of time. More prove more shortlists, and a larger log affords more.
+_MIN_LEADERS_PER_RANK = 20
+_MAX_LEADERS = 1_000
+_ROWS_PER_LEADER = 4_000
 
 
 def top_per_group(
@@ -52,32 +52,36 @@ def top_per_window(
     Ties go to the smaller key. Weights must not be negative. `spans` is read up to three times. Returns
     `window_end`, `rank`, the keys and the totals of all weights.
     """
-    spark = spans.sparkSession
-    budget = shuffle_partitions(spark) * int(spark.conf.get(SHORTLIST_SETTING, str(_SHORTLIST_ABOVE)))
+    budget = shuffle_partitions(spans.sparkSession) * RANKED_PAIRS.of(spans)
     group = list(keys)
-    if windows.overlap >= 4 and spans.count() * windows.overlap > budget:
-        spans = _contenders(spans, windows, keys, by, limit)
+    if windows.overlap >= 4 and (rows := spans.count()) * windows.overlap > budget:
+        leaders = max(limit, min(_MAX_LEADERS, max(_MIN_LEADERS_PER_RANK * limit, rows // _ROWS_PER_LEADER)))
+        spans = _contenders(spans, _shortlists(spans, windows, keys, by, limit, leaders), windows, keys)
         group.append("_block")
     totals = windows.totals(add_up(spans, group), group).drop("_block").where(F.col(by) > 0)
     ranked = top_per_group(totals, ["window_end"], [F.desc(by), *keys], limit)
     return ranked.select("window_end", "rank", *totals.columns[1:])
 
 
-def _contenders(spans: DataFrame, windows: SlidingWindows, keys: Sequence[str], by: str, limit: int) -> DataFrame:
+def _block_length(windows: SlidingWindows) -> int:
+    """The longest block of windows such that every whole span covers one."""
+    return windows.overlap // 2
+
+
+def _contenders(spans: DataFrame, shortlists: DataFrame, windows: SlidingWindows, keys: Sequence[str]) -> DataFrame:
     """Cut spans into blocks of windows and drop the pieces of keys that provably cannot rank in a block."""
-    length = windows.overlap // 2
-    block = F.col("_block")
+    length, block = _block_length(windows), F.col("_block")
     touched = F.sequence(window_number(FIRST, length), window_number(LAST, length))
     pieces = spans.withColumn("_block", F.explode(touched))
-    listed = lookup(pieces, _shortlists(spans, windows, length, keys, by, limit), ["_block"])
+    listed = lookup(pieces, shortlists, ["_block"])
     kept = listed.where(F.col("_shortlist").isNull() | F.array_contains("_shortlist", key_hash(keys)))
     return clip(kept.drop("_shortlist"), block * length, (block + 1) * length - 1)
 
 
 def _shortlists(
-    spans: DataFrame, windows: SlidingWindows, length: int, keys: Sequence[str], by: str, limit: int
+    spans: DataFrame, windows: SlidingWindows, keys: Sequence[str], by: str, limit: int, leaders_per_cell: int
 ) -> DataFrame:
-    """Hashes of the keys that can rank in each block of `length` windows, for the blocks where that is known.
+    """Hashes of the keys that can rank in each block of windows, for the blocks where that is known.
 
     This is the threshold argument of Cao and Wang, "Efficient top-k query calculation in distributed
     networks" (2004). Spans are summed per key and per block in which they end, and the leaders of each such
@@ -85,7 +89,7 @@ def _shortlists(
     all its windows. A key that leads no cell near the block has at most the sum of the cells' cutoffs.
     Where that sum is not below the floor, the block gets no shortlist and all its keys are ranked.
     """
-    leaders_per_cell = _LEADERS_PER_RANK * limit
+    length = _block_length(windows)
     reach = -(-(windows.overlap - 1) // length)
     cell = F.col("_cell")
     covers_previous = F.col(FIRST) <= (cell - 1) * length

@@ -6,9 +6,11 @@ Python in Arrow batches. Prefer column expressions wherever they can state the l
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, groupby, islice, repeat
+from functools import partial
+from itertools import chain, groupby, islice, pairwise, repeat
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -17,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from millrace.plans.slices import Slicing
 
-_BATCH_ROWS = 10_000
+BATCH_ROWS = 10_000
 
 
 class TaskFunction:
@@ -34,6 +36,15 @@ class TaskFunction:
         """Called once after the task's last record, also after an error."""
 
 
+def run_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """For each row, whether it begins a run of rows with equal keys."""
+    starts = np.arange(batch.num_rows) == 0
+    for key in keys:
+        codes = batch.column(key).dictionary_encode(null_encoding="encode").indices.to_numpy()
+        starts[1:] |= codes[1:] != codes[:-1]
+    return starts
+
+
 def to_tuples(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
     """The given columns of an Arrow batch, row by row."""
     if not columns:
@@ -42,29 +53,48 @@ def to_tuples(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
 
 
 def _to_list(values: pa.Array) -> list:
-    # The way through numpy is far faster, but would turn null numbers into NaN.
-    if pa.types.is_string(values.type) or (pa.types.is_integer(values.type) and not values.null_count):
+    """`values.to_pylist()`, several times faster for the common types."""
+    if values.null_count:
+        filled = np.full(len(values), None)
+        filled[values.is_valid().to_numpy(zero_copy_only=False)] = np.fromiter(_to_list(values.drop_null()), object)
+        return filled.tolist()
+    if pa.types.is_string(values.type) or pa.types.is_integer(values.type) or pa.types.is_boolean(values.type):
         return values.to_numpy(zero_copy_only=False).tolist()
     if pa.types.is_timestamp(values.type):
-        encoded = values.dictionary_encode(null_encoding="encode")
+        encoded = values.dictionary_encode()
         return list(map(encoded.dictionary.to_pylist().__getitem__, _to_list(encoded.indices)))
     return values.to_pylist()
 
 
+def _record_maker(columns: Sequence[str]) -> Callable[[tuple], tuple]:
+    return partial(tuple.__new__, namedtuple("Record", columns, rename=True))
+
+
 def to_records(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[tuple]:
     """Arrow batches as named tuples."""
-    make = namedtuple("Record", columns, rename=True)._make
-    return chain.from_iterable(map(make, to_tuples(batch, columns)) for batch in batches)
+    return map(_record_maker(columns), chain.from_iterable(to_tuples(batch, columns) for batch in batches))
 
 
 def to_groups(
     batches: Iterable[pa.RecordBatch], group: Sequence[str], columns: Sequence[str]
 ) -> Iterator[tuple[tuple, Iterator[tuple]]]:
     """Arrow batches sorted by `group` as pairs of a group's values and an iterator over its records."""
-    make = namedtuple("Record", columns, rename=True)._make
-    pairs = (zip(to_tuples(batch, group), map(make, to_tuples(batch, columns))) for batch in batches)
-    for values, members in groupby(chain.from_iterable(pairs), itemgetter(0)):
-        yield values, map(itemgetter(1), members)
+    make = _record_maker(columns)
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, list[tuple]]]:
+        records, starts = list(map(make, to_tuples(batch, columns))), np.flatnonzero(run_starts(batch, group))
+        pieces = (records[start:end] for start, end in pairwise([*starts.tolist(), len(records)]))
+        return zip(to_tuples(batch.take(starts), group), pieces)
+
+    for values, pieces in groupby(chain.from_iterable(map(runs, batches)), itemgetter(0)):
+        yield values, chain.from_iterable(map(itemgetter(1), pieces))
+
+
+def to_batches(results: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Tuples as Arrow batches."""
+    results, row_type = iter(results), pa.struct(schema)
+    while chunk := list(islice(results, BATCH_ROWS)):
+        yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
 
 def map_partitions(
@@ -72,18 +102,8 @@ def map_partitions(
 ) -> DataFrame:
     """Turn each task's Arrow batches into any number of tuples of `schema`."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    row_type = pa.struct(to_arrow_schema(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(function(batches))
-        try:
-            while chunk := list(islice(results, _BATCH_ROWS)):
-                yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
-        finally:
-            if hasattr(results, "close"):
-                results.close()
-
-    return rows.mapInArrow(run, schema)
+    arrow_schema = to_arrow_schema(schema)
+    return rows.mapInArrow(lambda batches: to_batches(function(batches), arrow_schema), schema)
 
 
 def map_records(rows: DataFrame, function: Callable[[tuple], tuple], schema: str) -> DataFrame:
@@ -104,16 +124,16 @@ def flat_map_records(rows: DataFrame, function: Callable[[tuple], Iterable[tuple
 
 def map_in_tasks(rows: DataFrame, function: TaskFunction, schema: str) -> DataFrame:
     """One result for each record of a table or stream, between the function's setup and teardown."""
-    columns = rows.columns
+    columns, arrow_schema = rows.columns, to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function.setup(TaskContext.get())
         try:
-            yield from map(function.map, to_records(batches, columns))
+            yield from to_batches(map(function.map, to_records(batches, columns)), arrow_schema)
         finally:
             function.teardown()
 
-    return map_partitions(rows, run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def flat_map_groups(

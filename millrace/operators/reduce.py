@@ -12,12 +12,12 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.operators.records import run_starts
 from millrace.plans.slices import KEY_HASH, SLICE, Slicing
 
 Fields = Mapping[str, Any]
@@ -158,11 +158,7 @@ def _reduce_runs(batch: pa.RecordBatch, keys: Sequence[str], combine: Combine) -
 def _places(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """Each row's place, from 0, within its run of equal keys."""
     index = np.arange(batch.num_rows)
-    starts_run = np.zeros(batch.num_rows, bool)
-    for key in keys:
-        codes = pc.dictionary_encode(batch.column(key), null_encoding="encode").indices.to_numpy()
-        starts_run[1:] |= codes[1:] != codes[:-1]
-    return index - np.maximum.accumulate(index * starts_run)
+    return index - np.maximum.accumulate(index * run_starts(batch, keys))
 
 
 def _combine_into(values: pa.RecordBatch, earlier: np.ndarray, later: np.ndarray, combine: Combine) -> pa.RecordBatch:

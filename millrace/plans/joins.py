@@ -1,20 +1,22 @@
-"""Attaching one row per key to a log in which some keys are hot."""
+"""Joins in which some keys are hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.plans.slices import KEY_HASH, hash_among, key_hash, sample_log
+from millrace.plans.slices import KEY_HASH, Sample, hash_among, key_hash, sample_log
+from millrace.plans.thresholds import BROADCAST_BYTES
 from millrace.storage import materialize_with_size
 
-# Session setting: the largest table, in compressed bytes, that `lookup` broadcasts.
-BROADCAST_BYTES_SETTING = "spark.millrace.lookup.broadcastBytes"
-_BROADCAST_BYTES = 16 * 2**20
 _BROADCAST_ROWS = 2_000_000
+_MAX_PARTS = 1_024
 
-_SALT = "_salt"
-_MAX_SALTS = 1_024
+
+def measure(table: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize `table`, and tell whether its real size allows a broadcast."""
+    table, size = materialize_with_size(table)
+    return table, size <= BROADCAST_BYTES.of(table) and table.count() <= _BROADCAST_ROWS
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,19 +25,35 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     The table is computed first and broadcast only if it proves to be small. Otherwise both sides are
     shuffled, with the rows of hot keys, null included, spread over many tasks.
     """
-    table, size = materialize_with_size(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-    if size <= limit and table.count() <= _BROADCAST_ROWS:
+    table, is_small = measure(table)
+    if is_small:
         return rows.join(F.broadcast(table), list(keys), how)
+    rows, table, salts = _spread_hot_keys(rows, table, keys, sample_log(rows, keys), "_salt")
+    return rows.join(table, [*keys, *salts], how).drop(*salts)
+
 
-    sample = sample_log(rows, keys)
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two large tables, in either or both of which a key may be hot."""
+    left_sample, right_sample = sample_log(left, keys), sample_log(right, keys)
+    left, right, left_salts = _spread_hot_keys(left, right, keys, left_sample, "_left_salt")
+    right, left, right_salts = _spread_hot_keys(right, left, keys, right_sample, "_right_salt")
+    salts = left_salts + right_salts
+    return left.join(right, [*keys, *salts]).drop(*salts)
+
+
+def _spread_hot_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], sample: Sample, salt: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Divide each hot key's `rows` into parts, and copy the key's rows of the `other` side to every part.
+
+    Also returns the columns to add to the join key: `salt`, or none if no key is hot.
+    """
     if not (hot := sample.hot_hashes()):
-        return rows.join(table, list(keys), how)
-    salts = F.when(hash_among(hot), min(sample.tasks, _MAX_SALTS)).otherwise(1)
+        return rows, other, []
+    parts = F.when(hash_among(hot), min(4 * sample.tasks, _MAX_PARTS)).otherwise(1)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.withColumn(KEY_HASH, key_hash(keys)).withColumn(_SALT, salt).drop(KEY_HASH)
+    def salted(side: DataFrame, part: Column) -> DataFrame:
+        return side.withColumn(KEY_HASH, key_hash(keys)).withColumn(salt, part).drop(KEY_HASH)
 
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+    divided = salted(rows, F.pmod(F.xxhash64(*rows.columns), parts).cast("int"))
+    return divided, salted(other, F.explode(F.sequence(F.lit(0), parts - 1))), [salt]

@@ -12,21 +12,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.plans.thresholds import SLICE_ROWS
 from millrace.session import shuffle_partitions
 
 SLICE = "_slice"
 KEY_HASH = "_key_hash"
 
-# Session setting: a slice with fewer rows than this is not worth a task.
-MIN_ROWS_SETTING = "spark.millrace.slice.minRows"
-_MIN_ROWS = 1_000
 _MAX_ROWS = 20_000_000
 
 # These two bound everything that is collected or broadcast, whatever the size of the log.
 MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 60
 
-_LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
+LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -52,18 +50,17 @@ class Sample:
         return frozenset(value for value, count in counts.items() if count * self.tasks > len(self.points))
 
 
-def sample_log(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Sample:
-    """Count and sample `rows`: two scans of the key and order columns, without a shuffle."""
-    spark = rows.sparkSession
-    total = rows.count()
-    wanted = max(shuffle_partitions(spark), total // _MAX_ROWS)
-    tasks = min(wanted, MAX_SLICES, total // int(spark.conf.get(MIN_ROWS_SETTING, str(_MIN_ROWS))))
+def sample_log(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), total: int | None = None) -> Sample:
+    """Count `rows`, unless their `total` is known, and sample them. Only the key and order columns are read."""
+    total = rows.count() if total is None else total
+    wanted = max(shuffle_partitions(rows.sparkSession), total // _MAX_ROWS)
+    tasks = min(wanted, MAX_SLICES, total // SLICE_ROWS.of(rows))
     if not keys:
         tasks = max(tasks, 2)
     if tasks < 2 or total == 0:
         return Sample([], 1)
     fraction = min(1.0, tasks * _SAMPLES_PER_SLICE / total)
-    point = [key_hash(keys), *(F.coalesce(column, F.lit(_LONG_MIN)) for column in order)]
+    point = [key_hash(keys), *(F.coalesce(column, F.lit(LONG_MIN)) for column in order)]
     return Sample(sorted(map(tuple, rows.sample(fraction, seed=1).select(*point).collect())), tasks)
 
 
@@ -81,17 +78,17 @@ class Slicing:
     hot: frozenset[int] = frozenset()
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slicing":
+    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int | None = None) -> "Slicing":
         """Choose slices of about equal size. `rows` is read twice, so materialize it if it is costly."""
         keys, order = tuple(keys), tuple(order)
-        sample = sample_log(rows, keys, order)
+        sample = sample_log(rows, keys, order, total)
         hot = sample.hot_hashes()
         if not hot:
             return cls(keys, order)
         cuts = set()
         for number in range(1, sample.tasks):
             point = sample.points[number * (len(sample.points) - 1) // sample.tasks]
-            cuts.add(point if point[0] in hot else (point[0], *[_LONG_MAX] * len(order)))
+            cuts.add(point if point[0] in hot else (point[0], *[LONG_MAX] * len(order)))
         return cls(keys, order, tuple(sorted(cuts)), hot)
 
     @property
@@ -111,7 +108,7 @@ class Slicing:
         rows = rows.withColumns({KEY_HASH: key_hash(self.keys), SLICE: F.lit(0)})
         for height in reversed(range(len(self.cuts).bit_length())):
             level = self.cuts[2**height - 1 :: 2 ** (height + 1)]
-            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + F.when(self._is_beyond(level), 1).otherwise(0))
+            rows = rows.withColumn(SLICE, F.expr(f"{SLICE} * 2 + if({self._is_beyond(level)}, 1, 0)"))
         return rows
 
     def distribute(self, labelled: DataFrame) -> DataFrame:
@@ -126,11 +123,12 @@ class Slicing:
             placed = labelled.repartition(shuffle_partitions(labelled.sparkSession), key_hash(self.keys))
         return placed.sortWithinPartitions(*self.group, *self.order)
 
-    def _is_beyond(self, level: Sequence[tuple[int, ...]]) -> Column:
-        """Whether the row sorts after the cut of `level` that the search has reached."""
-        beyond = F.lit(False)
-        for name, values in reversed(list(zip((KEY_HASH, *self.order), zip(*level)))):
-            bounds = F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
-            bound = F.get(bounds, F.col(SLICE))
-            beyond = (F.col(name) > bound) | ((F.col(name) == bound) & beyond)
+    def _is_beyond(self, level: Sequence[tuple[int, ...]]) -> str:
+        """SQL for whether the row sorts after the cut of `level` that the search has reached."""
+        columns = list(zip((KEY_HASH, *self.order), zip(*level)))
+        beyond = "false"
+        for name, values in reversed(columns if self.keys else columns[1:]):
+            # One string that is folded into an array plans much faster than thousands of literals.
+            bound = f"get(cast(split('{','.join(map(str, values))}', ',') AS array<bigint>), {SLICE})"
+            beyond = f"`{name}` > {bound} OR `{name}` = {bound} AND ({beyond})"
         return beyond

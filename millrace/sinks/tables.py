@@ -16,10 +16,10 @@ def output_folder(spark: SparkSession, output: str | None) -> SharedPath:
     return scratch_folder(spark) if output is None else SharedPath(spark, output)
 
 
-def write_table(rows: DataFrame, table: SharedPath, partition_by: Sequence[str] = ()) -> None:
+def write_table(rows: DataFrame, table: SharedPath, partition_by: Sequence[str] = (), **options: object) -> None:
     """Write `rows` in place of an earlier run's, with a `_SUCCESS` file once they are complete."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.option("partitionOverwriteMode", "static").parquet(str(table), "overwrite", list(partition_by))
+    writer.options(partitionOverwriteMode="static", **options).parquet(str(table), "overwrite", list(partition_by))
 
 
 def publish(

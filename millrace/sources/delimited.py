@@ -1,7 +1,7 @@
 """Comma-separated lines to typed columns. There is no header, quoting or trimming; extra fields are ignored."""
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,26 +32,33 @@ def parse_feeds(lines: DataFrame, feeds: Mapping[str, Log] = FEEDS) -> DataFrame
 
 
 def _parse(lines: DataFrame, column: str, feed: Column, feeds: Mapping[str, Log]) -> DataFrame:
-    def by_feed(numbers: Mapping[str, int]) -> Column:
-        return F.coalesce(*(F.when(feed == name, number) for name, number in numbers.items()))
-
-    types = {field: log.types[field] for log in feeds.values() for field in log.fields}
-    places = {
-        field: by_feed({name: log.fields.index(field) for name, log in feeds.items() if field in log.fields})
-        for field in types
-    }
-    texts = {field: F.get("_pieces", place) for field, place in places.items()}
-    numbers = {field: to_integer(texts[field], kind) for field, kind in types.items() if kind != "string"}
-    record = F.struct(*(value.alias(field) for field, value in (texts | numbers).items()))
-
-    needed = by_feed({name: len(log.fields) for name, log in feeds.items()})
-    unreadable = (places[field].isNotNull() & F.col("_record")[field].isNull() for field in numbers)
+    """One pass for all feeds. Each feed's layout is looked up in constant arrays, which keeps the generated
+    code small enough for the JVM to compile."""
+    logs = list(feeds.values())
+
+    def by_feed(numbers: Iterable[int | str]) -> Column:
+        return F.expr(f"get(array({', '.join(map(str, numbers))}), _feed_no)")
+
+    types = {field: log.types[field] for log in logs for field in log.fields}
+    places = {field: by_feed(log.fields.index(field) if field in log.fields else "null" for log in logs) for field in types}
+    values = {field: F.get("_pieces", place) for field, place in places.items()}
+    numeric = [field for field, kind in types.items() if kind != "string"]
+    numbers = F.array(*(to_integer(values[field], types[field]) for field in numeric)).cast("array<bigint>")
+    values |= {field: F.get("_numbers", place).cast(types[field]) for place, field in enumerate(numeric)}
+
+    needed = by_feed(len(log.fields) for log in logs)
+    unreadable = (places[field].isNotNull() & values[field].isNull() for field in numeric)
     status = (
         F.when(needed.isNull(), "unknown_feed")
         .when(F.col("_pieces").isNull() | (F.size("_pieces") < needed), "too_few_fields")
         .when(reduce(operator.or_, unreadable, F.lit(False)), "bad_number")
         .otherwise(OK)
     )
-    parsed = lines.withColumn("_pieces", once(F.split(column, ","))).withColumn("_record", once(record))
-    fields = (F.when(is_ok(), F.col("_record")[field]).alias(field) for field in types)
-    return parsed.withColumn("status", status).select(*lines.columns, "status", *fields)
+    parsed = (
+        lines.withColumn("_feed_no", (F.array_position(F.lit(list(feeds)), feed) - 1).cast("int"))
+        .withColumn("_pieces", once(F.split(column, ",")))
+        .withColumn("_numbers", once(numbers))
+        .withColumn("status", once(status))
+    )
+    ok = is_ok()
+    return parsed.select(*lines.columns, "status", *(F.when(ok, value).alias(field) for field, value in values.items()))

@@ -7,6 +7,7 @@ to the next as ordinary tables. A batch reads only its predecessor's tables, so
 
 import json
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +20,25 @@ _MANIFEST = "manifest.json"
 
 
 class Delivery:
-    """The `rows` of micro-batch `number`. If `is_last`, there are none and the input has ended."""
+    """The `rows` of micro-batch `number`. If `is_last`, there are none and the input has ended.
+
+    `values` holds small JSON values, which pass to the next delivery as the step leaves them.
+    """
 
     def __init__(self, rows: DataFrame, number: int, carried: SharedPath, is_last: bool = False):
         self.rows, self.number, self.is_last = rows, number, is_last
         self._before, self._after = carried / str(number - 1), carried / str(number)
         manifest = json.loads((self._before / _MANIFEST).read_text()) if number else {}
-        self.values: dict[str, int | None] = manifest.get("values", {})
+        self.values: dict[str, Any] = manifest.get("values", {})
         self._schemas_before: dict[str, dict] = manifest.get("tables", {})
         self._schemas_after: dict[str, dict] = {}
         self._cached: list[DataFrame] = []
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep `rows`, which several outputs will read, until this delivery is done."""
+        """Keep `rows`, which several outputs will read, until this delivery is done.
+
+        This is a must for rows from a stateful query. Rows straight from Parquet are faster read again.
+        """
         self._cached.append(rows.persist())
         return rows
 

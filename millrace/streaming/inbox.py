@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.session import shuffle_partitions
 from millrace.sinks.tables import write_table
 from millrace.sources.text import number_lines
 from millrace.storage import SharedPath
 from millrace.streaming.delivery import Delivery
 
 _DELIVERY = "delivery"
+_MIN_ROWS_PER_FILE = 25_000
 
 
 class Inbox:
@@ -29,14 +31,13 @@ class Inbox:
         """Cut a stored log into deliveries by ranges of `order`, unless an earlier run has done so."""
         if (self._pending / "_SUCCESS").exists():
             return
-        if order is None:
-            number = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
-        else:
-            position = F.col(order).cast("double")
-            low, high = rows.agg(F.min(position), F.max(position)).first()
-            width = (high - low) / deliveries if low != high else 1.0
-            number = F.least(F.floor((position - F.lit(low)) / width), F.lit(deliveries - 1))
-        write_table(rows.withColumn(_DELIVERY, number), self._pending, [_DELIVERY])
+        position = (F.col(order) if order else F.xxhash64(*rows.columns)).cast("double")
+        count, low, high = rows.agg(F.count("*"), F.min(position), F.max(position)).first()
+        width = (high - low) / deliveries if low != high else 1.0
+        number = F.least(F.floor((position - F.lit(low)) / width), F.lit(deliveries - 1))
+        # Enough files that all tasks share the reading of a delivery.
+        rows_per_file = max(count // (deliveries * shuffle_partitions(rows.sparkSession)), _MIN_ROWS_PER_FILE)
+        write_table(rows.withColumn(_DELIVERY, number), self._pending, [_DELIVERY], maxRecordsPerFile=rows_per_file)
 
     def release(self, number: int) -> None:
         """Show a pending delivery to the stream; one without rows was never written."""

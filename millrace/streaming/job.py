@@ -154,16 +154,19 @@ class StreamJob:
                 raise failure
 
     def _settings(self) -> dict[str, str]:
-        # State lives off the heap, and a batch uploads only its changes.
         settings = {
-            "stateStore.providerClass": f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
-            "stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            # State lives off the heap, a batch uploads only its changes, and a write needs no read.
+            "streaming.stateStore.providerClass": f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
+            "streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+            # A cached micro-batch is gone before compressing it would pay.
+            "inMemoryColumnarStorage.compressed": "false",
         }
         if self.state.qualified().startswith("file:"):
             # On a mounted file system the default manager starts a shell process for every rename.
             manager = f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-            settings["checkpointFileManagerClass"] = manager
-        return {f"spark.sql.streaming.{name}": value for name, value in settings.items()}
+            settings["streaming.checkpointFileManagerClass"] = manager
+        return {f"spark.sql.{name}": value for name, value in settings.items()}
 
 
 @contextmanager

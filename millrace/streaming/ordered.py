@@ -22,7 +22,7 @@ def continue_rolling(
 ) -> DataFrame:
     """`rolling` over the whole stream so far, for this delivery's `rows`. One row per key is carried."""
     values = rows.withColumns({name: running.value for name, running in columns.items()})
-    values = delivery.cache(delivery.with_recalled("rolling", values))
+    values = delivery.with_recalled("rolling", values)
     totals = (running.aggregate(F.col(name)).alias(name) for name, running in columns.items())
     delivery.carry("rolling", values.groupBy(*keys).agg(*totals))
     continued = {name: replace(running, value=F.col(name)) for name, running in columns.items()}

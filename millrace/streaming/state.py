@@ -1,4 +1,4 @@
-"""A value, a list and a map per key for user logic, kept in Spark's state store."""
+"""A value, a list, a map and timers per key for user logic, kept in Spark's state store."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
@@ -9,17 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+NO_CLOCK = GroupStateTimeout.NoTimeout
+EVENT_TIME = GroupStateTimeout.EventTimeTimeout
+PROCESSING_TIME = GroupStateTimeout.ProcessingTimeTimeout
+
 
 @dataclass
 class KeyState:
-    """Plain Python objects to read, change and clear. A key whose state is all clear takes no space."""
+    """Plain Python objects to read, change and clear. A key whose state is all clear takes no space.
+
+    Adding an instant to `timers` sets a timer, and removing it cancels the timer. Like the clock's reading
+    `now`, instants are epoch milliseconds.
+    """
 
     value: Any = None
     items: list = field(default_factory=list)
     entries: dict = field(default_factory=dict)
+    timers: set[int] = field(default_factory=set)
+    now: int = field(default=0, compare=False)
 
     def clear(self) -> None:
-        self.value, self.items, self.entries = None, [], {}
+        self.value, self.items, self.entries, self.timers = None, [], {}, set()
 
 
 @dataclass(frozen=True)
@@ -27,6 +37,10 @@ class StatefulLogic:
     """`update(key, chunks, state)` is called for each key in a micro-batch and yields tuples to emit.
 
     `chunks` are pandas frames of the key's rows, in no particular order. The types are SQL types.
+
+    `on_timer(key, instant, state)` is called likewise once the `clock` has passed a timer. `PROCESSING_TIME`
+    also runs while the stream is silent. `EVENT_TIME` is the watermark that the stream must then have, and
+    Spark drops the rows behind it.
     """
 
     update: Callable[[tuple, Iterator[pd.DataFrame], KeyState], Iterable[tuple]]
@@ -34,22 +48,43 @@ class StatefulLogic:
     value_type: str = "bigint"
     list_type: str = "array<bigint>"
     map_type: str = "map<string, bigint>"
+    on_timer: Callable[[tuple, int, KeyState], Iterable[tuple]] | None = None
+    clock: str = NO_CLOCK
 
 
 def with_keyed_state(stream: DataFrame, keys: Sequence[str], logic: StatefulLogic) -> DataFrame:
     """The rows that `logic` emits, for the `update` output mode. State is loaded and saved once per batch."""
     output = StructType.fromDDL(logic.output_schema)
-    state_schema = f"value {logic.value_type}, items {logic.list_type}, entries {logic.map_type}"
+    state_schema = f"value {logic.value_type}, items {logic.list_type}, entries {logic.map_type}, timers array<bigint>"
 
     def run(key: tuple, chunks: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
-        state = KeyState(*stored.get) if stored.exists else KeyState()
-        emitted = list(logic.update(key, chunks, state))
-        if state != KeyState():
-            stored.update((state.value, state.items, state.entries))
-        elif stored.exists:
-            stored.remove()
+        state = _load(stored, logic.clock)
+        emitted = [] if stored.hasTimedOut else list(logic.update(key, chunks, state))
+        while state.timers and (due := min(state.timers)) < state.now:
+            state.timers.remove(due)
+            emitted += logic.on_timer(key, due, state)
+        _save(state, stored, logic.clock)
         if emitted:
             yield pd.DataFrame(emitted, columns=output.names, dtype=object)
 
-    grouped = stream.groupBy(*keys)
-    return grouped.applyInPandasWithState(run, output, state_schema, "update", GroupStateTimeout.NoTimeout)
+    return stream.groupBy(*keys).applyInPandasWithState(run, output, state_schema, "update", logic.clock)
+
+
+def _load(stored: GroupState, clock: str) -> KeyState:
+    now = stored.getCurrentWatermarkMs() if clock == EVENT_TIME else stored.getCurrentProcessingTimeMs()
+    if not stored.exists:
+        return KeyState(now=now)
+    value, items, entries, timers = stored.get
+    return KeyState(value, items, entries, set(timers), now)
+
+
+def _save(state: KeyState, stored: GroupState, clock: str) -> None:
+    if state == KeyState():
+        stored.remove()
+        return
+    stored.update((state.value, state.items, state.entries, sorted(state.timers)))
+    # Spark keeps one timeout per key, so it is set for the earliest timer.
+    if state.timers and clock == EVENT_TIME:
+        stored.setTimeoutTimestamp(min(state.timers))
+    elif state.timers:
+        stored.setTimeoutDuration(max(min(state.timers) - state.now, 1))
