@@ -48,6 +48,21 @@ SENSOR_TOPIC = _declare(
 )
 NUMBER_LISTS = _declare("number_lists", collected="seq bigint, numbers array<int>")
 
+ALL = (
+    USER_BEHAVIOR,
+    SENSOR_READINGS,
+    AD_CLICKS,
+    LOGINS,
+    ORDERS,
+    RECEIPTS,
+    MARKETING,
+    ACCESS_LINES,
+    FEED_LINES,
+    TEXT_LINES,
+    SENSOR_TOPIC,
+    NUMBER_LISTS,
+)
+
 # The log that each raw feed carries. Producers send categories as 32-bit numbers.
 FEEDS = {
     "sensor": SENSOR_READINGS,

@@ -10,6 +10,7 @@ from millrace.storage import SharedPath
 from millrace.streaming.delivery import Delivery
 
 _DELIVERY = "delivery"
+_SAMPLES = 200
 _MIN_ROWS_PER_FILE = 25_000
 
 
@@ -28,13 +29,14 @@ class Inbox:
         return self._arrived.spark.readStream.schema(schema).parquet(str(self._arrived), recursiveFileLookup=True)
 
     def stage(self, rows: DataFrame, order: str | None, deliveries: int) -> None:
-        """Cut a stored log into deliveries by ranges of `order`, unless an earlier run has done so."""
+        """Cut a stored log into about equal deliveries by ranges of `order`, unless an earlier run has done so."""
         if (self._pending / "_SUCCESS").exists():
             return
-        position = (F.col(order) if order else F.xxhash64(*rows.columns)).cast("double")
-        count, low, high = rows.agg(F.count("*"), F.min(position), F.max(position)).first()
-        width = (high - low) / deliveries if low != high else 1.0
-        number = F.least(F.floor((position - F.lit(low)) / width), F.lit(deliveries - 1))
+        count, position = rows.count(), (F.col(order) if order else F.xxhash64(*rows.columns)).cast("bigint")
+        sampled = rows.select(position).dropna().sample(min(1.0, _SAMPLES * deliveries / (count + 1)), seed=1)
+        sample = sorted(row[0] for row in sampled.collect())
+        cuts = (sample[len(sample) * part // deliveries] for part in range(1, deliveries) if sample)
+        number = sum((F.when(position >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
         # Enough files that all tasks share the reading of a delivery.
         rows_per_file = max(count // (deliveries * shuffle_partitions(rows.sparkSession)), _MIN_ROWS_PER_FILE)
         write_table(rows.withColumn(_DELIVERY, number), self._pending, [_DELIVERY], maxRecordsPerFile=rows_per_file)
