@@ -82,15 +82,12 @@ def click_cap_alerts(
 ) -> DataFrame:
     """Raise one alert on a stream at the click with which a user exceeds the daily cap on an ad."""
     job = StreamJob(spark, output, options)
-    alerts = job.append_table("alerts")
 
-    def step(delivery: Delivery) -> None:
-        clicks = up_to_first_excess(delivery.cache(delivery.rows), ALLOWANCE, cap)
-        alerts.write(_as_alerts(clicks.where("is_excess")), delivery.number)
+    def alerts(delivery: Delivery) -> DataFrame:
+        return _as_alerts(up_to_first_excess(delivery.cache(delivery.rows), ALLOWANCE, cap).where("is_excess"))
 
-    stream = with_click_day(job.read(source, AD_CLICKS, "seq", *_REQUIRED))
-    job.run(with_totals_above(stream, ALLOWANCE, cap), step, "update")
-    return alerts.read()
+    clicks = with_click_day(job.read(source, AD_CLICKS, "seq", *_REQUIRED))
+    return job.append_results(with_totals_above(clicks, ALLOWANCE, cap), alerts, "alerts", "update")
 
 
 def click_cap_filter_stream(
@@ -103,13 +100,12 @@ def click_cap_filter_stream(
 ) -> DataFrame:
     """Pass a stream's clicks up to the daily cap, with the alerts as a side output."""
     job = StreamJob(spark, output, options)
-    passed, alerts = job.append_table("passed_clicks"), job.append_table("alerts")
+    alerts = job.append_table("alerts")
 
-    def step(delivery: Delivery) -> None:
+    def passed(delivery: Delivery) -> DataFrame:
         clicks = delivery.cache(up_to_first_excess(delivery.cache(delivery.rows), ALLOWANCE, cap))
-        passed.write(clicks.where(~F.col("is_excess")).select(*AD_CLICKS.types), delivery.number)
         alerts.write(_as_alerts(clicks.where("is_excess")), delivery.number)
+        return clicks.where(~F.col("is_excess")).select(*AD_CLICKS.types)
 
     stream = with_click_day(job.read(source, AD_CLICKS, *AD_CLICKS.types))
-    job.run(with_totals_above(stream, ALLOWANCE, cap), step, "update")
-    return passed.read()
+    return job.append_results(with_totals_above(stream, ALLOWANCE, cap), passed, "passed_clicks", "update")

@@ -11,6 +11,9 @@ from millrace.operators.ranking import top_per_window
 from millrace.operators.sliding import SlidingWindows
 from millrace.sinks.tables import publish
 from millrace.sources.files import read_log
+from millrace.streaming.delivery import Delivery
+from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
+from millrace.streaming.windows import EventTime, close_rankings
 
 _PLACEMENT = ("province", "ad_id")
 
@@ -37,6 +40,30 @@ def top_ads(
     return publish(top_per_window(spans, windows, _PLACEMENT, "click_count", top), output, "top_ads")
 
 
+def top_ads_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    options: StreamOptions = REPLAY,
+    *,
+    size: int = HOUR,
+    slide: int = 5 * MINUTE,
+    delay: int = 0,
+    top: int = 3,
+) -> DataFrame:
+    """Publish the most clicked pairs of province and ad from a stream, each ranking once and final.
+
+    A late click counts only in its windows that are still open.
+    """
+    job, windows = StreamJob(spark, output, options), SlidingWindows(size, slide)
+
+    def rankings(delivery: Delivery) -> DataFrame:
+        return close_rankings(EventTime(delivery, delivery.rows, delay), windows, _PLACEMENT, "click_count", top)
+
+    clicks = job.read(source, AD_CLICKS, "seq", *_PLACEMENT, "ts").where(present("ts"))
+    return job.append_results(clicks, rankings, "top_ads", flush=True)
+
+
 def top_ads_after_cap(
     spark: SparkSession,
     source: str,

@@ -82,10 +82,8 @@ def consume_sensor_topic(
 ) -> DataFrame:
     """Land every message of a topic once, as text. With `brokers`, `source` names a Kafka topic."""
     job = StreamJob(spark, output, options)
-    landed = job.append_table("messages")
     messages = read_messages(job, source, brokers, group).drop("payload")
-    job.run(messages, lambda delivery: landed.write(delivery.rows, delivery.number), "update")
-    return landed.read()
+    return job.append_results(messages, lambda delivery: delivery.rows, "messages", "update")
 
 
 def custom_source_stream(

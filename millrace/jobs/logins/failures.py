@@ -74,19 +74,20 @@ def login_failures_stream(
     Attempts behind the watermark go to a separate output.
     """
     job = StreamJob(spark, output, options)
-    alerts, late_attempts = job.append_table("alerts"), job.append_table("late_attempts")
-    time = F.col("ts")
+    late_attempts, time = job.append_table("late_attempts"), F.col("ts")
 
-    def step(delivery: Delivery) -> None:
+    def alerts(delivery: Delivery) -> DataFrame:
         clock = EventTime(delivery, delivery.rows, delay)
         in_time, late = divert(delivery.cache(clock.rows), time < F.col("watermark"))
         late_attempts.write(late, delivery.number)
-        arrived = as_attempts(in_time.drop("watermark")).withColumn("is_judged", F.lit(False))
-        attempts = delivery.with_recalled("recent", arrived)
-        recent = attempts.where(~clock.has_reached(time + within))
-        delivery.carry("recent", recent.withColumn("is_judged", clock.has_reached(time)))
-        raised = repeated_failures(attempts.where(clock.has_reached(time)), within).where(~F.col("is_judged"))
-        alerts.write(raised.select("seq", "user_id", "ts", "previous_seq"), delivery.number)
 
-    job.run(job.read(source, LOGINS, *ATTEMPT).where(present(*ATTEMPT)), step, flush=True)
-    return alerts.read()
+        arrived = as_attempts(in_time.drop("watermark")).withColumn("is_decided", F.lit(False))
+        attempts = delivery.with_recalled("recent", arrived)
+        # Decided attempts stay a little longer, as the predecessors of those to come.
+        recent = attempts.where(~clock.has_reached(time + within + 1))
+        delivery.carry("recent", recent.withColumn("is_decided", clock.has_reached(time)))
+        raised = repeated_failures(attempts.where(clock.has_reached(time)), within).where(~F.col("is_decided"))
+        return raised.select("seq", "user_id", "ts", "previous_seq")
+
+    logins = job.read(source, LOGINS, *ATTEMPT).where(present(*ATTEMPT))
+    return job.append_results(logins, alerts, "alerts", flush=True)

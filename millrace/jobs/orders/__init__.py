@@ -2,6 +2,7 @@
 
 from millrace.jobs.orders.reconcile import (
     reconcile_in_arrival_order,
+    reconcile_in_arrival_order_stream,
     reconcile_payments,
     reconcile_payments_stream,
     reconcile_unmatched,
@@ -14,6 +15,7 @@ __all__ = [
     "order_timeout",
     "order_timeout_stream",
     "reconcile_in_arrival_order",
+    "reconcile_in_arrival_order_stream",
     "reconcile_payments",
     "reconcile_payments_stream",
     "reconcile_unmatched",

@@ -11,7 +11,7 @@ from millrace.functions.conditions import present
 from millrace.functions.times import MINUTE
 from millrace.logs import ORDERS, RECEIPTS
 from millrace.operators.joins import band_join
-from millrace.operators.process import Handler, co_process
+from millrace.operators.process import MERGED_ORDER, Handler, KeyedLogic, by_input, merge_inputs, process_by_key
 from millrace.operators.ranking import first_per_key
 from millrace.operators.routing import union_all
 from millrace.sinks.tables import publish
@@ -19,6 +19,7 @@ from millrace.sources.files import read_log
 from millrace.streaming.delivery import Delivery
 from millrace.streaming.history import History
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
+from millrace.streaming.ordered import continue_process
 
 _PAYMENT = {"seq": "order_seq", "tx_id": "tx_id", "order_id": "order_id", "ts": "pay_ts"}
 _RECEIPT = {"seq": "receipt_seq", "tx_id": "tx_id", "pay_channel": "pay_channel", "ts": "receipt_ts"}
@@ -85,6 +86,11 @@ def handle_receipt(key: tuple, waiting: tuple, receipt: tuple) -> tuple[tuple, l
     return _NOBODY, [(order_seq, receipt.seq, *key, order_id, receipt.pay_channel)]
 
 
+def _pairing(on_payment: Handler, on_receipt: Handler) -> KeyedLogic:
+    match = "order_seq bigint, receipt_seq bigint, tx_id string, order_id bigint, pay_channel string"
+    return KeyedLogic(by_input(on_payment, on_receipt), _NOBODY, _WAITING, match)
+
+
 def reconcile_in_arrival_order(
     spark: SparkSession,
     source: str,
@@ -95,18 +101,31 @@ def reconcile_in_arrival_order(
     on_receipt: Handler = handle_receipt,
 ) -> DataFrame:
     """Pair payments and receipts one to one as they arrive, so that a reused id can match again."""
-    paid, received = _read_sides(spark, source, receipts)
-    matches = co_process(
-        paid.select(F.col("order_seq").alias("seq"), "tx_id", "order_id"),
-        received.select(F.col("receipt_seq").alias("seq"), "tx_id", "pay_channel"),
-        ["tx_id"],
-        on_payment,
-        on_receipt,
-        initial=_NOBODY,
-        state_schema=_WAITING,
-        output_schema="order_seq bigint, receipt_seq bigint, tx_id string, order_id bigint, pay_channel string",
+    paid = read_log(spark, source, ORDERS, "seq", "tx_id", "order_id")
+    received = read_log(spark, receipts or source, RECEIPTS, "seq", "tx_id", "pay_channel")
+    arrivals, logic = merge_inputs(paid, received).where(_has_id()), _pairing(on_payment, on_receipt)
+    return publish(process_by_key(arrivals, ["tx_id"], logic, MERGED_ORDER), output, "matches")
+
+
+def reconcile_in_arrival_order_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    options: StreamOptions = REPLAY,
+    *,
+    receipts: str | None = None,
+    on_payment: Handler = handle_payment,
+    on_receipt: Handler = handle_receipt,
+) -> DataFrame:
+    """Pair a payment stream with a receipt stream one to one, keeping only the rows that still wait."""
+    job, logic = StreamJob(spark, output, options), _pairing(on_payment, on_receipt)
+    paid = job.read(source, ORDERS, "seq", "tx_id", "order_id")
+    received = job.read(receipts or source, RECEIPTS, "seq", "tx_id", "pay_channel")
+    return job.append_results(
+        merge_inputs(paid, received).where(_has_id()),
+        lambda delivery: continue_process(delivery, ["tx_id"], logic, MERGED_ORDER),
+        "matches",
     )
-    return publish(matches, output, "matches")
 
 
 def reconcile_payments_stream(

@@ -1,7 +1,12 @@
 """Jobs on water level readings."""
 
 from millrace.jobs.sensors.alerts import rising_level_alert, rising_level_alert_stream
-from millrace.jobs.sensors.exports import index_sensor_documents, insert_sensor_rows, upsert_latest_level
+from millrace.jobs.sensors.exports import (
+    index_sensor_documents,
+    insert_sensor_rows,
+    insert_sensor_rows_stream,
+    upsert_latest_level,
+)
 from millrace.jobs.sensors.forecast import sensor_level_forecast
 from millrace.jobs.sensors.lateness import (
     allowed_lateness,
@@ -21,6 +26,7 @@ from millrace.jobs.sensors.levels import (
     rolling_level_extremes,
     rolling_level_extremes_stream,
     rolling_level_reduce,
+    rolling_level_reduce_stream,
 )
 from millrace.jobs.sensors.routing import (
     high_level_side_output,
@@ -53,6 +59,7 @@ __all__ = [
     "high_level_side_output",
     "index_sensor_documents",
     "insert_sensor_rows",
+    "insert_sensor_rows_stream",
     "key_by_sensor",
     "keyed_process_count",
     "keyed_state",
@@ -65,6 +72,7 @@ __all__ = [
     "rolling_level_extremes",
     "rolling_level_extremes_stream",
     "rolling_level_reduce",
+    "rolling_level_reduce_stream",
     "route_level_bands",
     "sensor_level_forecast",
     "session_event",

@@ -83,9 +83,5 @@ def rising_level_alert_stream(
 ) -> DataFrame:
     """Raise rising-level alerts on a stream by each sensor's own clock, so others cannot time out a slow link."""
     job, logic = StreamJob(spark, output, options), own_clock_logic(duration)
-    alerts = job.append_table("alerts")
-    job.run(
-        stream_readings(job, source, "seq", *READING),
-        lambda delivery: alerts.write(continue_process(delivery, SENSOR, logic), delivery.number),
-    )
-    return alerts.read()
+    readings = stream_readings(job, source, "seq", *READING)
+    return job.append_results(readings, lambda delivery: continue_process(delivery, SENSOR, logic), "alerts")

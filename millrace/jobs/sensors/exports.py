@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.jobs.sensors.readings import READING, read_readings, reading_text, stream_readings
 from millrace.logs import SENSOR_READINGS
+from millrace.session import shuffle_partitions
 from millrace.sinks.documents import FolderIndex, SearchIndex
 from millrace.sinks.hashes import FolderHash, RedisHash
 from millrace.sinks.rows import FolderSink, JdbcTable, RowSink
@@ -69,10 +70,43 @@ def insert_sensor_rows(
     sink: RowSink | JdbcTable | None = None,
 ) -> DataFrame:
     """Append every reading to the SQL `table` at the JDBC `url`, or through a `sink` of the caller's."""
-    if sink is None and url:
-        credentials = {"user": user, "password": password}
-        sink = JdbcTable(url, table, {name: value for name, value in credentials.items() if value is not None})
-    elif sink is None:
-        sink = FolderSink(output_folder(spark, output) / table, SENSOR_READINGS.schema(*READING))
+    sink = sink or _sql_table(spark, output, url, table, user=user, password=password)
     sink.append(read_log(spark, source, SENSOR_READINGS, *READING))
     return sink.read(spark)
+
+
+def insert_sensor_rows_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    options: StreamOptions = REPLAY,
+    *,
+    url: str | None = None,
+    table: str = "sensor_rows",
+    user: str | None = None,
+    password: str | None = None,
+    sink: RowSink | JdbcTable | None = None,
+) -> DataFrame:
+    """Append a stream's readings to a SQL table.
+
+    A retried delivery comes under the same name again, so a sink can take it once. JDBC takes it twice.
+    """
+    job = StreamJob(spark, output, options)
+    sink = sink or _sql_table(spark, str(job.output), url, table, user=user, password=password)
+    name = uuid.uuid5(uuid.NAMESPACE_URL, job.state.qualified()).hex
+
+    def step(delivery: Delivery) -> None:
+        # How files are split depends on the cluster's size, which a restart may change; a hash does not.
+        pieces = delivery.rows.repartition(shuffle_partitions(delivery.rows.sparkSession), "seq")
+        sink.append(pieces.drop("seq"), f"{name}-{delivery.number}")
+
+    job.run(job.read(source, SENSOR_READINGS, "seq", *READING), step)
+    return sink.read(spark)
+
+
+def _sql_table(
+    spark: SparkSession, output: str | None, url: str | None, table: str, **credentials: str | None
+) -> FolderSink | JdbcTable:
+    if url:
+        return JdbcTable(url, table, {name: value for name, value in credentials.items() if value is not None})
+    return FolderSink(output_folder(spark, output) / table, SENSOR_READINGS.schema(*READING))

@@ -70,5 +70,4 @@ def sensor_level_forecast(
     fitted = PipelineModel.load(model) if model else fit_level_model(history.where(~F.col("held_out")))
     if output is not None and fitted is not None and not model:
         fitted.write().overwrite().save(str(SharedPath(spark, output) / "model"))
-    forecasts = with_forecast(history, fitted).select("seq", "id", "vc", "previous_level", "held_out", "predicted_level")
-    return publish(forecasts, output, "forecasts")
+    return publish(with_forecast(history, fitted).drop("ts", *_FEATURES), output, "forecasts")

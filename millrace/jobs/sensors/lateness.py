@@ -99,14 +99,12 @@ def bounded_flush(
 ) -> DataFrame:
     """Publish each window of a stream once, when it closes; `at_end` marks those closed by the end of the input."""
     job = StreamJob(spark, output, options)
-    windows = job.append_table("reading_counts")
 
-    def step(delivery: Delivery) -> None:
+    def closed_windows(delivery: Delivery) -> DataFrame:
         closed = close_counts(EventTime(delivery, delivery.rows, delay), size, SENSOR)
-        windows.write(_as_readings(closed).withColumn("at_end", F.lit(delivery.is_last)), delivery.number)
+        return _as_readings(closed).withColumn("at_end", F.lit(delivery.is_last))
 
-    job.run(stream_readings(job, source, *_TIMED), step, flush=True)
-    return windows.read()
+    return job.append_results(stream_readings(job, source, *_TIMED), closed_windows, "reading_counts", flush=True)
 
 
 def late_side_output(
@@ -121,16 +119,16 @@ def late_side_output(
 ) -> DataFrame:
     """Count a stream in windows with a `grace` period, and return the readings that miss even that."""
     job = StreamJob(spark, output, options)
-    counts, late_readings = job.upsert_table("reading_counts", ["id", "window_start"]), job.append_table("late_readings")
+    counts = job.upsert_table("reading_counts", ["id", "window_start"])
 
-    def step(delivery: Delivery) -> None:
+    def late_readings(delivery: Delivery) -> DataFrame:
         clock = EventTime(delivery, delivery.rows, delay)
         late = delivery.cache(clock.rows).where(is_late(size, grace=grace)).drop("watermark")
-        late_readings.write(late.withColumn("window_end", F.timestamp_seconds(window_end("ts", size))), delivery.number)
         counts.write(_as_readings(close_counts(clock, size, SENSOR, grace)), delivery.number)
+        return late.withColumn("window_end", F.timestamp_seconds(window_end("ts", size)))
 
-    job.run(stream_readings(job, source, *_TIMED, optional=["vc"]), step, flush=True)
-    return late_readings.read()
+    readings = stream_readings(job, source, *_TIMED, optional=["vc"])
+    return job.append_results(readings, late_readings, "late_readings", flush=True)
 
 
 def arrival_delay_quantiles(

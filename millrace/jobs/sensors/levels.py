@@ -3,18 +3,19 @@
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs.sensors.readings import READING, SENSOR, read_readings, stream_readings
 from millrace.operators.ordered import Running
 from millrace.operators.process import KeyedLogic
+from millrace.operators.records import condense
 from millrace.operators.reduce import Combine, Fields, rolling_reduce
 from millrace.operators.rolling import rolling
 from millrace.sinks.tables import publish
-from millrace.streaming.delivery import Delivery
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
-from millrace.streaming.ordered import continue_process, continue_rolling
+from millrace.streaming.ordered import continue_process, continue_reduce, continue_rolling
 from millrace.streaming.state import KeyState, StatefulLogic, with_keyed_state
 
 _RECENT_LEVELS = 3
@@ -35,13 +36,11 @@ def rolling_level_extremes_stream(
 ) -> DataFrame:
     """Report on a stream, after each reading, the lowest and highest level that its sensor has shown."""
     job = StreamJob(spark, output, options)
-    extremes = job.append_table("extremes")
-
-    def step(delivery: Delivery) -> None:
-        extremes.write(continue_rolling(delivery, delivery.rows, SENSOR, **_extremes()).drop("vc"), delivery.number)
-
-    job.run(stream_readings(job, source, "seq", "id", "vc"), step)
-    return extremes.read()
+    return job.append_results(
+        stream_readings(job, source, "seq", "id", "vc"),
+        lambda delivery: continue_rolling(delivery, SENSOR, **_extremes()).drop("vc"),
+        "extremes",
+    )
 
 
 def add_and_stamp(so_far: pd.DataFrame, reading: pd.DataFrame) -> Fields:
@@ -50,20 +49,35 @@ def add_and_stamp(so_far: pd.DataFrame, reading: pd.DataFrame) -> Fields:
     return {"stamped_at": clock, "level_sum": so_far.level_sum + reading.level_sum, "arrival_ts": clock}
 
 
+def _as_sums(readings: DataFrame) -> DataFrame:
+    stamp, level = F.timestamp_seconds("ts"), F.col("vc").cast("bigint")
+    return readings.select("seq", "id", stamp.alias("stamped_at"), level.alias("level_sum"), "arrival_ts")
+
+
 def rolling_level_reduce(
     spark: SparkSession, source: str, output: str | None = None, *, combine: Combine = add_and_stamp
 ) -> DataFrame:
     """Fold each sensor's readings with the caller's function and report every step."""
-    records = read_readings(spark, source, "seq", *READING, "arrival_ts").select(
-        "seq",
-        "id",
-        F.timestamp_seconds("ts").alias("stamped_at"),
-        F.col("vc").cast("bigint").alias("level_sum"),
-        "arrival_ts",
-    )
+    records = _as_sums(read_readings(spark, source, "seq", *READING, "arrival_ts"))
     return publish(rolling_reduce(records, SENSOR, combine).drop("arrival_ts"), output, "level_sums")
 
 
+def rolling_level_reduce_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    options: StreamOptions = REPLAY,
+    *,
+    combine: Combine = add_and_stamp,
+) -> DataFrame:
+    """Fold each sensor's readings on a stream with the caller's function and report every step."""
+    job = StreamJob(spark, output, options)
+    records = _as_sums(stream_readings(job, source, "seq", *READING, "arrival_ts"))
+    return job.append_results(
+        records, lambda delivery: continue_reduce(delivery, SENSOR, combine).drop("arrival_ts"), "level_sums"
+    )
+
+
 def _number_reading(key: tuple, state: tuple, reading: tuple) -> tuple[tuple, list[tuple]]:
     number = state[0] + 1
     return (number,), [(reading.seq, *key, reading.ts, reading.vc, number)]
@@ -88,24 +102,19 @@ def keyed_process_count(
 ) -> DataFrame:
     """Run the caller's logic, with state per sensor, on every reading of a stream; by default it numbers them."""
     job = StreamJob(spark, output, options)
-    emitted = job.append_table("emitted")
-    job.run(
-        stream_readings(job, source, "seq", "id", optional=["ts", "vc"]),
-        lambda delivery: emitted.write(continue_process(delivery, SENSOR, logic), delivery.number),
-    )
-    return emitted.read()
+    readings = stream_readings(job, source, "seq", "id", optional=["ts", "vc"])
+    return job.append_results(readings, lambda delivery: continue_process(delivery, SENSOR, logic), "emitted")
 
 
-def _condense(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep each sensor's last readings of a chunk, and merge its older ones into one row per level.
+def _merge_older_readings(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Keep each sensor's last readings, and merge its older ones into one row per level.
 
     This happens before the shuffle, so a hot sensor's task receives few rows.
     """
-    for chunk in chunks:
-        chunk = chunk.sort_values("seq", ascending=False)
-        age = chunk.groupby("id", sort=False).cumcount().clip(upper=_RECENT_LEVELS)
-        levels = chunk.assign(age=age).groupby(["id", "vc", "age"], as_index=False, sort=False)
-        yield levels.agg(seq=("seq", "max"), readings=("seq", "size")).drop(columns="age")
+    rows = batch.to_pandas().sort_values("seq", ascending=False)
+    age = rows.groupby("id", sort=False).cumcount().clip(upper=_RECENT_LEVELS)
+    levels = rows.assign(age=age).groupby(["id", "vc", "age"], as_index=False, sort=False)
+    return pa.RecordBatch.from_pandas(levels.agg({"seq": "max", "readings": "sum"}), batch.schema)
 
 
 def _update_profile(key: tuple, chunks: Iterator[pd.DataFrame], state: KeyState) -> Iterable[tuple]:
@@ -142,8 +151,8 @@ def keyed_state(
     The `logic` sees rows that each stand for a number of `readings` at the level `vc`, the last at `seq`.
     """
     job = StreamJob(spark, output, options)
-    readings = stream_readings(job, source, "seq", "id", "vc")
-    condensed = readings.mapInPandas(_condense, "id string, vc int, seq bigint, readings bigint")
+    readings = stream_readings(job, source, "seq", "id", "vc").withColumn("readings", F.lit(1).cast("bigint"))
+    condensed = readings.mapInArrow(lambda batches: condense(batches, _merge_older_readings), readings.schema)
     return job.keep_current(with_keyed_state(condensed, SENSOR, logic), "profiles", SENSOR)
 
 

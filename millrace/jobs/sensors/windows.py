@@ -85,19 +85,16 @@ def count_sliding(
 ) -> DataFrame:
     """On every `slide`-th reading of a sensor in a stream, sum its last `size` levels."""
     job = StreamJob(spark, output, options)
-    firings = job.append_table("level_sums")
 
-    def step(delivery: Delivery) -> None:
-        sums = continue_count_windows(delivery, "vc", size, slide, SENSOR).select(
+    def sums(delivery: Delivery) -> DataFrame:
+        return continue_count_windows(delivery, "vc", size, slide, SENSOR).select(
             "seq",
             "id",
             F.size("contents").cast("bigint").alias("reading_count"),
             F.aggregate("contents", F.lit(0).cast("bigint"), lambda total, level: total + level).alias("level_sum"),
         )
-        firings.write(sums, delivery.number)
 
-    job.run(stream_readings(job, source, "seq", "id", "vc"), step)
-    return firings.read()
+    return job.append_results(stream_readings(job, source, "seq", "id", "vc"), sums, "level_sums")
 
 
 def add_levels(a: pd.DataFrame, b: pd.DataFrame) -> Fields:

@@ -51,17 +51,13 @@ def hot_items_stream(
     Every event moves the watermark, view or not. A late view counts only in its windows that are still open.
     """
     job, windows = StreamJob(spark, output, options), SlidingWindows(size, slide)
-    rankings = job.append_table("hot_items")
 
-    def step(delivery: Delivery) -> None:
-        clock = EventTime(delivery, delivery.rows, delay)
-        views = clock.rows.where(present("item_id"))
-        spans = windows.spans(views, ["item_id"], watermark="watermark", click_count=F.lit(1))
-        rankings.write(close_rankings(clock, spans, windows, ["item_id"], "click_count", top), delivery.number)
+    def rankings(delivery: Delivery) -> DataFrame:
+        return close_rankings(EventTime(delivery, delivery.rows, delay), windows, ["item_id"], "click_count", top)
 
     behavior = job.read(source, USER_BEHAVIOR, "seq", "item_id", "behavior", "ts").where(present("ts"))
-    job.run(behavior.select("seq", "ts", F.when(is_view(), F.col("item_id")).alias("item_id")), step, flush=True)
-    return rankings.read()
+    events = behavior.select("seq", "ts", F.when(is_view(), F.col("item_id")).alias("item_id"))
+    return job.append_results(events, rankings, "hot_items", flush=True)
 
 
 def hot_items_by_category(
@@ -116,17 +112,15 @@ def hot_pages_stream(
 ) -> DataFrame:
     """Publish the rankings of `hot_pages` from a live web log, each once no later line can count in it."""
     job, windows = StreamJob(spark, output, options), SlidingWindows(size, slide)
-    rankings, quarantine = job.append_table("hot_pages"), job.append_table("quarantine")
+    quarantine = job.append_table("quarantine")
 
-    def step(delivery: Delivery) -> None:
+    def rankings(delivery: Delivery) -> DataFrame:
         parsed = delivery.cache(delivery.rows)
-        clock = EventTime(delivery, _requests(parsed), delay)
-        spans = windows.spans(clock.rows, ["url"], watermark="watermark", click_count=F.lit(1))
-        rankings.write(close_rankings(clock, spans, windows, ["url"], "click_count", top), delivery.number)
         quarantine.write(_broken_lines(parsed), delivery.number)
+        return close_rankings(EventTime(delivery, _requests(parsed), delay), windows, ["url"], "click_count", top)
 
-    job.run(_parse_requests(job.read(source, ACCESS_LINES, "seq", "line"), zone), step, flush=True)
-    return rankings.read()
+    lines = job.read(source, ACCESS_LINES, "seq", "line")
+    return job.append_results(_parse_requests(lines, zone), rankings, "hot_pages", flush=True)
 
 
 def _parse_requests(lines: DataFrame, zone: str) -> DataFrame:

@@ -8,7 +8,6 @@ from millrace.logs import TEXT_LINES
 from millrace.operators.ordered import Running
 from millrace.sinks.tables import publish
 from millrace.sources.files import read_log
-from millrace.streaming.delivery import Delivery
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
 from millrace.streaming.ordered import continue_rolling
 
@@ -29,7 +28,7 @@ def word_count_stream(
 ) -> DataFrame:
     """Keep word counts current over a feed of text, publishing the counts that each delivery changes."""
     job = StreamJob(spark, output, options)
-    lines = job.read(source, TEXT_LINES, "line", order=None)
+    lines = job.read(source, TEXT_LINES, "line")
     return job.keep_current(count_words(lines), "word_counts", ["word"])
 
 
@@ -38,12 +37,9 @@ def word_count_running(
 ) -> DataFrame:
     """Report at every word of a text stream how often that word has occurred so far."""
     job = StreamJob(spark, output, options)
-    counts = job.append_table("running_counts")
-
-    def step(delivery: Delivery) -> None:
-        words = delivery.rows.select("seq", F.posexplode(split_words(F.col("line"))).alias("word_index", "word"))
-        counted = continue_rolling(delivery, words, ["word"], ["seq", "word_index"], running_count=Running.count())
-        counts.write(counted, delivery.number)
-
-    job.run(job.read(source, TEXT_LINES, "seq", "line"), step)
-    return counts.read()
+    lines = job.read(source, TEXT_LINES, "seq", "line")
+    return job.append_results(
+        lines.select("seq", F.posexplode(split_words(F.col("line"))).alias("word_index", "word")),
+        lambda delivery: continue_rolling(delivery, ["word"], ["seq", "word_index"], running_count=Running.count()),
+        "running_counts",
+    )

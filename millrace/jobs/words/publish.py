@@ -23,7 +23,7 @@ def publish_lines_to_topic(
     """
     job = StreamJob(spark, output, options)
     target = KafkaTopic(brokers, topic) if brokers else FolderTopic(str(job.output / topic))
-    messages = as_keyless_messages(job.read(source, TEXT_LINES, "line", order=None), "line")
+    messages = as_keyless_messages(job.read(source, TEXT_LINES, "line"), "line")
     job.run_writer(target.attach(messages.writeStream))
     return target.read(spark).select(
         F.col("key").cast("string").alias("message_key"), F.col("value").cast("string").alias("message")

@@ -27,16 +27,14 @@ def session_arrival(
 ) -> DataFrame:
     """Count each line's repeats per burst on a stream, publishing a burst once it has fallen silent."""
     job = StreamJob(spark, output, options)
-    ended = job.append_table("sessions")
 
-    def step(delivery: Delivery) -> None:
-        sessions = close_sessions(delivery, ["line"], F.unix_micros("arrival_ts"), gap * MICROS).select(
+    def ended_sessions(delivery: Delivery) -> DataFrame:
+        return close_sessions(delivery, ["line"], F.unix_micros("arrival_ts"), gap * MICROS).select(
             "line",
             F.timestamp_micros("first_time").alias("session_start"),
             F.timestamp_micros(F.col("last_time") + gap * MICROS).alias("session_end"),
             F.col("row_count").alias("line_count"),
         )
-        ended.write(sessions, delivery.number)
 
-    job.run(job.read(source, TEXT_LINES, "line", "arrival_ts", order="arrival_ts"), step, flush=True)
-    return ended.read()
+    lines = job.read(source, TEXT_LINES, "line", "arrival_ts", order="arrival_ts")
+    return job.append_results(lines, ended_sessions, "sessions", flush=True)

@@ -26,6 +26,9 @@ from millrace.storage import materialize
 
 Handler = Callable[[tuple, tuple, tuple], tuple[tuple, Iterable[tuple]]]
 
+# Merged inputs go by arrival, with the first input ahead on a tie.
+MERGED_ORDER = ("seq", "input_no")
+
 STATE = "_state"
 _EMITTED = "_emitted"
 _END = "_end"
@@ -36,8 +39,9 @@ _GUESSES = 3
 class KeyedLogic:
     """`handle(key, state, record)` returns the key's new state and the rows to emit; it has no side effects.
 
-    States and emitted rows are tuples of plain values in the order of their schemas. `merge(earlier, later)` is optional: it
-    gives the state after two successive parts of a key, from the states that each alone would leave.
+    States and emitted rows are tuples of plain values, in the order of their schemas. The optional
+    `merge(earlier, later)` gives the state after two successive parts of a key from the states that each
+    alone would leave.
     """
 
     handle: Handler
@@ -53,6 +57,7 @@ class Outcome:
 
     rows: DataFrame
     keys: tuple[str, ...]
+    logic: KeyedLogic
 
     @property
     def emitted(self) -> DataFrame:
@@ -60,11 +65,12 @@ class Outcome:
 
     @property
     def states(self) -> DataFrame:
-        """The keys and their `STATE` after their last record."""
+        """The keys and their `STATE` after their last record, unless that is the initial state again."""
         ends = _unpack(self.rows, _END)
         if SLICE in ends.columns:
-            return ends.groupBy(*self.keys).agg(F.max_by(STATE, SLICE).alias(STATE))
-        return ends
+            ends = ends.groupBy(*self.keys).agg(F.max_by(STATE, SLICE).alias(STATE))
+        initial = F.struct(*map(F.lit, self.logic.initial)).cast(ends.schema[STATE].dataType)
+        return ends.where(F.col(STATE) != initial)
 
 
 def process_by_key(
@@ -85,26 +91,15 @@ def resume_by_key(
     return _process(rows, keys, order, logic, states, with_states=True)
 
 
-def co_process(
-    first: DataFrame,
-    second: DataFrame,
-    keys: Sequence[str],
-    on_first: Handler,
-    on_second: Handler,
-    initial: tuple,
-    state_schema: str,
-    output_schema: str,
-    order: str = "seq",
-) -> DataFrame:
-    """Merge two inputs in `order`, the first ahead on a tie, with a handler for each and one state per key."""
+def merge_inputs(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two tables or streams of different shapes as one, for `by_input` in the `MERGED_ORDER`."""
+    first, second = first.withColumn("input_no", F.lit(0)), second.withColumn("input_no", F.lit(1))
+    return first.unionByName(second, allowMissingColumns=True)
 
-    def handle(key: tuple, state: tuple, record: tuple) -> tuple[tuple, Iterable[tuple]]:
-        return (on_second if record.input_no else on_first)(key, state, record)
 
-    first, second = first.withColumn("input_no", F.lit(0)), second.withColumn("input_no", F.lit(1))
-    merged = first.unionByName(second, allowMissingColumns=True)
-    logic = KeyedLogic(handle, initial, state_schema, output_schema)
-    return process_by_key(merged, keys, logic, (order, "input_no"))
+def by_input(on_first: Handler, on_second: Handler) -> Handler:
+    """One handler for each of two merged inputs, sharing the key's state."""
+    return lambda key, state, record: (on_second if record.input_no else on_first)(key, state, record)
 
 
 def _process(
@@ -128,7 +123,7 @@ def _process(
             labelled, slicing = rows, Slicing(slicing.keys, slicing.order)
         else:
             labelled = labelled.unionByName(starts, allowMissingColumns=True)
-    return Outcome(_walk(labelled, slicing, logic, emit=True, with_states=with_states), slicing.keys)
+    return Outcome(_walk(labelled, slicing, logic, emit=True, with_states=with_states), slicing.keys, logic)
 
 
 def _walk(labelled: DataFrame, slicing: Slicing, logic: KeyedLogic, emit: bool, with_states: bool) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from millrace.plans.slices import Slicing
 
 BATCH_ROWS = 10_000
+_BUFFER_ROWS = 200_000
 
 
 class TaskFunction:
@@ -45,6 +46,21 @@ def run_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return starts
 
 
+def condense(
+    batches: Iterable[pa.RecordBatch], shrink: Callable[[pa.RecordBatch], pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Combine a task's rows before a shuffle, in bounded memory. `shrink` is also applied to its own results."""
+    buffer: list[pa.RecordBatch] = []
+    for batch in batches:
+        buffer.append(batch)
+        if sum(map(len, buffer)) >= _BUFFER_ROWS:
+            buffer = [shrink(pa.concat_batches(buffer))]
+            if len(buffer[0]) > _BUFFER_ROWS // 2:
+                yield buffer.pop()
+    if buffer:
+        yield shrink(pa.concat_batches(buffer))
+
+
 def to_tuples(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
     """The given columns of an Arrow batch, row by row."""
     if not columns:

@@ -17,15 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.operators.records import run_starts
+from millrace.operators.records import condense, run_starts
 from millrace.plans.slices import KEY_HASH, SLICE, Slicing
 
 Fields = Mapping[str, Any]
 Combine = Callable[[pd.DataFrame, pd.DataFrame], Fields]
 
-# A task reduces its own rows in pieces of about this size before the shuffle.
-_BUFFER_ROWS = 200_000
-
 
 @dataclass(frozen=True)
 class Aggregate:
@@ -72,8 +69,8 @@ def aggregate_by_key(rows: DataFrame, keys: Sequence[str], aggregate: Aggregate)
 def rolling_reduce(rows: DataFrame, keys: Sequence[str], combine: Combine, order: str = "seq") -> DataFrame:
     """Replace each row's other columns by the reduction, in `order`, of its key's rows so far.
 
-    A key's first row passes through unchanged. A row with a null order comes first and is not returned; it
-    carries in what came before, which is also how each slice of a hot key learns of the earlier ones.
+    A key's first row passes through unchanged. A row with a null order comes first, so it can carry in
+    what came before; that is also how each slice of a hot key learns of the earlier ones.
     """
     schema = rows.schema.toNullable()
     values = [name for name in rows.columns if name not in (*keys, order)]
@@ -85,7 +82,7 @@ def rolling_reduce(rows: DataFrame, keys: Sequence[str], combine: Combine, order
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.select(schema.names) for batch in _scan_sorted(batches, group, values, combine))
 
-    return slicing.sort(labelled).mapInArrow(scan, schema).where(F.col(order).isNotNull())
+    return slicing.sort(labelled).mapInArrow(scan, schema)
 
 
 def _slice_starts(labelled: DataFrame, slicing: Slicing, values: Sequence[str], combine: Combine) -> DataFrame:
@@ -103,18 +100,8 @@ def _slice_starts(labelled: DataFrame, slicing: Slicing, values: Sequence[str],
 def _reduce_unsorted(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str], combine: Combine
 ) -> Iterator[pa.RecordBatch]:
-    def reduced(buffer: list[pa.RecordBatch]) -> pa.RecordBatch:
-        return _reduce_runs(pa.concat_batches(buffer).sort_by([(key, "ascending") for key in keys]), keys, combine)
-
-    buffer: list[pa.RecordBatch] = []
-    for batch in batches:
-        buffer.append(batch)
-        if sum(map(len, buffer)) >= _BUFFER_ROWS:
-            buffer = [reduced(buffer)]
-            if len(buffer[0]) > _BUFFER_ROWS // 2:
-                yield buffer.pop()
-    if buffer:
-        yield reduced(buffer)
+    by_key = [(key, "ascending") for key in keys]
+    return condense(batches, lambda batch: _reduce_runs(batch.sort_by(by_key), keys, combine))
 
 
 def _reduce_sorted(
@@ -173,7 +160,8 @@ def _call(function: Callable[..., Fields], schema: pa.Schema, *batches: pa.Recor
     # Arrow-backed frames keep nulls and 64-bit integers exact, and raise on overflow.
     frames = [batch.to_pandas(types_mapper=pd.ArrowDtype) for batch in batches]
     result = pd.DataFrame(function(*frames), index=frames[0].index)
-    return pa.RecordBatch.from_arrays([pa.array(result[f.name]).cast(f.type) for f in schema], schema=schema)
+    table = pa.table({name: result[name] for name in schema.names}).cast(schema)
+    return pa.RecordBatch.from_arrays([column.combine_chunks() for column in table.columns], schema=schema)
 
 
 def _with_values(batch: pa.RecordBatch, values: pa.RecordBatch) -> pa.RecordBatch:

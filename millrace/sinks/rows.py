@@ -33,13 +33,13 @@ class RowSink:
         """What the target holds, for the jobs that return it."""
         raise NotImplementedError
 
-    def append(self, rows: DataFrame) -> None:
-        """Write all `rows`. For a stream, call this with each micro-batch."""
-        append_id = uuid.uuid4().hex
+    def append(self, rows: DataFrame, name: str | None = None) -> None:
+        """Write all `rows`. An append that may be repeated, such as a micro-batch, should have a unique `name`."""
+        name = name or uuid.uuid4().hex
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (first := next(batches, None)) is not None:
-                self._write_piece(f"{append_id}-{TaskContext.get().partitionId()}", chain([first], batches))
+                self._write_piece(f"{name}-{TaskContext.get().partitionId()}", chain([first], batches))
             return iter(())
 
         rows.mapInArrow(run, "nothing int").write.format("noop").mode("append").save()
@@ -129,7 +129,7 @@ class JdbcTable:
     table: str
     options: dict[str, str] = field(default_factory=dict, repr=False)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, name: str | None = None) -> None:
         rows.write.jdbc(self.url, self.table, "append", self.options)
 
     def read(self, spark: SparkSession) -> DataFrame:

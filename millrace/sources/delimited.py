@@ -32,15 +32,19 @@ def parse_feeds(lines: DataFrame, feeds: Mapping[str, Log] = FEEDS) -> DataFrame
 
 
 def _parse(lines: DataFrame, column: str, feed: Column, feeds: Mapping[str, Log]) -> DataFrame:
-    """One pass for all feeds. Each feed's layout is looked up in constant arrays, which keeps the generated
-    code small enough for the JVM to compile."""
+    """Parse all feeds in one pass.
+
+    Layouts are looked up in constant arrays, which keeps the generated code small enough for the JVM to compile.
+    """
     logs = list(feeds.values())
 
     def by_feed(numbers: Iterable[int | str]) -> Column:
         return F.expr(f"get(array({', '.join(map(str, numbers))}), _feed_no)")
 
     types = {field: log.types[field] for log in logs for field in log.fields}
-    places = {field: by_feed(log.fields.index(field) if field in log.fields else "null" for log in logs) for field in types}
+    places = {
+        field: by_feed(log.fields.index(field) if field in log.fields else "null" for log in logs) for field in types
+    }
     values = {field: F.get("_pieces", place) for field, place in places.items()}
     numeric = [field for field, kind in types.items() if kind != "string"]
     numbers = F.array(*(to_integer(values[field], types[field]) for field in numeric)).cast("array<bigint>")

@@ -1,5 +1,7 @@
 """Putting a log into a stream in order, one whole delivery at a time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,18 +30,22 @@ class Inbox:
     def stream(self, schema: str) -> DataFrame:
         return self._arrived.spark.readStream.schema(schema).parquet(str(self._arrived), recursiveFileLookup=True)
 
-    def stage(self, rows: DataFrame, order: str | None, deliveries: int) -> None:
-        """Cut a stored log into about equal deliveries by ranges of `order`, unless an earlier run has done so."""
-        if (self._pending / "_SUCCESS").exists():
-            return
-        count, position = rows.count(), (F.col(order) if order else F.xxhash64(*rows.columns)).cast("bigint")
-        sampled = rows.select(position).dropna().sample(min(1.0, _SAMPLES * deliveries / (count + 1)), seed=1)
-        sample = sorted(row[0] for row in sampled.collect())
-        cuts = (sample[len(sample) * part // deliveries] for part in range(1, deliveries) if sample)
-        number = sum((F.when(position >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-        # Enough files that all tasks share the reading of a delivery.
-        rows_per_file = max(count // (deliveries * shuffle_partitions(rows.sparkSession)), _MIN_ROWS_PER_FILE)
-        write_table(rows.withColumn(_DELIVERY, number), self._pending, [_DELIVERY], maxRecordsPerFile=rows_per_file)
+    def stage(self, rows: DataFrame, order: str, deliveries: int, cuts: Sequence[int] = ()) -> Sequence[int]:
+        """Divide a stored log into pending deliveries by ranges of `order`, unless an earlier run has done so.
+
+        Without `cuts`, ones that give about equal deliveries are chosen. Returns the cuts.
+        """
+        count, position = rows.count(), F.col(order).cast("bigint")
+        if not cuts:
+            sampled = rows.select(position).dropna().sample(min(1.0, _SAMPLES * deliveries / (count + 1)), seed=1)
+            sample = sorted(row[0] for row in sampled.collect())
+            cuts = [sample[len(sample) * part // deliveries] for part in range(1, deliveries) if sample]
+        if not (self._pending / "_SUCCESS").exists():
+            number = sum((F.when(position >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+            # Enough files that all tasks share the reading of a delivery.
+            per_file = max(count // (deliveries * shuffle_partitions(rows.sparkSession)), _MIN_ROWS_PER_FILE)
+            write_table(rows.withColumn(_DELIVERY, number), self._pending, [_DELIVERY], maxRecordsPerFile=per_file)
+        return cuts
 
     def release(self, number: int) -> None:
         """Show a pending delivery to the stream; one without rows was never written."""

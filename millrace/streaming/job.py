@@ -13,7 +13,7 @@ from millrace.session import default_settings
 from millrace.sinks.tables import AppendTable, UpsertTable, output_folder
 from millrace.sources.files import locate, read_log, stream_log
 from millrace.storage import SharedPath
-from millrace.streaming.delivery import Step, StepRunner
+from millrace.streaming.delivery import Delivery, Step, StepRunner
 from millrace.streaming.inbox import Inbox
 
 MODES = ("replay", "follow", "drain", "finish")
@@ -65,15 +65,17 @@ class StreamJob:
         self.output = output_folder(spark, output)
         self.state = SharedPath(spark, options.state) if options.state else self.output / "_state"
         self._replays: list[Inbox] = []
+        self._cuts: Sequence[int] = ()
         self._collectors: list[DataStreamWriter] = []
 
-    def read(self, source: str, log: Log, *columns: str, order: str | None = "seq") -> DataFrame:
-        """The given columns of `log` as a stream. A replay follows the column `order`, if there is one."""
+    def read(self, source: str, log: Log, *columns: str, order: str = "seq") -> DataFrame:
+        """The given columns of `log` as a stream. A replay follows the column `order`."""
         folder = self.state / "inputs" / log.name
         if self.options.mode == "replay":
             inbox = Inbox(folder)
-            stored = read_log(self.spark, source, log, *dict.fromkeys(filter(None, (*columns, order))))
-            inbox.stage(stored, order, self.options.deliveries)
+            stored = read_log(self.spark, source, log, *dict.fromkeys((*columns, order)))
+            # All inputs are cut at the same places, so that they advance together.
+            self._cuts = inbox.stage(stored, order, self.options.deliveries, self._cuts)
             self._replays.append(inbox)
             return inbox.stream(log.schema(*columns))
 
@@ -101,6 +103,19 @@ class StreamJob:
         if (flush and ended) or not runner.handled():
             runner.finish(stream.schema)
 
+    def append_results(
+        self,
+        stream: DataFrame,
+        results: Callable[[Delivery], DataFrame],
+        name: str,
+        output_mode: str = "append",
+        flush: bool = False,
+    ) -> DataFrame:
+        """`run` a step whose `results` are appended to one table, and return the table."""
+        table = self.append_table(name)
+        self.run(stream, lambda delivery: table.write(results(delivery), delivery.number), output_mode, flush)
+        return table.read()
+
     def keep_current(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Upsert the rows of a streaming aggregate that each delivery changes, and return the table."""
         table = self.upsert_table(name, keys)

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from millrace.operators.ordered import Running
 from millrace.operators.process import KeyedLogic, resume_by_key
 from millrace.operators.ranking import top_per_group
+from millrace.operators.reduce import Combine, rolling_reduce
 from millrace.operators.rolling import rolling
 from millrace.operators.windows import with_recent
 from millrace.streaming.delivery import Delivery
 
 
 def continue_rolling(
-    delivery: Delivery, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",), **columns: Running
+    delivery: Delivery, keys: Sequence[str], order: Sequence[str] = ("seq",), **columns: Running
 ) -> DataFrame:
-    """`rolling` over the whole stream so far, for this delivery's `rows`. One row per key is carried."""
-    values = rows.withColumns({name: running.value for name, running in columns.items()})
+    """`rolling` over the whole stream so far. One row per key is carried."""
+    values = delivery.rows.withColumns({name: running.value for name, running in columns.items()})
     values = delivery.with_recalled("rolling", values)
     totals = (running.aggregate(F.col(name)).alias(name) for name, running in columns.items())
     delivery.carry("rolling", values.groupBy(*keys).agg(*totals))
@@ -45,9 +46,18 @@ def continue_count_windows(
     return recent.where(F.col("_is_new") & (F.col("row_no") % slide == 0)).drop("_stands_for", "_is_new")
 
 
-def continue_process(delivery: Delivery, keys: Sequence[str], logic: KeyedLogic) -> DataFrame:
+def continue_reduce(delivery: Delivery, keys: Sequence[str], combine: Combine, order: str = "seq") -> DataFrame:
+    """`rolling_reduce` over the whole stream so far. Each key's last result is carried."""
+    reduced = delivery.cache(rolling_reduce(delivery.with_recalled("reduced", delivery.rows), keys, combine, order))
+    delivery.carry("reduced", top_per_group(reduced, keys, [F.desc(order)], 1, "_back").drop(order, "_back"))
+    return reduced.where(F.col(order).isNotNull())
+
+
+def continue_process(
+    delivery: Delivery, keys: Sequence[str], logic: KeyedLogic, order: Sequence[str] = ("seq",)
+) -> DataFrame:
     """The rows that `logic` emits for this delivery. Each key's state is carried."""
-    outcome = resume_by_key(delivery.rows, keys, logic, delivery.recall("states"))
+    outcome = resume_by_key(delivery.rows, keys, logic, delivery.recall("states"), order)
     delivery.cache(outcome.rows)
     delivery.carry("states", outcome.states)
     return outcome.emitted

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.conditions import present
 from millrace.functions.times import window_start
 from millrace.operators.lateness import is_late, with_watermark
 from millrace.operators.ranking import top_per_window
@@ -61,11 +62,13 @@ def close_counts(clock: EventTime, size: int, keys: Sequence[str], grace: int =
     return fired.select(*keys, F.timestamp_seconds("window_start").alias("window_start"), "row_count")
 
 
-def close_rankings(
-    clock: EventTime, spans: DataFrame, windows: SlidingWindows, keys: Sequence[str], by: str, limit: int
-) -> DataFrame:
-    """The final `top_per_window` of the sliding windows that this delivery closes."""
+def close_rankings(clock: EventTime, windows: SlidingWindows, keys: Sequence[str], by: str, limit: int) -> DataFrame:
+    """The keys with the most rows, counted as `by`, in the sliding windows that this delivery closes.
+
+    A row with a null key moves the watermark but is not counted.
+    """
     delivery = clock.delivery
+    spans = windows.spans(clock.rows.where(present(*keys)), keys, clock.time, "watermark", **{by: F.lit(1)})
     spans = delivery.with_recalled("spans", spans)
     if not delivery.is_last and clock.after is not None:
         spans, first_open = delivery.cache(add_up(spans, keys)), windows.first_open(clock.after)

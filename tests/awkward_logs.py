@@ -13,7 +13,8 @@ from millrace import logs
 from tests.support import write_log
 
 _NUMBERS = ["7", "+8", "-9", "0012", "0" * 30 + "5", "2147483647", "-2147483648", "950", "1900"]
-_EDGE_NUMBERS = ["2147483648", str(2**63 - 1), str(-(2**63)), str(2**63), " 1", "1 ", "1.0", "", "+", "\u0663", "1_0", "5\u2028"]
+_EDGE_NUMBERS = ["2147483648", str(2**63 - 1), str(-(2**63)), str(2**63)]
+_NO_NUMBERS = [" 1", "1 ", "1.0", "", "+", "\u0663", "1_0", "5\u2028"]
 _TEXTS = ["a", "A", "a ", "", "\u00e9", "e\u0301", "\uff5e", "\U0001f30a", '"q"']
 _BROKEN_TIMES = ["30/02/2024:10:00:00", "01/03/2024:24:00:00", "01/03/2024:23:59:60", "1/03/2024:00:00:00", "", "x"]
 
@@ -44,7 +45,7 @@ class _Maker:
         fields = [
             self.pick(words.get(name, _TEXTS), 0)
             if log.types[name] == "string"
-            else self.random.choice(_EDGE_NUMBERS if self.random.random() < 0.15 else _NUMBERS)
+            else self.random.choice(_EDGE_NUMBERS + _NO_NUMBERS if self.random.random() < 0.15 else _NUMBERS)
             for name in log.fields
         ]
         return ",".join(self.pick([fields, fields, fields, [*fields, "more", ""], fields[:-1], fields[:2], []], 0))
@@ -86,6 +87,7 @@ def write_awkward_logs(folder: Path, seed: int) -> None:
         return pick(["east", "west", "East"], 0), arrival, pick(_TEXTS), pick([time]), pick(levels)
 
     behavior = timed(users, range(90), range(3), ["pv", "pv", "pv", "PV", "buy"])
+    app_event = timed(users, ["DOWNLOAD", "b_c", "c", ""], ["a", "a_b", ""])
     tables = {
         logs.USER_BEHAVIOR.name: make.log(700, -20_000, [0, 1, 20, 60] * 15 + [1800, 1801], [1, 300, 4000], behavior),
         logs.SENSOR_READINGS.name: make.log(500, -150, [0, 0, 0, 1, 1, 1, 3, 6], [1, 2, 4, 5, 7, 9, 600], reading),
@@ -97,9 +99,7 @@ def write_awkward_logs(folder: Path, seed: int) -> None:
             300, -9_000, [0, 1, 100], [900, 901], timed(range(70), ["create", "pay", "pay", ""], transactions)
         ),
         logs.RECEIPTS.name: make.log(200, -9_000, [0, 1, 200], [1800, 1801], timed(transactions, _TEXTS)),
-        logs.MARKETING.name: [
-            row[1:] for row in make.log(150, 0, [0, 9], [1], timed(users, ["DOWNLOAD", "b_c", "c", ""], ["a", "a_b", ""]))
-        ],
+        logs.MARKETING.name: [row[1:] for row in make.log(150, 0, [0, 9], [1], app_event)],
         logs.ACCESS_LINES.name: make.log(300, 1_709_251_000, [0, 1, 5, 9], [1, 59, 60, 65, 400, 700], make.request),
         logs.FEED_LINES.name: make.log(700, 0, [1], [1], make.feed_line),
         logs.TEXT_LINES.name: make.log(250, -100, [0, 0, 1, 3], [1], make.text),
