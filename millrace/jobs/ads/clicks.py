@@ -13,7 +13,7 @@ from millrace.sinks.tables import publish
 from millrace.sources.files import read_log
 from millrace.streaming.delivery import Delivery
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
-from millrace.streaming.windows import EventTime, close_rankings
+from millrace.streaming.windows import close_rankings
 
 _PLACEMENT = ("province", "ad_id")
 
@@ -58,7 +58,7 @@ def top_ads_stream(
     job, windows = StreamJob(spark, output, options), SlidingWindows(size, slide)
 
     def rankings(delivery: Delivery) -> DataFrame:
-        return close_rankings(EventTime(delivery, delivery.rows, delay), windows, _PLACEMENT, "click_count", top)
+        return close_rankings(delivery, delivery.rows, windows, delay, _PLACEMENT, "click_count", top)
 
     clicks = job.read(source, AD_CLICKS, "seq", *_PLACEMENT, "ts").where(present("ts"))
     return job.append_results(clicks, rankings, "top_ads", flush=True)

@@ -101,7 +101,7 @@ def bounded_flush(
     job = StreamJob(spark, output, options)
 
     def closed_windows(delivery: Delivery) -> DataFrame:
-        closed = close_counts(EventTime(delivery, delivery.rows, delay), size, SENSOR)
+        closed = close_counts(EventTime(delivery, delivery.rows, delay, resolution=size), size, SENSOR)
         return _as_readings(closed).withColumn("at_end", F.lit(delivery.is_last))
 
     return job.append_results(stream_readings(job, source, *_TIMED), closed_windows, "reading_counts", flush=True)

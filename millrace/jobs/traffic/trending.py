@@ -17,7 +17,7 @@ from millrace.sources.files import read_log
 from millrace.storage import materialize
 from millrace.streaming.delivery import Delivery
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
-from millrace.streaming.windows import EventTime, close_rankings
+from millrace.streaming.windows import close_rankings
 
 
 def hot_items(
@@ -53,7 +53,7 @@ def hot_items_stream(
     job, windows = StreamJob(spark, output, options), SlidingWindows(size, slide)
 
     def rankings(delivery: Delivery) -> DataFrame:
-        return close_rankings(EventTime(delivery, delivery.rows, delay), windows, ["item_id"], "click_count", top)
+        return close_rankings(delivery, delivery.rows, windows, delay, ["item_id"], "click_count", top)
 
     behavior = job.read(source, USER_BEHAVIOR, "seq", "item_id", "behavior", "ts").where(present("ts"))
     events = behavior.select("seq", "ts", F.when(is_view(), F.col("item_id")).alias("item_id"))
@@ -93,7 +93,7 @@ def hot_pages(
     windows = SlidingWindows(size, slide)
     parsed = materialize(_parse_requests(read_log(spark, source, ACCESS_LINES), zone))
     publish(_broken_lines(parsed), output, "quarantine")
-    requests = with_watermark(_requests(parsed), delay=delay)
+    requests = with_watermark(_requests(parsed), delay=delay, resolution=windows.resolution)
     spans = materialize(add_up(windows.spans(requests, ["url"], watermark="watermark", click_count=F.lit(1)), ["url"]))
     return publish(top_per_window(spans, windows, ["url"], "click_count", top), output, "hot_pages")
 
@@ -117,7 +117,7 @@ def hot_pages_stream(
     def rankings(delivery: Delivery) -> DataFrame:
         parsed = delivery.cache(delivery.rows)
         quarantine.write(_broken_lines(parsed), delivery.number)
-        return close_rankings(EventTime(delivery, _requests(parsed), delay), windows, ["url"], "click_count", top)
+        return close_rankings(delivery, _requests(parsed), windows, delay, ["url"], "click_count", top)
 
     lines = job.read(source, ACCESS_LINES, "seq", "line")
     return job.append_results(_parse_requests(lines, zone), rankings, "hot_pages", flush=True)

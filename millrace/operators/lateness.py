@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.conditions import present
 from millrace.functions.times import MICROS, window_end, window_number, window_start
-from millrace.operators.ordered import OrderedLog, Running
-from millrace.operators.progress import with_earlier_maximum
+from millrace.operators.ordered import Running
+from millrace.operators.progress import with_earlier_maxima
 from millrace.operators.rolling import rolling
 from millrace.plans.joins import lookup
 from millrace.storage import materialize
@@ -26,6 +26,7 @@ def with_watermark(
     *,
     announces: Column | None = None,
     start: int | None = None,
+    resolution: int = 1,
     per: Sequence[str] = (),
     order: str = "seq",
 ) -> DataFrame:
@@ -33,10 +34,15 @@ def with_watermark(
 
     With `announces`, only the rows that satisfy it move the watermark. `start` is the largest time seen
     before this part of the log. Rows that differ in the `per` columns belong to separate logs.
+
+    A watermark that is only ever compared with multiples of some `resolution`, such as window ends, may as
+    well move in such steps, which is cheaper.
     """
-    progress = F.col(time) if announces is None else F.when(announces, F.col(time))
-    marked = with_earlier_maximum(rows, progress, "watermark", per, order)
-    return marked.withColumn("watermark", F.greatest("watermark", F.lit(start)) - delay)
+    progress = window_start(F.col(time) - delay, resolution)
+    if announces is not None:
+        progress = F.when(announces, progress)
+    marked = with_earlier_maxima(rows, {"watermark": progress}, per, order)
+    return marked if start is None else marked.withColumn("watermark", F.greatest("watermark", F.lit(start - delay)))
 
 
 def with_slowest_watermark(
@@ -46,8 +52,8 @@ def with_slowest_watermark(
 
     `inputs` holds one condition per input, true for the rows that it delivered.
     """
-    progress = {f"_input_{n}": Running.max(F.when(is_own, F.col(time))) for n, is_own in enumerate(inputs)}
-    marked = OrderedLog.of(rows, order=(order,)).with_earlier(**progress).rows
+    progress = {f"_input_{n}": F.when(is_own, F.col(time)) for n, is_own in enumerate(inputs)}
+    marked = with_earlier_maxima(rows, progress, (), order)
     slowest = F.when(present(*progress), F.array_min(F.array(*progress)))
     return marked.withColumn("watermark", slowest - delay).drop(*progress)
 

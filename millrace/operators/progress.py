@@ -1,70 +1,72 @@
 """The largest time among a log's earlier rows, found without moving the log where that is possible.
 
-A running maximum is a staircase with at most one step per distinct time. In a large log that is far fewer
-steps than rows, so the staircase is built from an aggregate and each row looks up the step that it is on.
+A running maximum is a staircase with at most one step per distinct time, so its size follows the time that
+the log spans and not the number of rows. If it is small, it is broadcast and each row looks up its step.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import window_number
 from millrace.operators.ordered import OrderedLog, Running
-from millrace.plans.joins import measure
 from millrace.plans.slices import LONG_MAX
-from millrace.plans.thresholds import SORTED_ROWS
-from millrace.session import shuffle_partitions
-from millrace.storage import materialize
+from millrace.plans.thresholds import STAIRCASE_STEPS
+
+# With fewer rows per distinct time, the staircase is hardly smaller than the log.
+_MIN_ROWS_PER_TIME = 4
 
 # A row is compared with all steps in its stretch of the order, so no stretch may hold many.
 _MAX_STEPS_PER_STRETCH = 64
 
 
-def with_earlier_maximum(rows: DataFrame, time: Column, name: str, per: Sequence[str], order: str) -> DataFrame:
-    """Add `name`: the largest `time` among the rows that agree in `per` and come earlier in `order`."""
-    total = rows.count()
-    if total > shuffle_partitions(rows.sparkSession) * SORTED_ROWS.of(rows):
-        if (looked_up := _look_up_steps(rows, time, name, per, order)) is not None:
+def with_earlier_maxima(rows: DataFrame, times: Mapping[str, Column], per: Sequence[str], order: str) -> DataFrame:
+    """Add for each of `times` its maximum over the rows that agree in `per` and come earlier in `order`."""
+    total, distinct = rows.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*per, *times.values()), 0.2)).first()
+    if 0 < distinct <= min(total // _MIN_ROWS_PER_TIME, STAIRCASE_STEPS.of(rows)):
+        if (looked_up := _look_up_steps(rows, times, per, order)) is not None:
             return looked_up
-    return OrderedLog.of(rows, per, (order,), total).with_earlier(**{name: Running.max(time)}).rows
+    maxima = {name: Running.max(time) for name, time in times.items()}
+    return OrderedLog.of(rows, per, (order,), total).with_earlier(**maxima).rows
 
 
-def _look_up_steps(rows: DataFrame, time: Column, name: str, per: Sequence[str], order: str) -> DataFrame | None:
-    """The result by a broadcast join, or None if the staircase is too large or too uneven for one."""
-    times = rows.groupBy(*per, time.cast("bigint").alias("_time"))
-    times = materialize(times.agg(F.min(order).alias("_first"), F.max(order).alias("_last")))
-    logs = times.groupBy(*per).agg(
-        F.max("_last").alias("_last"),
-        (F.max("_last").cast("double") - F.min("_first")).alias("_length"),
-        F.count("*").alias("_times"),
-    )
-    width = min(int(logs.agg(F.sum("_length") / F.sum("_times")).first()[0]) + 1, LONG_MAX)
+def _look_up_steps(rows: DataFrame, times: Mapping[str, Column], per: Sequence[str], order: str) -> DataFrame | None:
+    """The result by a broadcast join, or None if the staircase proves too large or too uneven for one."""
+    logs, limit = {f"_of_{key}": F.col(key) for key in per}, STAIRCASE_STEPS.of(rows)
+    grouped = rows.groupBy(*(column.alias(name) for name, column in {**logs, **times}.items()))
+    sightings = grouped.agg(F.min(order).alias("_after"), F.max(order).alias("_until"))
+    summary = sightings.limit(limit + 1).toArrow()
+    if len(summary) > limit:
+        return None
 
-    stretches = F.sequence(window_number("_after", width), window_number("_until", width))
-    steps, is_small = measure(_staircase(times, logs, per).withColumn("_stretch", F.explode(stretches)))
-    crowded = steps.groupBy(*per, "_stretch").count().where(F.col("count") > _MAX_STEPS_PER_STRETCH)
-    if not is_small or not crowded.isEmpty():
+    steps, log_no = _staircase(summary.to_pandas(types_mapper=pd.ArrowDtype), list(logs), list(times))
+    width = min(int((steps["_until"].astype(float) - steps["_after"].astype(float)).mean()) + 1, LONG_MAX)
+    if steps.groupby([log_no, steps["_after"].astype("int64") // width]).size().max() > _MAX_STEPS_PER_STRETCH:
         return None
 
-    steps = steps.withColumnsRenamed({key: f"_of_{key}" for key in per})
+    # Stretches are as long as the average step, so this gives at most three rows per step.
+    stretches = F.explode(F.sequence(window_number("_after", width), window_number("_until", width)))
+    table = rows.sparkSession.createDataFrame(pa.Table.from_pandas(steps, summary.schema), sightings.schema)
     on_step = [
-        *(F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in per),
+        *(key.eqNullSafe(F.col(name)) for name, key in logs.items()),
         window_number(order, width) == F.col("_stretch"),
         (F.col(order) > F.col("_after")) & (F.col(order) <= F.col("_until")),
     ]
-    return rows.join(F.broadcast(steps), on_step, "left").select(*rows.columns, F.col("_height").alias(name))
+    looked_up = rows.join(F.broadcast(table.withColumn("_stretch", stretches)), on_step, "left")
+    return looked_up.select(*rows.columns, *times)
+
 
+def _staircase(sightings: pd.DataFrame, logs: list[str], times: list[str]) -> tuple[pd.DataFrame, pd.Series]:
+    """Keep the first sightings that raise a maximum; it holds for the rows `_after` one `_until` the next.
 
-def _staircase(times: DataFrame, logs: DataFrame, per: Sequence[str]) -> DataFrame:
-    """One row per step: rows `_after` one record time `_until` the next met the maximum `_height`."""
-    endings = logs.select(*per, F.lit(LONG_MAX).alias("_time"), F.col("_last").alias("_first"))
-    points = times.where(F.col("_time").isNotNull()).drop("_last").unionByName(endings)
-    ordered = OrderedLog.of(points, per, ("_first", "_time"))
-    records = ordered.with_earlier(_record=Running.max(F.struct("_time", "_first"))).rows
-    return records.where(F.col("_time") >= F.col("_record._time")).select(
-        *per,
-        F.col("_record._first").alias("_after"),
-        F.col("_first").alias("_until"),
-        F.col("_record._time").alias("_height"),
-    )
+    Also returns a number for the log that each step belongs to.
+    """
+    points = sightings.astype(dict.fromkeys(["_after", "_until", *times], "Int64")).sort_values("_after")
+    log_no = points.groupby(logs, dropna=False).ngroup() if logs else pd.Series(0, points.index)
+    points[times] = points.groupby(log_no)[times].cummax().groupby(log_no).ffill()
+    last = points.groupby(log_no)["_until"].transform("max")
+    steps = points.drop_duplicates([*logs, *times])
+    return steps.assign(_until=steps.groupby(log_no)["_after"].shift(-1).fillna(last)), log_no[steps.index]

@@ -4,6 +4,7 @@ A row is described by its span: the numbers of the first and the last window tha
 added up, clipped and carried between micro-batches; they are expanded into windows only at the very end.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,6 +34,11 @@ class SlidingWindows:
         """The largest number of windows that hold one instant."""
         return -(-self.size // self.slide)
 
+    @property
+    def resolution(self) -> int:
+        """Every window starts and ends at a multiple of this."""
+        return math.gcd(self.size, self.slide)
+
     def first_open(self, watermark: int) -> int:
         """The number of the first window that ends after `watermark`."""
         return (watermark - self.size) // self.slide + 1

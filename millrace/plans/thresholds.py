@@ -22,10 +22,10 @@ SLICE_ROWS = Threshold("spark.millrace.minSliceRows", 1_000)
 BROADCAST_BYTES = Threshold("spark.millrace.maxBroadcastBytes", 16 * 2**20)
 
 # With more pairs of row and window per task, a ranking first rules out the keys that cannot rank.
-RANKED_PAIRS = Threshold("spark.millrace.maxRankedPairsPerTask", 500_000)
+RANKED_PAIRS = Threshold("spark.millrace.maxRankedPairsPerTask", 1_250_000)
 
-# With more rows per task, watermarks are looked up instead of being found by sorting the log.
-SORTED_ROWS = Threshold("spark.millrace.maxSortedRowsPerTask", 400_000)
+# The most distinct times for which watermarks are looked up, instead of being found by sorting the log.
+STAIRCASE_STEPS = Threshold("spark.millrace.maxStaircaseSteps", 300_000)
 
 # Once a graph has shrunk to this many edges, one task finishes its components.
 LOCAL_EDGES = Threshold("spark.millrace.maxLocalEdges", 100_000)

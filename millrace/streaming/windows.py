@@ -21,14 +21,14 @@ from millrace.streaming.delivery import Delivery
 class EventTime:
     """A delivery's `rows`, each with the `watermark` that it met, and the watermark `before` and `after`."""
 
-    def __init__(self, delivery: Delivery, rows: DataFrame, delay: int = 0, time: str = "ts"):
+    def __init__(self, delivery: Delivery, rows: DataFrame, delay: int = 0, resolution: int = 1, time: str = "ts"):
         clocks = delivery.advance_clock(rows, time)
         self.delivery, self.time = delivery, time
         self.before, self.after = (None if clock is None else clock - delay for clock in clocks)
         if delivery.is_last:
             self.rows = rows.withColumn("watermark", F.lit(self.before).cast("bigint"))
         else:
-            self.rows = with_watermark(rows, time, delay, start=clocks[0])
+            self.rows = with_watermark(rows, time, delay, start=clocks[0], resolution=resolution)
 
     def had_reached(self, instant: Column) -> Column:
         """Whether the watermark was at or beyond `instant` when the delivery began."""
@@ -62,12 +62,14 @@ def close_counts(clock: EventTime, size: int, keys: Sequence[str], grace: int =
     return fired.select(*keys, F.timestamp_seconds("window_start").alias("window_start"), "row_count")
 
 
-def close_rankings(clock: EventTime, windows: SlidingWindows, keys: Sequence[str], by: str, limit: int) -> DataFrame:
+def close_rankings(
+    delivery: Delivery, rows: DataFrame, windows: SlidingWindows, delay: int, keys: Sequence[str], by: str, limit: int
+) -> DataFrame:
     """The keys with the most rows, counted as `by`, in the sliding windows that this delivery closes.
 
     A row with a null key moves the watermark but is not counted.
     """
-    delivery = clock.delivery
+    clock = EventTime(delivery, rows, delay, windows.resolution)
     spans = windows.spans(clock.rows.where(present(*keys)), keys, clock.time, "watermark", **{by: F.lit(1)})
     spans = delivery.with_recalled("spans", spans)
     if not delivery.is_last and clock.after is not None:

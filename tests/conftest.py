@@ -35,7 +35,7 @@ def tiny_slices(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def as_if_large(spark: SparkSession, tiny_slices: None) -> Iterator[None]:
     """Take the paths that operators otherwise keep for large logs."""
-    with default_settings(spark, {thresholds.RANKED_PAIRS.setting: "0", thresholds.SORTED_ROWS.setting: "0"}):
+    with default_settings(spark, {thresholds.RANKED_PAIRS.setting: "0"}):
         yield
 
 

@@ -9,11 +9,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from millrace.operators.lateness import with_watermark
+from millrace.operators.lateness import with_slowest_watermark, with_watermark
 from millrace.operators.ordered import OrderedLog, Running
 from millrace.operators.rolling import rolling_distinct
 from millrace.operators.windows import sliding_count_windows, tumbling_count_windows
 from millrace.plans.slices import LONG_MAX, LONG_MIN, MAX_SLICES, SLICE, Slicing
+from millrace.plans.thresholds import STAIRCASE_STEPS
+from millrace.session import default_settings
 from millrace.sources.collection import from_collection
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -67,23 +69,45 @@ def test_the_largest_slicing_still_plans_and_runs(spark):
     assert all(number // 3 == piece for number, piece in rows_of(labelled, "id", SLICE))
 
 
-@pytest.mark.parametrize("leap", [0, 2**60], ids=["looked up", "too uneven to look up"])
-def test_watermarks_of_a_large_log(spark, as_if_large, leap):
+def dense_log(spark, leap: int = 0):
+    """A log with many rows per second, as tuples in arrival order and as shuffled rows."""
     chance = random.Random(5)
     log = [
-        (7 * n - 900 + leap * (n > 595), chance.choice(["a", None]), n // 2 - chance.choice([0, 0, 9]))
-        for n in range(600)
+        (2**61 + 7 * n + leap * (n > 2995), chance.choice(["a", None]), n // 20 - chance.choice([0, 0, 9]))
+        for n in range(3000)
     ]
-    rows = spark.createDataFrame(chance.sample(log, len(log)), "seq bigint, name string, ts bigint")
-    marked = with_watermark(rows, delay=2, announces=F.col("ts") % 5 != 0, start=10, per=["name"])
-    assert ("Window" in plan_of(marked)) == bool(leap)
+    return log, spark.createDataFrame(chance.sample(log, len(log)), "seq bigint, name string, ts bigint")
+
+
+@pytest.mark.parametrize(
+    ("leap", "steps", "is_sorted"),
+    [(0, 1000, False), (2**60, 1000, True), (0, 300, True)],
+    ids=["looked up", "too uneven", "too many steps"],
+)
+def test_watermarks_of_a_dense_log(spark, leap, steps, is_sorted):
+    log, rows = dense_log(spark, leap)
+    with default_settings(spark, {STAIRCASE_STEPS.setting: str(steps)}):
+        marked = with_watermark(rows, delay=2, announces=F.col("ts") % 50 != 0, start=10, per=["name"])
+    assert ("Window" in plan_of(marked)) == is_sorted
 
     latest, expected = defaultdict(lambda: 10), []
     for seq, name, time in log:
         expected.append((seq, name, time, latest[name] - 2))
-        if time % 5:
+        if time % 50:
             latest[name] = max(latest[name], time)
-    assert_same_rows(rows_of(marked), expected)
+    assert rows_of(marked) == expected
+
+
+def test_the_slowest_input_holds_the_watermark_of_a_dense_log(spark):
+    log, rows = dense_log(spark)
+    marked = with_slowest_watermark(rows, [F.col("name").isNull(), F.col("name").isNotNull()])
+    assert "Window" not in plan_of(marked)
+
+    latest, expected = {}, []
+    for seq, name, time in log:
+        expected.append((seq, name, time, min(latest.values()) if len(latest) == 2 else None))
+        latest[name] = max(latest.get(name, time), time)
+    assert rows_of(marked) == expected
 
 
 def test_rolling_distinct_ignores_nulls(spark):
