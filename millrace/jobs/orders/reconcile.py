@@ -4,6 +4,8 @@ Rows without an id are left out at the scan; creations have none, so that also r
 Each job takes `receipts`, the source of the receipt log if that is not in `source` beside the orders.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,15 @@ from millrace.functions.conditions import present
 from millrace.functions.times import MINUTE
 from millrace.logs import ORDERS, RECEIPTS
 from millrace.operators.joins import band_join
-from millrace.operators.process import MERGED_ORDER, Handler, KeyedLogic, by_input, merge_inputs, process_by_key
+from millrace.operators.process import (
+    MERGED_ORDER,
+    Handler,
+    KeyedLogic,
+    Shortcut,
+    by_input,
+    merge_inputs,
+    process_by_key,
+)
 from millrace.operators.ranking import first_per_key
 from millrace.operators.routing import union_all
 from millrace.sinks.tables import publish
@@ -86,9 +96,30 @@ def handle_receipt(key: tuple, waiting: tuple, receipt: tuple) -> tuple[tuple, l
     return _NOBODY, [(order_seq, receipt.seq, *key, order_id, receipt.pay_channel)]
 
 
-def _pairing(on_payment: Handler, on_receipt: Handler) -> KeyedLogic:
-    match = "order_seq bigint, receipt_seq bigint, tx_id string, order_id bigint, pay_channel string"
-    return KeyedLogic(by_input(on_payment, on_receipt), _NOBODY, _WAITING, match)
+def _summarize_arrivals(key: tuple, arrivals: Iterator[tuple]) -> tuple:
+    """All that the past decides is whether the first row finds a partner, so both outcomes are followed."""
+    handle, first = by_input(handle_payment, handle_receipt), next(arrivals)
+    if_matched, if_waiting = _NOBODY, handle(key, _NOBODY, first)[0]
+    for row in arrivals:
+        if_matched, if_waiting = handle(key, if_matched, row)[0], handle(key, if_waiting, row)[0]
+    return bool(first.input_no), if_matched, if_waiting
+
+
+def _advance_waiting(waiting: tuple, summary: tuple) -> tuple:
+    (order_seq, _, receipt_seq, _), (is_receipt_first, if_matched, if_waiting) = waiting, summary
+    return if_waiting if (order_seq if is_receipt_first else receipt_seq) is None else if_matched
+
+
+def pairing_logic(on_payment: Handler = handle_payment, on_receipt: Handler = handle_receipt) -> KeyedLogic:
+    """The two handlers as one logic. The shortcut that splits a hot id is known to hold for the usual ones only."""
+    is_usual = (on_payment, on_receipt) == (handle_payment, handle_receipt)
+    return KeyedLogic(
+        by_input(on_payment, on_receipt),
+        _NOBODY,
+        _WAITING,
+        "order_seq bigint, receipt_seq bigint, tx_id string, order_id bigint, pay_channel string",
+        Shortcut(_summarize_arrivals, _advance_waiting) if is_usual else None,
+    )
 
 
 def reconcile_in_arrival_order(
@@ -103,7 +134,7 @@ def reconcile_in_arrival_order(
     """Pair payments and receipts one to one as they arrive, so that a reused id can match again."""
     paid = read_log(spark, source, ORDERS, "seq", "tx_id", "order_id")
     received = read_log(spark, receipts or source, RECEIPTS, "seq", "tx_id", "pay_channel")
-    arrivals, logic = merge_inputs(paid, received).where(_has_id()), _pairing(on_payment, on_receipt)
+    arrivals, logic = merge_inputs(paid, received).where(_has_id()), pairing_logic(on_payment, on_receipt)
     return publish(process_by_key(arrivals, ["tx_id"], logic, MERGED_ORDER), output, "matches")
 
 
@@ -118,7 +149,7 @@ def reconcile_in_arrival_order_stream(
     on_receipt: Handler = handle_receipt,
 ) -> DataFrame:
     """Pair a payment stream with a receipt stream one to one, keeping only the rows that still wait."""
-    job, logic = StreamJob(spark, output, options), _pairing(on_payment, on_receipt)
+    job, logic = StreamJob(spark, output, options), pairing_logic(on_payment, on_receipt)
     paid = job.read(source, ORDERS, "seq", "tx_id", "order_id")
     received = job.read(receipts or source, RECEIPTS, "seq", "tx_id", "pay_channel")
     return job.append_results(

@@ -5,12 +5,16 @@ reading cancels the deadline. A deadline that event time reaches raises an alert
 alert decides where the next can start, and the readings of a sensor must be followed one by one.
 """
 
+import math
+from collections.abc import Callable, Iterator
+from operator import attrgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs.sensors.readings import READING, SENSOR, read_readings, stream_readings
 from millrace.operators.lateness import with_watermark
-from millrace.operators.process import KeyedLogic, process_by_key
+from millrace.operators.process import Handler, KeyedLogic, Shortcut, process_by_key
 from millrace.sinks.tables import publish
 from millrace.storage import materialize
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
@@ -18,6 +22,13 @@ from millrace.streaming.ordered import continue_process
 
 _WATCH = "level int, start_seq bigint, deadline bigint"
 _IDLE = (0, None, None)
+_FALLS, _NO_DEADLINE = "falls", "no deadline"
+_ALERT = "start_seq bigint, id string, alert_ts bigint"
+
+
+def _is_reading(record: tuple) -> bool:
+    """A record without a level stands for the end of the log."""
+    return record.vc is not None
 
 
 def _observe(watch: tuple, reading: tuple, duration: int) -> tuple:
@@ -29,21 +40,61 @@ def _observe(watch: tuple, reading: tuple, duration: int) -> tuple:
     return reading.vc, start_seq, deadline
 
 
+def _shortcut(handle: Handler, clock: Callable[[tuple], int | None]) -> Shortcut:
+    """Summarise a run of readings by where it leaves a sensor in each case that the sensor can enter it in.
+
+    The cases are a fall at the first reading, no deadline, and a deadline that lasts until the `clock`
+    reaches one of its new highs or until the first fall. Cases that come to the same state go on as one.
+    """
+
+    def summarize(key: tuple, records: Iterator[tuple]) -> tuple:
+        first = last = None
+        tracks, latest = {}, -math.inf
+        for reading in filter(_is_reading, records):
+            idle, now = (reading.vc, None, None), clock(reading)
+            moved = [(handle(key, watch, reading)[0], cases) for watch, cases in tracks.items()]
+            if first is None:
+                first = last = reading.vc
+                moved += [(idle, [_FALLS]), (handle(key, idle, reading)[0], [_NO_DEADLINE])]
+            if reading.vc < last and latest < math.inf:
+                latest = math.inf
+                moved.append((idle, [latest]))
+            elif now is not None and now > latest:
+                latest = now
+                moved.append((handle(key, (reading.vc, None, now), reading)[0], [latest]))
+            tracks, last = {}, reading.vc
+            for watch, cases in moved:
+                if tracks.setdefault(watch, cases) is not cases:
+                    tracks[watch] += cases
+        return first, last, {case: watch for watch, cases in tracks.items() for case in cases}
+
+    def advance(watch: tuple, summary: tuple) -> tuple:
+        (level, start_seq, deadline), (first, last, exits) = watch, summary
+        if not exits:
+            return watch
+        if first < level or deadline is None:
+            return exits[_FALLS if first < level else _NO_DEADLINE]
+        reaching = [case for case in exits if case not in (_FALLS, _NO_DEADLINE) and case >= deadline]
+        return exits[min(reaching)] if reaching else (last, start_seq, deadline)
+
+    return Shortcut(summarize, advance)
+
+
 def shared_clock_logic(duration: int, final_time: int | None) -> KeyedLogic:
     """Deadlines fire by the `watermark` of all sensors, which a sensor learns with its next reading.
 
-    A record without a level stands for the end of the log, whose largest time was `final_time`.
+    At the end of the log it learns the `final_time`.
     """
 
     def handle(key: tuple, watch: tuple, reading: tuple) -> tuple[tuple, list[tuple]]:
         level, start_seq, deadline = watch
-        if reading.vc is None:
+        if not _is_reading(reading):
             return _IDLE, [] if deadline is None else [(start_seq, *key, deadline, deadline > final_time)]
         if deadline is not None and deadline <= reading.watermark:
             return _observe((level, None, None), reading, duration), [(start_seq, *key, deadline, False)]
         return _observe(watch, reading, duration), []
 
-    return KeyedLogic(handle, _IDLE, _WATCH, "start_seq bigint, id string, alert_ts bigint, at_end boolean")
+    return KeyedLogic(handle, _IDLE, _WATCH, f"{_ALERT}, at_end boolean", _shortcut(handle, attrgetter("watermark")))
 
 
 def own_clock_logic(duration: int) -> KeyedLogic:
@@ -55,7 +106,7 @@ def own_clock_logic(duration: int) -> KeyedLogic:
             return (level, None, None), [(start_seq, *key, deadline, reading.seq)]
         return watch, []
 
-    return KeyedLogic(handle, _IDLE, _WATCH, "start_seq bigint, id string, alert_ts bigint, fired_seq bigint")
+    return KeyedLogic(handle, _IDLE, _WATCH, f"{_ALERT}, fired_seq bigint", _shortcut(handle, attrgetter("ts")))
 
 
 def rising_level_alert(

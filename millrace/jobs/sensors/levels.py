@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.jobs.sensors.readings import READING, SENSOR, read_readings, stream_readings
 from millrace.operators.ordered import Running
-from millrace.operators.process import KeyedLogic
+from millrace.operators.process import KeyedLogic, Shortcut
 from millrace.operators.records import condense
 from millrace.operators.reduce import Combine, Fields, rolling_reduce
 from millrace.operators.rolling import rolling
@@ -88,7 +88,7 @@ NUMBER_READINGS = KeyedLogic(
     initial=(0,),
     state_schema="readings bigint",
     output_schema="seq bigint, id string, ts bigint, vc int, reading_no bigint",
-    merge=lambda earlier, later: (earlier[0] + later[0],),
+    shortcut=Shortcut(lambda key, readings: sum(1 for _ in readings), lambda state, count: (state[0] + count,)),
 )
 
 

@@ -1,28 +1,23 @@
 """User logic that walks through each key's records in order and keeps a state per key.
 
-Such logic is sequential by nature, yet a hot key need not run in one task: its slices can run side by side
-once the state at the start of each is known. Those states are found in one of two exact ways.
-
-* Logic with a `merge` function runs each slice from the initial state, and the results are merged.
-* Other logic is run on a guess. Most of it forgets its past within a few records, so each slice is run from
-  the state in which the slice before it last ended, until every slice starts exactly where the one before
-  ends (after Mytkowicz, Musuvathi and Schulte, "Data-parallel finite-state machines", 2014).
-
-Only if the guesses do not settle is each key streamed through a single task, in bounded memory.
+Such logic is sequential by nature, yet a hot key need not run in one task. If the logic has a `Shortcut`,
+the key's slices are summarised side by side, the summaries give the state at the start of each slice, and
+the slices then run side by side too. Otherwise a key streams through one task, in bounded memory.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.operators.records import BATCH_ROWS, flat_map_groups, to_groups
+from millrace.operators.records import BATCH_ROWS, flat_map_groups, flat_map_slices, to_groups
 from millrace.plans.slices import KEY_HASH, SLICE, Slicing
-from millrace.storage import materialize
 
 Handler = Callable[[tuple, tuple, tuple], tuple[tuple, Iterable[tuple]]]
 
@@ -32,23 +27,32 @@ MERGED_ORDER = ("seq", "input_no")
 STATE = "_state"
 _EMITTED = "_emitted"
 _END = "_end"
-_GUESSES = 3
+
+
+@dataclass(frozen=True)
+class Shortcut:
+    """A way to learn the state after a run of records without knowing the state before it.
+
+    `summarize(key, records)` reduces one or more records to a small value, and `advance(state, summary)`
+    returns the state that handling those records would leave.
+    """
+
+    summarize: Callable[[tuple, Iterator[tuple]], Any]
+    advance: Callable[[tuple, Any], tuple]
 
 
 @dataclass(frozen=True)
 class KeyedLogic:
     """`handle(key, state, record)` returns the key's new state and the rows to emit; it has no side effects.
 
-    States and emitted rows are tuples of plain values, in the order of their schemas. The optional
-    `merge(earlier, later)` gives the state after two successive parts of a key from the states that each
-    alone would leave.
+    States and emitted rows are tuples of plain values, in the order of their schemas.
     """
 
     handle: Handler
     initial: tuple
     state_schema: str
     output_schema: str
-    merge: Callable[[tuple, tuple], tuple] | None = None
+    shortcut: Shortcut | None = None
 
 
 @dataclass(frozen=True)
@@ -110,23 +114,43 @@ def _process(
     states: DataFrame | None,
     with_states: bool,
 ) -> Outcome:
+    slicing = Slicing.plan(rows, keys, order) if logic.shortcut else Slicing(tuple(keys), tuple(order))
+    records = slicing.label(rows)
     # A row that holds a state has a null order, so it sorts ahead of the records that continue from it.
-    slicing = Slicing.plan(rows, keys, order)
-    rows = rows.withColumn(STATE, F.lit(None).cast(StructType.fromDDL(logic.state_schema)))
-    if states is not None:
-        rows = rows.unionByName(states, allowMissingColumns=True)
-    labelled = slicing.label(rows)
+    starts = rows.limit(0).withColumn(STATE, F.lit(None).cast(StructType.fromDDL(logic.state_schema)))
+    starts = slicing.label(starts if states is None else starts.unionByName(states, allowMissingColumns=True))
     if slicing.cuts:
-        find_starts = _merged_starts if logic.merge else _settled_starts
-        starts = find_starts(labelled.where(slicing.is_hot), slicing, logic)
-        if starts is None:
-            labelled, slicing = rows, Slicing(slicing.keys, slicing.order)
-        else:
-            labelled = labelled.unionByName(starts, allowMissingColumns=True)
-    return Outcome(_walk(labelled, slicing, logic, emit=True, with_states=with_states), slicing.keys, logic)
+        starts = starts.unionByName(_slice_starts(records, starts, slicing, logic), allowMissingColumns=True)
+    walked = _walk(records.unionByName(starts, allowMissingColumns=True), slicing, logic, with_states)
+    return Outcome(walked, slicing.keys, logic)
+
+
+def _slice_starts(records: DataFrame, states: DataFrame, slicing: Slicing, logic: KeyedLogic) -> DataFrame:
+    """The state in which each slice of a hot key begins, but for the slice that holds its earlier state."""
+    key_start = len(slicing.group) - len(slicing.keys)
+    hot_states = states.where(slicing.is_hot).select(KEY_HASH, *slicing.keys, SLICE, STATE)
+
+    def summarize(group: tuple, members: Iterator[tuple]) -> Iterator[tuple]:
+        yield *group, pickle.dumps(logic.shortcut.summarize(group[key_start:], members))
+
+    def hand_on(key: tuple, slices: Iterator[tuple]) -> Iterator[tuple]:
+        state, started = logic.initial, None
+        for number, earlier, summary in slices:
+            if summary is None:
+                state, started = tuple(earlier.values()), number
+                continue
+            if number != started:
+                yield *key, number, state
+            state = logic.shortcut.advance(state, pickle.loads(summary))
+
+    schema = records.select(*slicing.group).schema.toNullable().add("_summary", "binary")
+    summaries = flat_map_slices(records.where(slicing.is_hot), slicing, summarize, schema)
+    chain = hot_states.unionByName(summaries, allowMissingColumns=True)
+    key = (KEY_HASH, *slicing.keys)
+    return flat_map_groups(chain, key, (SLICE, "_summary"), hand_on, hot_states.schema.toNullable())
 
 
-def _walk(labelled: DataFrame, slicing: Slicing, logic: KeyedLogic, emit: bool, with_states: bool) -> DataFrame:
+def _walk(labelled: DataFrame, slicing: Slicing, logic: KeyedLogic, with_states: bool) -> DataFrame:
     """Run the logic over every group of the slicing."""
     group, key_start = slicing.group, len(slicing.group) - len(slicing.keys)
     columns = [name for name in labelled.columns if name not in (*group, STATE)] + [STATE]
@@ -152,7 +176,7 @@ def _walk(labelled: DataFrame, slicing: Slicing, logic: KeyedLogic, emit: bool,
                     state = tuple(record[-1].values())
                     continue
                 state, results = handle(key, state, record)
-                if emit and results:
+                if results:
                     emitted += results
                     if len(emitted) >= BATCH_ROWS:
                         yield pack(emitted, ends)
@@ -167,38 +191,3 @@ def _walk(labelled: DataFrame, slicing: Slicing, logic: KeyedLogic, emit: bool,
 
 def _unpack(walked: DataFrame, column: str) -> DataFrame:
     return walked.where(F.col(column).isNotNull()).select(f"{column}.*")
-
-
-def _end_states(hot_rows: DataFrame, slicing: Slicing, logic: KeyedLogic) -> DataFrame:
-    return _unpack(_walk(hot_rows, slicing, logic, emit=False, with_states=True), _END)
-
-
-def _merged_starts(hot_rows: DataFrame, slicing: Slicing, logic: KeyedLogic) -> DataFrame:
-    key = (KEY_HASH, *slicing.keys)
-    ends = _end_states(hot_rows, slicing, logic).select(*key, SLICE, STATE)
-
-    def hand_on(values: tuple, slices: Iterator[tuple]) -> Iterator[tuple]:
-        state = tuple(next(slices)[1].values())
-        for number, end in slices:
-            yield *values, number, state
-            state = logic.merge(state, tuple(end.values()))
-
-    return flat_map_groups(ends, key, (SLICE,), hand_on, ends.schema)
-
-
-def _settled_starts(hot_rows: DataFrame, slicing: Slicing, logic: KeyedLogic) -> DataFrame | None:
-    slices = Window.partitionBy(KEY_HASH, *slicing.keys).orderBy(SLICE)
-    start, end = F.col("_start"), F.col(STATE)
-    # A slice that left its state untouched is expected to pass on whatever it is given.
-    changed = F.when(~end.eqNullSafe(start), end)
-    guess = F.last(changed, ignorenulls=True).over(slices.rowsBetween(Window.unboundedPreceding, -1))
-
-    runs = materialize(_end_states(hot_rows, slicing, logic)).withColumn("_start", F.lit(None))
-    for _ in range(_GUESSES):
-        starts = runs.select(*slicing.group, guess.alias(STATE)).where(F.col(STATE).isNotNull())
-        ends = _end_states(hot_rows.unionByName(starts, allowMissingColumns=True), slicing, logic)
-        both = ends.unionByName(starts.withColumnRenamed(STATE, "_start"), allowMissingColumns=True)
-        runs = materialize(both.groupBy(*slicing.group).agg(F.max(start).alias("_start"), F.max(end).alias(STATE)))
-        if runs.select(start.eqNullSafe(F.lag(end).over(slices)).alias("fits")).where("NOT fits").isEmpty():
-            return starts
-    return None

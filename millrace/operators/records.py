@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from millrace.plans.slices import Slicing
 
+GroupFunction = Callable[[tuple, Iterator[tuple]], Iterable[tuple]]
+
 BATCH_ROWS = 10_000
 _BUFFER_ROWS = 200_000
 
@@ -153,20 +155,24 @@ def map_in_tasks(rows: DataFrame, function: TaskFunction, schema: str) -> DataFr
 
 
 def flat_map_groups(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    function: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
-    schema: StructType | str,
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], function: GroupFunction, schema: StructType | str
 ) -> DataFrame:
     """Call `function(group values, records)` for each group, with its other columns in `order`.
 
     Many groups share an Arrow batch and a large group spans many, so neither tiny nor huge groups hurt.
     """
-    columns = [name for name in rows.columns if name not in group]
+    return flat_map_slices(rows, Slicing(tuple(group), tuple(order)), function, schema)
+
+
+def flat_map_slices(
+    labelled: DataFrame, slicing: Slicing, function: GroupFunction, schema: StructType | str
+) -> DataFrame:
+    """`flat_map_groups` for each key's rows within each slice."""
+    group = slicing.group
+    columns = [name for name in labelled.columns if name not in group]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for values, records in to_groups(batches, group, columns):
             yield from function(values, records)
 
-    return map_partitions(Slicing(tuple(group), tuple(order)).sort(rows), run, schema)
+    return map_partitions(slicing.sort(labelled), run, schema)

@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from millrace.jobs import sensors
-from millrace.operators.process import KeyedLogic, process_by_key
+from millrace.operators.process import KeyedLogic, Shortcut, process_by_key
 from millrace.operators.records import TaskFunction, flat_map_records, map_in_tasks, map_records
 from millrace.operators.reduce import Aggregate, aggregate_by_key, reduce_by_key, rolling_reduce
 from millrace.operators.windows import process_windows
@@ -66,32 +66,22 @@ def test_rolling_reduce_keeps_the_order_of_its_operands(rows):
     assert rows_of(rolling_reduce(texts, ["key"], lambda a, b: {"value": a.value + b.value})) == expected
 
 
-def tracing(next_state) -> KeyedLogic:
+@pytest.mark.parametrize("has_shortcut", [True, False])
+def test_keyed_logic_equals_a_single_pass(rows, has_shortcut):
     def handle(key, state, record):
-        state = (next_state(state[0], record.value),)
-        return state, [(record.seq, *key, *state, TaskContext.get().partitionId())] * (record.value % 3)
-
-    return KeyedLogic(handle, (0,), "state bigint", "seq bigint, key string, state bigint, task int")
-
-
-@pytest.mark.parametrize(
-    ("next_state", "merge", "is_split"),
-    [
-        (lambda state, value: state + value, lambda a, b: (a[0] + b[0],), True),
-        (lambda state, value: state + value if value > 1 else 0, None, True),
-        (lambda state, value: state or value + 1, None, True),
-        (lambda state, value: (3 * state + value) % 1_000_003, None, False),
-    ],
-    ids=["mergeable", "forgetful", "set once", "never forgets"],
-)
-def test_keyed_logic_equals_a_single_pass(rows, next_state, merge, is_split):
-    states, expected = defaultdict(int), []
+        digits = state[0] + str(record.value)
+        return (digits,), [(record.seq, *key, digits, TaskContext.get().partitionId())] * (record.value % 3)
+
+    shortcut = Shortcut(lambda key, records: "".join(str(each.value) for each in records), lambda a, b: (a[0] + b,))
+    logic = KeyedLogic(handle, ("",), "digits string", "seq bigint, key string, digits string, task int")
+    emitted = rows_of(process_by_key(rows, ["key"], replace(logic, shortcut=shortcut) if has_shortcut else logic))
+
+    states, expected = defaultdict(str), []
     for seq, (key, value) in enumerate(LOG, 1):
-        states[key] = next_state(states[key], value)
+        states[key] += str(value)
         expected += [(seq, key, states[key])] * (value % 3)
-    emitted = rows_of(process_by_key(rows, ["key"], replace(tracing(next_state), merge=merge)))
     assert [row[:3] for row in emitted] == expected
-    assert (len({task for _, key, _, task in emitted if key == "hot"}) > 1) == is_split
+    assert (len({task for _, key, _, task in emitted if key == "hot"}) > 1) == has_shortcut
 
 
 def test_records_keep_their_values(spark):
