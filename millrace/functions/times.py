@@ -23,7 +23,8 @@ def window_end(time: Column | str, size: int) -> Column:
 
 def window_number(time: Column | str, size: int) -> Column:
     """Floor division of `time` by `size` in integers; `/` would go through floating point."""
-    return F.call_function("div", window_start(time, size), F.lit(size))
+    time = F.col(time) if isinstance(time, str) else time
+    return F.call_function("div", time, F.lit(size)) - (time % size < 0).cast("int")
 
 
 def hour_start(seconds: Column | str) -> Column:

@@ -7,6 +7,7 @@ alert decides where the next can start, and the readings of a sensor must be fol
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,32 +41,41 @@ def _observe(watch: tuple, reading: tuple, duration: int) -> tuple:
     return reading.vc, start_seq, deadline
 
 
+def _merge_tracks(tracks: list[tuple[tuple, list]]) -> dict[tuple, list]:
+    merged = {}
+    for watch, cases in tracks:
+        if watch in merged:
+            merged[watch] += cases
+        else:
+            merged[watch] = cases
+    return merged
+
+
 def _shortcut(handle: Handler, clock: Callable[[tuple], int | None]) -> Shortcut:
     """Summarise a run of readings by where it leaves a sensor in each case that the sensor can enter it in.
 
     The cases are a fall at the first reading, no deadline, and a deadline that lasts until the `clock`
-    reaches one of its new highs or until the first fall. Cases that come to the same state go on as one.
+    reaches one of its new highs. Cases that come to the same state go on as one, and after a fall all do.
     """
 
     def summarize(key: tuple, records: Iterator[tuple]) -> tuple:
-        first = last = None
+        def after(watch: tuple, reading: tuple) -> tuple:
+            return handle(key, watch, reading)[0]
+
+        readings, first, last = filter(_is_reading, records), None, None
         tracks, latest = {}, -math.inf
-        for reading in filter(_is_reading, records):
+        for reading in readings:
             idle, now = (reading.vc, None, None), clock(reading)
-            moved = [(handle(key, watch, reading)[0], cases) for watch, cases in tracks.items()]
+            moved = [(after(watch, reading), cases) for watch, cases in tracks.items()]
             if first is None:
-                first = last = reading.vc
-                moved += [(idle, [_FALLS]), (handle(key, idle, reading)[0], [_NO_DEADLINE])]
-            if reading.vc < last and latest < math.inf:
-                latest = math.inf
-                moved.append((idle, [latest]))
-            elif now is not None and now > latest:
+                first = reading.vc
+                moved += [(idle, [_FALLS]), (after(idle, reading), [_NO_DEADLINE])]
+            elif reading.vc < last:
+                return first, None, dict.fromkeys([_FALLS, _NO_DEADLINE, math.inf], reduce(after, readings, idle))
+            if now is not None and now > latest:
                 latest = now
-                moved.append((handle(key, (reading.vc, None, now), reading)[0], [latest]))
-            tracks, last = {}, reading.vc
-            for watch, cases in moved:
-                if tracks.setdefault(watch, cases) is not cases:
-                    tracks[watch] += cases
+                moved.append((after((reading.vc, None, now), reading), [now]))
+            tracks, last = _merge_tracks(moved), reading.vc
         return first, last, {case: watch for watch, cases in tracks.items() for case in cases}
 
     def advance(watch: tuple, summary: tuple) -> tuple:

@@ -42,10 +42,12 @@ def shuffle_rows(spark: SparkSession, source: str, output: str | None = None, *,
 
 def log_disorder_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Measure how far each log's rows lag behind the latest time seen, to choose how long windows should wait."""
-    logs = {log.name: read_log(spark, source, log, "seq", "ts").where(present("ts")) for log in _TIMED_LOGS}
+    marked = {
+        log.name: with_watermark(read_log(spark, source, log, "seq", "ts").where(present("ts"))) for log in _TIMED_LOGS
+    }
     lag = F.greatest("watermark", "ts") - F.col("ts")
     report = (
-        with_watermark(union_all(logs, "log_name"), per=["log_name"])
+        union_all(marked, "log_name")
         .groupBy("log_name")
         .agg(
             F.count("*").alias("row_count"),

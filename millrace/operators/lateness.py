@@ -27,13 +27,12 @@ def with_watermark(
     announces: Column | None = None,
     start: int | None = None,
     resolution: int = 1,
-    per: Sequence[str] = (),
     order: str = "seq",
 ) -> DataFrame:
     """Add the `watermark` that each row met: the largest time among earlier rows, minus `delay`.
 
     With `announces`, only the rows that satisfy it move the watermark. `start` is the largest time seen
-    before this part of the log. Rows that differ in the `per` columns belong to separate logs.
+    before this part of the log.
 
     A watermark that is only ever compared with multiples of some `resolution`, such as window ends, may as
     well move in such steps, which is cheaper.
@@ -41,7 +40,7 @@ def with_watermark(
     progress = window_start(F.col(time) - delay, resolution)
     if announces is not None:
         progress = F.when(announces, progress)
-    marked = with_earlier_maxima(rows, {"watermark": progress}, per, order)
+    marked = with_earlier_maxima(rows, {"watermark": progress}, order)
     return marked if start is None else marked.withColumn("watermark", F.greatest("watermark", F.lit(start - delay)))
 
 
@@ -53,7 +52,7 @@ def with_slowest_watermark(
     `inputs` holds one condition per input, true for the rows that it delivered.
     """
     progress = {f"_input_{n}": F.when(is_own, F.col(time)) for n, is_own in enumerate(inputs)}
-    marked = with_earlier_maxima(rows, progress, (), order)
+    marked = with_earlier_maxima(rows, progress, order)
     slowest = F.when(present(*progress), F.array_min(F.array(*progress)))
     return marked.withColumn("watermark", slowest - delay).drop(*progress)
 

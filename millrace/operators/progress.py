@@ -4,7 +4,7 @@ A running maximum is a staircase with at most one step per distinct time, so its
 the log spans and not the number of rows. If it is small, it is broadcast and each row looks up its step.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import pandas as pd
 import pyarrow as pa
@@ -23,50 +23,41 @@ _MIN_ROWS_PER_TIME = 4
 _MAX_STEPS_PER_STRETCH = 64
 
 
-def with_earlier_maxima(rows: DataFrame, times: Mapping[str, Column], per: Sequence[str], order: str) -> DataFrame:
-    """Add for each of `times` its maximum over the rows that agree in `per` and come earlier in `order`."""
-    total, distinct = rows.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*per, *times.values()), 0.2)).first()
+def with_earlier_maxima(rows: DataFrame, times: Mapping[str, Column], order: str) -> DataFrame:
+    """Add for each of `times` its maximum over the rows that come earlier in `order`."""
+    total, distinct = rows.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*times.values()), 0.1)).first()
     if 0 < distinct <= min(total // _MIN_ROWS_PER_TIME, STAIRCASE_STEPS.of(rows)):
-        if (looked_up := _look_up_steps(rows, times, per, order)) is not None:
+        if (looked_up := _look_up_steps(rows, times, order)) is not None:
             return looked_up
     maxima = {name: Running.max(time) for name, time in times.items()}
-    return OrderedLog.of(rows, per, (order,), total).with_earlier(**maxima).rows
+    return OrderedLog.of(rows, (), (order,), total).with_earlier(**maxima).rows
 
 
-def _look_up_steps(rows: DataFrame, times: Mapping[str, Column], per: Sequence[str], order: str) -> DataFrame | None:
+def _look_up_steps(rows: DataFrame, times: Mapping[str, Column], order: str) -> DataFrame | None:
     """The result by a broadcast join, or None if the staircase proves too large or too uneven for one."""
-    logs, limit = {f"_of_{key}": F.col(key) for key in per}, STAIRCASE_STEPS.of(rows)
-    grouped = rows.groupBy(*(column.alias(name) for name, column in {**logs, **times}.items()))
+    grouped = rows.groupBy(*(time.alias(name) for name, time in times.items()))
     sightings = grouped.agg(F.min(order).alias("_after"), F.max(order).alias("_until"))
-    summary = sightings.limit(limit + 1).toArrow()
-    if len(summary) > limit:
+    summary = sightings.limit(STAIRCASE_STEPS.of(rows) + 1).toArrow()
+    if len(summary) > STAIRCASE_STEPS.of(rows):
         return None
 
-    steps, log_no = _staircase(summary.to_pandas(types_mapper=pd.ArrowDtype), list(logs), list(times))
-    width = min(int((steps["_until"].astype(float) - steps["_after"].astype(float)).mean()) + 1, LONG_MAX)
-    if steps.groupby([log_no, steps["_after"].astype("int64") // width]).size().max() > _MAX_STEPS_PER_STRETCH:
+    steps = _staircase(summary.to_pandas(types_mapper=lambda _: pd.Int64Dtype()), list(times))
+    width = min((int(steps["_until"].max()) - int(steps["_after"].min())) // len(steps) + 1, LONG_MAX)
+    if (steps["_after"] // width).value_counts().max() > _MAX_STEPS_PER_STRETCH:
         return None
 
-    # Stretches are as long as the average step, so this gives at most three rows per step.
+    # Stretches are as long as the average step, so this gives about two rows per step.
     stretches = F.explode(F.sequence(window_number("_after", width), window_number("_until", width)))
     table = rows.sparkSession.createDataFrame(pa.Table.from_pandas(steps, summary.schema), sightings.schema)
-    on_step = [
-        *(key.eqNullSafe(F.col(name)) for name, key in logs.items()),
-        window_number(order, width) == F.col("_stretch"),
-        (F.col(order) > F.col("_after")) & (F.col(order) <= F.col("_until")),
-    ]
+    place = F.col(order)
+    on_step = [window_number(place, width) == F.col("_stretch"), place > F.col("_after"), place <= F.col("_until")]
     looked_up = rows.join(F.broadcast(table.withColumn("_stretch", stretches)), on_step, "left")
     return looked_up.select(*rows.columns, *times)
 
 
-def _staircase(sightings: pd.DataFrame, logs: list[str], times: list[str]) -> tuple[pd.DataFrame, pd.Series]:
-    """Keep the first sightings that raise a maximum; it holds for the rows `_after` one `_until` the next.
-
-    Also returns a number for the log that each step belongs to.
-    """
-    points = sightings.astype(dict.fromkeys(["_after", "_until", *times], "Int64")).sort_values("_after")
-    log_no = points.groupby(logs, dropna=False).ngroup() if logs else pd.Series(0, points.index)
-    points[times] = points.groupby(log_no)[times].cummax().groupby(log_no).ffill()
-    last = points.groupby(log_no)["_until"].transform("max")
-    steps = points.drop_duplicates([*logs, *times])
-    return steps.assign(_until=steps.groupby(log_no)["_after"].shift(-1).fillna(last)), log_no[steps.index]
+def _staircase(sightings: pd.DataFrame, times: list[str]) -> pd.DataFrame:
+    """Keep the first sightings that raise a maximum; it holds for the rows `_after` one `_until` the next."""
+    points = sightings.sort_values("_after")
+    points[times] = points[times].cummax().ffill()
+    steps = points.drop_duplicates(times)
+    return steps.assign(_until=steps["_after"].shift(-1, fill_value=points["_until"].max()))

@@ -1,23 +1,23 @@
 """The first rows of each group, and the leading keys of each sliding window."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import window_number
+from millrace.operators.contenders import contending_spans
 from millrace.operators.ordered import Running
 from millrace.operators.rolling import rolling
-from millrace.operators.sliding import FIRST, LAST, SlidingWindows, add_up, clip
-from millrace.plans.joins import lookup
-from millrace.plans.slices import key_hash
+from millrace.operators.sliding import FIRST, LAST, SlidingWindows, add_up
 from millrace.plans.thresholds import RANKED_PAIRS
 from millrace.session import shuffle_partitions
 
-# How many leading keys are noted per stretch of time. More prove more shortlists, and a larger log affords more.
+# Up to this many windows per row, expanding all rows costs no more than ruling keys out.
+_CHEAP_WINDOWS_PER_ROW = 3
+
 _MIN_LEADERS_PER_RANK = 20
 _MAX_LEADERS = 1_000
-_ROWS_PER_LEADER = 4_000
 
 
 def top_per_group(
@@ -52,69 +52,12 @@ def top_per_window(
     Ties go to the smaller key. Weights must not be negative. `spans` is read up to three times. Returns
     `window_end`, `rank`, the keys and the totals of all weights.
     """
-    budget = shuffle_partitions(spans.sparkSession) * RANKED_PAIRS.of(spans)
-    group = list(keys)
-    if windows.overlap >= 4 and (rows := spans.count()) * windows.overlap > budget:
-        leaders = max(limit, min(_MAX_LEADERS, max(_MIN_LEADERS_PER_RANK * limit, rows // _ROWS_PER_LEADER)))
-        spans = _contenders(spans, _shortlists(spans, windows, keys, by, limit, leaders), windows, keys)
-        group.append("_block")
-    totals = windows.totals(add_up(spans, group), group).drop("_block").where(F.col(by) > 0)
+    rows, pairs = spans.agg(F.count("*"), F.sum(F.col(LAST) - F.col(FIRST) + 1)).first()
+    affordable = shuffle_partitions(spans.sparkSession) * RANKED_PAIRS.of(spans)
+    if rows and pairs > max(affordable, _CHEAP_WINDOWS_PER_ROW * rows):
+        # More leaders rule out more keys, and a larger log affords more.
+        leaders = min(max(_MIN_LEADERS_PER_RANK * limit, math.isqrt(rows) // 5), _MAX_LEADERS)
+        spans = contending_spans(spans, windows, keys, by, limit, leaders)
+    totals = windows.totals(add_up(spans, keys), keys).where(F.col(by) > 0)
     ranked = top_per_group(totals, ["window_end"], [F.desc(by), *keys], limit)
     return ranked.select("window_end", "rank", *totals.columns[1:])
-
-
-def _block_length(windows: SlidingWindows) -> int:
-    """The longest block of windows such that every whole span covers one."""
-    return windows.overlap // 2
-
-
-def _contenders(spans: DataFrame, shortlists: DataFrame, windows: SlidingWindows, keys: Sequence[str]) -> DataFrame:
-    """Cut spans into blocks of windows and drop the pieces of keys that provably cannot rank in a block."""
-    length, block = _block_length(windows), F.col("_block")
-    touched = F.sequence(window_number(FIRST, length), window_number(LAST, length))
-    pieces = spans.withColumn("_block", F.explode(touched))
-    listed = lookup(pieces, shortlists, ["_block"])
-    kept = listed.where(F.col("_shortlist").isNull() | F.array_contains("_shortlist", key_hash(keys)))
-    return clip(kept.drop("_shortlist"), block * length, (block + 1) * length - 1)
-
-
-def _shortlists(
-    spans: DataFrame, windows: SlidingWindows, keys: Sequence[str], by: str, limit: int, leaders_per_cell: int
-) -> DataFrame:
-    """Hashes of the keys that can rank in each block of windows, for the blocks where that is known.
-
-    This is the threshold argument of Cao and Wang, "Efficient top-k query calculation in distributed
-    networks" (2004). Spans are summed per key and per block in which they end, and the leaders of each such
-    cell are noted. Spans that cover the whole preceding block give it a floor that `limit` keys reach in
-    all its windows. A key that leads no cell near the block has at most the sum of the cells' cutoffs.
-    Where that sum is not below the floor, the block gets no shortlist and all its keys are ranked.
-    """
-    length = _block_length(windows)
-    reach = -(-(windows.overlap - 1) // length)
-    cell = F.col("_cell")
-    covers_previous = F.col(FIRST) <= (cell - 1) * length
-    cells = (
-        spans.withColumn("_cell", window_number(LAST, length))
-        .groupBy("_cell", *keys)
-        .agg(F.sum(by).alias("total"), F.sum(F.when(covers_previous, F.col(by))).alias("sure"))
-    )
-    leaders = top_per_group(cells, ["_cell"], [F.desc("total"), *keys], leaders_per_cell, "_place")
-
-    def total_at(place: int, value: Column, group: str) -> Column:
-        return F.sum(F.when(F.col("_place") == place, value).otherwise(0)).over(Window.partitionBy(group))
-
-    near_block = (
-        leaders.withColumn("cutoff", total_at(leaders_per_cell, F.col("total"), "_cell"))
-        .withColumn("_block", F.explode(F.sequence(cell - reach, cell)))
-        .withColumn("outsider", total_at(1, F.col("cutoff"), "_block"))
-    )
-    bounds = near_block.groupBy("_block", "outsider", *keys).agg(
-        (F.col("outsider") + F.sum(F.col("total") - F.col("cutoff"))).alias("ceiling"),
-        F.max(F.when(cell == F.col("_block") + 1, F.col("sure"))).alias("sure"),
-    )
-    blocks = bounds.groupBy("_block", "outsider").agg(
-        F.get(F.sort_array(F.collect_list("sure"), asc=False), limit - 1).alias("floor"),
-        F.collect_list(F.struct("ceiling", key_hash(keys).alias("hash"))).alias("leaders"),
-    )
-    shortlist = F.filter("leaders", lambda leader: leader["ceiling"] >= F.col("floor"))["hash"]
-    return blocks.where(F.col("outsider") < F.col("floor")).select("_block", shortlist.alias("_shortlist"))

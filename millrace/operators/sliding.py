@@ -17,6 +17,9 @@ from millrace.session import shuffle_partitions
 FIRST = "first_window"
 LAST = "last_window"
 
+# Stretches are long enough that few spans are cut in two.
+_SPANS_PER_STRETCH = 8
+
 
 @dataclass(frozen=True)
 class SlidingWindows:
@@ -65,13 +68,16 @@ class SlidingWindows:
         """The summed weights per key and `window_end`.
 
         Spans are shuffled before they are expanded, so the copies never cross the network. A key's spans
-        meet in one task: pass them through `add_up` first unless their number is bounded anyway.
+        within a stretch of time meet in one task: `add_up` first, unless their number is bounded anyway.
         """
-        placed = spans.repartition(shuffle_partitions(spans.sparkSession), *keys)
+        length, stretch = _SPANS_PER_STRETCH * self.overlap, F.col("_stretch")
+        touched = F.explode(F.sequence(window_number(FIRST, length), window_number(LAST, length)))
+        pieces = clip(spans.withColumn("_stretch", touched), stretch * length, (stretch + 1) * length - 1)
+        placed = pieces.repartition(shuffle_partitions(spans.sparkSession), "_stretch", *keys)
         expanded = placed.withColumn("_window", F.explode(F.sequence(FIRST, LAST)))
-        summed = expanded.groupBy("_window", *keys).agg(*_sums(spans, keys))
+        summed = expanded.groupBy("_stretch", "_window", *keys).agg(*_sums(spans, keys))
         end = F.timestamp_seconds(F.col("_window") * self.slide + self.size)
-        return summed.select(end.alias("window_end"), *summed.columns[1:])
+        return summed.select(end.alias("window_end"), "*").drop("_stretch", "_window")
 
 
 def add_up(spans: DataFrame, keys: Sequence[str]) -> DataFrame:

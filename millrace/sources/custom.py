@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.operators.records import BATCH_ROWS
 from millrace.storage import open_in_task
 
 _SPLIT_BYTES = 32 * 2**20
@@ -37,10 +39,10 @@ class ArchiveSource(DataSource):
         return self.options["columns"]
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        return _WholeArchive(_Archive(self.options["path"], schema.names))
+        return _WholeArchive(_Archive(self.options["path"], to_arrow_schema(schema)))
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        archive = _Archive(self.options["path"], schema.names)
+        archive = _Archive(self.options["path"], to_arrow_schema(schema))
         return _ArchiveDeliveries(archive, int(self.options["deliveries"]), self.options["progress"])
 
 
@@ -59,7 +61,7 @@ class _Archive:
     """Positions are bytes into the files laid end to end, so planning needs only a listing."""
 
     path: str
-    columns: list[str]
+    schema: pa.Schema
 
     def files(self) -> list[tuple[str, int]]:
         system, root = open_in_task(self.path)
@@ -89,7 +91,8 @@ class _Archive:
             for number in range(file.num_row_groups):
                 length = file.metadata.row_group(number).num_rows
                 if start < length and end > 0:
-                    yield from file.read_row_group(number, self.columns)[max(start, 0) : end].to_batches(50_000)
+                    rows = file.read_row_group(number, self.schema.names)[max(start, 0) : end]
+                    yield from rows.cast(self.schema).to_batches(BATCH_ROWS)
                 start, end = start - length, end - length
 
 

@@ -49,8 +49,9 @@ def continue_count_windows(
 def continue_reduce(delivery: Delivery, keys: Sequence[str], combine: Combine, order: str = "seq") -> DataFrame:
     """`rolling_reduce` over the whole stream so far. Each key's last result is carried."""
     reduced = delivery.cache(rolling_reduce(delivery.with_recalled("reduced", delivery.rows), keys, combine, order))
-    delivery.carry("reduced", top_per_group(reduced, keys, [F.desc(order)], 1, "_back").drop(order, "_back"))
-    return reduced.where(F.col(order).isNotNull())
+    latest = top_per_group(delivery.with_recalled("reduced", reduced), keys, [F.desc(order)], 1, "_back")
+    delivery.carry("reduced", latest.drop(order, "_back"))
+    return reduced
 
 
 def continue_process(

@@ -81,20 +81,20 @@ def dense_log(spark, leap: int = 0):
 
 @pytest.mark.parametrize(
     ("leap", "steps", "is_sorted"),
-    [(0, 1000, False), (2**60, 1000, True), (0, 300, True)],
+    [(0, 1000, False), (2**60, 1000, True), (0, 100, True)],
     ids=["looked up", "too uneven", "too many steps"],
 )
 def test_watermarks_of_a_dense_log(spark, leap, steps, is_sorted):
     log, rows = dense_log(spark, leap)
     with default_settings(spark, {STAIRCASE_STEPS.setting: str(steps)}):
-        marked = with_watermark(rows, delay=2, announces=F.col("ts") % 50 != 0, start=10, per=["name"])
+        marked = with_watermark(rows, delay=2, announces=F.col("ts") % 50 != 0, start=10)
     assert ("Window" in plan_of(marked)) == is_sorted
 
-    latest, expected = defaultdict(lambda: 10), []
+    latest, expected = 10, []
     for seq, name, time in log:
-        expected.append((seq, name, time, latest[name] - 2))
+        expected.append((seq, name, time, latest - 2))
         if time % 50:
-            latest[name] = max(latest[name], time)
+            latest = max(latest, time)
     assert rows_of(marked) == expected
 
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators import ranking
+from millrace.operators.contenders import contending_spans
 from millrace.operators.ranking import first_arrivals, top_per_window
 from millrace.operators.sliding import SlidingWindows
 from tests.support import assert_same_rows, rows_of
@@ -35,7 +35,7 @@ def make_log(is_flat: bool) -> list[tuple]:
     return log
 
 
-@pytest.mark.parametrize(("size", "slide", "limit"), [(60, 5, 3), (50, 7, 1), (20, 5, 5)])
+@pytest.mark.parametrize(("size", "slide", "limit"), [(60, 5, 3), (50, 7, 1), (20, 5, 5), (25, 5, 2)])
 @pytest.mark.parametrize("is_flat", [False, True], ids=["skewed", "flat"])
 def test_ruling_keys_out_never_changes_a_ranking(spark, as_if_large, size, slide, limit, is_flat):
     log, windows = make_log(is_flat), SlidingWindows(size, slide)
@@ -46,12 +46,12 @@ def test_ruling_keys_out_never_changes_a_ranking(spark, as_if_large, size, slide
 
 
 def test_most_of_a_long_tail_is_ruled_out(spark):
-    windows = SlidingWindows(60, 5)
-    rows = spark.createDataFrame(make_log(is_flat=False), "key bigint, ts bigint, watermark bigint")
-    shortlists = ranking._shortlists(windows.spans(rows, ["key"], views=F.lit(1)), windows, ["key"], "views", 3, 60)
-    lengths = [length for (length,) in rows_of(shortlists.select(F.size("_shortlist")))]
-    assert len(lengths) >= 10
-    assert max(lengths) < rows.select("key").distinct().count() / 20
+    windows, number = SlidingWindows(60, 5), F.col("id")
+    key = F.when(number % 5 == 0, number % 3).otherwise(number).alias("key")
+    spans = windows.spans(spark.range(60_000).select(key, F.expr("id div 20 AS ts")), ["key"], views=F.lit(1))
+    kept = contending_spans(spans, windows, ["key"], "views", limit=3, leaders=60)
+    assert kept.where("key < 3").count() == spans.where("key < 3").count()
+    assert kept.where("key >= 3").count() < 48_000 / 10
 
 
 def test_first_arrivals_beyond_sparks_own_limit(spark):
