@@ -77,7 +77,7 @@ def login_failures_stream(
     late_attempts, time = job.append_table("late_attempts"), F.col("ts")
 
     def alerts(delivery: Delivery) -> DataFrame:
-        clock = EventTime(delivery, delivery.rows, delay)
+        clock = EventTime.of(delivery, delivery.rows, delay)
         in_time, late = divert(delivery.cache(clock.rows), time < F.col("watermark"))
         late_attempts.write(late, delivery.number)
 

@@ -16,6 +16,7 @@ from millrace.jobs.sensors.lateness import (
     watermark_ascending,
     watermark_bounded,
     watermark_multi_input,
+    watermark_multi_input_stream,
     watermark_periodic,
     watermark_punctuated,
 )
@@ -35,7 +36,7 @@ from millrace.jobs.sensors.routing import (
     route_level_bands,
 )
 from millrace.jobs.sensors.status import stream_as_table, topic_to_sensor_status
-from millrace.jobs.sensors.timers import live_clock_windows, timer_arrival, timer_event
+from millrace.jobs.sensors.timers import live_clock_windows, timer_arrival, timer_event, timer_event_stream
 from millrace.jobs.sensors.windows import (
     count_sliding,
     count_tumbling,
@@ -47,6 +48,7 @@ from millrace.jobs.sensors.windows import (
     window_all_count,
     window_all_time,
     window_contents,
+    window_contents_stream,
     window_reduce,
 )
 
@@ -80,6 +82,7 @@ __all__ = [
     "stream_as_table",
     "timer_arrival",
     "timer_event",
+    "timer_event_stream",
     "topic_to_sensor_status",
     "tumbling_arrival",
     "tumbling_event",
@@ -87,11 +90,13 @@ __all__ = [
     "watermark_ascending",
     "watermark_bounded",
     "watermark_multi_input",
+    "watermark_multi_input_stream",
     "watermark_periodic",
     "watermark_punctuated",
     "window_aggregate",
     "window_all_count",
     "window_all_time",
     "window_contents",
+    "window_contents_stream",
     "window_reduce",
 ]

@@ -3,7 +3,7 @@
 All sensors share one watermark; `millrace.operators.lateness` has the rules.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import HOUR, MILLIS, window_end, window_start
@@ -70,16 +70,40 @@ def watermark_punctuated(
     return publish(report, output, "marked_readings")
 
 
+def _two_inputs(gateway: str) -> list[Column]:
+    is_first = F.col("gateway").eqNullSafe(gateway)
+    return [is_first, ~is_first]
+
+
 def watermark_multi_input(
     spark: SparkSession, source: str, output: str | None = None, *, size: int = 5, gateway: str = "east"
 ) -> DataFrame:
     """Count readings per window over two inputs, `gateway` and the rest, the slower of which closes windows."""
-    is_first = F.col("gateway").eqNullSafe(gateway)
     readings = read_readings(spark, source, *_TIMED, optional=["gateway"])
-    marked = with_slowest_watermark(readings, [is_first, ~is_first])
+    marked = with_slowest_watermark(readings, _two_inputs(gateway))
     return publish(_as_readings(count_kept_and_dropped(marked, size, SENSOR)), output, "reading_counts")
 
 
+def watermark_multi_input_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    options: StreamOptions = REPLAY,
+    *,
+    size: int = 5,
+    gateway: str = "east",
+) -> DataFrame:
+    """Publish each window's counts from a stream of two inputs once the slower of them has passed its end."""
+    job = StreamJob(spark, output, options)
+
+    def closed_windows(delivery: Delivery) -> DataFrame:
+        clock = EventTime.of_slowest(delivery, delivery.rows, _two_inputs(gateway))
+        return _as_readings(close_counts(clock, size, SENSOR))
+
+    readings = stream_readings(job, source, *_TIMED, optional=["gateway"])
+    return job.append_results(readings, closed_windows, "reading_counts", flush=True)
+
+
 def allowed_lateness(
     spark: SparkSession, source: str, output: str | None = None, *, size: int = 5, delay: int = 3, grace: int = 2
 ) -> DataFrame:
@@ -101,7 +125,7 @@ def bounded_flush(
     job = StreamJob(spark, output, options)
 
     def closed_windows(delivery: Delivery) -> DataFrame:
-        closed = close_counts(EventTime(delivery, delivery.rows, delay, resolution=size), size, SENSOR)
+        closed = close_counts(EventTime.of(delivery, delivery.rows, delay, resolution=size), size, SENSOR)
         return _as_readings(closed).withColumn("at_end", F.lit(delivery.is_last))
 
     return job.append_results(stream_readings(job, source, *_TIMED), closed_windows, "reading_counts", flush=True)
@@ -122,7 +146,7 @@ def late_side_output(
     counts = job.upsert_table("reading_counts", ["id", "window_start"])
 
     def late_readings(delivery: Delivery) -> DataFrame:
-        clock = EventTime(delivery, delivery.rows, delay)
+        clock = EventTime.of(delivery, delivery.rows, delay)
         late = delivery.cache(clock.rows).where(is_late(size, grace=grace)).drop("watermark")
         counts.write(_as_readings(close_counts(clock, size, SENSOR, grace)), delivery.number)
         return late.withColumn("window_end", F.timestamp_seconds(window_end("ts", size)))

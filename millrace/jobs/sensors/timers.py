@@ -9,6 +9,7 @@ from millrace.operators.timers import arrival_timers, first_row_timers
 from millrace.sinks.tables import publish
 from millrace.streaming.clock import clock_results, wait_for_clock
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
+from millrace.streaming.timers import fire_first_row_timers
 
 
 def timer_arrival(spark: SparkSession, source: str, output: str | None = None, *, delay: int = 5) -> DataFrame:
@@ -21,6 +22,17 @@ def timer_event(spark: SparkSession, source: str, output: str | None = None, *,
     return publish(first_row_timers(read_readings(spark, source, "seq", "id", "ts"), SENSOR, delay), output, "timers")
 
 
+def timer_event_stream(
+    spark: SparkSession, source: str, output: str | None = None, options: StreamOptions = REPLAY, *, delay: int = 5
+) -> DataFrame:
+    """Publish each sensor's `timer_event` callback on a stream, in the delivery that fires it."""
+    job = StreamJob(spark, output, options)
+    readings = stream_readings(job, source, "seq", "id", "ts")
+    return job.append_results(
+        readings, lambda delivery: fire_first_row_timers(delivery, SENSOR, delay), "timers", flush=True
+    )
+
+
 def live_clock_windows(
     spark: SparkSession,
     source: str,
@@ -34,7 +46,8 @@ def live_clock_windows(
     """Count each sensor's readings in windows, sessions and timers by the machine's own clock.
 
     Results are published when they fall due, also while the feed is silent. A replay therefore runs on
-    after its last delivery until every reading has been reported in each `kind`.
+    after its last delivery until every reading has been reported in each `kind`. Draining or finishing a feed
+    does not wait; what is not yet due then comes with the next run.
     """
     job = StreamJob(spark, output, options)
     results = clock_results(stream_readings(job, source, "id"), SENSOR, size, gap, delay)

@@ -1,6 +1,6 @@
-"""Sensor readings in windows of time, of a number of readings, and of bursts. Late readings all count."""
+"""Sensor readings in windows of time, of a number of readings, and of bursts. In a batch no reading is late."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 
 import pandas as pd
@@ -11,11 +11,12 @@ from millrace.functions.times import window_end, window_start
 from millrace.jobs.sensors.readings import SENSOR, read_readings, stream_readings
 from millrace.operators.reduce import Aggregate, Combine, Fields, aggregate_by_key, reduce_by_key
 from millrace.operators.sessions import sessions
-from millrace.operators.windows import process_windows, time_windows, tumbling_count_windows
+from millrace.operators.windows import WindowFunction, process_windows, time_windows, tumbling_count_windows
 from millrace.sinks.tables import publish
 from millrace.streaming.delivery import Delivery
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
 from millrace.streaming.ordered import continue_count_windows
+from millrace.streaming.windows import EventTime, close_rows
 
 
 def tumbling_event(spark: SparkSession, source: str, output: str | None = None, *, size: int = 5) -> DataFrame:
@@ -141,6 +142,9 @@ def window_aggregate(
     return publish(aggregate_by_key(windowed, ["id", "window_end"], aggregate), output, "aggregates")
 
 
+_LISTED_LEVELS = "id string, window_start timestamp, window_end timestamp, reading_count bigint, levels string"
+
+
 def list_levels(key: tuple, start: datetime, end: datetime, readings: Iterator[tuple]) -> Iterable[tuple]:
     levels = [str(reading.vc) for reading in readings]
     yield *key, start, end, len(levels), ",".join(levels)
@@ -152,10 +156,32 @@ def window_contents(
     output: str | None = None,
     *,
     size: int = 5,
-    report: Callable[[tuple, datetime, datetime, Iterator[tuple]], Iterable[tuple]] = list_levels,
-    schema: str = "id string, window_start timestamp, window_end timestamp, reading_count bigint, levels string",
+    report: WindowFunction = list_levels,
+    schema: str = _LISTED_LEVELS,
 ) -> DataFrame:
     """Hand each sensor's window, in arrival order, to the caller's function; by default its levels are listed."""
     readings = read_readings(spark, source, "seq", "id", "ts", "vc")
     reports = process_windows(readings, report, schema, F.timestamp_seconds("ts"), size, keys=SENSOR)
     return publish(reports, output, "window_contents")
+
+
+def window_contents_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    options: StreamOptions = REPLAY,
+    *,
+    size: int = 5,
+    delay: int = 3,
+    report: WindowFunction = list_levels,
+    schema: str = _LISTED_LEVELS,
+) -> DataFrame:
+    """Hand each sensor's window of a stream to the caller's function when it closes, dropping later readings."""
+    job = StreamJob(spark, output, options)
+
+    def reports(delivery: Delivery) -> DataFrame:
+        closed = close_rows(EventTime.of(delivery, delivery.rows, delay, resolution=size), size)
+        return process_windows(closed, report, schema, F.timestamp_seconds("ts"), size, keys=SENSOR)
+
+    readings = stream_readings(job, source, "seq", "id", "ts", "vc")
+    return job.append_results(readings, reports, "window_contents", flush=True)

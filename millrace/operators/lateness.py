@@ -45,14 +45,22 @@ def with_watermark(
 
 
 def with_slowest_watermark(
-    rows: DataFrame, inputs: Sequence[Column], time: str = "ts", delay: int = 0, order: str = "seq"
+    rows: DataFrame,
+    inputs: Sequence[Column],
+    time: str = "ts",
+    delay: int = 0,
+    *,
+    starts: Sequence[int | None] = (),
+    order: str = "seq",
 ) -> DataFrame:
     """Add the `watermark` of merged inputs: that of the slowest, and none until each has delivered a row.
 
-    `inputs` holds one condition per input, true for the rows that it delivered.
+    `inputs` holds one condition per input, true for the rows that it delivered. `starts` holds the largest
+    time of each before this part of the log.
     """
     progress = {f"_input_{n}": F.when(is_own, F.col(time)) for n, is_own in enumerate(inputs)}
-    marked = with_earlier_maxima(rows, progress, order)
+    continued = {name: F.greatest(name, F.lit(start)) for name, start in zip(progress, starts)}
+    marked = with_earlier_maxima(rows, progress, order).withColumns(continued)
     slowest = F.when(present(*progress), F.array_min(F.array(*progress)))
     return marked.withColumn("watermark", slowest - delay).drop(*progress)
 

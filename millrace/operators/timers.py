@@ -25,8 +25,17 @@ def first_row_timers(
     Returns the keys, `first_seq`, `deadline_ts` and `fired_seq`: the row after which the timer fired, or
     null if it was still waiting when the log ended.
     """
-    deadline = (F.min_by(time, order) + delay).alias("deadline_ts")
-    timers = materialize(rows.groupBy(*keys).agg(F.min(order).alias("first_seq"), deadline))
+    return with_fired_seq(materialize(first_deadlines(rows, keys, delay, time, order)), rows, time, order)
+
+
+def first_deadlines(rows: DataFrame, keys: Sequence[str], delay: int, time: str, order: str) -> DataFrame:
+    """The keys, `first_seq` and `deadline_ts`."""
+    deadline = F.min_by(time, order) + delay
+    return rows.groupBy(*keys).agg(F.min(order).alias("first_seq"), deadline.alias("deadline_ts"))
+
+
+def with_fired_seq(timers: DataFrame, rows: DataFrame, time: str, order: str) -> DataFrame:
+    """Add `fired_seq`: the first of `rows`, from the timer's own on, by which time is past the deadline."""
     marked = timers.withColumn("mark", F.col("deadline_ts") + 1)
     due = lookup(marked, first_rows_reaching(rows, marked, time, order), ["mark"])
     fired_seq = F.when(F.col("reached_seq").isNotNull(), F.greatest("reached_seq", "first_seq"))

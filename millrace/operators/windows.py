@@ -10,6 +10,8 @@ from millrace.functions.times import window_number
 from millrace.operators.ordered import OrderedLog, Running
 from millrace.operators.records import flat_map_groups
 
+WindowFunction = Callable[[tuple, datetime, datetime, Iterator[tuple]], Iterable[tuple]]
+
 
 def _named(aggregates: dict[str, Column]) -> list[Column]:
     return [aggregate.alias(name) for name, aggregate in aggregates.items()]
@@ -46,7 +48,7 @@ def with_window(rows: DataFrame, time: Column, size: int, slide: int | None = No
 
 def process_windows(
     rows: DataFrame,
-    function: Callable[[tuple, datetime, datetime, Iterator[tuple]], Iterable[tuple]],
+    function: WindowFunction,
     schema: str,
     time: Column,
     size: int,

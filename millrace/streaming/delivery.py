@@ -60,12 +60,12 @@ class Delivery:
             write_table(rows, self._after / name)
             self._schemas_after[name] = rows.schema.jsonValue()
 
-    def advance_clock(self, rows: DataFrame, time: Column | str) -> tuple[int | None, int | None]:
+    def advance_clock(self, rows: DataFrame, time: Column | str, name: str = "clock") -> tuple[int | None, int | None]:
         """The largest `time` of the stream before and after this delivery's `rows`."""
-        before = self.values.get("clock")
+        before = self.values.get(name)
         if not self.is_last:
-            self.values["clock"] = rows.agg(F.greatest(F.max(time), F.lit(before))).first()[0]
-        return before, self.values.get("clock")
+            self.values[name] = rows.agg(F.greatest(F.max(time), F.lit(before))).first()[0]
+        return before, self.values.get(name)
 
     def commit(self) -> None:
         """Make what was carried available to the next delivery."""

@@ -48,7 +48,7 @@ class Inbox:
         return cuts
 
     def release(self, number: int) -> None:
-        """Show a pending delivery to the stream; one without rows was never written."""
+        """Show a delivery to the stream, unless it has no rows or is already shown."""
         pending = self._pending / f"{_DELIVERY}={number}"
         if pending.exists():
             pending.move_to(self._arrived / pending.name)

@@ -146,15 +146,21 @@ class StreamJob:
 
     def _replay(self, writer: DataStreamWriter, settle: Settle) -> None:
         numbers = range(self.options.deliveries)
-        for run in [[number] for number in numbers] if self.options.restarts else [numbers]:
+        # A running query could see one input's delivery before the other's, so with several it is restarted.
+        restarts = self.options.restarts or len(self._replays) > 1
+        for run in [[number] for number in numbers] if restarts else [numbers]:
+            self._release(run[0])
             with _started(writer) as query:
                 for number in run:
                     if self.options.stop.is_set():
                         return
-                    for inbox in self._replays:
-                        inbox.release(number)
+                    self._release(number)
                     settle(query, number == numbers[-1])
 
+    def _release(self, number: int) -> None:
+        for inbox in self._replays:
+            inbox.release(number)
+
     def _follow(self, writers: Sequence[DataStreamWriter]) -> None:
         every = f"{int(self.options.interval * 1000)} milliseconds"
         with ExitStack() as running:

@@ -5,30 +5,49 @@ These operators give the same results however the stream is cut. Only open windo
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.conditions import present
-from millrace.functions.times import window_start
-from millrace.operators.lateness import is_late, with_watermark
+from millrace.functions.times import window_end, window_start
+from millrace.operators.lateness import is_late, with_slowest_watermark, with_watermark
 from millrace.operators.ranking import top_per_window
 from millrace.operators.sessions import as_bursts, merge_bursts
 from millrace.operators.sliding import SlidingWindows, add_up, clip
 from millrace.streaming.delivery import Delivery
 
 
+@dataclass(frozen=True)
 class EventTime:
     """A delivery's `rows`, each with the `watermark` that it met, and the watermark `before` and `after`."""
 
-    def __init__(self, delivery: Delivery, rows: DataFrame, delay: int = 0, resolution: int = 1, time: str = "ts"):
+    delivery: Delivery
+    rows: DataFrame
+    time: str
+    before: int | None
+    after: int | None
+
+    @classmethod
+    def of(
+        cls, delivery: Delivery, rows: DataFrame, delay: int = 0, resolution: int = 1, time: str = "ts"
+    ) -> "EventTime":
+        """`with_watermark`, continued from the earlier deliveries."""
         clocks = delivery.advance_clock(rows, time)
-        self.delivery, self.time = delivery, time
-        self.before, self.after = (None if clock is None else clock - delay for clock in clocks)
         if delivery.is_last:
-            self.rows = rows.withColumn("watermark", F.lit(self.before).cast("bigint"))
+            marked = _unmarked(rows)
         else:
-            self.rows = with_watermark(rows, time, delay, start=clocks[0], resolution=resolution)
+            marked = with_watermark(rows, time, delay, start=clocks[0], resolution=resolution)
+        return cls(delivery, marked, time, *(None if clock is None else clock - delay for clock in clocks))
+
+    @classmethod
+    def of_slowest(cls, delivery: Delivery, rows: DataFrame, inputs: Sequence[Column], time: str = "ts") -> "EventTime":
+        """`with_slowest_watermark`, continued from the earlier deliveries."""
+        times = (F.when(is_own, F.col(time)) for is_own in inputs)
+        starts, ends = zip(*(delivery.advance_clock(rows, own, f"clock_{n}") for n, own in enumerate(times)))
+        marked = _unmarked(rows) if delivery.is_last else with_slowest_watermark(rows, inputs, time, starts=starts)
+        return cls(delivery, marked, time, *(None if None in clocks else min(clocks) for clocks in (starts, ends)))
 
     def had_reached(self, instant: Column) -> Column:
         """Whether the watermark was at or beyond `instant` when the delivery began."""
@@ -41,6 +60,23 @@ class EventTime:
         return F.lit(False) if self.after is None else instant <= self.after
 
 
+def _unmarked(no_rows: DataFrame) -> DataFrame:
+    return no_rows.withColumn("watermark", F.lit(None).cast("bigint"))
+
+
+def close_rows(clock: EventTime, size: int) -> DataFrame:
+    """All rows, late ones aside, of the tumbling windows that this delivery closes.
+
+    Any window operator for tables can then be applied to them. Unlike `close_counts`, this carries the rows
+    of the open windows themselves.
+    """
+    in_time = clock.rows.where(~is_late(size, clock.time)).drop("watermark")
+    rows = clock.delivery.cache(clock.delivery.with_recalled("open_rows", in_time))
+    is_closed = clock.has_reached(window_end(clock.time, size))
+    clock.delivery.carry("open_rows", rows.where(~is_closed))
+    return rows.where(is_closed)
+
+
 def close_counts(clock: EventTime, size: int, keys: Sequence[str], grace: int = 0) -> DataFrame:
     """The tumbling windows that this delivery closes, or revises within their `grace` period.
 
@@ -69,7 +105,7 @@ def close_rankings(
 
     A row with a null key moves the watermark but is not counted.
     """
-    clock = EventTime(delivery, rows, delay, windows.resolution)
+    clock = EventTime.of(delivery, rows, delay, windows.resolution)
     spans = windows.spans(clock.rows.where(present(*keys)), keys, clock.time, "watermark", **{by: F.lit(1)})
     spans = delivery.with_recalled("spans", spans)
     if not delivery.is_last and clock.after is not None:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from millrace.plans import thresholds
-from millrace.session import build_session, default_settings
+from millrace.session import build_session, default_settings, shuffle_partitions
 from tests.awkward_logs import write_awkward_logs
 
 
@@ -14,8 +14,12 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Tests run many tiny queries, for which the optimising compiler is never worth its time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Tests run many tiny queries, whose time goes into generating code, creating files and zeroing buffers.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
+        "spark.shuffle.sort.bypassMergeThreshold": "0",
+        "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.codegen.cache.maxEntries": "2000",
         # No result may depend on the session's zone, so the tests run in an inconvenient one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -25,6 +29,15 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture
+def few_partitions(spark: SparkSession) -> Iterator[None]:
+    """Every partition of a stream has a state store and files of its own, which tiny inputs pay dearly for."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", 4)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Split hot keys however few rows they have."""

@@ -1,6 +1,6 @@
 """Every job that has a SQL definition returns exactly what DuckDB computes from it."""
 
-from contextlib import suppress
+from contextlib import nullcontext
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +15,9 @@ DEFINED = [job for job in JOBS.values() if sql_definition(job)]
 BATCH = [job for job in DEFINED if not stream_defaults(job)]
 STREAMING = [job for job in DEFINED if stream_defaults(job)]
 
+# These have no step of their own to crash in. They are restarted and run twice all the same.
+WRITTEN_BY_SPARK = [JOBS["custom_source_stream"], JOBS["publish_lines_to_topic"]]
+
 
 @pytest.mark.parametrize("job", BATCH)
 def test_batch_job_on_sample_logs(spark, job):
@@ -22,6 +25,7 @@ def test_batch_job_on_sample_logs(spark, job):
     assert_matches_sql(job(spark, folder), job, folder)
 
 
+@pytest.mark.usefixtures("few_partitions")
 @pytest.mark.parametrize("job", STREAMING)
 def test_streaming_job_on_sample_logs_in_one_delivery(spark, job):
     folder = data_folder("sf0.001")
@@ -34,6 +38,7 @@ def test_batch_job_writes_its_result_for_awkward_logs(spark, job, awkward_logs,
     assert any(tmp_path.iterdir())
 
 
+@pytest.mark.usefixtures("few_partitions")
 @pytest.mark.parametrize("job", STREAMING)
 def test_streaming_job_survives_a_crash_and_restarts(spark, job, awkward_logs, tmp_path, tiny_slices, monkeypatch):
     """The second delivery fails after all its output is written, so the restarted job has to repeat it."""
@@ -44,7 +49,8 @@ def test_streaming_job_survives_a_crash_and_restarts(spark, job, awkward_logs, t
             raise OSError("the machine is lost")
         commit(delivery)
 
-    with monkeypatch.context() as patch, suppress(StreamingQueryException):
+    crash = nullcontext() if job in WRITTEN_BY_SPARK else pytest.raises(StreamingQueryException, match="is lost")
+    with monkeypatch.context() as patch, crash:
         patch.setattr(Delivery, "commit", commit_or_crash)
         job(spark, awkward_logs, str(tmp_path), options)
     assert_matches_sql(job(spark, awkward_logs, str(tmp_path), options), job, awkward_logs)

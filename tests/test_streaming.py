@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.jobs import ads, ingest, logins, orders, sensors, traffic, words
 from millrace.logs import AD_CLICKS, LOGINS, ORDERS, RECEIPTS, SENSOR_READINGS, USER_BEHAVIOR, Log
+from millrace.operators.windows import time_windows
 from millrace.sinks.tables import AppendTable, UpsertTable
 from millrace.storage import SharedPath
 from millrace.streaming.job import StreamJob, StreamOptions
@@ -61,7 +62,7 @@ class Feed:
 
 
 @pytest.fixture
-def feed(spark, tmp_path) -> Feed:
+def feed(spark, tmp_path, few_partitions) -> Feed:
     return Feed(spark, tmp_path)
 
 
@@ -198,6 +199,17 @@ def test_a_query_without_a_key_appends(feed):
     assert feed.run(sensors.stream_as_table, table="gauges", query=query, key="") == [("s", 2, 90)]
 
 
+def test_time_windows_also_run_under_sparks_own_watermark(feed):
+    def count(spark, source, output, options):
+        job = StreamJob(spark, output, options)
+        readings = job.read(source, SENSOR_READINGS, "id", "ts").withColumn("time", F.timestamp_seconds("ts"))
+        counts = time_windows(readings.withWatermark("time", "3 seconds"), F.col("time"), 5, readings=F.count("*"))
+        return job.append_all(counts, "counts")
+
+    feed.deliver(SENSOR_READINGS, ("s", 100, 0), ("s", 104, 0), ("s", 108, 0))
+    assert feed.run(count) == [(100, 105, 2)]
+
+
 def test_old_state_is_removed_as_the_stream_goes_on(spark, awkward_logs, tmp_path):
     words.word_count_stream(spark, awkward_logs, str(tmp_path), StreamOptions(deliveries=5))
     assert len(list(tmp_path.glob("word_counts/batch=*"))) > 2
