@@ -23,8 +23,14 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session wants after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks that the session wants after a shuffle.
+
+    A session on one machine that does not say gets one per core, as Spark's default is meant for clusters.
+    """
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if spark.conf.get(setting, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(setting))
 
 
 @contextmanager

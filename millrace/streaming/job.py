@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.logs import Log
-from millrace.session import default_settings
+from millrace.session import default_settings, shuffle_partitions
 from millrace.sinks.tables import AppendTable, UpsertTable, output_folder
 from millrace.sources.files import locate, read_log, stream_log
 from millrace.storage import SharedPath
@@ -176,6 +176,7 @@ class StreamJob:
 
     def _settings(self) -> dict[str, str]:
         settings = {
+            "shuffle.partitions": str(shuffle_partitions(self.spark)),
             # State lives off the heap, a batch uploads only its changes, and a write needs no read.
             "streaming.stateStore.providerClass": f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
             "streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
