@@ -101,7 +101,8 @@ def custom_source_stream(
         reader,
         path=locate(spark, source, SENSOR_READINGS).qualified(),
         columns=SENSOR_READINGS.schema("seq", *SENSOR_READINGS.fields),
-        deliveries=options.deliveries,
+        # When draining, Spark asks a Python source for news only once.
+        deliveries=1 if options.mode in ("drain", "finish") else options.deliveries,
         progress=(job.state / "source_progress.json").qualified(),
     )
     return job.append_all(records, "records")

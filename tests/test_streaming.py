@@ -39,9 +39,9 @@ class Feed:
         return rows_of(table.read(), *columns) if table.batches() else []
 
     @contextmanager
-    def following(self, job: Callable, **arguments) -> Iterator[Callable]:
+    def following(self, job: Callable, interval: float = 0.1, **arguments) -> Iterator[Callable]:
         """Run the job in the background, and give a function that waits for a condition."""
-        options = StreamOptions("follow", interval=0.1)
+        options = StreamOptions("follow", interval=interval)
         self.source.mkdir(exist_ok=True)
 
         def wait_until(condition: Callable[[], bool]) -> None:
@@ -97,6 +97,14 @@ def test_a_restart_reads_nothing_twice(feed):
     assert len(feed.appended("reading_counts")) == 3
 
 
+def test_a_cancelled_source_resumes_where_it_stopped(feed):
+    feed.deliver(SENSOR_READINGS, *[("s", 1, None)] * 90)
+    with feed.following(ingest.custom_source_stream, interval=10**9) as wait_until:
+        wait_until((feed.output / "_state/checkpoint/commits/0").exists)
+    assert feed.spark.read.parquet(str(feed.output / "records")).count() == 30
+    assert feed.run(ingest.custom_source_stream) == [(seq, "s", 1, None) for seq in range(1, 91)]
+
+
 def test_a_failing_query_fails_the_job(feed):
     write_lines(feed.source / "1.csv", ["not a reading"])
     with pytest.raises(StreamingQueryException, match="too_few_fields"):
