@@ -17,7 +17,7 @@ from millrace.sinks.tables import publish
 from millrace.storage import SharedPath, materialize
 
 EARLY_CLICKS = 10
-_FEATURES = ["typical_gap", "longest_gap", "unevenness", "shortfall"]
+_FEATURES = ["typical_gap", "gap_spread", "unevenness", "shortfall"]
 _UNDECIDED = 0.5
 
 
@@ -31,12 +31,13 @@ def early_rhythm(clicks: DataFrame, cap: int = DAILY_CAP) -> DataFrame:
     timed = groups.where(F.size(times) == EARLY_CLICKS).withColumn(
         "gaps", F.sort_array(F.array(*(times[n + 1] - times[n] for n in range(last))))
     )
-    median = gaps[last // 2]
+    # The shortest and the longest gap are left out, as one repeated or late click distorts them.
+    short, median, long = gaps[1], gaps[last // 2], gaps[last - 2]
     reachable = EARLY_CLICKS + (window_end(times[last], DAY) - times[last]) / (median + 1)
     features = [
         F.log1p(median),
-        F.log1p(gaps[last - 1]),
-        F.log1p(gaps[last - 2]) - F.log1p(gaps[1]),
+        F.log1p(long - short),
+        F.log1p(long) - F.log1p(short),
         # How far short of the cap the user stays by clicking on at this pace until midnight.
         F.log(F.greatest(cap / reachable, F.lit(1.0))),
     ]
