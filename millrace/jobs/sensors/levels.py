@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.jobs.sensors.readings import READING, SENSOR, read_readings, stream_readings
 from millrace.operators.ordered import Running
 from millrace.operators.process import KeyedLogic, Shortcut
-from millrace.operators.records import condense
+from millrace.operators.records import condense, run_places
 from millrace.operators.reduce import Combine, Fields, rolling_reduce
 from millrace.operators.rolling import rolling
 from millrace.sinks.tables import publish
@@ -111,10 +111,11 @@ def _merge_older_readings(batch: pa.RecordBatch) -> pa.RecordBatch:
 
     This happens before the shuffle, so a hot sensor's task receives few rows.
     """
-    rows = batch.to_pandas().sort_values("seq", ascending=False)
-    age = rows.groupby("id", sort=False).cumcount().clip(upper=_RECENT_LEVELS)
-    levels = rows.assign(age=age).groupby(["id", "vc", "age"], as_index=False, sort=False)
-    return pa.RecordBatch.from_pandas(levels.agg({"seq": "max", "readings": "sum"}), batch.schema)
+    rows = batch.sort_by([("id", "ascending"), ("seq", "descending")])
+    age = pa.array(run_places(rows, SENSOR).clip(max=_RECENT_LEVELS))
+    levels = pa.table(rows.append_column("age", age)).group_by(["id", "vc", "age"], use_threads=False)
+    merged = levels.aggregate([("seq", "max"), ("readings", "sum")]).select(["seq_max", "id", "vc", "readings_sum"])
+    return pa.record_batch([column.combine_chunks() for column in merged.columns], schema=batch.schema)
 
 
 def _update_profile(key: tuple, chunks: Iterator[pd.DataFrame], state: KeyState) -> Iterable[tuple]:

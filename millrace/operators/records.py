@@ -48,6 +48,12 @@ def run_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return starts
 
 
+def run_places(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """Each row's place, from 0, within its run of equal keys."""
+    index = np.arange(batch.num_rows)
+    return index - np.maximum.accumulate(index * run_starts(batch, keys))
+
+
 def condense(
     batches: Iterable[pa.RecordBatch], shrink: Callable[[pa.RecordBatch], pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

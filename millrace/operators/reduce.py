@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.operators.records import condense, run_starts
+from millrace.operators.records import condense, run_places
 from millrace.plans.slices import KEY_HASH, SLICE, Slicing
 
 Fields = Mapping[str, Any]
@@ -122,7 +122,7 @@ def _scan_sorted(
     last: list[pa.RecordBatch] = []
     for batch in batches:
         batch = pa.concat_batches([*last, batch])
-        place, partial = _places(batch, keys), batch.select(values)
+        place, partial = run_places(batch, keys), batch.select(values)
         distance = 1
         while len(later := np.flatnonzero(place >= distance)):
             partial = _combine_into(partial, later - distance, later, combine)
@@ -134,7 +134,7 @@ def _scan_sorted(
 
 def _reduce_runs(batch: pa.RecordBatch, keys: Sequence[str], combine: Combine) -> pa.RecordBatch:
     """One row per run of equal keys, by combining neighbours until none are left."""
-    place, partial = _places(batch, keys), batch.drop_columns(list(keys))
+    place, partial = run_places(batch, keys), batch.drop_columns(list(keys))
     heads = batch.filter(place == 0)
     while len(later := np.flatnonzero(place % 2)):
         kept = np.delete(np.arange(len(place)), later - 1)
@@ -142,12 +142,6 @@ def _reduce_runs(batch: pa.RecordBatch, keys: Sequence[str], combine: Combine) -
     return _with_values(heads, partial)
 
 
-def _places(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    """Each row's place, from 0, within its run of equal keys."""
-    index = np.arange(batch.num_rows)
-    return index - np.maximum.accumulate(index * run_starts(batch, keys))
-
-
 def _combine_into(values: pa.RecordBatch, earlier: np.ndarray, later: np.ndarray, combine: Combine) -> pa.RecordBatch:
     """`values` with each row in `later` replaced by its combination with the matching row in `earlier`."""
     combined = _call(combine, values.schema, values.take(earlier), values.take(later))

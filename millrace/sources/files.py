@@ -46,16 +46,17 @@ def read_log(spark: SparkSession, source: str, log: Log, *columns: str) -> DataF
     return number_lines(rows).select(*columns) if "seq" in columns else rows
 
 
-def stream_log(folder: SharedPath, log: Log, columns: Sequence[str], max_files: int | None = None) -> DataFrame:
-    """Follow a folder to which files are added. From text files `seq` comes as in `text_columns`."""
-    reader = folder.spark.readStream.option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+def stream_log(spark: SparkSession, source: str, log: Log, *columns: str, max_files: int | None = None) -> DataFrame:
+    """Follow a table, or a folder to which files are added. From text files `seq` comes as in `text_columns`."""
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
+    if str(source).startswith(CATALOG_PREFIX):
+        return conform(reader.table(source.removeprefix(CATALOG_PREFIX)), log, columns)
+    folder = locate(spark, source, log)
     if not holds_parquet(folder):
-        return text_columns(reader.text(str(folder)), folder, log, columns)
+        return text_columns(reader.text(str(folder), recursiveFileLookup=True), folder, log, columns)
     if example := folder.first_data_file():
-        conform(folder.spark.read.parquet(str(example)), log, columns)
-    return reader.schema(log.schema(*columns)).parquet(str(folder))
+        conform(spark.read.parquet(str(example)), log, columns)
+    return reader.schema(log.schema(*columns)).parquet(str(folder), recursiveFileLookup=True)
 
 
 def conform(table: DataFrame, log: Log, columns: Sequence[str]) -> DataFrame:

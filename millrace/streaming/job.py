@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from millrace.logs import Log
 from millrace.session import default_settings, shuffle_partitions
 from millrace.sinks.tables import AppendTable, UpsertTable, output_folder
-from millrace.sources.files import locate, read_log, stream_log
+from millrace.sources.files import read_log, stream_log
 from millrace.storage import SharedPath
 from millrace.streaming.delivery import Delivery, Step, StepRunner
 from millrace.streaming.inbox import Inbox
@@ -79,7 +79,7 @@ class StreamJob:
             self._replays.append(inbox)
             return inbox.stream(log.schema(*columns))
 
-        feed = stream_log(locate(self.spark, source, log), log, columns, self.options.max_files)
+        feed = stream_log(self.spark, source, log, *columns, max_files=self.options.max_files)
         if feed.columns == list(columns):
             return feed
         # Raw text has no arrival numbers, so a query of its own numbers the lines first.

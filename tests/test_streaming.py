@@ -105,6 +105,14 @@ def test_a_cancelled_source_resumes_where_it_stopped(feed):
     assert feed.run(ingest.custom_source_stream) == [(seq, "s", 1, None) for seq in range(1, 91)]
 
 
+def test_a_catalog_table_as_the_feed(feed):
+    feed.deliver(SENSOR_READINGS, ("a", 1, 1), ("a", 2, 1))
+    readings = feed.spark.readStream.schema("id string").parquet(str(feed.source / SENSOR_READINGS.name))
+    readings.createOrReplaceTempView("live_readings")
+    counts = sensors.resumable_count(feed.spark, "table:live_readings", options=StreamOptions("drain"))
+    assert rows_of(counts) == [("a", 2)]
+
+
 def test_a_failing_query_fails_the_job(feed):
     write_lines(feed.source / "1.csv", ["not a reading"])
     with pytest.raises(StreamingQueryException, match="too_few_fields"):
