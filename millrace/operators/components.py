@@ -1,64 +1,48 @@
-"""Connected components of a graph whose nodes are 64-bit integers."""
+"""Connected components by repeated contraction, in DataFrame operations alone."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.plans.joins import lookup
-from millrace.plans.thresholds import LOCAL_EDGES
-from millrace.storage import materialize
+from millrace.storage import Stored, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For every `node` linked to another by `edges` (columns `a` and `b`), a `label` unique to its component.
+    """For every `node` linked to another by `edges` (columns `a` and `b`), a `label`: one node of its component.
 
-    Each pass merges every node into the neighbour, or itself, with the smallest hash. That shrinks the
-    graph by a constant factor whatever its diameter, so the number of passes is logarithmic (Boegeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    Nodes have any type that can be ordered; loops and edges with a null end are ignored. Each pass merges
+    every node into the neighbour, or itself, that comes first in some order. A fresh random order shrinks the
+    graph by a constant factor whatever its diameter, so the number of passes is logarithmic (Boegeholz, Brand
+    and Todor, "In-database connected component analysis", 2020). Every order serves twice, which finishes off
+    a star of any size, and the first is the nodes' own.
     """
-    edges = _simplify(edges)
-    merges: list[DataFrame] = []
-    while edges.count() > LOCAL_EDGES.of(edges):
-        merges.append(materialize(_choose_neighbours(edges, seed=len(merges))))
-        edges = _simplify(_relabel(materialize(_relabel(edges, "a", merges[-1]).distinct()), "b", merges[-1]))
-    labels = edges.coalesce(1).mapInArrow(_label_locally, "node bigint, label bigint")
+    remaining = _simplify(edges)
+    merges: list[Stored] = []
+    while remaining.count:
+        merges.append(store(_choose_neighbours(remaining.rows, seed=len(merges) // 2)))
+        remaining = _simplify(relabel(relabel(remaining.rows, "a", merges[-1]), "b", merges[-1]))
+    labels = merges.pop() if merges else remaining.rows.toDF("node", "label")
     for merge in reversed(merges):
-        labels = _relabel(merge, "label", labels)
-    return labels
+        labels = relabel(merge.rows, "label", labels).select("node", "label")
+    return labels.rows if isinstance(labels, Stored) else labels
+
 
+def relabel(rows: DataFrame, column: str, labels: DataFrame | Stored) -> DataFrame:
+    """Replace the nodes in `column` by their labels. A node that `labels` does not list stands for itself."""
+    stored = labels if isinstance(labels, Stored) else store(labels)
+    table = stored.select(F.col("node").alias(column), F.col("label").alias("_label"))
+    return lookup(rows, table, [column]).withColumn(column, F.coalesce("_label", column)).drop("_label")
 
-def _simplify(edges: DataFrame) -> DataFrame:
+
+def _simplify(edges: DataFrame) -> Stored:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    return store(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
     better = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better.alias("label"))
     return offers.groupBy("node").agg(F.min_by("label", priority("label")).alias("label"))
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    table = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    return lookup(rows, table, [column]).withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _label_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook roots onto smaller neighbouring roots and flatten the trees, until no edge joins two trees."""
-    if not (received := list(batches)):
-        return
-    edges = pa.concat_batches(received)
-    nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
-    a, b = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.RecordBatch.from_pydict({"node": nodes, "label": nodes[root]})

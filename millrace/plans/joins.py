@@ -7,28 +7,22 @@ from pyspark.sql import functions as F
 
 from millrace.plans.slices import KEY_HASH, Sample, hash_among, key_hash, sample_log
 from millrace.plans.thresholds import BROADCAST_BYTES
-from millrace.storage import materialize_with_size
+from millrace.storage import Stored, store
 
 _BROADCAST_ROWS = 2_000_000
 _MAX_PARTS = 1_024
 
 
-def measure(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize `table`, and tell whether its real size allows a broadcast."""
-    table, size = materialize_with_size(table)
-    return table, size <= BROADCAST_BYTES.of(table) and table.count() <= _BROADCAST_ROWS
+def lookup(rows: DataFrame, table: DataFrame | Stored, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows` (`left`, `inner`, `semi` or `anti`) with a `table` that has at most one row per key.
 
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` (`left` or `inner`) with a `table` that has at most one row per key.
-
-    The table is computed first and broadcast only if it proves to be small. Otherwise both sides are
-    shuffled, with the rows of hot keys, null included, spread over many tasks.
+    The table is stored first, unless it already is, and broadcast only if it proves to be small. Otherwise
+    both sides are shuffled, with the rows of hot keys, null included, spread over many tasks.
     """
-    table, is_small = measure(table)
-    if is_small:
-        return rows.join(F.broadcast(table), list(keys), how)
-    rows, table, salts = _spread_hot_keys(rows, table, keys, sample_log(rows, keys), "_salt")
+    stored = table if isinstance(table, Stored) else store(table)
+    if stored.size <= BROADCAST_BYTES.of(rows) and stored.count <= _BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored.rows), list(keys), how)
+    rows, table, salts = _spread_hot_keys(rows, stored.rows, keys, sample_log(rows, keys), "_salt")
     return rows.join(table, [*keys, *salts], how).drop(*salts)
 
 
@@ -55,5 +49,6 @@ def _spread_hot_keys(
     def salted(side: DataFrame, part: Column) -> DataFrame:
         return side.withColumn(KEY_HASH, key_hash(keys)).withColumn(salt, part).drop(KEY_HASH)
 
-    divided = salted(rows, F.pmod(F.xxhash64(*rows.columns), parts).cast("int"))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    divided = salted(rows, F.pmod(F.xxhash64(*hashable), parts).cast("int"))
     return divided, salted(other, F.explode(F.sequence(F.lit(0), parts - 1))), [salt]

@@ -26,6 +26,3 @@ RANKED_PAIRS = Threshold("spark.millrace.maxRankedPairsPerTask", 1_250_000)
 
 # The most distinct times for which watermarks are looked up, instead of being found by sorting the log.
 STAIRCASE_STEPS = Threshold("spark.millrace.maxStaircaseSteps", 500_000)
-
-# Once a graph has shrunk to this many edges, one task finishes its components.
-LOCAL_EDGES = Threshold("spark.millrace.maxLocalEdges", 100_000)

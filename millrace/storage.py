@@ -5,10 +5,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, replace
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _scoped_folders: ContextVar["OwnFolders | None"] = ContextVar("scoped_folders", default=None)
 
@@ -158,12 +160,33 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table, which cuts their lineage and outlives any executor."""
-    return materialize_with_size(rows)[0]
+    return _write_scratch(rows)[0]
 
 
-def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, and also give the table's size in bytes."""
-    spark = rows.sparkSession
-    table = scratch_folder(spark) / "rows"
-    rows.write.parquet(str(table))
-    return spark.read.schema(rows.schema).parquet(str(table)), table.size()
+@dataclass(frozen=True)
+class Stored:
+    """A scratch table with what its write measured: rows, bytes, and the aggregates that were asked for."""
+
+    rows: DataFrame
+    count: int
+    size: int
+    totals: dict[str, object]
+
+    def select(self, *columns: Column | str) -> "Stored":
+        """Some of the columns, perhaps under other names. The whole table's size still bounds theirs."""
+        return replace(self, rows=self.rows.select(*columns))
+
+
+def store(rows: DataFrame, **totals: Column) -> Stored:
+    """Like `materialize`, and measure the rows as they are written, so that no further scan is needed for that."""
+    seen = Observation()
+    aggregates = (total.alias(name) for name, total in totals.items())
+    table, folder = _write_scratch(rows.observe(seen, F.count("*").alias("_count"), *aggregates))
+    measured = seen.get
+    return Stored(table, measured.pop("_count"), folder.size(), measured)
+
+
+def _write_scratch(rows: DataFrame) -> tuple[DataFrame, SharedPath]:
+    folder = scratch_folder(rows.sparkSession) / "rows"
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder)), folder

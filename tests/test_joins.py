@@ -9,10 +9,8 @@ from millrace.jobs import ingest, logins, orders, sensors
 from millrace.operators.components import connected_components
 from millrace.operators.joins import band_join
 from millrace.plans.joins import lookup, salted_join
-from millrace.plans.thresholds import LOCAL_EDGES
-from millrace.session import default_settings
 from millrace.streaming.job import StreamJob, StreamOptions
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 
 def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, no_broadcasts):
@@ -58,12 +56,21 @@ def test_band_join_of_two_streams(spark, tmp_path):
     assert rows_of(pairs, "a", "b") == [(a, b) for a in range(-12, 12) for b in range(-12, 12) if abs(a - b) <= 3]
 
 
-@pytest.mark.parametrize("local_edges", [10**6, 25], ids=["small graph", "contracted first"])
-def test_components_of_long_chains_and_a_star(spark, local_edges):
+def members_of(labels):
+    found = rows_of(labels.groupBy("label").agg(F.sort_array(F.collect_list("node")).alias("nodes")), "nodes")
+    return [members for (members,) in found]
+
+
+def test_components_of_long_chains_and_a_star(spark):
     nodes = random.Random(2).sample(range(-(10**12), 10**12), 500)
-    chains, star = [nodes[:200], nodes[200:202], nodes[202:300]], nodes[300:]
+    chains, star = [nodes[:200], nodes[200:202], sorted(nodes[202:300])], nodes[300:]
     edges = [pair for chain in chains for pair in zip(chain, chain[1:])] + [(leaf, star[0]) for leaf in star]
-    with default_settings(spark, {LOCAL_EDGES.setting: str(local_edges)}):
-        labels = connected_components(spark.createDataFrame(edges * 2, "a bigint, b bigint"))
-    found = rows_of(labels.groupBy("label").agg(F.sort_array(F.collect_list("node")).alias("nodes")), "nodes")
-    assert [members for (members,) in found] == sorted(map(sorted, [*chains, star]))
+    labels = connected_components(spark.createDataFrame(edges * 2, "a bigint, b bigint"))
+    assert members_of(labels) == sorted(map(sorted, [*chains, star]))
+    assert "Arrow" not in plan_of(labels) and "Coalesce" not in plan_of(labels)
+
+
+def test_components_of_strings_without_broadcasts(spark, no_broadcasts):
+    edges = [("d", "b"), ("a", "d"), ("x", "y"), ("z", "z"), ("c", None)]
+    labels = connected_components(spark.createDataFrame(edges, "a string, b string"))
+    assert members_of(labels) == [["a", "b", "d"], ["x", "y"]]
