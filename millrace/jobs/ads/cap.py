@@ -18,6 +18,7 @@ from millrace.storage import materialize
 from millrace.streaming.aggregates import up_to_first_excess, with_totals_above
 from millrace.streaming.delivery import Delivery
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
+from millrace.streaming.windows import EventTime, close_spans
 
 DAILY_CAP = 100
 ALLOWANCE = ("user_id", "ad_id", "click_day")
@@ -109,3 +110,33 @@ def click_cap_filter_stream(
 
     stream = with_click_day(job.read(source, AD_CLICKS, *AD_CLICKS.types))
     return job.append_results(with_totals_above(stream, ALLOWANCE, cap), passed, "passed_clicks", "update")
+
+
+def capped_click_windows_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    options: StreamOptions = REPLAY,
+    *,
+    cap: int = DAILY_CAP,
+    size: int = HOUR,
+    slide: int = 5 * MINUTE,
+    delay: int = 0,
+) -> DataFrame:
+    """Cap a stream's clicks, blacklist who exceeds the cap, and publish each hour's surviving clicks once and final.
+
+    Every row with a time moves the watermark, even a blocked or incomplete one. A late click uses up allowance,
+    but counts only in its windows that are still open.
+    """
+    job, windows, keys = StreamJob(spark, output, options), SlidingWindows(size, slide), ("user_id", "ad_id")
+    blacklist = job.append_table("blacklist")
+
+    def counts(delivery: Delivery) -> DataFrame:
+        batch = delivery.cache(delivery.rows)
+        clicks = delivery.cache(up_to_first_excess(batch.where(present(*ALLOWANCE)), ALLOWANCE, cap))
+        blacklist.write(_as_alerts(clicks.where("is_excess")), delivery.number)
+        clock = EventTime.of(delivery, clicks.where(~F.col("is_excess")), delay, windows.resolution, moved_by=batch)
+        return windows.totals(close_spans(clock, windows, keys, "click_count").rows, keys)
+
+    timed = job.read(source, AD_CLICKS, "seq", *_REQUIRED).where(present("ts")).withColumn("click_day", utc_day("ts"))
+    return job.append_results(with_totals_above(timed, ALLOWANCE, cap), counts, "click_counts", "update", flush=True)

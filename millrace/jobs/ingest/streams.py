@@ -12,10 +12,12 @@ from millrace.operators.records import map_records
 from millrace.sources.custom import ArchiveSource, stream_source
 from millrace.sources.files import locate, only_feed
 from millrace.sources.topic import Subscription, decode_messages
-from millrace.streaming.aggregates import first_sightings
-from millrace.streaming.delivery import Delivery
+from millrace.streaming.aggregates import first_copies, with_new_keys
+from millrace.streaming.delivery import Delivery, Step
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
 
+_POSITION = ("shard", "msg_offset")
+
 # Leading zeros are skipped, so that no run of digits is too long to convert.
 _INTEGER = re.compile(r"([+-]?)0*([0-9]{1,19})")
 
@@ -63,12 +65,20 @@ def ingest_sensor_stream(
     return readings.read()
 
 
-def read_messages(job: StreamJob, source: str, brokers: str | None, group: str | None) -> DataFrame:
-    """Each message of a topic once, decoded. With `brokers`, `source` names a Kafka topic."""
+def follow_topic(job: StreamJob, source: str, brokers: str | None, group: str | None, step: Step) -> None:
+    """Call `step` with the decoded messages of a topic, each once. With `brokers`, `source` names a Kafka topic."""
     if brokers:
-        return decode_messages(Subscription(brokers, source, group).stream(job.spark))
-    # Spark fetches each Kafka offset once, but a stored topic also holds redelivered copies.
-    return decode_messages(first_sightings(job.read(source, SENSOR_TOPIC, *SENSOR_TOPIC.types, order="arrival_ts")))
+        stream = Subscription(brokers, source, group).stream(job.spark)
+    else:
+        # Spark fetches each Kafka offset once, but a stored topic also holds redelivered copies.
+        stream = with_new_keys(job.read(source, SENSOR_TOPIC, *SENSOR_TOPIC.types, order="arrival_ts"), _POSITION)
+
+    def decode(delivery: Delivery) -> None:
+        fetched = delivery.rows if brokers else first_copies(delivery.cache(delivery.rows), _POSITION)
+        delivery.rows = decode_messages(fetched)
+        step(delivery)
+
+    job.run(stream, decode, "update")
 
 
 def consume_sensor_topic(
@@ -82,8 +92,9 @@ def consume_sensor_topic(
 ) -> DataFrame:
     """Land every message of a topic once, as text. With `brokers`, `source` names a Kafka topic."""
     job = StreamJob(spark, output, options)
-    messages = read_messages(job, source, brokers, group).drop("payload")
-    return job.append_results(messages, lambda delivery: delivery.rows, "messages", "update")
+    messages = job.append_table("messages")
+    follow_topic(job, source, brokers, group, lambda batch: messages.write(batch.rows.drop("payload"), batch.number))
+    return messages.read()
 
 
 def custom_source_stream(

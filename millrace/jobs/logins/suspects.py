@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from millrace.functions.conditions import present
 from millrace.jobs.ads.cap import ALLOWANCE, DAILY_CAP, read_clicks
 from millrace.jobs.logins.failures import ATTEMPT, QUICK_SECONDS, as_attempts, is_failure, repeated_failures
-from millrace.logs import LOGINS
+from millrace.logs import AD_CLICKS, LOGINS
 from millrace.operators.components import connected_components
 from millrace.plans.joins import lookup
 from millrace.sinks.tables import publish
-from millrace.sources.files import read_log
+from millrace.sources.files import beside, read_log
 from millrace.storage import materialize
 
 
@@ -28,7 +28,8 @@ def suspicious_users(
     `clicks` is the source of the click log, if that is not in `source` beside the logins.
     """
     failures = repeated_failures(as_attempts(read_log(spark, source, LOGINS, *ATTEMPT)), within)
-    excess = read_clicks(spark, clicks or source).groupBy(*ALLOWANCE).agg((F.count("*") - cap).alias("blocked"))
+    clicks = clicks or beside(spark, source, AD_CLICKS)
+    excess = read_clicks(spark, clicks).groupBy(*ALLOWANCE).agg((F.count("*") - cap).alias("blocked"))
     alerts = failures.select("user_id").unionByName(
         excess.where(F.col("blocked") > 0).select("user_id", "blocked"), allowMissingColumns=True
     )

@@ -24,8 +24,9 @@ from millrace.operators.process import (
 )
 from millrace.operators.ranking import first_per_key
 from millrace.operators.routing import union_all
+from millrace.plans.joins import lookup
 from millrace.sinks.tables import publish
-from millrace.sources.files import read_log
+from millrace.sources.files import beside, read_log
 from millrace.streaming.delivery import Delivery
 from millrace.streaming.history import History
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
@@ -45,9 +46,10 @@ def _has_id() -> Column:
 
 
 def _read_sides(spark: SparkSession, source: str, receipts: str | None) -> tuple[DataFrame, DataFrame]:
+    receipts = receipts or beside(spark, source, RECEIPTS)
     return (
         read_log(spark, source, ORDERS, *_PAYMENT).where(_has_id()).withColumnsRenamed(_PAYMENT),
-        read_log(spark, receipts or source, RECEIPTS, *_RECEIPT).where(_has_id()).withColumnsRenamed(_RECEIPT),
+        read_log(spark, receipts, RECEIPTS, *_RECEIPT).where(_has_id()).withColumnsRenamed(_RECEIPT),
     )
 
 
@@ -110,15 +112,17 @@ def _advance_waiting(waiting: tuple, summary: tuple) -> tuple:
     return if_waiting if (order_seq if is_receipt_first else receipt_seq) is None else if_matched
 
 
-def pairing_logic(on_payment: Handler = handle_payment, on_receipt: Handler = handle_receipt) -> KeyedLogic:
-    """The two handlers as one logic. The shortcut that splits a hot id is known to hold for the usual ones only."""
+def pairing_logic(
+    on_payment: Handler = handle_payment, on_receipt: Handler = handle_receipt, shortcut: Shortcut | None = None
+) -> KeyedLogic:
+    """The two handlers as one logic. Other handlers than the usual ones need a `shortcut` for a hot id to be split."""
     is_usual = (on_payment, on_receipt) == (handle_payment, handle_receipt)
     return KeyedLogic(
         by_input(on_payment, on_receipt),
         _NOBODY,
         _WAITING,
         "order_seq bigint, receipt_seq bigint, tx_id string, order_id bigint, pay_channel string",
-        Shortcut(_summarize_arrivals, _advance_waiting) if is_usual else None,
+        shortcut or (Shortcut(_summarize_arrivals, _advance_waiting) if is_usual else None),
     )
 
 
@@ -130,11 +134,12 @@ def reconcile_in_arrival_order(
     receipts: str | None = None,
     on_payment: Handler = handle_payment,
     on_receipt: Handler = handle_receipt,
+    shortcut: Shortcut | None = None,
 ) -> DataFrame:
     """Pair payments and receipts one to one as they arrive, so that a reused id can match again."""
     paid = read_log(spark, source, ORDERS, "seq", "tx_id", "order_id")
-    received = read_log(spark, receipts or source, RECEIPTS, "seq", "tx_id", "pay_channel")
-    arrivals, logic = merge_inputs(paid, received).where(_has_id()), pairing_logic(on_payment, on_receipt)
+    received = read_log(spark, receipts or beside(spark, source, RECEIPTS), RECEIPTS, "seq", "tx_id", "pay_channel")
+    arrivals, logic = merge_inputs(paid, received).where(_has_id()), pairing_logic(on_payment, on_receipt, shortcut)
     return publish(process_by_key(arrivals, ["tx_id"], logic, MERGED_ORDER), output, "matches")
 
 
@@ -147,14 +152,16 @@ def reconcile_in_arrival_order_stream(
     receipts: str | None = None,
     on_payment: Handler = handle_payment,
     on_receipt: Handler = handle_receipt,
+    shortcut: Shortcut | None = None,
 ) -> DataFrame:
     """Pair a payment stream with a receipt stream one to one, keeping only the rows that still wait."""
-    job, logic = StreamJob(spark, output, options), pairing_logic(on_payment, on_receipt)
+    job, logic = StreamJob(spark, output, options), pairing_logic(on_payment, on_receipt, shortcut)
     paid = job.read(source, ORDERS, "seq", "tx_id", "order_id")
-    received = job.read(receipts or source, RECEIPTS, "seq", "tx_id", "pay_channel")
+    received = job.read(receipts or beside(spark, source, RECEIPTS), RECEIPTS, "seq", "tx_id", "pay_channel")
+    waiting = job.keyed_rows(["tx_id"], logic.has_state())
     return job.append_results(
         merge_inputs(paid, received).where(_has_id()),
-        lambda delivery: continue_process(delivery, ["tx_id"], logic, MERGED_ORDER),
+        lambda delivery: continue_process(delivery, waiting, logic, MERGED_ORDER),
         "matches",
     )
 
@@ -172,21 +179,22 @@ def reconcile_payments_stream(
 
     A match is published with its second row. No row is too late, so every row must be kept, and what stays
     unmatched is known only when the input ends. That history lies in a table rather than in the state store,
-    and a delivery reads only the part of it that is near in time.
+    and a delivery reads only the stretches of it that are near in time.
     """
     job = StreamJob(spark, output, options)
-    results, history = job.append_table("reconciliation"), History(job.state / "history", "ts")
+    results, history = job.append_table("reconciliation"), History(job.state / "history", "ts", within)
 
     def step(delivery: Delivery) -> None:
         if delivery.is_last and delivery.number:
-            report = _without_partner(history.read(), results.read_batches(range(delivery.number)))
+            report = _without_partner(history.before(delivery), results.read_batches(range(delivery.number)))
         else:
-            report = _new_matches(history.add(delivery, reach=within), within)
+            history.add(delivery)
+            report = _new_matches(delivery.rows, history.near(delivery), within)
         results.write(report.select(*_REPORT), delivery.number)
 
     paid = job.read(source, ORDERS, *_PAYMENT).withColumnRenamed("seq", "order_seq")
-    received = job.read(receipts or source, RECEIPTS, *_RECEIPT).withColumnRenamed("seq", "receipt_seq")
-    both = paid.unionByName(received, allowMissingColumns=True)
+    received = job.read(receipts or beside(spark, source, RECEIPTS), RECEIPTS, *_RECEIPT)
+    both = paid.unionByName(received.withColumnRenamed("seq", "receipt_seq"), allowMissingColumns=True)
     job.run(both.where(_has_id() & present("ts")), step, flush=True)
     return results.read()
 
@@ -194,15 +202,21 @@ def reconcile_payments_stream(
 def _split_sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     payments = rows.where(present("order_seq")).drop("receipt_seq", "pay_channel")
     receipts = rows.where(present("receipt_seq")).drop("order_seq", "order_id")
-    return (
-        payments.withColumnsRenamed({"ts": "pay_ts", "is_new": "is_new_payment"}),
-        receipts.withColumnsRenamed({"ts": "receipt_ts", "is_new": "is_new_receipt"}),
-    )
+    return payments.withColumnRenamed("ts", "pay_ts"), receipts.withColumnRenamed("ts", "receipt_ts")
+
+
+def _new_matches(new: DataFrame, earlier: DataFrame, within: int) -> DataFrame:
+    """New payments with any receipts, and earlier payments with new receipts, as the two parts of one join."""
 
+    def in_parts(rows: DataFrame, *parts: int) -> DataFrame:
+        return rows.withColumn("_part", F.explode(F.lit(list(parts))))
 
-def _new_matches(rows: DataFrame, within: int) -> DataFrame:
-    pairs = band_join(*_split_sides(rows), ["tx_id"], "pay_ts", "receipt_ts", within)
-    return pairs.where(F.col("is_new_payment") | F.col("is_new_receipt")).withColumn("status", F.lit("matched"))
+    payments, receipts = _split_sides(new)
+    old_payments, old_receipts = _split_sides(lookup(earlier, new.select("tx_id").distinct(), ["tx_id"], "semi"))
+    payments = in_parts(payments, 0).unionByName(in_parts(old_payments, 1))
+    receipts = in_parts(receipts, 0, 1).unionByName(in_parts(old_receipts, 0))
+    pairs = band_join(payments, receipts, ["tx_id", "_part"], "pay_ts", "receipt_ts", within)
+    return pairs.withColumn("status", F.lit("matched"))
 
 
 def _without_partner(rows: DataFrame, matches: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def order_settlement_from_lines(
     spark: SparkSession, source: str, output: str | None = None, *, deadline: int = DEADLINE
 ) -> DataFrame:
     """From raw files, tell for every order whether it was paid in time and whether a receipt confirms it."""
-    lines = read_log(spark, source, FEED_LINES)
+    problem = F.format_string("cannot tell whether %s holds orders or receipts; name it for its log", "file_name")
+    lines = read_log(spark, source, FEED_LINES).withColumn("feed", F.coalesce("feed", F.raise_error(problem)))
     events, receipts = (parse_feeds(lines.where(F.col("feed") == feed), {feed: log}) for feed, log in _FEEDS.items())
     if output is not None:
         events, receipts = materialize(events), materialize(receipts)

@@ -2,20 +2,22 @@
 
 A reading at or above the sensor's last level, initially 0, sets a deadline unless one is pending. A lower
 reading cancels the deadline. A deadline that event time reaches raises an alert and is cleared, so each
-alert decides where the next can start, and the readings of a sensor must be followed one by one.
+alert decides where the next can start, and the readings of a sensor must be followed one by one. Only
+the stretches of readings that can raise an alert are handed to Python for that.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import attrgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.jobs.sensors.readings import READING, SENSOR, read_readings, stream_readings
-from millrace.operators.lateness import with_watermark
-from millrace.operators.process import Handler, KeyedLogic, Shortcut, process_by_key
+from millrace.operators.lateness import watermark_progress
+from millrace.operators.process import STATE, Handler, KeyedLogic, Shortcut, resume_by_key
 from millrace.sinks.tables import publish
 from millrace.storage import materialize
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
@@ -27,14 +29,34 @@ _FALLS, _NO_DEADLINE = "falls", "no deadline"
 _ALERT = "start_seq bigint, id string, alert_ts bigint"
 
 
-def _is_reading(record: tuple) -> bool:
-    """A record without a level stands for the end of the log."""
-    return record.vc is not None
+def _candidates(clock: str, duration: int) -> Callable:
+    """Drop each rise that ends in a fall, with that fall, unless the `clock` reaches its deadline on the way.
+
+    The readings that remain get the `previous` level, as the state no longer sees them all.
+    """
+
+    def thin_out(readings: DataFrame, group: Sequence[Column], order: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        falls = F.col("vc") < F.col("previous")
+        rises = readings.withColumns({"previous": F.lag("vc").over(in_order), "_next": F.lead("vc").over(in_order)})
+        rises = rises.withColumn("_rise", F.count_if(falls).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        whole_rise = Window.partitionBy(*group, "_rise")
+        deadline = F.min(F.when(~falls, F.col("ts"))).over(whole_rise) + duration
+        # The first and the last rise link up with the readings that other tasks and deliveries hold.
+        at_edge = (F.col("_rise") == 0) | F.max(F.isnull("_next")).over(whole_rise)
+        matters = at_edge | (deadline <= F.max(clock).over(whole_rise))
+        return rises.withColumn("_matters", matters).where("_matters").drop("_next", "_rise", "_matters")
+
+    return thin_out
+
+
+def _falls(reading: tuple, last_level: int) -> bool:
+    return reading.vc < (last_level if reading.previous is None else reading.previous)
 
 
 def _observe(watch: tuple, reading: tuple, duration: int) -> tuple:
     level, start_seq, deadline = watch
-    if reading.vc < level:
+    if _falls(reading, level):
         return reading.vc, None, None
     if deadline is None:
         return reading.vc, reading.seq, reading.ts + duration
@@ -58,19 +80,18 @@ def _shortcut(handle: Handler, clock: Callable[[tuple], int | None]) -> Shortcut
     reaches one of its new highs. Cases that come to the same state go on as one, and after a fall all do.
     """
 
-    def summarize(key: tuple, records: Iterator[tuple]) -> tuple:
+    def summarize(key: tuple, readings: Iterator[tuple]) -> tuple:
         def after(watch: tuple, reading: tuple) -> tuple:
             return handle(key, watch, reading)[0]
 
-        readings, first, last = filter(_is_reading, records), None, None
-        tracks, latest = {}, -math.inf
+        first, last, tracks, latest = None, None, {}, -math.inf
         for reading in readings:
             idle, now = (reading.vc, None, None), clock(reading)
             moved = [(after(watch, reading), cases) for watch, cases in tracks.items()]
             if first is None:
                 first = reading.vc
                 moved += [(idle, [_FALLS]), (after(idle, reading), [_NO_DEADLINE])]
-            elif reading.vc < last:
+            elif _falls(reading, last):
                 return first, None, dict.fromkeys([_FALLS, _NO_DEADLINE, math.inf], reduce(after, readings, idle))
             if now is not None and now > latest:
                 latest = now
@@ -80,8 +101,6 @@ def _shortcut(handle: Handler, clock: Callable[[tuple], int | None]) -> Shortcut
 
     def advance(watch: tuple, summary: tuple) -> tuple:
         (level, start_seq, deadline), (first, last, exits) = watch, summary
-        if not exits:
-            return watch
         if first < level or deadline is None:
             return exits[_FALLS if first < level else _NO_DEADLINE]
         reaching = [case for case in exits if case not in (_FALLS, _NO_DEADLINE) and case >= deadline]
@@ -90,21 +109,21 @@ def _shortcut(handle: Handler, clock: Callable[[tuple], int | None]) -> Shortcut
     return Shortcut(summarize, advance)
 
 
-def shared_clock_logic(duration: int, final_time: int | None) -> KeyedLogic:
-    """Deadlines fire by the `watermark` of all sensors, which a sensor learns with its next reading.
+def _alert_logic(handle: Handler, schema: str, clock: str, duration: int) -> KeyedLogic:
+    shortcut = _shortcut(handle, attrgetter(clock))
+    return KeyedLogic(handle, _IDLE, _WATCH, schema, shortcut, thin_out=_candidates(clock, duration))
 
-    At the end of the log it learns the `final_time`.
-    """
+
+def shared_clock_logic(duration: int) -> KeyedLogic:
+    """Deadlines fire by the `watermark` of all sensors, which a sensor learns with its next reading."""
 
     def handle(key: tuple, watch: tuple, reading: tuple) -> tuple[tuple, list[tuple]]:
         level, start_seq, deadline = watch
-        if not _is_reading(reading):
-            return _IDLE, [] if deadline is None else [(start_seq, *key, deadline, deadline > final_time)]
         if deadline is not None and deadline <= reading.watermark:
-            return _observe((level, None, None), reading, duration), [(start_seq, *key, deadline, False)]
+            return _observe((level, None, None), reading, duration), [(start_seq, *key, deadline)]
         return _observe(watch, reading, duration), []
 
-    return KeyedLogic(handle, _IDLE, _WATCH, f"{_ALERT}, at_end boolean", _shortcut(handle, attrgetter("watermark")))
+    return _alert_logic(handle, _ALERT, "watermark", duration)
 
 
 def own_clock_logic(duration: int) -> KeyedLogic:
@@ -116,7 +135,7 @@ def own_clock_logic(duration: int) -> KeyedLogic:
             return (level, None, None), [(start_seq, *key, deadline, reading.seq)]
         return watch, []
 
-    return KeyedLogic(handle, _IDLE, _WATCH, f"{_ALERT}, fired_seq bigint", _shortcut(handle, attrgetter("ts")))
+    return _alert_logic(handle, f"{_ALERT}, fired_seq bigint", "ts", duration)
 
 
 def rising_level_alert(
@@ -127,11 +146,12 @@ def rising_level_alert(
     Deadlines still pending when the log ends fire too, marked `at_end`.
     """
     readings = read_readings(spark, source, "seq", *READING)
-    logic = shared_clock_logic(duration, final_time=readings.agg(F.max("ts")).first()[0])
-    endings = readings.groupBy("id").agg(F.max("seq").alias("seq")).withColumn("is_end", F.lit(1))
-    marked = with_watermark(readings).withColumn("is_end", F.lit(0))
-    records = materialize(marked.unionByName(endings, allowMissingColumns=True))
-    return publish(process_by_key(records, SENSOR, logic, ["seq", "is_end"]), output, "alerts")
+    progress = watermark_progress(readings)
+    outcome = resume_by_key(progress.attach(readings, "watermark"), SENSOR, shared_clock_logic(duration), None)
+    outcome = replace(outcome, rows=materialize(outcome.rows))
+    pending = outcome.states.select(f"{STATE}.start_seq", "id", F.col(f"{STATE}.deadline").alias("alert_ts")).dropna()
+    last_alerts = pending.withColumn("at_end", F.col("alert_ts") > F.lit(progress.latest))
+    return publish(outcome.emitted.withColumn("at_end", F.lit(False)).union(last_alerts), output, "alerts")
 
 
 def rising_level_alert_stream(
@@ -144,5 +164,5 @@ def rising_level_alert_stream(
 ) -> DataFrame:
     """Raise rising-level alerts on a stream by each sensor's own clock, so others cannot time out a slow link."""
     job, logic = StreamJob(spark, output, options), own_clock_logic(duration)
-    readings = stream_readings(job, source, "seq", *READING)
-    return job.append_results(readings, lambda delivery: continue_process(delivery, SENSOR, logic), "alerts")
+    readings, state = stream_readings(job, source, "seq", *READING), job.keyed_rows(SENSOR, logic.has_state())
+    return job.append_results(readings, lambda delivery: continue_process(delivery, state, logic), "alerts")

@@ -3,11 +3,14 @@
 All sensors share one watermark; `millrace.operators.lateness` has the rules.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import HOUR, MILLIS, window_end, window_start
 from millrace.jobs.sensors.readings import SENSOR, read_readings, stream_readings
+from millrace.logs import SENSOR_READINGS
 from millrace.operators.lateness import (
     count_kept_and_dropped,
     count_until_closed,
@@ -20,7 +23,7 @@ from millrace.operators.lateness import (
 from millrace.sinks.tables import publish
 from millrace.streaming.delivery import Delivery
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
-from millrace.streaming.windows import EventTime, close_counts
+from millrace.streaming.windows import EventTime, close_counts, fire_windows
 
 _TIMED = ("seq", "id", "ts")
 
@@ -62,9 +65,11 @@ def watermark_punctuated(
 ) -> DataFrame:
     """Mark each reading with the watermark that it met and whether it was late.
 
-    Only the readings for which the SQL condition `announces` holds move the watermark.
+    Only the readings for which the SQL condition `announces` holds move the watermark. It may use any column
+    of the sensor log; those that it does not name need not be in the source.
     """
-    readings = read_readings(spark, source, *_TIMED, optional=["vc"])
+    named = set(re.findall(r"\w+", announces.lower())) - set(_TIMED)
+    readings = read_readings(spark, source, *_TIMED, optional=[name for name in SENSOR_READINGS.types if name in named])
     marked = with_watermark(readings, announces=F.expr(announces))
     report = marked.select(*_TIMED, F.col("watermark").alias("watermark_ts"), is_late(size).alias("is_late"))
     return publish(report, output, "marked_readings")
@@ -80,7 +85,7 @@ def watermark_multi_input(
 ) -> DataFrame:
     """Count readings per window over two inputs, `gateway` and the rest, the slower of which closes windows."""
     readings = read_readings(spark, source, *_TIMED, optional=["gateway"])
-    marked = with_slowest_watermark(readings, _two_inputs(gateway))
+    marked = with_slowest_watermark(readings, _two_inputs(gateway), resolution=size)
     return publish(_as_readings(count_kept_and_dropped(marked, size, SENSOR)), output, "reading_counts")
 
 
@@ -97,7 +102,7 @@ def watermark_multi_input_stream(
     job = StreamJob(spark, output, options)
 
     def closed_windows(delivery: Delivery) -> DataFrame:
-        clock = EventTime.of_slowest(delivery, delivery.rows, _two_inputs(gateway))
+        clock = EventTime.of(delivery, delivery.rows, resolution=size, inputs=_two_inputs(gateway))
         return _as_readings(close_counts(clock, size, SENSOR))
 
     readings = stream_readings(job, source, *_TIMED, optional=["gateway"])
@@ -112,6 +117,25 @@ def allowed_lateness(
     return publish(_as_readings(window_firings(marked, size, grace, SENSOR)), output, "firings")
 
 
+def allowed_lateness_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    options: StreamOptions = REPLAY,
+    *,
+    size: int = 5,
+    delay: int = 3,
+    grace: int = 2,
+) -> DataFrame:
+    """Publish each window of a stream on time, and again in full for every reading within the `grace` period."""
+    job = StreamJob(spark, output, options)
+
+    def firings(delivery: Delivery) -> DataFrame:
+        return _as_readings(fire_windows(EventTime.of(delivery, delivery.rows, delay), size, grace, SENSOR))
+
+    return job.append_results(stream_readings(job, source, *_TIMED), firings, "firings", flush=True)
+
+
 def bounded_flush(
     spark: SparkSession,
     source: str,

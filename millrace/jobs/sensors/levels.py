@@ -36,9 +36,10 @@ def rolling_level_extremes_stream(
 ) -> DataFrame:
     """Report on a stream, after each reading, the lowest and highest level that its sensor has shown."""
     job = StreamJob(spark, output, options)
+    state = job.keyed_rows(SENSOR)
     return job.append_results(
         stream_readings(job, source, "seq", "id", "vc"),
-        lambda delivery: continue_rolling(delivery, SENSOR, **_extremes()).drop("vc"),
+        lambda delivery: continue_rolling(delivery, state, **_extremes()).drop("vc"),
         "extremes",
     )
 
@@ -72,9 +73,9 @@ def rolling_level_reduce_stream(
 ) -> DataFrame:
     """Fold each sensor's readings on a stream with the caller's function and report every step."""
     job = StreamJob(spark, output, options)
-    records = _as_sums(stream_readings(job, source, "seq", *READING, "arrival_ts"))
+    records, state = _as_sums(stream_readings(job, source, "seq", *READING, "arrival_ts")), job.keyed_rows(SENSOR)
     return job.append_results(
-        records, lambda delivery: continue_reduce(delivery, SENSOR, combine).drop("arrival_ts"), "level_sums"
+        records, lambda delivery: continue_reduce(delivery, state, combine).drop("arrival_ts"), "level_sums"
     )
 
 
@@ -103,14 +104,19 @@ def keyed_process_count(
     """Run the caller's logic, with state per sensor, on every reading of a stream; by default it numbers them."""
     job = StreamJob(spark, output, options)
     readings = stream_readings(job, source, "seq", "id", optional=["ts", "vc"])
-    return job.append_results(readings, lambda delivery: continue_process(delivery, SENSOR, logic), "emitted")
+    state = job.keyed_rows(SENSOR, logic.has_state())
+    return job.append_results(
+        readings, lambda delivery: continue_process(delivery, state, logic), "emitted", flush=bool(logic.on_end)
+    )
 
 
-def _merge_older_readings(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Keep each sensor's last readings, and merge its older ones into one row per level.
+def _premerge_levels(stream: DataFrame) -> DataFrame:
+    """Keep each sensor's last readings, and merge its older ones into a number of `readings` per level."""
+    counted = stream.withColumn("readings", F.lit(1).cast("bigint"))
+    return counted.mapInArrow(lambda batches: condense(batches, _merge_older_readings), counted.schema)
 
-    This happens before the shuffle, so a hot sensor's task receives few rows.
-    """
+
+def _merge_older_readings(batch: pa.RecordBatch) -> pa.RecordBatch:
     rows = batch.sort_by([("id", "ascending"), ("seq", "descending")])
     age = pa.array(run_places(rows, SENSOR).clip(max=_RECENT_LEVELS))
     levels = pa.table(rows.append_column("age", age)).group_by(["id", "vc", "age"], use_threads=False)
@@ -136,6 +142,7 @@ LEVEL_PROFILE = StatefulLogic(
     value_type="int",
     list_type="array<struct<seq: bigint, level: int>>",
     map_type="map<int, bigint>",
+    premerge=_premerge_levels,
 )
 
 
@@ -149,12 +156,11 @@ def keyed_state(
 ) -> DataFrame:
     """Keep a value, a list and a map per sensor: by default its last level, recent levels and a histogram.
 
-    The `logic` sees rows that each stand for a number of `readings` at the level `vc`, the last at `seq`.
+    The `logic` sees every reading's `seq`, `id` and `vc`, and can put them in order by `seq`.
     """
     job = StreamJob(spark, output, options)
-    readings = stream_readings(job, source, "seq", "id", "vc").withColumn("readings", F.lit(1).cast("bigint"))
-    condensed = readings.mapInArrow(lambda batches: condense(batches, _merge_older_readings), readings.schema)
-    return job.keep_current(with_keyed_state(condensed, SENSOR, logic), "profiles", SENSOR)
+    readings = stream_readings(job, source, "seq", "id", "vc")
+    return job.keep_current(with_keyed_state(readings, SENSOR, logic), "profiles", SENSOR)
 
 
 _INTERRUPTED_REPLAY = StreamOptions(restarts=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs.ingest.streams import read_messages
+from millrace.jobs.ingest.streams import follow_topic
 from millrace.jobs.sensors.readings import ALARM_LEVEL, READING, SENSOR, WARNING_LEVEL, band_rules
 from millrace.logs import SENSOR_READINGS
 from millrace.operators.routing import tag_rows
@@ -63,7 +63,7 @@ def topic_to_sensor_status(
     recency = ("ts", "shard", "msg_offset")
 
     def step(delivery: Delivery) -> None:
-        messages = delivery.cache(delivery.rows)
+        messages = delivery.cache(_parse_messages(delivery.rows))
         quarantine.write(messages.where(~is_ok()).select("shard", "msg_offset", "payload", "status"), delivery.number)
         readings = messages.where(is_ok()).select("id", *recency, "vc", F.lit(1).alias("message_count"))
         newest = F.max(F.struct(*recency, "vc")).alias("newest")
@@ -71,8 +71,11 @@ def topic_to_sensor_status(
         tagged = tag_rows(merged.select("id", "newest.*", "message_count"), band_rules(warning, alarm))
         statuses.write(tagged.withColumn("band", F.get("tags", 0)).drop("tags"), delivery.number)
 
-    decoded = read_messages(job, source, brokers, group)
+    follow_topic(job, source, brokers, group, step)
+    return statuses.read().select(*READING, "band", "message_count")
+
+
+def _parse_messages(decoded: DataFrame) -> DataFrame:
     decoded = decoded.withColumn("fault", F.when(~is_ok(), F.col("status"))).drop("status")
     parsed = parse_delimited(decoded, SENSOR_READINGS, "message").withColumn("status", F.coalesce("fault", "status"))
-    job.run(parsed.select("shard", "msg_offset", "payload", "status", *READING), step, "update")
-    return statuses.read().select(*READING, "band", "message_count")
+    return parsed.select("shard", "msg_offset", "payload", "status", *READING)

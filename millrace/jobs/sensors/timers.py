@@ -1,15 +1,22 @@
 """Callbacks some time after a sensor's readings."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.jobs.sensors.readings import SENSOR, read_readings, stream_readings
+from millrace.operators.process import KeyedLogic, Shortcut
 from millrace.operators.timers import arrival_timers, first_row_timers
 from millrace.sinks.tables import publish
 from millrace.streaming.clock import clock_results, wait_for_clock
+from millrace.streaming.delivery import Delivery
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
-from millrace.streaming.timers import fire_first_row_timers
+from millrace.streaming.timers import TimerHandler, continue_with_timers, fire_first_row_timers, with_first_row_timers
+from millrace.streaming.windows import EventTime
+
+_NEVER_HEARD = (None, None, [])
 
 
 def timer_arrival(spark: SparkSession, source: str, output: str | None = None, *, delay: int = 5) -> DataFrame:
@@ -27,12 +34,64 @@ def timer_event_stream(
 ) -> DataFrame:
     """Publish each sensor's `timer_event` callback on a stream, in the delivery that fires it."""
     job = StreamJob(spark, output, options)
-    readings = stream_readings(job, source, "seq", "id", "ts")
-    return job.append_results(
-        readings, lambda delivery: fire_first_row_timers(delivery, SENSOR, delay), "timers", flush=True
+    timed = with_first_row_timers(stream_readings(job, source, "seq", "id", "ts"), SENSOR, delay)
+    return job.append_results(timed, fire_first_row_timers, "timers", "update", flush=True)
+
+
+def silence_logic(silence: int = 5) -> KeyedLogic:
+    """A sensor's newest reading replaces its timer by one `silence` seconds later."""
+
+    def heard(state: tuple, time: int, seq: int) -> tuple:
+        return state if state[0] is not None and time <= state[0] else (time, seq, [time + silence])
+
+    def summarize(key: tuple, readings: Iterator[tuple]) -> tuple:
+        newest = _NEVER_HEARD
+        for reading in readings:
+            newest = heard(newest, reading.ts, reading.seq)
+        return newest[:2], reading.seq, reading.watermark
+
+    def advance(state: tuple, summary: tuple) -> tuple:
+        newest, last_seq, watermark = summary
+        time, seq, timers = heard(state, *newest)
+        return time, seq, [timer for timer in timers if seq == last_seq or timer > watermark]
+
+    return KeyedLogic(
+        lambda key, state, reading: (heard(state, reading.ts, reading.seq), []),
+        _NEVER_HEARD,
+        "latest_ts bigint, set_seq bigint, timers array<bigint>",
+        "set_seq bigint, id string, deadline_ts bigint, at_end boolean",
+        Shortcut(summarize, advance),
     )
 
 
+def report_silence(key: tuple, state: tuple, instant: int, at_end: bool) -> tuple[tuple, list[tuple]]:
+    return state, [(state[1], *key, instant, at_end)]
+
+
+def sensor_silence_alerts(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    options: StreamOptions = REPLAY,
+    *,
+    silence: int = 5,
+    logic: KeyedLogic | None = None,
+    on_timer: TimerHandler = report_silence,
+) -> DataFrame:
+    """Alert on a stream when a sensor stays silent for `silence` seconds of all sensors' event time.
+
+    The caller's `logic` and `on_timer` may set, cancel and answer timers as `continue_with_timers` describes.
+    """
+    job, logic = StreamJob(spark, output, options), logic or silence_logic(silence)
+    state = job.keyed_rows(SENSOR, logic.has_state())
+
+    def alerts(delivery: Delivery) -> DataFrame:
+        return continue_with_timers(EventTime.of(delivery, delivery.rows), state, logic, on_timer)
+
+    readings = stream_readings(job, source, "seq", "id", "ts", optional=["vc"])
+    return job.append_results(readings, alerts, "alerts", flush=True)
+
+
 def live_clock_windows(
     spark: SparkSession,
     source: str,

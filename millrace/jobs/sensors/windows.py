@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import window_end, window_start
 from millrace.jobs.sensors.readings import SENSOR, read_readings, stream_readings
-from millrace.operators.reduce import Aggregate, Combine, Fields, aggregate_by_key, reduce_by_key
+from millrace.operators.reduce import (
+    Aggregate,
+    Combine,
+    Fields,
+    accumulate_by_key,
+    aggregate_by_key,
+    reduce_by_key,
+    results_of,
+)
 from millrace.operators.sessions import sessions
 from millrace.operators.windows import WindowFunction, process_windows, time_windows, tumbling_count_windows
 from millrace.sinks.tables import publish
 from millrace.streaming.delivery import Delivery
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
 from millrace.streaming.ordered import continue_count_windows
-from millrace.streaming.windows import EventTime, close_rows
+from millrace.streaming.windows import EventTime, close_partials, close_rows
 
 
 def tumbling_event(spark: SparkSession, source: str, output: str | None = None, *, size: int = 5) -> DataFrame:
@@ -86,9 +94,10 @@ def count_sliding(
 ) -> DataFrame:
     """On every `slide`-th reading of a sensor in a stream, sum its last `size` levels."""
     job = StreamJob(spark, output, options)
+    state = job.keyed_rows(SENSOR)
 
     def sums(delivery: Delivery) -> DataFrame:
-        return continue_count_windows(delivery, "vc", size, slide, SENSOR).select(
+        return continue_count_windows(delivery, state, "vc", size, slide).select(
             "seq",
             "id",
             F.size("contents").cast("bigint").alias("reading_count"),
@@ -142,6 +151,39 @@ def window_aggregate(
     return publish(aggregate_by_key(windowed, ["id", "window_end"], aggregate), output, "aggregates")
 
 
+def window_aggregate_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    options: StreamOptions = REPLAY,
+    *,
+    size: int = 10,
+    delay: int = 0,
+    aggregate: Aggregate = COUNT_AND_MEAN,
+    combine: Combine | None = None,
+) -> DataFrame:
+    """Publish the caller's aggregate for each sensor's window of a stream when it closes, dropping later readings.
+
+    A function to `combine` two values, as for `window_reduce`, may take the aggregate's place. Either way an open
+    window is kept as one partial result per sensor.
+    """
+    job, keys = StreamJob(spark, output, options), ["id", "window_end"]
+
+    def reduced(readings: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        levels = readings.where("vc IS NOT NULL").select(*keys, F.col("vc").cast("bigint").alias("level_sum"))
+        return reduce_by_key(levels if earlier is None else levels.unionByName(earlier), keys, combine)
+
+    def results(delivery: Delivery) -> DataFrame:
+        clock = EventTime.of(delivery, delivery.rows, delay, resolution=size)
+        if combine:
+            return close_partials(clock, size, reduced)
+        closed = close_partials(clock, size, lambda rows, earlier: accumulate_by_key(rows, keys, aggregate, earlier))
+        return results_of(closed, keys, aggregate)
+
+    readings = stream_readings(job, source, "seq", "id", "ts", optional=["vc"])
+    return job.append_results(readings, results, "aggregates", flush=True)
+
+
 _LISTED_LEVELS = "id string, window_start timestamp, window_end timestamp, reading_count bigint, levels string"
 
 

@@ -9,7 +9,7 @@ from millrace.operators.lateness import with_watermark
 from millrace.operators.routing import union_all
 from millrace.sinks.buckets import write_buckets
 from millrace.sinks.tables import output_folder, publish
-from millrace.sources.files import read_log
+from millrace.sources.files import beside, read_log
 
 _TIMED_LOGS = (USER_BEHAVIOR, SENSOR_READINGS, AD_CLICKS, LOGINS, ORDERS, RECEIPTS)
 _WAITS = (3, 10, 60)
@@ -31,7 +31,7 @@ def merge_activity(behavior: DataFrame, clicks: DataFrame, logins: DataFrame) ->
 
 def union_user_logs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the behaviour, ad click and login logs into one activity log, keeping duplicates."""
-    logs = (read_log(spark, source, log) for log in (USER_BEHAVIOR, AD_CLICKS, LOGINS))
+    logs = (read_log(spark, beside(spark, source, log), log) for log in (USER_BEHAVIOR, AD_CLICKS, LOGINS))
     return publish(merge_activity(*logs), output, "activity")
 
 
@@ -42,9 +42,8 @@ def shuffle_rows(spark: SparkSession, source: str, output: str | None = None, *,
 
 def log_disorder_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Measure how far each log's rows lag behind the latest time seen, to choose how long windows should wait."""
-    marked = {
-        log.name: with_watermark(read_log(spark, source, log, "seq", "ts").where(present("ts"))) for log in _TIMED_LOGS
-    }
+    logs = {log.name: read_log(spark, beside(spark, source, log), log, "seq", "ts") for log in _TIMED_LOGS}
+    marked = {name: with_watermark(rows.where(present("ts"))) for name, rows in logs.items()}
     lag = F.greatest("watermark", "ts") - F.col("ts")
     report = (
         union_all(marked, "log_name")

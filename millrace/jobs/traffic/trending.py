@@ -9,7 +9,7 @@ from millrace.jobs.traffic.views import is_view, read_views
 from millrace.logs import ACCESS_LINES, USER_BEHAVIOR
 from millrace.operators.lateness import with_watermark
 from millrace.operators.ranking import top_per_group, top_per_window
-from millrace.operators.sliding import SlidingWindows, add_up
+from millrace.operators.sliding import SlidingWindows
 from millrace.sinks.tables import publish
 from millrace.sources.access_log import parse_access_log
 from millrace.sources.delimited import is_ok
@@ -94,7 +94,7 @@ def hot_pages(
     parsed = materialize(_parse_requests(read_log(spark, source, ACCESS_LINES), zone))
     publish(_broken_lines(parsed), output, "quarantine")
     requests = with_watermark(_requests(parsed), delay=delay, resolution=windows.resolution)
-    spans = materialize(add_up(windows.spans(requests, ["url"], watermark="watermark", click_count=F.lit(1)), ["url"]))
+    spans = windows.spans(requests, ["url"], watermark="watermark", click_count=F.lit(1))
     return publish(top_per_window(spans, windows, ["url"], "click_count", top), output, "hot_pages")
 
 

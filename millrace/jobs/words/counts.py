@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import split_words
 from millrace.logs import TEXT_LINES
-from millrace.operators.ordered import Running
 from millrace.sinks.tables import publish
 from millrace.sources.files import read_log
+from millrace.streaming.aggregates import running_counts, with_totals_above
+from millrace.streaming.delivery import Delivery
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
-from millrace.streaming.ordered import continue_rolling
 
 
 def count_words(lines: DataFrame) -> DataFrame:
@@ -38,8 +38,9 @@ def word_count_running(
     """Report at every word of a text stream how often that word has occurred so far."""
     job = StreamJob(spark, output, options)
     lines = job.read(source, TEXT_LINES, "seq", "line")
-    return job.append_results(
-        lines.select("seq", F.posexplode(split_words(F.col("line"))).alias("word_index", "word")),
-        lambda delivery: continue_rolling(delivery, ["word"], ["seq", "word_index"], running_count=Running.count()),
-        "running_counts",
-    )
+    words = lines.select("seq", F.posexplode(split_words(F.col("line"))).alias("word_index", "word"))
+
+    def counted(delivery: Delivery) -> DataFrame:
+        return running_counts(delivery.cache(delivery.rows), ["word"], ["seq", "word_index"], "running_count")
+
+    return job.append_results(with_totals_above(words, ["word"], 0), counted, "running_counts", "update")

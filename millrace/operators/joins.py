@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import at_most_after, window_number
+from millrace.operators.ordered import Running
+from millrace.operators.rolling import rolling
 from millrace.plans.joins import salted_join
 
 
@@ -24,3 +26,20 @@ def band_join(
     pairs = left.join(right, keys) if left.isStreaming or right.isStreaming else salted_join(left, right, keys)
     is_near = at_most_after(F.greatest(left_time, right_time), F.least(left_time, right_time), within)
     return pairs.where(is_near).drop("_stretch")
+
+
+def as_of_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, within: int, name: str = "match"
+) -> DataFrame:
+    """Add to each row of `left` its key's latest row of `right` from at most `within` before, as the struct `name`.
+
+    A row of the same time counts as before, and the other columns of `right` break ties, the largest winning.
+    Keys and times must not be null. Both sides are scanned as one ordered log, so no pairs are formed and a hot
+    key is split.
+    """
+    details = right.drop(*keys, time).columns
+    offers = right.select(*keys, time, F.lit(0).alias("_side"), F.struct(time, *details).alias("_offer"))
+    merged = left.withColumn("_side", F.lit(1)).unionByName(offers, allowMissingColumns=True)
+    scanned = rolling(merged, keys, (time, "_side"), _latest=Running.max(F.col("_offer"))).where("_side = 1")
+    is_recent = at_most_after(F.col(time), F.col("_latest")[time], within)
+    return scanned.select(*left.columns, F.when(is_recent, F.col("_latest")).alias(name))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.conditions import present
 from millrace.functions.times import MICROS, window_end, window_number, window_start
-from millrace.operators.ordered import Running
-from millrace.operators.progress import with_earlier_maxima
+from millrace.operators.ordered import OrderedLog, Running
+from millrace.operators.progress import Progress
 from millrace.operators.rolling import rolling
 from millrace.plans.joins import lookup
-from millrace.storage import materialize
+from millrace.storage import materialize, store
 
 
 def with_watermark(
@@ -37,32 +37,41 @@ def with_watermark(
     A watermark that is only ever compared with multiples of some `resolution`, such as window ends, may as
     well move in such steps, which is cheaper.
     """
-    progress = window_start(F.col(time) - delay, resolution)
-    if announces is not None:
-        progress = F.when(announces, progress)
-    marked = with_earlier_maxima(rows, {"watermark": progress}, order)
-    return marked if start is None else marked.withColumn("watermark", F.greatest("watermark", F.lit(start - delay)))
+    progress = watermark_progress(rows, time, delay, announces, resolution, order)
+    return attach_watermark(rows, [progress], [None if start is None else start - delay])
 
 
 def with_slowest_watermark(
+    rows: DataFrame, inputs: Sequence[Column], time: str = "ts", delay: int = 0, *, resolution: int = 1
+) -> DataFrame:
+    """Add the `watermark` of merged inputs: that of the slowest, and none until each has delivered a row.
+
+    `inputs` holds one condition per input, true for the rows that it delivered.
+    """
+    progress = [watermark_progress(rows, time, delay, is_own, resolution) for is_own in inputs]
+    return attach_watermark(rows, progress, [None] * len(inputs))
+
+
+def watermark_progress(
     rows: DataFrame,
-    inputs: Sequence[Column],
     time: str = "ts",
     delay: int = 0,
-    *,
-    starts: Sequence[int | None] = (),
+    announces: Column | None = None,
+    resolution: int = 1,
     order: str = "seq",
-) -> DataFrame:
-    """Add the `watermark` of merged inputs: that of the slowest, and none until each has delivered a row.
+) -> Progress:
+    """How the watermark that `with_watermark` describes moves through the log."""
+    watermark = window_start(F.col(time) - delay, resolution)
+    return Progress.of(rows, watermark if announces is None else F.when(announces, watermark), order)
 
-    `inputs` holds one condition per input, true for the rows that it delivered. `starts` holds the largest
-    time of each before this part of the log.
-    """
-    progress = {f"_input_{n}": F.when(is_own, F.col(time)) for n, is_own in enumerate(inputs)}
-    continued = {name: F.greatest(name, F.lit(start)) for name, start in zip(progress, starts)}
-    marked = with_earlier_maxima(rows, progress, order).withColumns(continued)
-    slowest = F.when(present(*progress), F.array_min(F.array(*progress)))
-    return marked.withColumn("watermark", slowest - delay).drop(*progress)
+
+def attach_watermark(rows: DataFrame, inputs: Sequence[Progress], starts: Sequence[int | None]) -> DataFrame:
+    """Add the `watermark` of the slowest of `inputs`, each of which stood at its one of `starts` before the log."""
+    names = [f"_input_{number}" for number in range(len(inputs))]
+    for name, progress, start in zip(names, inputs, starts):
+        rows = progress.attach(rows, name).withColumn(name, F.greatest(name, F.lit(start)))
+    slowest = F.when(present(*names), F.least(*names)) if len(names) > 1 else F.col(names[0])
+    return rows.withColumn("watermark", slowest).drop(*names)
 
 
 def with_periodic_watermark(
@@ -89,10 +98,11 @@ def first_rows_reaching(rows: DataFrame, marks: DataFrame, time: str = "ts", ord
     points = rows.select(F.col(time).alias("mark"), F.col(order).alias("_seq"), F.lit(False).alias("_asked"))
     asked = marks.select("mark", F.lit(True).alias("_asked"))
     merged = points.unionByName(asked, allowMissingColumns=True)
-    times = materialize(merged.groupBy("mark").agg(F.min("_seq").alias("_seq"), F.max("_asked").alias("_asked")))
+    times = store(merged.groupBy("mark").agg(F.min("_seq").alias("_seq"), F.max("_asked").alias("_asked")))
     arrival = F.when(present("_seq"), F.struct(F.col("_seq").alias("seq"), F.col("mark").alias("time")))
-    latest_first = times.withColumn("_descending", F.bitwise_not("mark"))
-    scanned = rolling(latest_first, order=("_descending",), _first=Running.min(arrival))
+    latest_first = times.rows.withColumn("_descending", F.bitwise_not("mark"))
+    summary = OrderedLog.of_summary(latest_first, ["_descending"], times.count)
+    scanned = summary.with_running(_first=Running.min(arrival)).rows
     return scanned.where("_asked").select(
         "mark", F.col("_first.seq").alias("reached_seq"), F.col("_first.time").alias("reached_time")
     )
@@ -130,14 +140,25 @@ def window_firings(
     A window fires once for its rows that were on time, and again in full for each row within the grace
     period. Returns the keys, `window_start`, `firing_no`, `late_seq` (null on time) and `row_count`.
     """
-    accepted = marked.where(~is_late(size, time, grace))
+    additions = materialize(firing_additions(marked, size, grace, keys, time, order))
+    return number_firings(additions, keys)
+
+
+def firing_additions(
+    marked: DataFrame, size: int, grace: int, keys: Sequence[str], time: str = "ts", order: str = "seq"
+) -> DataFrame:
+    """What each firing adds to its window: the keys, `window_start`, `late_seq`, one of `firings`, and its `rows`."""
     late_seq = F.when(is_late(size, time), F.col(order)).alias("late_seq")
-    additions = materialize(accepted.groupBy(*keys, _start(time, size), late_seq).count())
-    window = (*keys, "window_start")
-    fired = rolling(
-        additions, window, ("late_seq",), firing_no=Running.count(), row_count=Running.sum(F.col("count"))
-    )
-    return fired.select(*window, "firing_no", "late_seq", "row_count")
+    grouped = marked.where(~is_late(size, time, grace)).groupBy(*keys, _start(time, size), late_seq)
+    return grouped.agg(F.lit(1).cast("bigint").alias("firings"), F.count("*").alias("rows"))
+
+
+def number_firings(additions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up `firing_additions` into the columns of `window_firings`; any others stay."""
+    window, sums = (*keys, "window_start"), {"firing_no": "firings", "row_count": "rows"}
+    fired = rolling(additions, window, ("late_seq",), **{name: Running.sum(F.col(of)) for name, of in sums.items()})
+    others = additions.drop(*window, "late_seq", *sums.values()).columns
+    return fired.select(*window, "firing_no", "late_seq", "row_count", *others)
 
 
 def _start(time: str, size: int) -> Column:

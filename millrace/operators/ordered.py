@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.plans.slices import KEY_HASH, SLICE, Slicing
+from millrace.plans.thresholds import SLICE_ROWS
+
+# A slice of a summary takes this many times the rows of the smallest slice of a log.
+_SUMMARY_SLICES = 100
 
 
 @dataclass(frozen=True)
@@ -57,6 +61,13 @@ class OrderedLog:
         slicing = Slicing.plan(rows, keys, order, total)
         return cls(slicing.label(rows), slicing)
 
+    @classmethod
+    def of_summary(cls, rows: DataFrame, order: Sequence[str], total: int) -> "OrderedLog":
+        """One order for the `total` narrow rows of a summary, which is not cut if it fits a single slice."""
+        if total > _SUMMARY_SLICES * SLICE_ROWS.of(rows):
+            return cls.of(rows, (), order, total)
+        return cls(rows, Slicing((), tuple(order)))
+
     @classmethod
     def of_small_keys(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedLog":
         """Skip the search for hot keys, for rows that an aggregation has already bounded per key."""

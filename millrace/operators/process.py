@@ -7,16 +7,16 @@ the slices then run side by side too. Otherwise a key streams through one task,
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
+from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from millrace.operators.records import BATCH_ROWS, flat_map_groups, flat_map_slices, to_groups
+from millrace.operators.records import BATCH_ROWS, flat_map_groups, flat_map_records, map_partitions, to_groups
 from millrace.plans.slices import KEY_HASH, SLICE, Slicing
 
 Handler = Callable[[tuple, tuple, tuple], tuple[tuple, Iterable[tuple]]]
@@ -24,6 +24,7 @@ Handler = Callable[[tuple, tuple, tuple], tuple[tuple, Iterable[tuple]]]
 # Merged inputs go by arrival, with the first input ahead on a tie.
 MERGED_ORDER = ("seq", "input_no")
 
+MAIN = "main"
 STATE = "_state"
 _EMITTED = "_emitted"
 _END = "_end"
@@ -46,6 +47,12 @@ class KeyedLogic:
     """`handle(key, state, record)` returns the key's new state and the rows to emit; it has no side effects.
 
     States and emitted rows are tuples of plain values, in the order of their schemas.
+
+    `on_end(key, state)` returns the rows to emit for a state that is left when a stream's input ends.
+
+    `thin_out(rows, group, order)` may drop, with column expressions, the records that can change neither state
+    nor output, so that they never reach Python. Windows over `group` in `order` cost it no shuffle. It must keep
+    the rows whose order is null.
     """
 
     handle: Handler
@@ -53,6 +60,42 @@ class KeyedLogic:
     state_schema: str
     output_schema: str
     shortcut: Shortcut | None = None
+    on_end: Callable[[tuple, tuple], Iterable[tuple]] | None = None
+    thin_out: Callable[[DataFrame, Sequence[Column], Sequence[str]], DataFrame] | None = None
+
+    def has_state(self) -> Column:
+        """Whether a row's `STATE` is any other than the initial one, which need not be stored."""
+        return F.col(STATE) != F.struct(*map(F.lit, self.initial)).cast(StructType.fromDDL(self.state_schema))
+
+
+class Aside(NamedTuple):
+    """What a logic emits to send a `row` to one of its side outputs."""
+
+    output: str
+    row: tuple
+
+
+def with_side_outputs(logic: KeyedLogic, **schemas: str) -> KeyedLogic:
+    """Let `logic` also emit `Aside` rows to named outputs with columns of their own. Read them with `output_of`."""
+    schemas = {MAIN: logic.output_schema, **schemas}
+    places = {name: place for place, name in enumerate(schemas)}
+
+    def route(emitted: tuple) -> tuple:
+        output, row = emitted if isinstance(emitted, Aside) else (MAIN, emitted)
+        return *[None] * places[output], row, *[None] * (len(places) - places[output] - 1)
+
+    def handle(key: tuple, state: tuple, record: tuple) -> tuple[tuple, list[tuple]]:
+        state, emitted = logic.handle(key, state, record)
+        return state, list(map(route, emitted))
+
+    outputs = StructType([StructField(name, StructType.fromDDL(schema)) for name, schema in schemas.items()])
+    on_end = logic.on_end and (lambda key, state: map(route, logic.on_end(key, state)))
+    return replace(logic, handle=handle, output_schema=outputs.toDDL(), on_end=on_end)
+
+
+def output_of(emitted: DataFrame, name: str = MAIN) -> DataFrame:
+    """The rows of one output, from a frame that has a struct column for each."""
+    return emitted.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
 @dataclass(frozen=True)
@@ -61,20 +104,16 @@ class Outcome:
 
     rows: DataFrame
     keys: tuple[str, ...]
-    logic: KeyedLogic
 
     @property
     def emitted(self) -> DataFrame:
-        return _unpack(self.rows, _EMITTED)
+        return output_of(self.rows, _EMITTED)
 
     @property
     def states(self) -> DataFrame:
-        """The keys and their `STATE` after their last record, unless that is the initial state again."""
-        ends = _unpack(self.rows, _END)
-        if SLICE in ends.columns:
-            ends = ends.groupBy(*self.keys).agg(F.max_by(STATE, SLICE).alias(STATE))
-        initial = F.struct(*map(F.lit, self.logic.initial)).cast(ends.schema[STATE].dataType)
-        return ends.where(F.col(STATE) != initial)
+        """The keys and their `STATE` after their last record."""
+        ends = output_of(self.rows, _END)
+        return ends.groupBy(*self.keys).agg(F.max_by(STATE, SLICE).alias(STATE)) if SLICE in ends.columns else ends
 
 
 def process_by_key(
@@ -95,6 +134,12 @@ def resume_by_key(
     return _process(rows, keys, order, logic, states, with_states=True)
 
 
+def finish_keys(states: DataFrame, keys: Sequence[str], logic: KeyedLogic) -> DataFrame:
+    """The rows that `logic` emits for the `states` that are left at the end of the input."""
+    left = states.select(*keys, STATE)
+    return flat_map_records(left, lambda row: logic.on_end(row[:-1], tuple(row[-1].values())), logic.output_schema)
+
+
 def merge_inputs(first: DataFrame, second: DataFrame) -> DataFrame:
     """Two tables or streams of different shapes as one, for `by_input` in the `MERGED_ORDER`."""
     first, second = first.withColumn("input_no", F.lit(0)), second.withColumn("input_no", F.lit(1))
@@ -122,16 +167,19 @@ def _process(
     if slicing.cuts:
         starts = starts.unionByName(_slice_starts(records, starts, slicing, logic), allowMissingColumns=True)
     walked = _walk(records.unionByName(starts, allowMissingColumns=True), slicing, logic, with_states)
-    return Outcome(walked, slicing.keys, logic)
+    return Outcome(walked, slicing.keys)
 
 
 def _slice_starts(records: DataFrame, states: DataFrame, slicing: Slicing, logic: KeyedLogic) -> DataFrame:
     """The state in which each slice of a hot key begins, but for the slice that holds its earlier state."""
     key_start = len(slicing.group) - len(slicing.keys)
     hot_states = states.where(slicing.is_hot).select(KEY_HASH, *slicing.keys, SLICE, STATE)
+    hot_records = _arrange(records.where(slicing.is_hot), slicing, logic)
+    group, columns = slicing.group, hot_records.drop(*slicing.group).columns
 
-    def summarize(group: tuple, members: Iterator[tuple]) -> Iterator[tuple]:
-        yield *group, pickle.dumps(logic.shortcut.summarize(group[key_start:], members))
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for values, members in to_groups(batches, group, columns):
+            yield *values, pickle.dumps(logic.shortcut.summarize(values[key_start:], members))
 
     def hand_on(key: tuple, slices: Iterator[tuple]) -> Iterator[tuple]:
         state, started = logic.initial, None
@@ -144,16 +192,25 @@ def _slice_starts(records: DataFrame, states: DataFrame, slicing: Slicing, logic
             state = logic.shortcut.advance(state, pickle.loads(summary))
 
     schema = records.select(*slicing.group).schema.toNullable().add("_summary", "binary")
-    summaries = flat_map_slices(records.where(slicing.is_hot), slicing, summarize, schema)
+    summaries = map_partitions(hot_records, summarize, schema)
     chain = hot_states.unionByName(summaries, allowMissingColumns=True)
     key = (KEY_HASH, *slicing.keys)
     return flat_map_groups(chain, key, (SLICE, "_summary"), hand_on, hot_states.schema.toNullable())
 
 
+def _arrange(labelled: DataFrame, slicing: Slicing, logic: KeyedLogic) -> DataFrame:
+    """The records that the logic needs, with each group's together and in order."""
+    rows = slicing.sort(labelled)
+    if logic.thin_out is None:
+        return rows
+    return logic.thin_out(rows, slicing.placement, slicing.order).sortWithinPartitions(*slicing.group, *slicing.order)
+
+
 def _walk(labelled: DataFrame, slicing: Slicing, logic: KeyedLogic, with_states: bool) -> DataFrame:
     """Run the logic over every group of the slicing."""
     group, key_start = slicing.group, len(slicing.group) - len(slicing.keys)
-    columns = [name for name in labelled.columns if name not in (*group, STATE)] + [STATE]
+    arranged = _arrange(labelled, slicing, logic)
+    columns = [name for name in arranged.columns if name not in (*group, STATE)] + [STATE]
     end = labelled.select(*group, STATE).schema.toNullable()
     schema = StructType().add(_EMITTED, StructType.fromDDL(logic.output_schema)).add(_END, end)
     emitted_type, end_type = to_arrow_schema(schema).types
@@ -186,8 +243,4 @@ def _walk(labelled: DataFrame, slicing: Slicing, logic: KeyedLogic, with_states:
                     yield pack(emitted, ends)
         yield pack(emitted, ends)
 
-    return slicing.sort(labelled).mapInArrow(run, schema)
-
-
-def _unpack(walked: DataFrame, column: str) -> DataFrame:
-    return walked.where(F.col(column).isNotNull()).select(f"{column}.*")
+    return arranged.mapInArrow(run, schema)

@@ -1,63 +1,76 @@
-"""The largest time among a log's earlier rows, found without moving the log where that is possible.
+"""The largest time among a log's earlier rows, found without sorting the log.
 
 A running maximum is a staircase with at most one step per distinct time, so its size follows the time that
-the log spans and not the number of rows. If it is small, it is broadcast and each row looks up its step.
+the log spans and not the number of rows. The log is reduced to that table, and each row looks up its step.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import window_number
 from millrace.operators.ordered import OrderedLog, Running
-from millrace.plans.slices import LONG_MAX
-from millrace.plans.thresholds import STAIRCASE_STEPS
-
-# With fewer rows per distinct time, the staircase is hardly smaller than the log.
-_MIN_ROWS_PER_TIME = 4
-
-# A row is compared with all steps in its stretch of the order, so no stretch may hold many.
-_MAX_STEPS_PER_STRETCH = 64
-
-
-def with_earlier_maxima(rows: DataFrame, times: Mapping[str, Column], order: str) -> DataFrame:
-    """Add for each of `times` its maximum over the rows that come earlier in `order`."""
-    total, distinct = rows.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*times.values()), 0.1)).first()
-    if 0 < distinct <= min(total // _MIN_ROWS_PER_TIME, STAIRCASE_STEPS.of(rows)):
-        if (looked_up := _look_up_steps(rows, times, order)) is not None:
-            return looked_up
-    maxima = {name: Running.max(time) for name, time in times.items()}
-    return OrderedLog.of(rows, (), (order,), total).with_earlier(**maxima).rows
-
-
-def _look_up_steps(rows: DataFrame, times: Mapping[str, Column], order: str) -> DataFrame | None:
-    """The result by a broadcast join, or None if the staircase proves too large or too uneven for one."""
-    grouped = rows.groupBy(*(time.alias(name) for name, time in times.items()))
-    sightings = grouped.agg(F.min(order).alias("_after"), F.max(order).alias("_until"))
-    summary = sightings.limit(STAIRCASE_STEPS.of(rows) + 1).toArrow()
-    if len(summary) > STAIRCASE_STEPS.of(rows):
-        return None
-
-    steps = _staircase(summary.to_pandas(types_mapper=lambda _: pd.Int64Dtype()), list(times))
-    width = min((int(steps["_until"].max()) - int(steps["_after"].min())) // len(steps) + 1, LONG_MAX)
-    if (steps["_after"] // width).value_counts().max() > _MAX_STEPS_PER_STRETCH:
-        return None
-
-    # Stretches are as long as the average step, so this gives about two rows per step.
-    stretches = F.explode(F.sequence(window_number("_after", width), window_number("_until", width)))
-    table = rows.sparkSession.createDataFrame(pa.Table.from_pandas(steps, summary.schema), sightings.schema)
-    place = F.col(order)
-    on_step = [window_number(place, width) == F.col("_stretch"), place > F.col("_after"), place <= F.col("_until")]
-    looked_up = rows.join(F.broadcast(table.withColumn("_stretch", stretches)), on_step, "left")
-    return looked_up.select(*rows.columns, *times)
-
-
-def _staircase(sightings: pd.DataFrame, times: list[str]) -> pd.DataFrame:
-    """Keep the first sightings that raise a maximum; it holds for the rows `_after` one `_until` the next."""
-    points = sightings.sort_values("_after")
-    points[times] = points[times].cummax().ffill()
-    steps = points.drop_duplicates(times)
-    return steps.assign(_until=steps["_after"].shift(-1, fill_value=points["_until"].max()))
+from millrace.plans.joins import lookup
+from millrace.plans.slices import LONG_MAX, LONG_MIN
+from millrace.storage import Stored, store
+
+# Quantiles of the steps' places. They are finer at the ends, where stray arrival numbers would lie.
+_QUANTILES = (0.0, 0.002, 0.02, *(tenth / 10 for tenth in range(1, 10)), 0.98, 0.998, 1.0)
+
+
+@dataclass(frozen=True)
+class Progress:
+    """For each distinct time of a log, the place in `order` of its first row."""
+
+    _sightings: Stored
+    _order: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: Column, order: str = "seq") -> "Progress":
+        """Read `rows` once. A row whose `time` is null makes no progress."""
+        firsts = rows.groupBy(time.alias("_time")).agg(F.min(order).alias("_after")).where("_time IS NOT NULL")
+        places = F.percentile_approx(F.col("_after").cast("double"), _QUANTILES)
+        return cls(store(firsts, latest=F.max("_time"), places=places), order)
+
+    @property
+    def latest(self) -> int | None:
+        """The largest time of the whole log."""
+        return self._sightings.totals["latest"]
+
+    def attach(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add to any of the log's `rows` the largest time before them, as `name`."""
+        count, places = self._sightings.count, self._sightings.totals["places"]
+        if not count:
+            return rows.withColumn(name, F.lit(None).cast("bigint"))
+        reach = f"sequence({_cell(f'coalesce(_after, {LONG_MIN}L)', places, count)}, {_cell('_until', places, count)})"
+        steps = self._steps().selectExpr(f"_time AS {name}", "_after", "_until", f"explode({reach}) AS _cell")
+        # There are as many cells as sightings, so the steps come to at most twice as many rows.
+        table = replace(self._sightings, rows=steps, count=2 * count, size=2 * self._sightings.size)
+        placed = rows.withColumn("_cell", F.expr(_cell(self._order, places, count)))
+        on_step = f"(_after IS NULL OR {self._order} > _after) AND {self._order} <= _until"
+        return lookup(placed, table, ["_cell"], "inner").where(on_step).select(*rows.columns, name)
+
+    def _steps(self) -> DataFrame:
+        """Each `_time` is the maximum for the rows `_after` its first one `_until` the first of a later time.
+
+        A step without a time covers the rows before any.
+        """
+        sightings = self._sightings.rows
+        start = sightings.sparkSession.sql(f"SELECT bigint(null), bigint(null), {LONG_MAX}L")
+        latest_first = sightings.selectExpr("_time", "_after", "~_time AS _descending").union(start)
+        scanned = OrderedLog.of_summary(latest_first, ["_descending"], self._sightings.count + 1)
+        steps = scanned.with_earlier(_until=Running.min(F.col("_after"))).rows
+        steps = steps.withColumn("_until", F.coalesce("_until", F.lit(LONG_MAX)))
+        return steps.where("_after IS NULL OR _after < _until")
+
+
+def _cell(place: str, quantiles: Sequence[float], cells: int) -> str:
+    """SQL for a number up to `cells` that never falls as `place` rises, and that about one step shares."""
+    pieces = []
+    for (low, high), (lower, upper) in zip(pairwise(quantiles), pairwise(_QUANTILES)):
+        if low < high:
+            share = cells * (upper - lower)
+            pieces.append(f"least(greatest(({place} - {low!r}D) * {share / (high - low)!r}D, 0), {share!r}D)")
+    return f"bigint({' + '.join(pieces) or 0})"

@@ -12,6 +12,7 @@ from millrace.operators.rolling import rolling
 from millrace.operators.sliding import FIRST, LAST, SlidingWindows, add_up
 from millrace.plans.thresholds import RANKED_PAIRS
 from millrace.session import shuffle_partitions
+from millrace.storage import Stored, store
 
 # Up to this many windows per row, expanding all rows costs no more than ruling keys out.
 _CHEAP_WINDOWS_PER_ROW = 3
@@ -44,20 +45,26 @@ def first_arrivals(rows: DataFrame, group: Sequence[str], limit: int, order: str
     return rolling(rows, group, (order,), arrival_no=Running.count()).where(F.col("arrival_no") <= limit)
 
 
+def store_panes(spans: DataFrame, keys: Sequence[str]) -> Stored:
+    """`add_up` the spans in one pass, and measure on the way how many `pairs` of key and window they make."""
+    return store(add_up(spans, keys), pairs=F.sum(F.col(LAST) - F.col(FIRST) + 1))
+
+
 def top_per_window(
-    spans: DataFrame, windows: SlidingWindows, keys: Sequence[str], by: str, limit: int
+    spans: DataFrame | Stored, windows: SlidingWindows, keys: Sequence[str], by: str, limit: int
 ) -> DataFrame:
     """The `limit` keys with the largest positive total of the weight `by` in each window.
 
-    Ties go to the smaller key. Weights must not be negative. `spans` is read up to three times. Returns
-    `window_end`, `rank`, the keys and the totals of all weights.
+    Ties go to the smaller key. Weights must not be negative. `spans` is read once, unless it already comes
+    from `store_panes`. Returns `window_end`, `rank`, the keys and the totals of all weights.
     """
-    rows, pairs = spans.agg(F.count("*"), F.sum(F.col(LAST) - F.col(FIRST) + 1)).first()
+    panes = spans if isinstance(spans, Stored) else store_panes(spans, keys)
+    spans, rows, pairs = panes.rows, panes.count, panes.totals["pairs"]
     affordable = shuffle_partitions(spans.sparkSession) * RANKED_PAIRS.of(spans)
     if rows and pairs > max(affordable, _CHEAP_WINDOWS_PER_ROW * rows):
         # More leaders rule out more keys, and a larger log affords more.
         leaders = min(max(_MIN_LEADERS_PER_RANK * limit, math.isqrt(rows) // 5), _MAX_LEADERS)
         spans = contending_spans(spans, windows, keys, by, limit, leaders)
-    totals = windows.totals(add_up(spans, keys), keys).where(F.col(by) > 0)
+    totals = windows.totals(spans, keys).where(F.col(by) > 0)
     ranked = top_per_group(totals, ["window_end"], [F.desc(by), *keys], limit)
     return ranked.select("window_end", "rank", *totals.columns[1:])

@@ -46,24 +46,37 @@ def reduce_by_key(rows: DataFrame, keys: Sequence[str], combine: Combine) -> Dat
 
 def aggregate_by_key(rows: DataFrame, keys: Sequence[str], aggregate: Aggregate) -> DataFrame:
     """Run `aggregate` per key. Rows are added where they are read, and only accumulators are shuffled."""
-    key_fields = rows.select(*keys).schema.toNullable().fields
-    accumulator, result = (StructType.fromDDL(ddl) for ddl in (aggregate.accumulator_schema, aggregate.result_schema))
-    arrow_accumulator, arrow_result = to_arrow_schema(accumulator), to_arrow_schema(result)
+    return results_of(accumulate_by_key(rows, keys, aggregate), keys, aggregate)
+
+
+def accumulate_by_key(
+    rows: DataFrame, keys: Sequence[str], aggregate: Aggregate, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Each key's accumulator over its `rows` and its `earlier` accumulators."""
+    accumulator = StructType.fromDDL(aggregate.accumulator_schema)
+    arrow_accumulator = to_arrow_schema(accumulator)
+    schema = StructType(rows.select(*keys).schema.toNullable().fields + accumulator.fields)
 
     def start(batch: pa.RecordBatch) -> pa.RecordBatch:
         fresh = pa.RecordBatch.from_pylist([aggregate.create()], arrow_accumulator)
         added = _call(aggregate.add, arrow_accumulator, fresh.take(np.zeros(batch.num_rows, int)), batch)
         return _side_by_side(batch.select(keys), added)
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _reduce_sorted(batches, keys, aggregate.merge):
-            yield _side_by_side(batch.select(keys), _call(aggregate.result, arrow_result, batch))
+    partials = rows.mapInArrow(lambda batches: _reduce_unsorted(map(start, batches), keys, aggregate.merge), schema)
+    gathered = Slicing(tuple(keys), ()).sort(partials if earlier is None else partials.unionByName(earlier))
+    return gathered.mapInArrow(lambda batches: _reduce_sorted(batches, keys, aggregate.merge), schema)
+
+
+def results_of(accumulators: DataFrame, keys: Sequence[str], aggregate: Aggregate) -> DataFrame:
+    """The keys and the aggregate's result for each row of `accumulate_by_key`."""
+    result = StructType.fromDDL(aggregate.result_schema)
+    arrow_result = to_arrow_schema(result)
+
+    def finish(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return _side_by_side(batch.select(keys), _call(aggregate.result, arrow_result, batch))
 
-    partials = rows.mapInArrow(
-        lambda batches: _reduce_unsorted(map(start, batches), keys, aggregate.merge),
-        StructType(key_fields + accumulator.fields),
-    )
-    return Slicing(tuple(keys), ()).sort(partials).mapInArrow(finish, StructType(key_fields + result.fields))
+    schema = StructType(accumulators.select(*keys).schema.fields + result.fields)
+    return accumulators.mapInArrow(lambda batches: map(finish, batches), schema)
 
 
 def rolling_reduce(rows: DataFrame, keys: Sequence[str], combine: Combine, order: str = "seq") -> DataFrame:

@@ -14,7 +14,7 @@ _MAX_PARTS = 1_024
 
 
 def lookup(rows: DataFrame, table: DataFrame | Stored, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` (`left`, `inner`, `semi` or `anti`) with a `table` that has at most one row per key.
+    """Join `rows` (`left`, `inner`, `semi` or `anti`) with a `table` that has one or a few rows per key.
 
     The table is stored first, unless it already is, and broadcast only if it proves to be small. Otherwise
     both sides are shuffled, with the rows of hot keys, null included, spread over many tasks.

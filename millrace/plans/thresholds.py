@@ -1,4 +1,4 @@
-"""The sizes at which operators change their method. Each is a session setting, and none affects a result."""
+"""The sizes that decide between Spark plans. Each is a session setting, and none affects a result."""
 
 from dataclasses import dataclass
 
@@ -23,6 +23,3 @@ BROADCAST_BYTES = Threshold("spark.millrace.maxBroadcastBytes", 16 * 2**20)
 
 # With more pairs of row and window per task, a ranking first rules out the keys that cannot rank.
 RANKED_PAIRS = Threshold("spark.millrace.maxRankedPairsPerTask", 1_250_000)
-
-# The most distinct times for which watermarks are looked up, instead of being found by sorting the log.
-STAIRCASE_STEPS = Threshold("spark.millrace.maxStaircaseSteps", 500_000)

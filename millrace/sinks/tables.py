@@ -1,11 +1,14 @@
 """Parquet output tables. Every write replaces one well-defined piece, so a rerun adds no row twice."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.plans.joins import lookup
+from millrace.plans.slices import key_hash
 from millrace.storage import SharedPath, scratch_folder
 
 BATCH = "batch"
@@ -40,8 +43,11 @@ class AppendTable:
         self.path = path
         self._schema: StructType | None = None
 
+    def folder_of(self, batch: int) -> SharedPath:
+        return self.path / f"{BATCH}={batch}"
+
     def write(self, rows: DataFrame, batch: int) -> None:
-        write_table(rows, self.path / f"{BATCH}={batch}")
+        write_table(rows, self.folder_of(batch))
         self._schema = rows.schema
 
     def batches(self) -> list[int]:
@@ -57,43 +63,57 @@ class AppendTable:
         reader = self.path.spark.read.option("basePath", str(self.path))
         if self._schema is not None:
             reader = reader.schema(self._schema)
-        return reader.parquet(*(str(self.path / f"{BATCH}={batch}") for batch in batches))
+        return reader.parquet(*(str(self.folder_of(batch)) for batch in batches))
 
 
 class UpsertTable:
     """A keyed table to which each micro-batch adds only the rows that it changed; the latest row wins.
 
     Now and then the whole table is written as a snapshot, so reading never goes through more than
-    `snapshot_every` batches of changes.
+    `snapshot_every` batches of changes. A key whose latest row fails `is_live` counts as deleted.
     """
 
-    def __init__(self, path: SharedPath, keys: Sequence[str], snapshot_every: int = 100):
+    def __init__(self, path: SharedPath, keys: Sequence[str], snapshot_every: int = 100, is_live: Column | None = None):
         self.keys = tuple(keys)
         self.changes = AppendTable(path)
         self._snapshots = AppendTable(path.parent / f"{path.name}_snapshots")
-        self._snapshot_every = snapshot_every
+        self._snapshot_every, self._is_live = snapshot_every, is_live
+
+    def folders_of(self, batch: int) -> list[SharedPath]:
+        """The folders that `write` fills for a batch."""
+        tables = [self.changes, self._snapshots] if self._last_snapshot(batch + 1) == batch else [self.changes]
+        return [table.folder_of(batch) for table in tables]
 
     def write(self, rows: DataFrame, batch: int) -> None:
+        """Every batch from 0 on must be written, if only with no rows."""
         self.changes.write(rows, batch)
-        if (batch + 1) % self._snapshot_every == 0:
-            self._snapshots.write(self._read(batch + 1, snapshots_before=batch), batch)
+        if self._last_snapshot(batch + 1) == batch:
+            self._snapshots.write(self._read(self._last_snapshot(batch), batch + 1), batch)
 
     def read(self) -> DataFrame:
-        return self.read_before(self.changes.batches()[-1] + 1)
-
-    def read_before(self, batch: int) -> DataFrame | None:
-        """The table as `batch` found it, even if an earlier attempt at that batch has already written."""
-        return self._read(batch, snapshots_before=batch)
-
-    def _read(self, before: int, snapshots_before: int) -> DataFrame | None:
-        base = max((batch for batch in self._snapshots.batches() if batch < snapshots_before), default=-1)
-        recent = [batch for batch in self.changes.batches() if base < batch < before]
-        if not recent:
-            return self._snapshots.read_batches([base]).drop(BATCH) if base >= 0 else None
-        versions = self.changes.read_batches(recent)
-        if base >= 0:
-            versions = versions.unionByName(self._snapshots.read_batches([base]))
+        return self._read(max(self._snapshots.batches(), default=-1), self.changes.batches()[-1] + 1)
+
+    def read_before(self, batch: int, among: DataFrame | None = None) -> DataFrame | None:
+        """The table as `batch` found it, even if an earlier attempt at that batch has already written.
+
+        With `among`, other keys than its own are left behind at the scan. No folder has to be listed.
+        """
+        return self._read(self._last_snapshot(batch), batch, among) if batch else None
+
+    def _last_snapshot(self, before: int) -> int:
+        return before - before % self._snapshot_every - 1
+
+    def _read(self, snapshot: int, before: int, among: DataFrame | None = None) -> DataFrame:
+        parts = [self._snapshots.read_batches([snapshot])] if snapshot >= 0 else []
+        if recent := range(snapshot + 1, before):
+            parts.append(self.changes.read_batches(recent))
+        versions = reduce(DataFrame.unionByName, parts)
+        if among is not None and self.keys:
+            wanted = among.select(key_hash(self.keys).alias("_wanted")).distinct()
+            hashed = versions.withColumn("_wanted", key_hash(self.keys))
+            versions = lookup(hashed, wanted, ["_wanted"], "semi").drop("_wanted")
         columns = [name for name in versions.columns if name != BATCH]
         values = F.struct(BATCH, *(f"`{name}`" for name in columns if name not in self.keys))
         latest = versions.groupBy(*self.keys).agg(F.max_by(values, BATCH).alias("_latest"))
-        return latest.select(*(name if name in self.keys else F.col("_latest")[name].alias(name) for name in columns))
+        rows = latest.select(*(name if name in self.keys else F.col("_latest")[name].alias(name) for name in columns))
+        return rows if self._is_live is None else rows.where(self._is_live)

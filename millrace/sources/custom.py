@@ -1,6 +1,7 @@
 """User-written sources, through Spark's Python data source interface."""
 
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -69,7 +70,8 @@ class _Archive:
         if entry.is_file:
             return [(entry.path, entry.size)]
         entries = system.get_file_info(FileSelector(root, recursive=True))
-        return sorted((file.path, file.size) for file in entries if file.is_file and file.extension == "parquet")
+        visible = (file for file in entries if not re.search("/[._]", file.path.removeprefix(root.rstrip("/"))))
+        return sorted((file.path, file.size) for file in visible if file.is_file)
 
     def size(self) -> int:
         return sum(size for _, size in self.files())

@@ -1,7 +1,8 @@
 """Reading a declared log from wherever it is kept.
 
 A source is `table:NAME` for a catalog table, the path of the log's Parquet or text files, or a folder that
-holds several logs under their names (`NAME`, `NAME.parquet`, `NAME.csv`, `NAME.txt` or `NAME.log`).
+holds several logs under their names (`NAME`, `NAME.parquet`, `NAME.csv`, `NAME.txt` or `NAME.log`). What
+bears the name of one log is never read as another.
 """
 
 from collections.abc import Sequence
@@ -9,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.logs import Log
+from millrace.logs import ALL, FEED_LINES, TEXT_LINES, Log
 from millrace.sources.text import number_lines, text_columns
 from millrace.storage import SharedPath
 
 CATALOG_PREFIX = "table:"
 _SUFFIXES = (".parquet", "", ".csv", ".txt", ".log")
+_PARQUET_MAGIC = b"PAR1"
 _WIDENS_TO = {"int": ("tinyint", "smallint"), "bigint": ("tinyint", "smallint", "int")}
 
 
@@ -22,16 +24,51 @@ class SchemaMismatch(ValueError):
     """A table lacks a column that its log declares, or holds it in another type."""
 
 
+class LogNotFound(ValueError):
+    """A source does not hold the log that a job needs."""
+
+
+def _entry(root: SharedPath, log: Log) -> SharedPath | None:
+    entries = (root / f"{log.name}{suffix}" for suffix in _SUFFIXES)
+    return next((entry for entry in entries if entry.exists()), None)
+
+
 def locate(spark: SparkSession, source: str, log: Log) -> SharedPath:
-    """The files of `log`: its own entry in the `source` folder if there is one, else `source` itself."""
+    """The files of `log`: its own entry in the `source` folder if there is one, else `source` itself.
+
+    The latter is refused if it is, or holds, another log. Raw feeds are made of other logs, though, and any one
+    file can be read as lines of text.
+    """
     root = SharedPath(spark, source)
-    entries = (root / f"{log.name}{suffix}" for suffix in _SUFFIXES)
-    return next((entry for entry in entries if entry.exists()), root)
+    if entry := _entry(root, log):
+        return entry
+    others = {f"{other.name}{suffix}" for other in ALL if other.name != log.name for suffix in _SUFFIXES}
+    found = root.glob("{" + ",".join(sorted(others)) + "}") or [root] * (root.name in others and log is not TEXT_LINES)
+    if found and log is not FEED_LINES:
+        raise LogNotFound(f"{source} holds {found[0].name}, but no {log.name}")
+    return root
+
+
+def beside(spark: SparkSession, source: str, log: Log) -> str:
+    """The source of one of the several logs that a job reads, which must have its own entry in `source`."""
+    if str(source).startswith(CATALOG_PREFIX) or not (entry := _entry(SharedPath(spark, source), log)):
+        raise LogNotFound(f"{source} has no entry for {log.name}, and one table or file cannot be several logs")
+    return str(entry)
 
 
 def holds_parquet(path: SharedPath) -> bool:
-    """Whether the path, or else a file in it, is named `*.parquet`. Anything else counts as text."""
-    return path.name.endswith(".parquet") or str(path.first_data_file()).endswith(".parquet")
+    """Whether the path is named `*.parquet`, or else a file at or below it is Parquet. Anything else is text."""
+    if path.name.endswith(".parquet"):
+        return True
+    file = path.first_data_file()
+    return file is not None and (file.name.endswith(".parquet") or file.starts_and_ends_with(_PARQUET_MAGIC))
+
+
+def list_files(spark: SparkSession, source: str, log: Log) -> dict[str, int]:
+    """The size of each file of `log`; none for a catalog table."""
+    if str(source).startswith(CATALOG_PREFIX):
+        return {}
+    return {str(file): size for file, size in locate(spark, source, log).data_files()}
 
 
 def read_log(spark: SparkSession, source: str, log: Log, *columns: str) -> DataFrame:
@@ -39,11 +76,20 @@ def read_log(spark: SparkSession, source: str, log: Log, *columns: str) -> DataF
     columns = columns or tuple(log.types)
     if str(source).startswith(CATALOG_PREFIX):
         return conform(spark.table(source.removeprefix(CATALOG_PREFIX)), log, columns)
-    path = locate(spark, source, log)
-    if holds_parquet(path):
-        return conform(spark.read.parquet(str(path)), log, columns)
-    rows = text_columns(spark.read.text(str(path), recursiveFileLookup=True), path, log, columns)
-    return number_lines(rows).select(*columns) if "seq" in columns else rows
+    return read_files(spark, source, log, (), columns)
+
+
+def read_files(
+    spark: SparkSession, source: str, log: Log, files: Sequence[str], columns: Sequence[str], lines_before: int = 0
+) -> DataFrame:
+    """`read_log` for some of the log's `files`, or all of them. Lines of text are numbered on from `lines_before`."""
+    folder = locate(spark, source, log)
+    paths = list(files) or [str(folder)]
+    if holds_parquet(folder):
+        reader = spark.read.option("basePath", str(folder)) if files else spark.read
+        return conform(reader.parquet(*paths), log, columns)
+    rows = text_columns(spark.read.text(paths, recursiveFileLookup=True), folder, log, columns)
+    return number_lines(rows, lines_before).select(*columns) if "seq" in columns else rows
 
 
 def stream_log(spark: SparkSession, source: str, log: Log, *columns: str, max_files: int | None = None) -> DataFrame:
@@ -73,5 +119,5 @@ def conform(table: DataFrame, log: Log, columns: Sequence[str]) -> DataFrame:
 
 
 def only_feed(lines: DataFrame, feed: str) -> DataFrame:
-    """The lines of one raw feed. Text files outside any feed's subfolder are taken to be the one meant."""
+    """The lines of one raw feed. Text files that are named for no feed are taken to be the one meant."""
     return lines.where((F.col("feed") == feed) | F.col("feed").isNull()).drop("feed")

@@ -1,8 +1,9 @@
 """Logs kept as text files.
 
 A line holds only the log's own fields. The columns that a collector would add come from the file: `seq` is
-the line's number over all files in the order of their paths, `file_name` the file's name, `feed` and
-`gateway` the subfolder that holds it, and `arrival_ts` the time when it was written or picked up.
+the line's number over all files in the order of their paths, `feed` and `gateway` the subfolder that holds it,
+`file_name` its path below that, and `arrival_ts` the time when it was written or picked up. A file or subfolder
+that bears the name of a feed's log, such as `order_log.csv`, belongs to that feed.
 """
 
 import re
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.logs import Log
+from millrace.logs import FEEDS, Log
 from millrace.plans.joins import lookup
 from millrace.sources.delimited import is_ok, parse_delimited
 from millrace.storage import SharedPath, materialize
@@ -28,12 +29,15 @@ def text_columns(files: DataFrame, folder: SharedPath, log: Log, columns: Sequen
     path = F.col("_metadata.file_path")
     parts, depth = F.split(path, "/+"), len(re.split("/+", folder.qualified()))
     subfolder = F.when(F.size(parts) > depth + 1, parts[depth])
+    below = F.when(subfolder.isNull(), F.slice(parts, -1, 1)).otherwise(F.slice(parts, depth + 2, F.size(parts)))
+    entry = F.substring_index(F.coalesce(subfolder, F.element_at(parts, -1)), ".", 1)
+    feed_of_log = F.create_map(*(F.lit(name) for feed, carried in FEEDS.items() for name in (carried.name, feed)))
     lines = files.select(
         F.col("value").alias("line"),
         path.alias("_file"),
         F.col("_metadata.file_block_start").alias("_split_start"),
-        F.col("_metadata.file_name").alias("file_name"),
-        subfolder.alias("feed"),
+        F.url_decode(F.replace(F.array_join(below, "/"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.coalesce(F.try_element_at(feed_of_log, entry), subfolder).alias("feed"),
         subfolder.alias("gateway"),
         (F.now() if files.isStreaming else F.col("_metadata.file_modification_time")).alias("arrival_ts"),
     )

@@ -58,17 +58,33 @@ class SharedPath:
         system, path = (self / pattern)._hadoop()
         return [SharedPath(self.spark, found.getPath().toString()) for found in system.globStatus(path) or []]
 
-    def first_data_file(self) -> "SharedPath | None":
-        """Any file at or below this path, other than the hidden ones that Spark skips."""
+    def data_files(self) -> Iterator[tuple["SharedPath", int]]:
+        """The files at or below this path and their sizes, other than the hidden ones that Spark skips."""
         system, path = self._hadoop()
-        if not system.isDirectory(path):
-            return self if system.exists(path) else None
+        if not system.exists(path):
+            return
         entries = system.listStatusIterator(path)
         while entries.hasNext():
-            entry = self / entries.next().getPath().getName()
-            if not entry.name.startswith(("_", ".")) and (found := entry.first_data_file()):
-                return found
-        return None
+            status = entries.next()
+            entry = SharedPath(self.spark, status.getPath().toString())
+            if not entry.name.startswith(("_", ".")):
+                yield from entry.data_files() if status.isDirectory() else [(entry, status.getLen())]
+
+    def first_data_file(self) -> "SharedPath | None":
+        return next((file for file, size in self.data_files() if size), None)
+
+    def starts_and_ends_with(self, magic: bytes) -> bool:
+        """Whether this file is framed by the `magic` bytes of a format."""
+        system, path = self._hadoop()
+        if (length := system.getFileStatus(path).getLen()) < 2 * len(magic):
+            return False
+        stream = system.open(path)
+        try:
+            start = bytes(stream.readNBytes(len(magic)))
+            stream.seek(length - len(magic))
+            return start == magic == bytes(stream.readNBytes(len(magic)))
+        finally:
+            stream.close()
 
     def make_folder(self) -> None:
         system, path = self._hadoop()

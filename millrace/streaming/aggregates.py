@@ -9,7 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.conditions import present
+from millrace.operators.ordered import Running
 from millrace.operators.ranking import first_arrivals
+from millrace.operators.rolling import rolling
 from millrace.sinks.tables import UpsertTable
 
 _TOTAL = "_total"
@@ -20,16 +23,33 @@ def batch_stamp() -> Column:
     return F.unix_millis(F.current_timestamp())
 
 
+def _mark_new(stream: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    is_new = F.min("_stamp") == F.max("_stamp")
+    return stream.withColumn("_stamp", batch_stamp()).groupBy(*keys).agg(*named, is_new.alias("is_new"))
+
+
 def count_and_mark_new(stream: DataFrame) -> DataFrame:
     """Each distinct row that a batch touches, with its `row_count` so far and whether it `is_new`."""
-    stamped = stream.withColumn("_stamp", batch_stamp())
-    is_new = F.min("_stamp") == F.max("_stamp")
-    return stamped.groupBy(*stream.columns).agg(F.count("*").alias("row_count"), is_new.alias("is_new"))
+    return _mark_new(stream, stream.columns, row_count=F.count("*"))
+
+
+def first_sightings(stream: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Each key of the stream once, in the batch that first brings it, with `aggregates` of its rows in that batch."""
+    return _mark_new(stream, keys, **aggregates).where("is_new").drop("is_new")
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of the stream once, in the batch that first brings it."""
-    return count_and_mark_new(stream).where("is_new").select(*stream.columns)
+def with_new_keys(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stream's rows, and with each batch a marker for every key that is new. The state holds keys only."""
+    markers = first_sightings(stream, keys).withColumn("_is_marker", F.lit(True))
+    return stream.withColumn("_is_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+
+
+def first_copies(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From a batch of `with_new_keys`, one row of each key that no earlier batch had."""
+    row = F.when(~F.col("_is_marker"), F.struct(*batch.drop("_is_marker").columns))
+    copies = batch.groupBy(*keys).agg(F.first(row, ignorenulls=True).alias("_row"), F.max("_is_marker").alias("_new"))
+    return copies.where("_new").select("_row.*")
 
 
 def with_totals_above(stream: DataFrame, group: Sequence[str], limit: int) -> DataFrame:
@@ -38,6 +58,17 @@ def with_totals_above(stream: DataFrame, group: Sequence[str], limit: int) -> Da
     return stream.unionByName(totals, allowMissingColumns=True)
 
 
+def running_counts(batch: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """From a batch of `with_totals_above` zero, the rows with their number among all rows of their group so far.
+
+    Rows are counted back from the group's total, which sorts ahead of them.
+    """
+    backwards = {f"_back_{column}": F.bitwise_not(column) for column in order}
+    steps = Running.sum(F.coalesce(F.col(_TOTAL) + 1, F.lit(-1)))
+    counted = rolling(batch.withColumns(backwards), group, list(backwards), **{name: steps})
+    return counted.where(~present(_TOTAL)).drop(_TOTAL, *backwards)
+
+
 def up_to_first_excess(batch: DataFrame, group: Sequence[str], limit: int, order: str = "seq") -> DataFrame:
     """From a batch of `with_totals_above`, the rows among their group's first `limit + 1` on the stream.
 
@@ -54,7 +85,7 @@ def up_to_first_excess(batch: DataFrame, group: Sequence[str], limit: int, order
 def accumulated(table: UpsertTable, additions: DataFrame, batch: int, *totals: Column) -> DataFrame:
     """For each key in `additions`, the `totals` over its additions and the row that it had before `batch`."""
     rows = additions.withColumn("_is_added", F.lit(True))
-    if (current := table.read_before(batch)) is not None:
+    if (current := table.read_before(batch, among=additions)) is not None:
         rows = rows.unionByName(current, allowMissingColumns=True)
     merged = rows.groupBy(*table.keys).agg(*totals, F.max("_is_added").alias("_is_added"))
     touched = merged.where("_is_added") if table.keys else merged

@@ -19,6 +19,10 @@ from millrace.storage import OwnFolders, SharedPath, scratch_scope
 _MANIFEST = "manifest.json"
 
 
+class InputAfterEnd(RuntimeError):
+    """A job has published its final results, which further input would contradict."""
+
+
 class Delivery:
     """The `rows` of micro-batch `number`. If `is_last`, there are none and the input has ended.
 
@@ -84,9 +88,12 @@ class StepRunner:
 
     def __init__(self, step: Step, carried: SharedPath):
         self._step, self._carried = step, carried
+        self._ended, self._finished = carried / "ended", carried / "finished"
         self._versions = OwnFolders()
 
     def __call__(self, rows: DataFrame, number: int) -> None:
+        if self._ended.exists():
+            raise InputAfterEnd("this job's input has ended; give further input a new state and output folder")
         self._versions.make(self._carried / str(number))
         delivery = Delivery(rows, number, self._carried)
         self._run(delivery)
@@ -99,11 +106,14 @@ class StepRunner:
         return max((int(path.parent.name) + 1 for path in self._carried.glob(f"*/{_MANIFEST}")), default=0)
 
     def finish(self, schema: StructType) -> None:
-        """Tell the step that the input has ended.
-
-        This takes the next batch number and carries nothing over. Should more input come after all, its
-        first batch replaces what was written here, and the job goes on as if it had not been finished.
-        """
+        """Tell the step, once, that the input has ended. What it then publishes is final: later input is refused."""
+        if not self._finished.exists():
+            self._ended.write_text("")
+            self.run_without_rows(schema)
+            self._finished.write_text("")
+
+    def run_without_rows(self, schema: StructType) -> None:
+        """Call the step with a last delivery, which takes the next batch number and carries nothing over."""
         nothing = self._carried.spark.createDataFrame([], schema).limit(0)
         self._run(Delivery(nothing, self.handled(), self._carried, is_last=True))
 

@@ -1,35 +1,49 @@
 """All rows of a stream so far, for jobs in which no row is ever too late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.plans.slices import LONG_MAX, LONG_MIN
-from millrace.sinks.tables import BATCH, AppendTable
+from millrace.functions.times import window_number
+from millrace.sinks.tables import BATCH
 from millrace.storage import SharedPath
 from millrace.streaming.delivery import Delivery
 
+_STRETCH = "stretch"
+_REACHES_PER_STRETCH = 8
+
+# Stretch numbers wrap around, which bounds the folders and what a delivery collects, however wild its times.
+_STRETCHES = 2**16
+
 
 class History:
-    """Keeps each delivery as it came, with the range of its times, so that distant ones are never opened."""
-
-    def __init__(self, folder: SharedPath, time: str):
-        self._table, self._time = AppendTable(folder), time
-
-    def add(self, delivery: Delivery, reach: int) -> DataFrame:
-        """Keep the delivery's rows. Returns them, marked `is_new`, with the earlier rows within `reach` of them."""
-        self._table.write(delivery.rows, delivery.number)
-        rows = delivery.rows.withColumn("is_new", F.lit(True))
-        first, last = rows.agg(F.min(self._time), F.max(self._time)).first()
-        if first is None:
-            return rows
-        low, high = max(first - reach, LONG_MIN), min(last + reach, LONG_MAX)
-        ranges = delivery.values.setdefault("time_ranges", [])
-        near = [batch for batch, earliest, latest in ranges if earliest <= high and latest >= low]
-        ranges.append([delivery.number, first, last])
-        if not near:
-            return rows
-        earlier = self._table.read_batches(near).drop(BATCH).where(F.col(self._time).between(low, high))
-        return rows.unionByName(earlier.withColumn("is_new", F.lit(False)))
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+    """A table partitioned by stretches of time, of which a delivery opens only those within `reach` of its rows."""
+
+    def __init__(self, folder: SharedPath, time: str, reach: int):
+        self._folder, self._time, self._reach = folder, time, reach
+
+    def add(self, delivery: Delivery) -> None:
+        """Keep the delivery's rows, in place of those that an earlier attempt at it left."""
+        filed = delivery.rows.withColumns({_STRETCH: self._stretch(0), BATCH: F.lit(delivery.number)})
+        writer = filed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(str(self._folder), "overwrite", [_STRETCH, BATCH])
+
+    def near(self, delivery: Delivery) -> DataFrame:
+        """The earlier rows of every stretch that comes within reach of one of the delivery's."""
+        ends = F.array(self._stretch(-self._reach), self._stretch(self._reach))
+        touched = delivery.rows.select(F.explode(ends)).distinct().collect() if delivery.number else []
+        return self._earlier(delivery, [self._folder / f"{_STRETCH}={number}" for (number,) in touched])
+
+    def before(self, delivery: Delivery) -> DataFrame:
+        """All earlier rows."""
+        return self._earlier(delivery, self._folder.glob(f"{_STRETCH}=*"))
+
+    def _stretch(self, offset: int) -> Column:
+        time = F.coalesce(F.try_add(self._time, F.lit(offset)), self._time)
+        return F.pmod(window_number(time, _REACHES_PER_STRETCH * max(self._reach, 1)), F.lit(_STRETCHES))
+
+    def _earlier(self, delivery: Delivery, folders: list[SharedPath]) -> DataFrame:
+        rows = delivery.rows
+        if not (existing := [str(folder) for folder in folders if folder.exists()]):
+            return rows.limit(0)
+        stored = rows.sparkSession.read.schema(rows.schema).option("basePath", str(self._folder)).parquet(*existing)
+        return stored.where(F.col(BATCH) < delivery.number).select(*rows.columns)

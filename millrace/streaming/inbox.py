@@ -1,63 +1,38 @@
 """Putting a log into a stream in order, one whole delivery at a time."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from millrace.session import shuffle_partitions
 from millrace.sinks.tables import write_table
 from millrace.sources.text import number_lines
 from millrace.storage import SharedPath
 from millrace.streaming.delivery import Delivery
 
-_DELIVERY = "delivery"
-_SAMPLES = 200
-_MIN_ROWS_PER_FILE = 25_000
+DELIVERY = "delivery"
 
 
 class Inbox:
     """A folder that a stream follows.
 
-    All tasks write a delivery side by side into a pending folder. One rename then shows it to the stream,
-    which therefore never sees part of a delivery, or a later one before an earlier one.
+    All tasks write a delivery side by side into a folder below `pending`. One rename then shows it to the
+    stream, which therefore never sees part of a delivery, or a later one before an earlier one.
     """
 
     def __init__(self, folder: SharedPath):
-        self._pending, self._arrived = folder / "pending", folder / "arrived"
+        self.pending, self._arrived = folder / "pending", folder / "arrived"
         self._arrived.make_folder()
 
     def stream(self, schema: str) -> DataFrame:
         return self._arrived.spark.readStream.schema(schema).parquet(str(self._arrived), recursiveFileLookup=True)
 
-    def stage(self, rows: DataFrame, order: str, deliveries: int, cuts: Sequence[int] = ()) -> Sequence[int]:
-        """Divide a stored log into pending deliveries by ranges of `order`, unless an earlier run has done so.
-
-        Without `cuts`, ones that give about equal deliveries are chosen. Returns the cuts.
-        """
-        count, position = rows.count(), F.col(order).cast("bigint")
-        if not cuts:
-            sampled = rows.select(position).dropna().sample(min(1.0, _SAMPLES * deliveries / (count + 1)), seed=1)
-            sample = sorted(row[0] for row in sampled.collect())
-            cuts = [sample[len(sample) * part // deliveries] for part in range(1, deliveries) if sample]
-        if not (self._pending / "_SUCCESS").exists():
-            number = sum((F.when(position >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-            # Enough files that all tasks share the reading of a delivery.
-            per_file = max(count // (deliveries * shuffle_partitions(rows.sparkSession)), _MIN_ROWS_PER_FILE)
-            write_table(rows.withColumn(_DELIVERY, number), self._pending, [_DELIVERY], maxRecordsPerFile=per_file)
-        return cuts
-
-    def release(self, number: int) -> None:
-        """Show a delivery to the stream, unless it has no rows or is already shown."""
-        pending = self._pending / f"{_DELIVERY}={number}"
-        if pending.exists():
-            pending.move_to(self._arrived / pending.name)
+    def release(self, written: SharedPath) -> None:
+        """Show a pending delivery to the stream."""
+        written.move_to(self._arrived / written.name)
 
     def collect(self, delivery: Delivery) -> None:
         """A step that gives the lines of a raw text feed their `seq` and passes them on."""
-        lines, name = delivery.values.get("lines", 0), f"{_DELIVERY}={delivery.number}"
+        lines, name = delivery.values.get("lines", 0), f"{DELIVERY}={delivery.number}"
         numbered = number_lines(delivery.rows, after=lines)
         delivery.values["lines"] = lines + numbered.count()
         if not (self._arrived / name).exists():
-            write_table(numbered, self._pending / name)
-            self.release(delivery.number)
+            write_table(numbered, self.pending / name)
+            self.release(self.pending / name)

@@ -5,16 +5,18 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.logs import Log
 from millrace.session import default_settings, shuffle_partitions
 from millrace.sinks.tables import AppendTable, UpsertTable, output_folder
-from millrace.sources.files import read_log, stream_log
+from millrace.sources.files import stream_log
 from millrace.storage import SharedPath
 from millrace.streaming.delivery import Delivery, Step, StepRunner
 from millrace.streaming.inbox import Inbox
+from millrace.streaming.keyed import KeyedRows
+from millrace.streaming.replay import Replay
 
 MODES = ("replay", "follow", "drain", "finish")
 
@@ -30,11 +32,14 @@ class StreamOptions:
     The `mode` is one of:
 
     * `replay`: the source is a stored log, fed to the job in `deliveries` parts, after which the input ends.
-      With `restarts`, the job is stopped and started from its saved state between the parts.
+      With `restarts`, the job is stopped and started from its saved state between the parts. A further run
+      with the same state takes up what the log has gained.
     * `follow`: the source is a live feed, checked every `interval` seconds until `stop` is set.
     * `drain`: handle what the feed holds now and stop. Open windows wait for the next run.
     * `finish`: like `drain`, but then the input ends and open windows are published.
 
+    A job that publishes results at the end of its input refuses any input after that.
+
     `state` is the folder for the job's position and state, by default `_state` in its output folder.
     `max_files` limits the feed files per micro-batch.
     """
@@ -64,25 +69,19 @@ class StreamJob:
         self.spark, self.options = spark, options
         self.output = output_folder(spark, output)
         self.state = SharedPath(spark, options.state) if options.state else self.output / "_state"
-        self._replays: list[Inbox] = []
-        self._cuts: Sequence[int] = ()
+        self._stored = Replay(self.state / "inputs")
         self._collectors: list[DataStreamWriter] = []
 
     def read(self, source: str, log: Log, *columns: str, order: str = "seq") -> DataFrame:
         """The given columns of `log` as a stream. A replay follows the column `order`."""
-        folder = self.state / "inputs" / log.name
         if self.options.mode == "replay":
-            inbox = Inbox(folder)
-            stored = read_log(self.spark, source, log, *dict.fromkeys((*columns, order)))
-            # All inputs are cut at the same places, so that they advance together.
-            self._cuts = inbox.stage(stored, order, self.options.deliveries, self._cuts)
-            self._replays.append(inbox)
-            return inbox.stream(log.schema(*columns))
+            return self._stored.add(source, log, columns, order)
 
         feed = stream_log(self.spark, source, log, *columns, max_files=self.options.max_files)
         if feed.columns == list(columns):
             return feed
         # Raw text has no arrival numbers, so a query of its own numbers the lines first.
+        folder = self.state / "inputs" / log.name
         inbox = Inbox(folder)
         collector = feed.writeStream.foreachBatch(StepRunner(inbox.collect, folder / "carried"))
         self._collectors.append(collector.option("checkpointLocation", str(folder / "checkpoint")))
@@ -94,14 +93,19 @@ class StreamJob:
     def upsert_table(self, name: str, keys: Sequence[str]) -> UpsertTable:
         return UpsertTable(self.output / name, keys)
 
+    def keyed_rows(self, keys: Sequence[str], is_live: Column | None = None) -> KeyedRows:
+        return KeyedRows(self.state / "keyed", keys, is_live)
+
     def run(self, stream: DataFrame, step: Step, output_mode: str = "append", flush: bool = False) -> None:
         """Call `step` with every micro-batch and, with `flush`, once more when the input has ended."""
         runner = StepRunner(step, self.state / "carried")
         self.run_writer(stream.writeStream.outputMode(output_mode).foreachBatch(runner))
         ended = self.options.mode in ("replay", "finish") and not self.options.stop.is_set()
-        # A job that has seen no input is finished as well, so that its empty tables exist.
-        if (flush and ended) or not runner.handled():
-            with default_settings(self.spark, self._settings()):
+        with default_settings(self.spark, self._settings()):
+            if not runner.handled():
+                # A job that has seen no input still gets its empty tables, which its first batch replaces.
+                runner.run_without_rows(stream.schema)
+            elif flush and ended:
                 runner.finish(stream.schema)
 
     def append_results(
@@ -146,21 +150,23 @@ class StreamJob:
                         self._watch([query])
 
     def _replay(self, writer: DataStreamWriter, settle: Settle) -> None:
-        numbers = range(self.options.deliveries)
+        # Even without news the query runs once, in case an earlier run stopped in the middle of a delivery.
+        waiting = self._stored.stage(self.options.deliveries) or [[]]
         # A running query could see one input's delivery before the other's, so with several it is restarted.
-        restarts = self.options.restarts or len(self._replays) > 1
-        for run in [[number] for number in numbers] if restarts else [numbers]:
-            self._release(run[0])
+        restarts = self.options.restarts or len(self._stored.inputs) > 1
+
+        def deliver() -> bool:
+            if not waiting or self.options.stop.is_set():
+                return False
+            for release in waiting.pop(0):
+                release()
+            return True
+
+        while deliver():
             with _started(writer) as query:
-                for number in run:
-                    if self.options.stop.is_set():
-                        return
-                    self._release(number)
-                    settle(query, number == numbers[-1])
-
-    def _release(self, number: int) -> None:
-        for inbox in self._replays:
-            inbox.release(number)
+                settle(query, not waiting)
+                while not restarts and deliver():
+                    settle(query, not waiting)
 
     def _follow(self, writers: Sequence[DataStreamWriter]) -> None:
         every = f"{int(self.options.interval * 1000)} milliseconds"

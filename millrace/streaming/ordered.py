@@ -1,6 +1,7 @@
 """The operators that follow each key's arrival order, continued from one delivery to the next.
 
-Carried rows have no place in this delivery's order. They sort first and stand for all that came before.
+Recalled rows have no place in this delivery's order. They sort first and stand for all that came before. Only
+the keys that a delivery touches are sorted and written.
 """
 
 from collections.abc import Sequence
@@ -10,55 +11,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.ordered import Running
-from millrace.operators.process import KeyedLogic, resume_by_key
+from millrace.operators.process import KeyedLogic, finish_keys, resume_by_key
 from millrace.operators.ranking import top_per_group
 from millrace.operators.reduce import Combine, rolling_reduce
 from millrace.operators.rolling import rolling
 from millrace.operators.windows import with_recent
 from millrace.streaming.delivery import Delivery
+from millrace.streaming.keyed import KeyedRows
 
 
 def continue_rolling(
-    delivery: Delivery, keys: Sequence[str], order: Sequence[str] = ("seq",), **columns: Running
+    delivery: Delivery, state: KeyedRows, order: Sequence[str] = ("seq",), **columns: Running
 ) -> DataFrame:
-    """`rolling` over the whole stream so far. One row per key is carried."""
+    """`rolling` over the whole stream so far. The state is each key's totals."""
     values = delivery.rows.withColumns({name: running.value for name, running in columns.items()})
-    values = delivery.with_recalled("rolling", values)
+    values = state.with_recalled(delivery, values)
     totals = (running.aggregate(F.col(name)).alias(name) for name, running in columns.items())
-    delivery.carry("rolling", values.groupBy(*keys).agg(*totals))
+    state.save(delivery, values.groupBy(*state.keys).agg(*totals))
     continued = {name: replace(running, value=F.col(name)) for name, running in columns.items()}
-    return rolling(values, keys, order, **continued).where(F.col(order[0]).isNotNull())
+    return rolling(values, state.keys, order, **continued).where(F.col(order[0]).isNotNull())
 
 
 def continue_count_windows(
-    delivery: Delivery, value: str, size: int, slide: int, keys: Sequence[str], order: str = "seq"
+    delivery: Delivery, state: KeyedRows, value: str, size: int, slide: int, order: str = "seq"
 ) -> DataFrame:
     """`sliding_count_windows` over the whole stream so far; with `slide == size` they are tumbling.
 
-    Each key's last `size` rows are carried.
+    The state is each key's number of rows and its last `size` values.
     """
+    keys = state.keys
     rows = delivery.rows.withColumns({"_stands_for": F.lit(1).cast("bigint"), "_is_new": F.lit(True)})
-    rows = delivery.with_recalled("recent", rows)
-    recent = delivery.cache(with_recent(rows, value, size, keys, order, F.col("_stands_for")))
-    tail = top_per_group(recent, keys, [F.desc(order)], size, "_back")
-    stands_for = F.when(F.col("_back") == size, F.col("row_no")).otherwise(1)
-    delivery.carry("recent", tail.select(*keys, order, value, stands_for.alias("_stands_for")))
-    return recent.where(F.col("_is_new") & (F.col("row_no") % slide == 0)).drop("_stands_for", "_is_new")
+    if (last := state.recall(delivery, rows)) is not None:
+        tail, place = last.select("*", F.posexplode("contents").alias("_place", value)), F.col("_place")
+        before_last = F.size("contents") - 1 - place
+        stands_for = F.when(place == 0, F.col("row_no") - before_last).otherwise(1)
+        earlier = tail.select(*keys, (F.col(order) - before_last).alias(order), value, stands_for.alias("_stands_for"))
+        rows = rows.unionByName(earlier, allowMissingColumns=True)
+    recent = delivery.cache(with_recent(rows, value, size, keys, order, F.col("_stands_for")).where("_is_new"))
+    state.save(delivery, _last_per_key(recent, keys, order).select(*keys, order, "row_no", "contents"))
+    return recent.where(F.col("row_no") % slide == 0).drop("_stands_for", "_is_new")
 
 
-def continue_reduce(delivery: Delivery, keys: Sequence[str], combine: Combine, order: str = "seq") -> DataFrame:
-    """`rolling_reduce` over the whole stream so far. Each key's last result is carried."""
-    reduced = delivery.cache(rolling_reduce(delivery.with_recalled("reduced", delivery.rows), keys, combine, order))
-    latest = top_per_group(delivery.with_recalled("reduced", reduced), keys, [F.desc(order)], 1, "_back")
-    delivery.carry("reduced", latest.drop(order, "_back"))
+def continue_reduce(delivery: Delivery, state: KeyedRows, combine: Combine, order: str = "seq") -> DataFrame:
+    """`rolling_reduce` over the whole stream so far. The state is each key's last result."""
+    reduced = delivery.cache(rolling_reduce(state.with_recalled(delivery, delivery.rows), state.keys, combine, order))
+    state.save(delivery, _last_per_key(reduced, state.keys, order).drop(order))
     return reduced
 
 
 def continue_process(
-    delivery: Delivery, keys: Sequence[str], logic: KeyedLogic, order: Sequence[str] = ("seq",)
+    delivery: Delivery, state: KeyedRows, logic: KeyedLogic, order: Sequence[str] = ("seq",)
 ) -> DataFrame:
-    """The rows that `logic` emits for this delivery. Each key's state is carried."""
-    outcome = resume_by_key(delivery.rows, keys, logic, delivery.recall("states"), order)
+    """The rows that `logic` emits for this delivery, or for all keys once the input has ended."""
+    if delivery.is_last and logic.on_end and (left := state.recall_all(delivery)) is not None:
+        return delivery.cache(finish_keys(left, state.keys, logic))
+    outcome = resume_by_key(delivery.rows, state.keys, logic, state.recall(delivery, delivery.rows), order)
     delivery.cache(outcome.rows)
-    delivery.carry("states", outcome.states)
+    state.save(delivery, outcome.states)
     return outcome.emitted
+
+
+def _last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    return top_per_group(rows, keys, [F.desc(order)], 1, "_back").drop("_back")

@@ -41,6 +41,9 @@ class StatefulLogic:
     `on_timer(key, instant, state)` is called likewise once the `clock` has passed a timer. `PROCESSING_TIME`
     also runs while the stream is silent. `EVENT_TIME` is the watermark that the stream must then have, and
     Spark drops the rows behind it.
+
+    Each key's rows meet in one task. Logic that does not need every row can bring a `premerge` of the stream,
+    which runs before that shuffle.
     """
 
     update: Callable[[tuple, Iterator[pd.DataFrame], KeyState], Iterable[tuple]]
@@ -50,6 +53,7 @@ class StatefulLogic:
     map_type: str = "map<string, bigint>"
     on_timer: Callable[[tuple, int, KeyState], Iterable[tuple]] | None = None
     clock: str = NO_CLOCK
+    premerge: Callable[[DataFrame], DataFrame] | None = None
 
 
 def with_keyed_state(stream: DataFrame, keys: Sequence[str], logic: StatefulLogic) -> DataFrame:
@@ -67,7 +71,8 @@ def with_keyed_state(stream: DataFrame, keys: Sequence[str], logic: StatefulLogi
         if emitted:
             yield pd.DataFrame(emitted, columns=output.names, dtype=object)
 
-    return stream.groupBy(*keys).applyInPandasWithState(run, output, state_schema, "update", logic.clock)
+    rows = logic.premerge(stream) if logic.premerge else stream
+    return rows.groupBy(*keys).applyInPandasWithState(run, output, state_schema, "update", logic.clock)
 
 
 def _load(stored: GroupState, clock: str) -> KeyState:

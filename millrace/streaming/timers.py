@@ -1,29 +1,100 @@
 """Event-time timers that fire at the exact row which passes them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.ranking import first_per_key
-from millrace.operators.timers import first_deadlines, with_fired_seq
+from millrace.functions.conditions import present
+from millrace.operators.process import STATE, KeyedLogic, Shortcut, resume_by_key
+from millrace.operators.timers import with_fired_seq
+from millrace.plans.slices import LONG_MAX
+from millrace.storage import materialize
+from millrace.streaming.aggregates import first_sightings
 from millrace.streaming.delivery import Delivery
+from millrace.streaming.keyed import KeyedRows
+from millrace.streaming.windows import EventTime
 
+TimerHandler = Callable[[tuple, tuple, int, bool], tuple[tuple, Iterable[tuple]]]
 
-def fire_first_row_timers(
-    delivery: Delivery, keys: Sequence[str], delay: int, time: str = "ts", order: str = "seq"
+
+def with_first_row_timers(
+    stream: DataFrame, keys: Sequence[str], delay: int, time: str = "ts", order: str = "seq"
 ) -> DataFrame:
-    """The `first_row_timers` that fire in this delivery. One row per key is carried, so none is set twice."""
+    """The stream's times, and a timer for each key that it brings for the first time; for the `update` mode."""
+    timers = first_sightings(stream, keys, first_seq=F.min(order), deadline_ts=F.min_by(time, order) + delay)
+    return timers.unionByName(stream.select(order, time), allowMissingColumns=True)
+
+
+def fire_first_row_timers(delivery: Delivery, time: str = "ts", order: str = "seq") -> DataFrame:
+    """The `first_row_timers` that fire in a delivery of `with_first_row_timers`. Only pending ones are carried."""
 
     def passed_by(clock: int | None) -> Column:
         return F.lit(False) if clock is None else F.col("deadline_ts") < clock
 
-    before, after = delivery.advance_clock(delivery.rows, time)
-    proposed = first_deadlines(delivery.rows, keys, delay, time, order).withColumn("_has_fired", F.lit(False))
-    timers = delivery.cache(first_per_key(delivery.with_recalled("timers", proposed), keys, "first_seq"))
-    delivery.carry("timers", timers.withColumn("_has_fired", passed_by(after)))
-    waiting = timers.where(~F.col("_has_fired")).drop("_has_fired")
+    batch = delivery.cache(delivery.rows)
+    rows = batch.where(present(order)).select(order, time)
+    before, after = delivery.advance_clock(rows, time)
+    waiting = delivery.with_recalled("timers", batch.where(present("first_seq")).drop(order, time))
     if delivery.is_last:
         return waiting.withColumn("fired_seq", F.lit(None).cast("bigint"))
-    fired = with_fired_seq(waiting.where(passed_by(after)), delivery.rows, time, order)
+    delivery.carry("timers", waiting.where(~passed_by(after)))
+    fired = with_fired_seq(waiting.where(passed_by(after)), rows, time, order)
     return fired.withColumn("fired_seq", F.when(passed_by(before), F.col("first_seq")).otherwise(F.col("fired_seq")))
+
+
+def continue_with_timers(
+    clock: EventTime, state: KeyedRows, logic: KeyedLogic, on_timer: TimerHandler, order: str = "seq"
+) -> DataFrame:
+    """The rows that `logic` and its timers emit for one delivery, whose rows must all have a time.
+
+    The last field of the logic's state is `timers`, a list of instants: the logic sets a timer by adding to it
+    and cancels one by leaving it out. Once the watermark reaches a timer, whichever key's row moved it, the timer
+    is cleared and `on_timer(key, state, instant, at_end)` returns a new state and rows to emit. The timers that
+    are pending when the input ends fire too. A `Shortcut` has to allow for the timers that its records set off.
+
+    A key learns of the watermark with its next row, and from a tick after the delivery. Only the keys with rows
+    or with a due timer get a tick, so a silent key costs nothing until its timer is due.
+    """
+    delivery, keys, is_due = clock.delivery, state.keys, clock.has_reached(F.col("_due"))
+    no_alarms = delivery.rows.limit(0).select(*keys, F.lit(None).cast("bigint").alias("_due"))
+    alarms = delivery.with_recalled("alarms", no_alarms)
+    woken = delivery.rows.select(*keys).union(alarms.where(is_due).drop("_due")).distinct()
+    ticks = woken.withColumns({order: F.lit(LONG_MAX), "watermark": F.lit(clock.after).cast("bigint")})
+    records = materialize(clock.rows.unionByName(ticks, allowMissingColumns=True))
+
+    timed = _firing_timers(logic, on_timer, clock.time, delivery.is_last)
+    outcome = resume_by_key(records, keys, timed, state.recall(delivery, records), [order])
+    delivery.cache(outcome.rows)
+    state.save(delivery, outcome.states)
+    earliest = outcome.states.select(*keys, F.array_min(f"{STATE}.timers").alias("_due")).where(present("_due"))
+    delivery.carry("alarms", alarms.where(~is_due).union(earliest).groupBy(*keys).agg(F.min("_due").alias("_due")))
+    return outcome.emitted
+
+
+def _firing_timers(logic: KeyedLogic, on_timer: TimerHandler, time: str, at_end: bool) -> KeyedLogic:
+    """`logic` with its due timers fired ahead of each record. A record without a time is a tick."""
+
+    def is_row(record: tuple) -> bool:
+        return getattr(record, time) is not None
+
+    def handle(key: tuple, state: tuple, record: tuple) -> tuple[tuple, list[tuple]]:
+        emitted, now = [], max(state[-1], default=None) if at_end else record.watermark
+        while state[-1] and now is not None and (due := min(state[-1])) <= now:
+            state, rows = on_timer(key, (*state[:-1], [timer for timer in state[-1] if timer != due]), due, at_end)
+            emitted += rows
+        if is_row(record):
+            state, rows = logic.handle(key, state, record)
+            emitted += rows
+        return state, emitted
+
+    def summarize(key: tuple, records: Iterator[tuple]) -> list:
+        rows = filter(is_row, records)
+        return [] if (first := next(rows, None)) is None else [logic.shortcut.summarize(key, chain([first], rows))]
+
+    def advance(state: tuple, summaries: list) -> tuple:
+        return logic.shortcut.advance(state, *summaries) if summaries else state
+
+    return replace(logic, handle=handle, shortcut=logic.shortcut and Shortcut(summarize, advance))

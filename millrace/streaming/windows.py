@@ -4,18 +4,19 @@ Spark's own watermark moves once per micro-batch, drops late rows unseen and lea
 These operators give the same results however the stream is cut. Only open windows are carried.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.conditions import present
 from millrace.functions.times import window_end, window_start
-from millrace.operators.lateness import is_late, with_slowest_watermark, with_watermark
-from millrace.operators.ranking import top_per_window
+from millrace.operators.lateness import attach_watermark, firing_additions, is_late, number_firings, watermark_progress
+from millrace.operators.ranking import store_panes, top_per_window
 from millrace.operators.sessions import as_bursts, merge_bursts
-from millrace.operators.sliding import SlidingWindows, add_up, clip
+from millrace.operators.sliding import SlidingWindows, clip
+from millrace.storage import Stored, materialize
 from millrace.streaming.delivery import Delivery
 
 
@@ -31,23 +32,30 @@ class EventTime:
 
     @classmethod
     def of(
-        cls, delivery: Delivery, rows: DataFrame, delay: int = 0, resolution: int = 1, time: str = "ts"
+        cls,
+        delivery: Delivery,
+        rows: DataFrame,
+        delay: int = 0,
+        resolution: int = 1,
+        time: str = "ts",
+        *,
+        inputs: Sequence[Column | None] = (None,),
+        moved_by: DataFrame | None = None,
     ) -> "EventTime":
-        """`with_watermark`, continued from the earlier deliveries."""
-        clocks = delivery.advance_clock(rows, time)
+        """`with_watermark`, or for several `inputs` `with_slowest_watermark`, continued from earlier deliveries.
+
+        `moved_by` holds the rows whose times move the watermark, if those are more than `rows`.
+        """
+        starts = delivery.values.get("watermarks", [None] * len(inputs))
         if delivery.is_last:
-            marked = _unmarked(rows)
+            marked, ends = rows.withColumn("watermark", F.lit(None).cast("bigint")), starts
         else:
-            marked = with_watermark(rows, time, delay, start=clocks[0], resolution=resolution)
-        return cls(delivery, marked, time, *(None if clock is None else clock - delay for clock in clocks))
-
-    @classmethod
-    def of_slowest(cls, delivery: Delivery, rows: DataFrame, inputs: Sequence[Column], time: str = "ts") -> "EventTime":
-        """`with_slowest_watermark`, continued from the earlier deliveries."""
-        times = (F.when(is_own, F.col(time)) for is_own in inputs)
-        starts, ends = zip(*(delivery.advance_clock(rows, own, f"clock_{n}") for n, own in enumerate(times)))
-        marked = _unmarked(rows) if delivery.is_last else with_slowest_watermark(rows, inputs, time, starts=starts)
-        return cls(delivery, marked, time, *(None if None in clocks else min(clocks) for clocks in (starts, ends)))
+            timed = rows if moved_by is None else moved_by
+            progress = [watermark_progress(timed, time, delay, is_own, resolution) for is_own in inputs]
+            marked = attach_watermark(rows, progress, starts)
+            ends = [max({start, own.latest} - {None}, default=None) for start, own in zip(starts, progress)]
+            delivery.values["watermarks"] = ends
+        return cls(delivery, marked, time, *(None if None in marks else min(marks) for marks in (starts, ends)))
 
     def had_reached(self, instant: Column) -> Column:
         """Whether the watermark was at or beyond `instant` when the delivery began."""
@@ -60,10 +68,6 @@ class EventTime:
         return F.lit(False) if self.after is None else instant <= self.after
 
 
-def _unmarked(no_rows: DataFrame) -> DataFrame:
-    return no_rows.withColumn("watermark", F.lit(None).cast("bigint"))
-
-
 def close_rows(clock: EventTime, size: int) -> DataFrame:
     """All rows, late ones aside, of the tumbling windows that this delivery closes.
 
@@ -98,6 +102,49 @@ def close_counts(clock: EventTime, size: int, keys: Sequence[str], grace: int =
     return fired.select(*keys, F.timestamp_seconds("window_start").alias("window_start"), "row_count")
 
 
+def close_partials(
+    clock: EventTime, size: int, condense: Callable[[DataFrame, DataFrame | None], DataFrame]
+) -> DataFrame:
+    """The partial results of the tumbling windows that this delivery closes. Only those of open ones are carried.
+
+    `condense(rows, earlier)` merges rows that have a `window_end` with the earlier partial results, if any.
+    """
+    delivery, end = clock.delivery, F.timestamp_seconds(window_end(clock.time, size))
+    in_time = clock.rows.where(~is_late(size, clock.time)).drop("watermark").withColumn("window_end", end)
+    partials = delivery.cache(condense(in_time, delivery.recall("partials")))
+    is_closed = clock.has_reached(F.unix_seconds("window_end"))
+    delivery.carry("partials", partials.where(~is_closed))
+    return partials.where(is_closed)
+
+
+def fire_windows(clock: EventTime, size: int, grace: int, keys: Sequence[str]) -> DataFrame:
+    """The `window_firings` of this delivery. Each window is carried as one row until its `grace` is over."""
+    delivery, window, end = clock.delivery, (*keys, "window_start"), F.unix_seconds("window_start") + size
+    additions = delivery.with_recalled("windows", firing_additions(clock.rows, size, grace, keys, clock.time))
+    # A carried window has no `late_seq`, so it merges with the rows on time, which come only before its first firing.
+    merged = additions.groupBy(*window, "late_seq").agg(F.max("firings").alias("firings"), F.sum("rows").alias("rows"))
+    merged = materialize(merged)
+    still_open = merged.where(~clock.has_reached(end + grace)).groupBy(*window)
+    delivery.carry("windows", still_open.agg(F.sum("firings").alias("firings"), F.sum("rows").alias("rows")))
+    fired = number_firings(merged.where(clock.has_reached(end)), keys)
+    return fired.where(present("late_seq") | ~clock.had_reached(end))
+
+
+def close_spans(clock: EventTime, windows: SlidingWindows, keys: Sequence[str], by: str) -> Stored:
+    """Each key's rows, counted as `by`, in the sliding windows that this delivery closes; as `store_panes` has them.
+
+    A row with a null key is not counted.
+    """
+    delivery = clock.delivery
+    spans = windows.spans(clock.rows.where(present(*keys)), keys, clock.time, "watermark", **{by: F.lit(1)})
+    panes = store_panes(delivery.with_recalled("spans", spans), keys)
+    if delivery.is_last or clock.after is None:
+        return panes
+    first_open = windows.first_open(clock.after)
+    delivery.carry("spans", clip(panes.rows, first=first_open))
+    return replace(panes, rows=clip(panes.rows, last=first_open - 1))
+
+
 def close_rankings(
     delivery: Delivery, rows: DataFrame, windows: SlidingWindows, delay: int, keys: Sequence[str], by: str, limit: int
 ) -> DataFrame:
@@ -105,14 +152,8 @@ def close_rankings(
 
     A row with a null key moves the watermark but is not counted.
     """
-    clock = EventTime.of(delivery, rows, delay, windows.resolution)
-    spans = windows.spans(clock.rows.where(present(*keys)), keys, clock.time, "watermark", **{by: F.lit(1)})
-    spans = delivery.with_recalled("spans", spans)
-    if not delivery.is_last and clock.after is not None:
-        spans, first_open = delivery.cache(add_up(spans, keys)), windows.first_open(clock.after)
-        delivery.carry("spans", clip(spans, first=first_open))
-        spans = clip(spans, last=first_open - 1)
-    return top_per_window(spans, windows, keys, by, limit)
+    closed = close_spans(EventTime.of(delivery, rows, delay, windows.resolution), windows, keys, by)
+    return top_per_window(closed, windows, keys, by, limit)
 
 
 def close_sessions(delivery: Delivery, keys: Sequence[str], time: Column, gap: int) -> DataFrame:

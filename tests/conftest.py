@@ -1,4 +1,5 @@
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -6,6 +7,7 @@ from pyspark.sql import SparkSession
 from millrace.plans import thresholds
 from millrace.session import build_session, default_settings, shuffle_partitions
 from tests.awkward_logs import write_awkward_logs
+from tests.feeds import Feed
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +40,11 @@ def few_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
+@pytest.fixture
+def feed(spark: SparkSession, tmp_path: Path, few_partitions: None) -> Feed:
+    return Feed(spark, tmp_path)
+
+
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Split hot keys however few rows they have."""

@@ -14,8 +14,6 @@ from millrace.operators.ordered import OrderedLog, Running
 from millrace.operators.rolling import rolling_distinct
 from millrace.operators.windows import sliding_count_windows, tumbling_count_windows
 from millrace.plans.slices import LONG_MAX, LONG_MIN, MAX_SLICES, SLICE, Slicing
-from millrace.plans.thresholds import STAIRCASE_STEPS
-from millrace.session import default_settings
 from millrace.sources.collection import from_collection
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -79,16 +77,14 @@ def dense_log(spark, leap: int = 0):
     return log, spark.createDataFrame(chance.sample(log, len(log)), "seq bigint, name string, ts bigint")
 
 
-@pytest.mark.parametrize(
-    ("leap", "steps", "is_sorted"),
-    [(0, 1000, False), (2**60, 1000, True), (0, 100, True)],
-    ids=["looked up", "too uneven", "too many steps"],
-)
-def test_watermarks_of_a_dense_log(spark, leap, steps, is_sorted):
+@pytest.mark.parametrize("leap", [0, 2**60], ids=["even", "uneven"])
+@pytest.mark.parametrize("is_broadcast", [True, False])
+def test_watermarks_of_a_dense_log(spark, request, leap, is_broadcast):
+    if not is_broadcast:
+        request.getfixturevalue("no_broadcasts")
     log, rows = dense_log(spark, leap)
-    with default_settings(spark, {STAIRCASE_STEPS.setting: str(steps)}):
-        marked = with_watermark(rows, delay=2, announces=F.col("ts") % 50 != 0, start=10)
-    assert ("Window" in plan_of(marked)) == is_sorted
+    marked = with_watermark(rows, delay=2, announces=F.col("ts") % 50 != 0, start=10)
+    assert ("hashpartitioning(_cell" not in plan_of(marked)) == is_broadcast
 
     latest, expected = 10, []
     for seq, name, time in log:
@@ -101,7 +97,7 @@ def test_watermarks_of_a_dense_log(spark, leap, steps, is_sorted):
 def test_the_slowest_input_holds_the_watermark_of_a_dense_log(spark):
     log, rows = dense_log(spark)
     marked = with_slowest_watermark(rows, [F.col("name").isNull(), F.col("name").isNotNull()])
-    assert "Window" not in plan_of(marked)
+    assert "hashpartitioning" not in plan_of(marked)
 
     latest, expected = {}, []
     for seq, name, time in log:

@@ -12,7 +12,7 @@ from tests.support import data_folder, plan_of
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [
-        (traffic.hot_items, 3),
+        (traffic.hot_items, 2),
         (traffic.hourly_page_views, 1),
         (traffic.visitor_sessions, 1),
         (ads.click_cap_filter, 1),
