@@ -1,17 +1,16 @@
-"""Raw log files to typed tables."""
+"""Raw log files to typed tables. The two jobs on feeds add to their tables, run after run, the files that are new."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.logs import ACCESS_LINES, FEED_LINES, FEEDS
 from millrace.plans.joins import lookup
+from millrace.sinks.loads import FILE, Load
 from millrace.sinks.tables import publish
 from millrace.sources.access_log import REQUEST_COLUMNS, parse_access_log
 from millrace.sources.delimited import is_ok, parse_feeds
-from millrace.sources.files import read_log
-from millrace.storage import scratch_folder
-
-_FILE = ("feed", "file_name")
+from millrace.sources.files import CATALOG_PREFIX, read_log
+from millrace.storage import SharedPath, scratch_folder, store
 
 
 def ingest_delimited_logs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -19,12 +18,14 @@ def ingest_delimited_logs(spark: SparkSession, source: str, output: str | None =
 
     Returns every line's `status` with the fields of all feeds side by side.
     """
-    parsed = parse_feeds(read_log(spark, source, FEED_LINES))
+    lines = read_log(spark, source, FEED_LINES)
     if output is not None:
-        parsed = _load_typed_tables(parsed, output)
-        publish(parsed.where(~is_ok()).select(*FEED_LINES.types, "status"), output, "quarantine")
+        load = _begin_load(lines, source, output)
+        parsed = _load_typed_tables(parse_feeds(load.lines), load)
+        load.write(parsed.where(~is_ok()).select(*FEED_LINES.types, "status"), "quarantine")
+        load.commit()
     fields = dict.fromkeys(field for log in FEEDS.values() for field in log.fields if field != "ts")
-    return parsed.select("seq", "feed", "status", *fields, "ts")
+    return parse_feeds(lines).select("seq", "feed", "status", *fields, "ts")
 
 
 def ingest_log_files_strict(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -36,14 +37,17 @@ def ingest_log_files_strict(spark: SparkSession, source: str, output: str | None
     bad_seq = F.when(~is_ok(), F.col("seq"))
     faults = (
         parse_feeds(lines)
-        .groupBy(*_FILE)
+        .groupBy(*FILE)
         .agg(F.count(bad_seq).alias("bad_lines"), F.min(bad_seq).alias("first_bad_seq"))
     )
-    judged = lookup(lines, faults.where(F.col("bad_lines") > 0), _FILE)
-    is_clean = F.col("bad_lines").isNull()
+    faults, is_clean = store(faults.where(F.col("bad_lines") > 0)), F.col("bad_lines").isNull()
     if output is not None:
-        _load_typed_tables(parse_feeds(judged.where(is_clean).select("seq", "feed", "line")).drop("line"), output)
-    report = judged.groupBy(*_FILE).agg(
+        load = _begin_load(lines, source, output)
+        clean = lookup(load.lines, faults, FILE, "anti").select("seq", "feed", "line")
+        _load_typed_tables(parse_feeds(clean).drop("line"), load)
+        load.commit(refused=faults.rows)
+    judged = lookup(lines, faults, FILE)
+    report = judged.groupBy(*FILE).agg(
         F.count("*").alias("line_count"),
         F.coalesce(F.max("bad_lines"), F.lit(0)).alias("bad_lines"),
         F.sum(F.when(F.col("seq") <= F.col("first_bad_seq"), 1)).alias("first_bad_line"),
@@ -69,10 +73,15 @@ def ingest_access_log(
     return parsed.drop("line")
 
 
-def _load_typed_tables(parsed: DataFrame, output: str) -> DataFrame:
+def _begin_load(lines: DataFrame, source: str, output: str) -> Load:
+    is_table = str(source).startswith(CATALOG_PREFIX)
+    return Load(lines, source if is_table else SharedPath(lines.sparkSession, source).qualified(), output)
+
+
+def _load_typed_tables(parsed: DataFrame, load: Load) -> DataFrame:
     """Write each feed's good lines under its log's name. Lines are parsed once, and returned as stored."""
     routed = parsed.withColumn("route", F.when(is_ok(), F.col("feed")).otherwise("quarantine"))
     stored = publish(routed, scratch_folder(parsed.sparkSession), "parsed", ["route"])
     for feed, log in FEEDS.items():
-        publish(stored.where(F.col("route") == feed).select("seq", *log.fields), output, log.name)
+        load.write(stored.where(F.col("route") == feed).select("seq", *log.fields), log.name)
     return stored.drop("route")

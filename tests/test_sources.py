@@ -10,14 +10,15 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from millrace.functions.text import split_words, to_log_time
-from millrace.jobs import ingest, sensors, traffic, words
+from millrace.jobs import ingest, orders, sensors, shaping, traffic, words
 from millrace.logs import ORDERS, SENSOR_READINGS, TEXT_LINES
 from millrace.session import default_settings
+from millrace.sinks.loads import FileChanged, Load
 from millrace.sources.collection import from_collection
 from millrace.sources.custom import ArchiveSource
-from millrace.sources.files import SchemaMismatch, read_log
+from millrace.sources.files import LogNotFound, SchemaMismatch, read_log
 from millrace.sources.topic import Subscription, as_messages, decode_messages
-from tests.support import rows_of, write_lines
+from tests.support import rows_of, write_lines, write_log
 
 
 def test_only_trailing_empty_words_are_dropped(spark):
@@ -74,13 +75,76 @@ def test_feeds_are_typed_and_quarantined_once_however_often_the_job_runs(spark,
     write_lines(source / "weather/1.csv", ["rain"])
     for _ in range(2):
         ingest.ingest_delimited_logs(spark, str(source), str(output))
-    assert rows_of(spark.read.parquet(str(output / "receipt_log"))) == [(1, "t", "card", 5)]
+    assert rows_of(spark.read.parquet(str(output / "receipt_log")).drop("batch")) == [(1, "t", "card", 5)]
     assert rows_of(read_log(spark, str(output), SENSOR_READINGS, "id", "ts", "vc")) == [("s", 1, 2)]
     assert read_log(spark, str(output), ORDERS).isEmpty()
     quarantine = rows_of(spark.read.parquet(str(output / "quarantine")), "line", "status")
     assert quarantine == [("rain", "unknown_feed"), ("s,x,2", "bad_number")]
 
 
+def test_files_of_one_name_in_two_folders_are_judged_apart(spark, tmp_path):
+    write_lines(tmp_path / "sensor/day 1/part.csv", ["s,1,2", "s,2,2"])
+    write_lines(tmp_path / "sensor/day+2/part.csv", ["s,oops,2"])
+    assert rows_of(ingest.ingest_log_files_strict(spark, str(tmp_path))) == [
+        ("sensor", "day 1/part.csv", 2, 0, None, 2),
+        ("sensor", "day+2/part.csv", 1, 1, 1, 0),
+    ]
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_delimited_logs, ingest.ingest_log_files_strict])
+def test_each_load_adds_only_the_files_that_are_new(spark, tmp_path, monkeypatch, job):
+    def load(folder: str) -> list[tuple]:
+        job(spark, str(tmp_path / folder), str(tmp_path / "typed"))
+        return rows_of(read_log(spark, str(tmp_path / "typed"), SENSOR_READINGS, "seq", "id"))
+
+    write_lines(tmp_path / "monday/sensor/part.csv", ["a,1,2", "b,1,2"])
+    write_lines(tmp_path / "tuesday/sensor/part.csv", ["c,1,2"])
+    assert load("monday") == [(1, "a"), (2, "b")]
+    with monkeypatch.context() as stopped_early:
+        stopped_early.setattr(Load, "commit", lambda *_, **__: None)
+        load("tuesday")
+    assert load("tuesday") == load("monday") == [(1, "a"), (2, "b"), (3, "c")]
+    write_lines(tmp_path / "monday/sensor/part.csv", ["a,1,2", "b,1,2", "d,1,2"])
+    with pytest.raises(FileChanged, match="part.csv"):
+        load("monday")
+
+
+def test_a_refused_file_is_loaded_once_it_is_repaired(spark, tmp_path):
+    for line in ("s,1", "s,1,2"):
+        write_lines(tmp_path / "raw/sensor/part.csv", [line])
+        ingest.ingest_log_files_strict(spark, str(tmp_path / "raw"), str(tmp_path / "typed"))
+    assert rows_of(read_log(spark, str(tmp_path / "typed"), SENSOR_READINGS, "id", "vc")) == [("s", 2)]
+
+
+def test_one_log_is_never_read_as_another(spark, tmp_path):
+    write_lines(tmp_path / "logs/login_log.csv", ["5,10.0.0.1,fail,100"])
+    write_lines(tmp_path / "events.csv", ["1,pay,100,100"])
+    for job, source in [
+        (orders.order_timeout, "logs"),
+        (orders.order_timeout, "logs/login_log.csv"),
+        (shaping.log_disorder_report, "logs/login_log.csv"),
+        (orders.reconcile_payments, "events.csv"),
+    ]:
+        with pytest.raises(LogNotFound):
+            job(spark, str(tmp_path / source))
+    with pytest.raises(SparkRuntimeException, match="whether events.csv holds orders or receipts"):
+        orders.order_settlement_from_lines(spark, str(tmp_path / "events.csv")).collect()
+
+
+def test_files_named_for_a_log_belong_to_its_feed(spark, tmp_path):
+    write_lines(tmp_path / "order_log.csv", ["1,create,,0", "1,pay,t,5"])
+    write_lines(tmp_path / "receipt_log.csv", ["t,card,6"])
+    assert rows_of(orders.order_settlement_from_lines(spark, str(tmp_path))) == [(1, "paid", "t", "card", 6)]
+    assert rows_of(traffic.page_views_from_lines(spark, str(tmp_path))) == [(0, 0)]
+
+
+def test_parquet_is_recognised_by_its_content(spark, tmp_path):
+    write_log(tmp_path / "table/000000_0", TEXT_LINES, [("red",)], ["line"])
+    write_lines(tmp_path / "text/000000_0", ["PAR1 PAR1"])
+    assert rows_of(words.word_count(spark, str(tmp_path / "table"))) == [("red", 1)]
+    assert rows_of(words.word_count(spark, str(tmp_path / "text"))) == [("PAR1", 2)]
+
+
 def test_access_log_outputs_hold_every_line_once(spark, awkward_logs, tmp_path):
     statuses = ingest.ingest_access_log(spark, awkward_logs, str(tmp_path))
     requests, quarantine = (spark.read.parquet(str(tmp_path / name)) for name in ("requests", "quarantine"))
@@ -104,9 +168,9 @@ def test_connector_records_become_messages(spark):
 
 
 def test_the_archive_source_reads_many_files_and_row_groups(spark, tmp_path):
-    for name, numbers in (("a", range(100)), ("b", range(0)), ("c", range(100, 130))):
-        pq.write_table(pa.table({"n": pa.array(numbers, pa.int64())}), tmp_path / f"{name}.parquet", row_group_size=7)
-    source = ArchiveSource({"path": str(tmp_path), "deliveries": "7", "progress": str(tmp_path / "progress")})
+    for name, numbers in (("a.parquet", range(100)), ("b.parquet", range(0)), ("c", range(100, 130)), ("_d", [0])):
+        pq.write_table(pa.table({"n": pa.array(numbers, pa.int64())}), tmp_path / name, row_group_size=7)
+    source = ArchiveSource({"path": str(tmp_path), "deliveries": "7", "progress": str(tmp_path / "_progress")})
     schema, start, numbers = spark.range(0).toDF("n").schema, {"position": 0}, []
     while (end := (reader := source.streamReader(schema)).latestOffset()) != start:
         batches = (batch for share in reader.partitions(start, end) for batch in reader.read(share))
