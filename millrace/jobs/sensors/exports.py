@@ -89,7 +89,7 @@ def insert_sensor_rows_stream(
 ) -> DataFrame:
     """Append a stream's readings to a SQL table.
 
-    A retried delivery comes under the same name again, so a sink can take it once. JDBC takes it twice.
+    A retried delivery comes under the same name again, so that the sink takes it only once.
     """
     job = StreamJob(spark, output, options)
     sink = sink or _sql_table(spark, str(job.output), url, table, user=user, password=password)

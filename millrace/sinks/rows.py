@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import chain
 from typing import Any
@@ -10,11 +11,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.records import map_partitions, to_tuples
 from millrace.storage import SharedPath, open_in_task
 
+# A table's ledger lists the pieces that it has taken, and bears its name with this ending.
+_LEDGER = "_pieces"
+_PIECE = "piece VARCHAR(200)"
+
 
 class RowSink:
     """A user-written sink. Each task that has rows opens its own copy, writes to it and always closes it."""
@@ -56,7 +62,10 @@ class RowSink:
 
 
 class DatabaseSink(RowSink):
-    """Inserts through a Python DB-API connection, in one transaction per task, so a failed task adds nothing."""
+    """Inserts through a Python DB-API connection, in one transaction per task, so a failed task adds nothing.
+
+    The same transaction enters the piece in the ledger table `TABLE_pieces`, so a retried task adds nothing either.
+    """
 
     def __init__(self, connect: Callable[[], Any], table: str, schema: str, placeholder: str = "%s"):
         self._connect, self._schema = connect, schema
@@ -64,12 +73,27 @@ class DatabaseSink(RowSink):
         names, slots = ", ".join(self._columns), ", ".join([placeholder] * len(self._columns))
         self._insert = f"INSERT INTO {table} ({names}) VALUES ({slots})"
         self._select = f"SELECT {names} FROM {table}"
+        self._ledger, self._placeholder = table + _LEDGER, placeholder
+
+    def append(self, rows: DataFrame, name: str | None = None) -> None:
+        with closing(self._connect()) as connection:
+            connection.cursor().execute(f"CREATE TABLE IF NOT EXISTS {self._ledger} ({_PIECE} PRIMARY KEY)")
+            connection.commit()
+        super().append(rows, name)
 
     def open(self, piece: str) -> None:
-        self._connection = self._connect()
+        self._connection, self._piece, self._is_known = self._connect(), piece, None
 
     def write(self, rows: pa.RecordBatch) -> None:
-        self._connection.cursor().executemany(self._insert, list(to_tuples(rows, self._columns)))
+        cursor = self._connection.cursor()
+        if self._is_known is None:
+            cursor.execute(f"SELECT 1 FROM {self._ledger} WHERE piece = {self._placeholder}", [self._piece])
+            self._is_known = bool(cursor.fetchall())
+            if not self._is_known:
+                # Of two attempts that run at once, the primary key lets only one commit.
+                cursor.execute(f"INSERT INTO {self._ledger} VALUES ({self._placeholder})", [self._piece])
+        if not self._is_known:
+            cursor.executemany(self._insert, list(to_tuples(rows, self._columns)))
 
     def close(self, error: BaseException | None) -> None:
         try:
@@ -130,7 +154,44 @@ class JdbcTable:
     options: dict[str, str] = field(default_factory=dict, repr=False)
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
-        rows.write.jdbc(self.url, self.table, "append", self.options)
+        """Write all `rows`. With a `name` they go in once, however often the append or its tasks are repeated.
+
+        They are then written to a staging table, from which one transaction moves them and enters the name in the
+        ledger table `TABLE_pieces`.
+        """
+        if name is None:
+            rows.write.jdbc(self.url, self.table, "append", self.options)
+            return
+        spark, ledger = rows.sparkSession, self.table + _LEDGER
+        no_pieces = spark.createDataFrame([], "piece string").write.option("createTableColumnTypes", _PIECE)
+        no_pieces.jdbc(self.url, ledger, "ignore", self.options)
+        rows.limit(0).write.jdbc(self.url, self.table, "ignore", self.options)
+        if spark.read.jdbc(self.url, ledger, properties=self.options).where(F.col("piece") == name).isEmpty():
+            staging = f"{self.table}_{uuid.uuid5(uuid.NAMESPACE_URL, name).hex[:12]}"
+            rows.write.jdbc(self.url, staging, "overwrite", self.options)
+            self._move(rows, staging, name)
+
+    def _move(self, rows: DataFrame, staging: str, name: str) -> None:
+        java = rows.sparkSession._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self.options)
+        expected, known = rows.count(), {column.lower(): column for column in self.read(rows.sparkSession).columns}
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+            columns = ", ".join(quote + known[column.lower()] + quote for column in rows.columns)
+            connection.setAutoCommit(False)
+            try:
+                statement = connection.createStatement()
+                moved = statement.executeLargeUpdate(f"INSERT INTO {self.table} ({columns}) SELECT * FROM {staging}")
+                if moved != expected:
+                    raise OSError(f"{staging} holds {moved} rows instead of {expected}, as a task ran twice; try again")
+                entry = connection.prepareStatement(f"INSERT INTO {self.table}{_LEDGER} VALUES (?)")
+                entry.setString(1, name)
+                entry.executeUpdate()
+                statement.executeUpdate(f"DROP TABLE {staging}")
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.jdbc(self.url, self.table, properties=self.options)

@@ -5,15 +5,17 @@ import sqlite3
 from functools import partial
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, StreamingQueryException
 
 from millrace.jobs import sensors
+from millrace.logs import SENSOR_READINGS
 from millrace.sinks.documents import SearchIndex
 from millrace.sinks.hashes import RedisHash
 from millrace.sinks.rows import DatabaseSink, FolderSink, JdbcTable
 from millrace.sinks.tables import AppendTable, UpsertTable
 from millrace.sinks.topic import KafkaTopic
 from millrace.storage import SharedPath
+from millrace.streaming.delivery import Delivery
 from tests.support import assert_matches_sql, rows_of, write_lines
 
 READINGS = "id string, ts bigint, vc int"
@@ -48,6 +50,24 @@ def test_rows_through_jdbc(spark, tmp_path):
     assert rows_of(stored) == [("", 3, -4), ("", 3, -4), ("é ", 1, 2)]
 
 
+@pytest.mark.parametrize("kind", ["python", "jdbc"])
+def test_a_crash_after_the_write_leaves_each_row_once(spark, feed, tmp_path, monkeypatch, kind):
+    def crash(delivery: Delivery) -> None:
+        raise OSError("the machine is lost")
+
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    sink = JdbcTable("jdbc:derby:memory:retried;create=true", "levels")
+    if kind == "python":
+        sink = DatabaseSink(database(tmp_path, "levels (id TEXT, ts INTEGER, vc INTEGER)"), "levels", READINGS, "?")
+    feed.deliver(SENSOR_READINGS, *[("s", 1, 2)] * 3)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="is lost"):
+        patch.setattr(Delivery, "commit", crash)
+        feed.run(sensors.insert_sensor_rows_stream, sink=sink)
+    assert sink.read(spark).count() == 3
+    feed.deliver(SENSOR_READINGS, ("s", 1, 2))
+    assert feed.run(sensors.insert_sensor_rows_stream, sink=sink) == [("s", 1, 2)] * 4
+
+
 def test_credentials_are_not_printed():
     # The password is made up for the test.
     assert "not-a-secret" not in repr(JdbcTable("jdbc:none", "levels", {"password": "not-a-secret"}))
