@@ -1,6 +1,7 @@
 """Jobs on water level readings."""
 
 from millrace.jobs.sensors.alerts import rising_level_alert, rising_level_alert_stream
+from millrace.jobs.sensors.episodes import high_water_episodes
 from millrace.jobs.sensors.exports import (
     index_sensor_documents,
     insert_sensor_rows,
@@ -10,6 +11,7 @@ from millrace.jobs.sensors.exports import (
 from millrace.jobs.sensors.forecast import sensor_level_forecast
 from millrace.jobs.sensors.lateness import (
     allowed_lateness,
+    allowed_lateness_stream,
     arrival_delay_quantiles,
     bounded_flush,
     late_side_output,
@@ -36,7 +38,13 @@ from millrace.jobs.sensors.routing import (
     route_level_bands,
 )
 from millrace.jobs.sensors.status import stream_as_table, topic_to_sensor_status
-from millrace.jobs.sensors.timers import live_clock_windows, timer_arrival, timer_event, timer_event_stream
+from millrace.jobs.sensors.timers import (
+    live_clock_windows,
+    sensor_silence_alerts,
+    timer_arrival,
+    timer_event,
+    timer_event_stream,
+)
 from millrace.jobs.sensors.windows import (
     count_sliding,
     count_tumbling,
@@ -45,6 +53,7 @@ from millrace.jobs.sensors.windows import (
     tumbling_arrival,
     tumbling_event,
     window_aggregate,
+    window_aggregate_stream,
     window_all_count,
     window_all_time,
     window_contents,
@@ -54,11 +63,13 @@ from millrace.jobs.sensors.windows import (
 
 __all__ = [
     "allowed_lateness",
+    "allowed_lateness_stream",
     "arrival_delay_quantiles",
     "bounded_flush",
     "count_sliding",
     "count_tumbling",
     "high_level_side_output",
+    "high_water_episodes",
     "index_sensor_documents",
     "insert_sensor_rows",
     "insert_sensor_rows_stream",
@@ -77,6 +88,7 @@ __all__ = [
     "rolling_level_reduce_stream",
     "route_level_bands",
     "sensor_level_forecast",
+    "sensor_silence_alerts",
     "session_event",
     "sliding_event",
     "stream_as_table",
@@ -94,6 +106,7 @@ __all__ = [
     "watermark_periodic",
     "watermark_punctuated",
     "window_aggregate",
+    "window_aggregate_stream",
     "window_all_count",
     "window_all_time",
     "window_contents",

@@ -1,6 +1,7 @@
 """Jobs on site traffic."""
 
 from millrace.jobs.traffic.estimates import approx_hot_items, approx_unique_visitors
+from millrace.jobs.traffic.funnel import purchase_funnel
 from millrace.jobs.traffic.trending import (
     hot_items,
     hot_items_by_category,
@@ -34,6 +35,7 @@ __all__ = [
     "page_views",
     "page_views_from_lines",
     "page_views_running",
+    "purchase_funnel",
     "unique_visitors",
     "unique_visitors_running",
     "visitor_sessions",

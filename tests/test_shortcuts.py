@@ -9,9 +9,12 @@ from hypothesis import strategies as st
 
 from millrace.jobs.orders.reconcile import pairing_logic
 from millrace.jobs.sensors.alerts import own_clock_logic, shared_clock_logic
+from millrace.jobs.sensors.episodes import episode_logic
+from millrace.jobs.sensors.timers import report_silence, silence_logic
 from millrace.operators.process import KeyedLogic
+from millrace.streaming.timers import _firing_timers
 
-Reading = namedtuple("Reading", "seq ts vc watermark")
+Reading = namedtuple("Reading", "seq ts vc watermark previous", defaults=[None])
 Arrival = namedtuple("Arrival", "seq input_no order_id pay_channel")
 KEY = ("key",)
 MANY_EXAMPLES = settings(max_examples=400, deadline=None, database=None, derandomize=True)
@@ -28,14 +31,16 @@ def check_every_cut(logic: KeyedLogic, records: list[tuple]) -> None:
 
 @MANY_EXAMPLES
 @given(st.lists(st.tuples(st.integers(0, 4), st.sampled_from([0, 0, 0, 2, 7]), st.sampled_from([0] * 9 + [1, -1]))))
-def test_rising_levels(steps):
+def test_logic_on_readings(steps):
     clocks, levels = (list(accumulate(step[place] for step in steps)) for place in (0, 2))
     readings = [
         Reading(seq, clocks[seq] - delay, levels[seq], clocks[seq - 1] if seq else None)
         for seq, (_, delay, _) in enumerate(steps)
     ]
     check_every_cut(own_clock_logic(5), readings)
-    check_every_cut(shared_clock_logic(5, final_time=None), readings)
+    check_every_cut(shared_clock_logic(5), readings)
+    check_every_cut(episode_logic(level=1), readings)
+    check_every_cut(_firing_timers(silence_logic(3), report_silence, "ts", at_end=False), readings)
 
 
 @MANY_EXAMPLES

@@ -1,69 +1,20 @@
 """What streaming jobs publish when: on live feeds, between runs and at the end of the input."""
 
 import time
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Callable
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from millrace.jobs import ads, ingest, logins, orders, sensors, traffic, words
-from millrace.logs import AD_CLICKS, LOGINS, ORDERS, RECEIPTS, SENSOR_READINGS, USER_BEHAVIOR, Log
+from millrace.logs import AD_CLICKS, LOGINS, ORDERS, RECEIPTS, SENSOR_READINGS, USER_BEHAVIOR
 from millrace.operators.windows import time_windows
-from millrace.sinks.tables import AppendTable, UpsertTable
+from millrace.sinks.tables import UpsertTable
 from millrace.storage import SharedPath
 from millrace.streaming.job import StreamJob, StreamOptions
 from millrace.streaming.state import EVENT_TIME, PROCESSING_TIME, StatefulLogic, with_keyed_state
-from tests.support import query_rows, rows_of, write_lines, write_log
-
-
-class Feed:
-    """A feed folder that a test fills delivery by delivery, and the output of the job that follows it."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.source, self.output = spark, folder / "feed", folder / "output"
-        self._rows = 0
-
-    def deliver(self, log: Log, *records: tuple) -> None:
-        rows = [(self._rows + number, *record) for number, record in enumerate(records, 1)]
-        self._rows += len(rows)
-        write_log(self.source / log.name / f"{self._rows}.parquet", log, rows, ["seq", *log.fields])
-
-    def run(self, job: Callable, mode: str = "drain", **arguments) -> list[tuple]:
-        return rows_of(job(self.spark, str(self.source), str(self.output), StreamOptions(mode), **arguments))
-
-    def appended(self, name: str, *columns: str) -> list[tuple]:
-        table = AppendTable(SharedPath(self.spark, str(self.output / name)))
-        return rows_of(table.read(), *columns) if table.batches() else []
-
-    @contextmanager
-    def following(self, job: Callable, interval: float = 0.1, **arguments) -> Iterator[Callable]:
-        """Run the job in the background, and give a function that waits for a condition."""
-        options = StreamOptions("follow", interval=interval)
-        self.source.mkdir(exist_ok=True)
-
-        def wait_until(condition: Callable[[], bool]) -> None:
-            deadline = time.monotonic() + 120
-            while not condition():
-                assert not running.done(), running.result()
-                assert time.monotonic() < deadline
-                time.sleep(0.3)
-
-        with ThreadPoolExecutor(1) as pool:
-            running = pool.submit(job, self.spark, str(self.source), str(self.output), options, **arguments)
-            try:
-                yield wait_until
-            finally:
-                options.stop.set()
-            running.result()
-        assert not self.spark.streams.active
-
-
-@pytest.fixture
-def feed(spark, tmp_path, few_partitions) -> Feed:
-    return Feed(spark, tmp_path)
+from tests.support import query_rows, rows_of, write_lines
 
 
 def test_word_counts_follow_a_text_folder_and_resume(feed):
@@ -132,11 +83,15 @@ def test_a_window_fires_is_revised_and_then_refuses_rows(feed):
     assert rows_of(counts.read()) == [("s", 100, 3), ("s", 105, 1), ("s", 110, 1)]
 
 
-def test_input_after_a_finish_takes_the_finish_back(feed):
+def test_a_finished_result_is_never_taken_back(feed):
     feed.deliver(SENSOR_READINGS, ("s", 101, 0))
     assert feed.run(sensors.bounded_flush, "finish") == [("s", 100, 1, True)]
+    published = sorted(feed.output.glob("reading_counts/*/*"))
+    assert feed.run(sensors.bounded_flush, "finish") == [("s", 100, 1, True)]
     feed.deliver(SENSOR_READINGS, ("s", 102, 0), ("s", 105, 0))
-    assert feed.run(sensors.bounded_flush) == [("s", 100, 2, False)]
+    with pytest.raises(StreamingQueryException, match="input has ended"):
+        feed.run(sensors.bounded_flush)
+    assert sorted(feed.output.glob("reading_counts/*/*")) == published
 
 
 def test_a_ranking_is_published_when_its_window_closes_and_then_forgotten(feed):
@@ -232,6 +187,56 @@ def test_old_state_is_removed_as_the_stream_goes_on(spark, awkward_logs, tmp_pat
     assert len(list((tmp_path / "_state/carried").iterdir())) == 2
 
 
+def test_each_late_reading_fires_its_window_again(feed):
+    feed.deliver(SENSOR_READINGS, ("s", 101, 0), ("s", 107, 0))
+    assert feed.run(sensors.allowed_lateness_stream) == []
+    feed.deliver(SENSOR_READINGS, ("s", 102, 0), ("t", 108, 0), ("s", 103, 0))
+    assert feed.run(sensors.allowed_lateness_stream) == [("s", 100, 1, None, 2), ("s", 100, 2, 5, 3)]
+    feed.deliver(SENSOR_READINGS, ("s", 100, 0), ("t", 104, 0), ("t", 110, 0), ("s", 100, 0))
+    assert feed.run(sensors.allowed_lateness_stream)[2:] == [("s", 100, 3, 6, 4), ("t", 100, 1, 7, 1)]
+    assert feed.state("carried/2/windows", "id", "window_start") == [("s", 105), ("t", 105), ("t", 110)]
+
+
+def test_a_window_is_carried_as_its_accumulator(feed):
+    feed.deliver(SENSOR_READINGS, ("s", 100, 2), ("s", 101, None), ("s", 109, 4))
+    assert feed.run(sensors.window_aggregate_stream) == []
+    assert feed.state("carried/0/partials") == [("s", 110, 3, 2, 6.0)]
+    feed.deliver(SENSOR_READINGS, ("s", 105, 9), ("t", 110, None), ("s", 106, 50))
+    assert feed.run(sensors.window_aggregate_stream) == [("s", 110, 4, 5.0)]
+    assert feed.run(sensors.window_aggregate_stream, "finish") == [("s", 110, 4, 5.0), ("t", 120, 1, None)]
+
+
+def test_surviving_clicks_are_counted_in_the_windows_still_open(feed):
+    def run(mode: str = "drain") -> list[tuple]:
+        return feed.run(ads.capped_click_windows_stream, mode, cap=3, size=600)
+
+    feed.deliver(AD_CLICKS, (1, 7, None, None, 10), (1, 7, None, None, 20), (None, 7, None, None, 300))
+    assert run() == [(300, 1, 7, 2)]
+    feed.deliver(AD_CLICKS, (1, 7, None, None, 30), (1, 7, None, None, 600), (1, 7, None, None, 601))
+    assert run() == run("finish") == [(300, 1, 7, 2), (600, 1, 7, 3)]
+    assert feed.appended("blacklist", "user_id", "seq") == [(1, 5)]
+    assert feed.state("carried/1/spans") == []
+
+
+def test_an_episode_spans_runs_and_has_an_output_of_its_own(feed):
+    feed.deliver(SENSOR_READINGS, ("s", 1, 79), ("s", 2, 80), ("t", 3, 99))
+    feed.run(sensors.high_water_episodes)
+    assert (feed.appended("main"), feed.appended("alarm")) == ([(1, "s", 1, 79)], [])
+    feed.deliver(SENSOR_READINGS, ("s", 4, 95), ("s", 5, 10))
+    feed.run(sensors.high_water_episodes, "finish")
+    assert feed.appended("main", "seq") == [(1,), (5,)]
+    assert feed.appended("alarm") == [(2, "s", 2, 95, 5), (3, "t", 1, 99, None)]
+
+
+def test_a_silent_sensors_timer_fires_and_a_cancelled_one_never_does(feed):
+    feed.deliver(SENSOR_READINGS, ("silent", 100, 0), ("busy", 100, 0))
+    assert feed.run(sensors.sensor_silence_alerts) == []
+    feed.deliver(SENSOR_READINGS, ("busy", 106, 0), ("busy", 90, 0), ("late", 50, 0))
+    assert feed.run(sensors.sensor_silence_alerts) == [(1, "silent", 105, False), (5, "late", 55, False)]
+    assert (3, "busy", 111, True) in feed.run(sensors.sensor_silence_alerts, "finish")
+    assert len(feed.appended("alerts")) == 3
+
+
 def timer_job(clock: str, wait_ms: int) -> Callable:
     """A positive level sets a timer, and any other cancels the sensor's timers."""
 
