@@ -20,6 +20,7 @@ FEATURES = (
     "digit_share",
     "capital_share",
     "repeated_word_share",
+    "doubled_word_share",
     "repeats_earlier_line",
     "ends_sentence",
     "is_first",
@@ -68,7 +69,11 @@ class Lines:
         word_data, word_offsets = bytes_of(words.values)
         counts["words"] = np.diff(word_bounds)[filled]
         counts["short_words"] = sums_between(np.diff(word_offsets) <= 3, word_bounds)[filled]
-        counts["repeated_words"] = sums_between(_in_repeated_window(words), word_bounds)[filled]
+        kinds = words.values.dictionary_encode().indices.to_numpy()
+        is_doubled = np.diff(kinds, prepend=-1) == 0
+        is_doubled[word_bounds[filled]] = False
+        counts["doubled_words"] = sums_between(is_doubled, word_bounds)[filled]
+        counts["repeated_words"] = sums_between(_in_repeated_window(kinds, words.offsets), word_bounds)[filled]
         counts["ends_sentence"] = _ENDS_SENTENCE[word_data[word_offsets[word_bounds[filled + 1]] - 1]]
 
         lines = between(np.delete(data, breaks), bounds - np.searchsorted(breaks, bounds))
@@ -95,6 +100,7 @@ class Lines:
             "digit_share": counts["digits"] / chars,
             "capital_share": counts["capitals"] / chars,
             "repeated_word_share": counts["repeated_words"] / words,
+            "doubled_word_share": counts["doubled_words"] / words,
             "repeats_earlier_line": counts["repeats_earlier_line"],
             "ends_sentence": counts["ends_sentence"],
             "is_first": places == 0,
@@ -104,11 +110,10 @@ class Lines:
         return np.column_stack([columns[name] for name in FEATURES])
 
 
-def _in_repeated_window(words: Words) -> np.ndarray:
+def _in_repeated_window(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Whether each word lies in a window of `WINDOW_WORDS` words that its text holds more than once."""
-    codes = words.values.dictionary_encode().indices.to_numpy()
-    owners, places = expand(np.maximum(np.diff(words.offsets) - WINDOW_WORDS + 1, 0))
-    starts = words.offsets[owners] + places
+    owners, places = expand(np.maximum(np.diff(offsets) - WINDOW_WORDS + 1, 0))
+    starts = offsets[owners] + places
     windows = np.column_stack([owners.astype(codes.dtype), *(codes[starts + step] for step in range(WINDOW_WORDS))])
     as_bytes = between(windows.ravel().view(np.uint8), np.arange(len(starts) + 1) * (WINDOW_WORDS + 1) * codes.itemsize)
     kinds = as_bytes.dictionary_encode().indices.to_numpy()

@@ -14,6 +14,7 @@ from millrace.storage import materialize
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 CHAIN_LINES = 64
+_MAX_TEMPLATE_SHARE = 1 / 3
 
 # The counts that are reported for a document, and the counts of its lines that they add up.
 _TOTALS = {
@@ -39,7 +40,8 @@ def fit_line_model(
     """Learn to label lines from documents whose `label` in `labels` is 1 (good) or 0 (bad).
 
     Nobody has to label lines. All lines of a bad document count as boilerplate, and so does any line that
-    `template_texts` different texts of the sample share; the rest is content.
+    `template_texts` different texts of the sample share, unless a good document consists largely of such lines.
+    The rest is content.
 
     The sample is a fixed random choice of at most `sample_size` labelled documents. They are cut into chains of
     `CHAIN_LINES` lines, of which the features of at most `sample_size` are collected. Null labels are ignored,
@@ -67,8 +69,10 @@ def fit_line_model(
     good, sources = (np.repeat(table[name].to_numpy(), lengths) for name in ("good", "source"))
     kinds = np.unique(lines.flatten().to_numpy(), return_inverse=True)[1]
     spread = np.bincount(np.unique(np.column_stack([kinds, sources]), axis=0)[:, 0])
-    is_boilerplate = (good == 0) | (spread[kinds] >= template_texts)
     matrix = features.flatten(recursive=True).to_numpy().reshape(-1, len(FEATURES))
+    is_template, owners = spread[kinds] >= template_texts, np.unique(sources, return_inverse=True)[1]
+    template_share = np.bincount(owners, is_template * matrix[:, FEATURES.index("share_of_text")])[owners]
+    is_boilerplate = (good == 0) | (is_template & (template_share < _MAX_TEMPLATE_SHARE))
     return ChainModel.fit(matrix, is_boilerplate, offsets_of(lengths))
 
 
