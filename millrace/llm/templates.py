@@ -114,7 +114,7 @@ class TemplateAutomaton:
         while (token := next(tokens)) != until:
             if token == b"|":
                 rest = self._compile(tokens, until)
-                return _Fragment(wording.first | rest.first, wording.last | rest.last, wording.optional or rest.optional)
+                return _Fragment(*(this | other for this, other in zip(wording, rest)))
             if token in (None, b"]", b"}", b"<", b">"):
                 raise ValueError("a template's brackets do not pair up")
             if token in _CLOSING:

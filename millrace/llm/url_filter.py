@@ -52,7 +52,8 @@ def judge_urls(
     ruled = store(_longest_rules(rows.select("host", "path").union(linked.select("host", "path")), rules))
 
     classes = lookup(linked, ruled, ["host", "path"], "inner").groupBy("label")
-    classes = classes.agg(F.min(F.when(~F.col("allows"), F.col("node"))).alias("cause"), F.max("allows").alias("allows"))
+    first_blocked = F.min(F.when(~F.col("allows"), F.col("node")))
+    classes = classes.agg(first_blocked.alias("cause"), F.max("allows").alias("allows"))
     blocked = classes.where(F.isnotnull("cause") & ~(F.col("allows") & F.lit(allow_covers_aliases)))
     inherited = lookup(linked, blocked.select("label", "cause"), ["label"], "inner").select("node", "cause")
 

@@ -25,19 +25,23 @@ OPERATORS = {
     "token counts": lambda docs: count_tokens(docs, TOKENIZER),
     "pieces": lambda docs: docs.withColumn("ids", PieceCodec(docs.sparkSession, PIECE_MODEL).round_trip(F.col("text"))),
     "shards": lambda docs: assign_shards(docs, 40, size=F.octet_length("text")),
-    "urls": lambda docs: judge_urls(docs, rule_table(docs.sparkSession, URL_RULES), declared_aliases(docs, html="text")),
+    "urls": lambda docs: judge_urls(
+        docs, rule_table(docs.sparkSession, URL_RULES), declared_aliases(docs, html="text")
+    ),
     "licenses": scan_licenses,
     "exact copies": mark_exact_copies,
 }
-CLASHING = "id digest label node key size lines site found _word _salt _slice _carried_0 KEPT n_words shard rule n_tokens"
+WORKING_NAMES = "id digest label node key size lines site found _word _salt _slice _carried_0".split()
+OUTPUT_NAMES = "KEPT n_words shard rule n_tokens".split()
 
 
 @pytest.fixture(scope="module")
 def docs(spark, tmp_path_factory):
     texts = [prose(1, 40), prose(1, 40), prose(2, 40), prose(3, 40), None, "", prose(4, 300_000)]
-    rows = zip([1, 1, 1, None, None, 4, 5], texts, ["http://a.net/es/", None, "", "b", "b", "b", "http://" + "c." * 5000])
+    urls = ["http://a.net/es/", None, "", "b", "b", "b", "http://" + "c." * 5000]
+    rows = zip([1, 1, 1, None, None, 4, 5], texts, urls)
     table = spark.createDataFrame(list(rows), "doc_id bigint, text string, url string")
-    extras = {**dict.fromkeys(CLASHING.split(), F.lit("mine")), "a.b c": F.create_map(F.lit(1), F.lit(2))}
+    extras = {**dict.fromkeys(WORKING_NAMES + OUTPUT_NAMES, F.lit("mine")), "a.b c": F.create_map(F.lit(1), F.lit(2))}
     folder = str(tmp_path_factory.mktemp("awkward") / "docs")
     table.withColumns(extras).write.parquet(folder)
     return spark.read.parquet(folder)
@@ -49,7 +53,7 @@ def test_every_row_and_column_comes_through(docs, name):
     names = [column.lower() for column in result.column_names]
     assert names[: len(docs.columns)] == [column.lower() for column in docs.columns] and len(set(names)) == len(names)
     assert sorted(result["doc_id"].fill_null(0).to_pylist()) == [0, 0, 1, 1, 1, 4, 5]
-    for column in ("id", "digest", "key", "lines", "_salt", "_carried_0"):
+    for column in WORKING_NAMES:
         assert result[column].to_pylist() == ["mine"] * 7
 
 
@@ -65,7 +69,8 @@ def test_repeated_rows_are_packed_as_often_as_they_occur(docs):
 
 
 @pytest.mark.parametrize(
-    "name, kept", [("quality_rules", [0, 1, 1, 1, 5]), ("exact_dedup", [0, 1, 1, 4, 5]), ("near_dedup", [0, 1, 1, 4, 5])]
+    "name, kept",
+    [("quality_rules", [0, 1, 1, 1, 5]), ("exact_dedup", [0, 1, 1, 4, 5]), ("near_dedup", [0, 1, 1, 4, 5])],
 )
 def test_filtering_stages(spark, docs, name, kept):
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_folder("sf0.001"))

@@ -82,8 +82,8 @@ def test_mandatory_wording_must_match_exactly(text, labels):
 
 
 def test_findings_in_whole_texts(spark, tmp_path):
-    notices = ["CC_BY cc\nby cc byé", "cc", "by all rights", "reserved", f"{prose(1, 200_000)} Licensed under CC BY 4.0"]
-    texts = [*ODD_TEXTS, *sample_texts(), *notices]
+    notices = ["CC_BY cc\nby cc byé", "cc", "by all rights", "reserved"]
+    texts = [*ODD_TEXTS, *sample_texts(), *notices, f"{prose(1, 200_000)} Licensed under CC BY 4.0"]
     rows = rows_of(queries.license_findings(spark, write_corpus(tmp_path, texts)))
     for text, (_, *base, labels, score) in zip(texts, rows, strict=True):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())

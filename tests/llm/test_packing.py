@@ -43,7 +43,8 @@ def test_every_token_gets_one_place_within_the_budget(spark, tiny_slices):
     for (number, width), slots in batches.items():
         assert sorted(slots) == list(range(len(slots))) and len(slots) * width <= 500
         assert len(slots) == 500 // width or (number + 1, width) not in batches
-    assert sorted(pack_batches(docs.repartition(3), max_length=64, buckets=4, batch_tokens=500).collect()) == sorted(rows)
+    again = pack_batches(docs.repartition(3), max_length=64, buckets=4, batch_tokens=500)
+    assert sorted(again.collect()) == sorted(rows)
 
 
 def test_the_samples_lose_no_token(spark):

@@ -20,6 +20,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import data_folder, plan_of, rows_of
 
 OFFSETS = np.array([0, 1, 1, 7, 10])
+TEXTS = st.lists(st.sampled_from(["a ", "a a a ", "é ", "\n", "#", "\r", "\xa0"])).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +69,7 @@ def test_likelihood_and_gradient_equal_those_by_enumeration():
     assert gradient == pytest.approx(slopes, abs=1e-4)
 
 
-@given(st.lists(st.none() | st.lists(st.sampled_from(["a ", "a ", "é ", "\n", "#", "\r", " "])).map("".join), min_size=1))
+@given(st.lists(st.none() | TEXTS, min_size=1))
 @settings(max_examples=500, deadline=None)
 def test_counts_of_any_batch(texts):
     lines = Lines.measure(pa.array(texts, pa.string()))
@@ -102,7 +103,8 @@ def test_the_share_of_content_decides(spark, model):
     junk = [prose(seed, 30).replace(" ", "### ") for seed in range(3)]
     texts = [f"{prose(7, 150)}\n\n{junk[0]}\n{prose(8, 150)}", "\n".join([prose(9, 60), *junk]), *ODD_TEXTS[:5]]
     judged = judge_quality(documents(spark, texts), model)
-    assert rows_of(judged, "doc_id", "boilerplate_lines", "kept")[:3] == [(0, [2], True), (1, [1, 2, 3], False), (2, [], False)]
+    verdicts = rows_of(judged, "doc_id", "boilerplate_lines", "kept")
+    assert verdicts[:3] == [(0, [2], True), (1, [1, 2, 3], False), (2, [], False)]
     assert judged.where("kept").count() == 1
     assert "Exchange" not in plan_of(judged)
 
@@ -110,4 +112,5 @@ def test_the_share_of_content_decides(spark, model):
 def test_without_usable_labels_every_line_is_content(spark):
     docs = documents(spark, [prose(1, 20), None])
     labels = spark.createDataFrame([(0, None), (1, 0), (None, 1), (5, 0)], "doc_id bigint, quality int")
-    assert rows_of(judge_quality(docs, fit_line_model(docs, labels)), "content_share", "kept") == [(0, False), (1, True)]
+    judged = judge_quality(docs, fit_line_model(docs, labels))
+    assert rows_of(judged, "content_share", "kept") == [(0, False), (1, True)]

@@ -21,7 +21,7 @@ from millrace.llm.vocabularies import read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, tokenizer_file, write_corpus
 from tests.support import plan_of, rows_of
 
-FRAGMENTS = [*"ab 1'.\n\t\r▁é́  　\x85\x1cΣ日🙂", "  ", "the", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"ab 1'.,_|\n\t\r▁é́  　\x85\x1cΣ日🙂", "  ", "the", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=40).map("".join), min_size=1)
 
 
@@ -113,7 +113,9 @@ def test_any_ids_decode_as_in_the_library(model, library):
     assert model.decode(pa.array([[99_999], [None]], pa.list_(pa.int32()))).to_pylist() == [library.decode([0])] * 2
 
 
-@given(st.dictionaries(st.text("abc", min_size=2, max_size=5), st.integers(0, 5), min_size=1), st.text("abc", min_size=1))
+@given(
+    st.dictionaries(st.text("abc", min_size=2, max_size=5), st.integers(0, 5), min_size=1), st.text("abc", min_size=1)
+)
 @settings(max_examples=500, deadline=None)
 def test_backtracking_equals_merging_under_any_scores(scores, word):
     assert Backtracker(scores).split(word) == merge(word, scores)

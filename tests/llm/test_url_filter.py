@@ -45,7 +45,8 @@ def test_links_are_resolved_against_their_page(spark):
         "mailto:nobody@a.org": None,
     }
     links = spark.createDataFrame([(link,) for link in cases], "link string")
-    assert dict(rows_of(links.withColumn("url", resolve(F.col("link"), F.lit("http://a.org/one/two/three?q"))))) == cases
+    resolved = links.withColumn("url", resolve(F.col("link"), F.lit("http://a.org/one/two/three?q")))
+    assert dict(rows_of(resolved)) == cases
 
 
 def test_declared_links_are_found_outside_comments_and_scripts(spark):
@@ -83,7 +84,8 @@ def test_blocks_reach_aliases_but_never_an_allowed_url(spark, allow_covers_alias
         "http://loop.org/a": ("allow", None),
         None: ("allow", None),
     }
-    pages, aliases = pages_of(spark, dict.fromkeys(expected)), spark.createDataFrame(links, "source string, target string")
+    pages = pages_of(spark, dict.fromkeys(expected))
+    aliases = spark.createDataFrame(links, "source string, target string")
     judged = judge_urls(pages, rule_table(spark, rules), aliases, allow_covers_aliases=allow_covers_aliases)
     assert [row[1:] for row in rows_of(judged, "page_id", "verdict", "blocked_through")] == list(expected.values())
 
