@@ -6,7 +6,6 @@ Bots click fast and evenly, so the model is a logistic regression on the rhythm
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +55,10 @@ def with_score(rhythms: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add `score`, the estimated chance of breaking the cap."""
     if model is None:
         return rhythms.withColumn("score", F.lit(_UNDECIDED))
-    return model.transform(rhythms).select(*rhythms.columns, vector_to_array("probability")[1].alias("score"))
+    # `transform` would send the training summary to the tasks, and with it a session that may not be serializable.
+    regression = model.stages[-1]
+    terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, regression.coefficients.toArray()))
+    return rhythms.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept)))))
 
 
 def click_fraud_early_score(

@@ -5,9 +5,16 @@ import pytest
 
 from millrace.jobs import ads, sensors
 from millrace.logs import AD_CLICKS, SENSOR_READINGS
+from millrace.storage import store
 from tests.support import assert_same_rows, data_folder, query_rows, rows_of, write_log
 
 
+@pytest.fixture(autouse=True, scope="module")
+def session_that_has_observed(spark) -> None:
+    """Once a session has observed metrics, Spark can no longer serialize it. Other jobs leave it so."""
+    store(spark.range(1))
+
+
 def test_click_scores_separate_held_out_bots(spark, tmp_path):
     folder = data_folder("sf0.1")
     result = ads.click_fraud_early_score(spark, folder, str(tmp_path))
