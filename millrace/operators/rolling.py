@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.ordered import OrderedLog, Running
-from millrace.storage import materialize
+from millrace.storage import store
 
 
 def rolling(
@@ -24,8 +24,10 @@ def rolling_distinct(
     Every value leaves one marker just ahead of its first row, and the markers are counted along the log.
     No set of values is ever held, and a frequent value costs no more than a rare one.
     """
-    firsts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.min(order).alias(order))
-    markers = materialize(firsts.drop(value)).withColumn("_is_row", F.lit(0))
+    firsts = rows.groupBy(*keys, value).agg(F.min(order).alias(order), F.count("*").alias("_rows"))
+    firsts = store(firsts.select(*keys, order, "_rows", F.isnull(value).alias("_is_null")), rows=F.sum("_rows"))
+    markers = firsts.rows.where(~F.col("_is_null")).select(*keys, order, F.lit(0).alias("_is_row"))
     merged = rows.withColumn("_is_row", F.lit(1)).unionByName(markers, allowMissingColumns=True)
-    counted = rolling(merged, keys, (order, "_is_row"), **{name: Running.sum(1 - F.col("_is_row"))})
+    log = OrderedLog.of(merged, keys, (order, "_is_row"), total=firsts.count + (firsts.totals["rows"] or 0))
+    counted = log.with_running(**{name: Running.sum(1 - F.col("_is_row"))}).rows
     return counted.where(F.col("_is_row") == 1).drop("_is_row")

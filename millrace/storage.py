@@ -193,7 +193,7 @@ class Stored:
         return replace(self, rows=self.rows.select(*columns))
 
 
-def store(rows: DataFrame, **totals: Column) -> Stored:
+def store(rows: DataFrame, /, **totals: Column) -> Stored:
     """Like `materialize`, and measure the rows as they are written, so that no further scan is needed for that."""
     seen = Observation()
     aggregates = (total.alias(name) for name, total in totals.items())
