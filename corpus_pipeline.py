@@ -18,7 +18,8 @@ from millrace.llm.quality import drop_low_quality
 from millrace.llm.queries import CONTEXT_TOKENS, TOKENIZER, corpus_line_model
 from millrace.llm.token_counts import count_tokens
 from millrace.session import build_session
-from millrace.storage import materialize
+from millrace.sinks.tables import publish
+from millrace.storage import scratch_folder, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +53,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to shared Parquet and read back by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    results = scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = publish(stage(spark, docs, sf_dir), results, name)
     return docs
 
 
