@@ -1,6 +1,8 @@
 """Exact token counts under a `tokenizers` vocabulary, without a shuffle and without ids leaving Python."""
 
 import json
+import os
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,12 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from millrace.llm.batches import NOT_WHITE_SPACE, between, by_bytes, bytes_of, sums_between, text_function
+from millrace.llm.batches import NOT_WHITE_SPACE, between, by_bytes, byte_class, bytes_of, sums_between, text_function
 from millrace.llm.frames import column
 from millrace.llm.vocabularies import PerWorker, WordMemo, read_vocabulary
 
-# The library keeps a record of several hundred bytes for every input, however short.
+# The library's record of a segment takes several hundred bytes, however short the segment is.
 _ENCODING_BYTES = 512
+_SEGMENTS_PER_INPUT = 256
+
+_LETTERS = byte_class(string.ascii_letters.encode())
 
 # Steps of a tokenizer's definition that treat the text on either side of a word's end independently.
 _LOCAL_NORMALIZERS = (
@@ -24,7 +29,6 @@ _LOCAL_NORMALIZERS = (
 )
 _WORD_SPLITTERS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False},
     {
         "type": "Split",
@@ -55,10 +59,14 @@ class TokenCounter:
     """The part of `count_tokens` that runs in a task."""
 
     def __init__(self, definition: str, batch_bytes: int):
+        # A task has one core, on which the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = cuts_are_safe(json.loads(definition))
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._ends_word = byte_class(string.punctuation.encode()) & ~byte_class(b"_" + added.encode())
         self._batch_bytes = batch_bytes
         self._memo = WordMemo(pa.int64())
 
@@ -67,7 +75,8 @@ class TokenCounter:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         if self._may_cut:
-            is_cut[_word_ends(data)] = True
+            is_cut[_before_white_space(data)] = True
+            is_cut[_before_marks(data, self._ends_word)] = True
         cuts = np.flatnonzero(is_cut)
         batches = by_bytes(between(data, cuts), self._batch_bytes)
         lengths = pa.chunked_array([self._memo.apply(self._encode, batch) for batch in batches], pa.int64())
@@ -76,11 +85,14 @@ class TokenCounter:
     def _encode(self, segments: list[bytes]) -> Iterator[int]:
         for batch in by_bytes(pa.array(segments, pa.large_binary()), self._batch_bytes, _ENCODING_BYTES):
             texts = [segment.decode(errors="replace") for segment in batch.to_numpy(zero_copy_only=False)]
-            yield from map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+            inputs = [texts[start : start + _SEGMENTS_PER_INPUT] for start in range(0, len(texts), _SEGMENTS_PER_INPUT)]
+            encodings = self._tokenizer.encode_batch(inputs, is_pretokenized=True, add_special_tokens=False)
+            for given, encoding in zip(inputs, encodings):
+                yield from np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(given)).tolist()
 
 
 def cuts_are_safe(definition: dict) -> bool:
-    """Whether cutting a text where a word meets white space is known to leave its tokens as they are."""
+    """Whether cutting a text where a word meets white space or punctuation is known to leave its tokens as they are."""
 
     def steps(part: dict | None, key: str) -> list[dict]:
         return [] if part is None else part.get(key, [part])
@@ -88,16 +100,25 @@ def cuts_are_safe(definition: dict) -> bool:
     def is_one_of(step: dict, known: tuple[dict, ...]) -> bool:
         return any(all(step.get(name) == value for name, value in each.items()) for each in known)
 
+    def depends_on_spaces(added: dict) -> bool:
+        return added["rstrip"] or added["single_word"] or any(map(str.isspace, added["content"]))
+
     splitters = steps(definition["pre_tokenizer"], "pretokenizers")
     return (
         all(is_one_of(step, _LOCAL_NORMALIZERS) for step in steps(definition["normalizer"], "normalizers"))
         and any(is_one_of(step, _WORD_SPLITTERS) for step in splitters[:1])
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and not any(added["rstrip"] or any(map(str.isspace, added["content"])) for added in definition["added_tokens"])
+        and not any(map(depends_on_spaces, definition["added_tokens"]))
     )
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
+def _before_marks(data: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The positions of `marks` that follow an ASCII letter."""
+    places = np.flatnonzero(marks[data[1:]]) + 1
+    return places[_LETTERS[data[places - 1]]]
+
+
+def _before_white_space(data: np.ndarray) -> np.ndarray:
     """The positions of ASCII white space after a character that is certainly no white space."""
     ends = np.flatnonzero(~NOT_WHITE_SPACE[data[3:]] & (data[2:-1] > 0x20)) + 3
     # Beyond ASCII, white space is two bytes that start with C2, or three that start with E1, E2 or E3.

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable
+from itertools import islice
 from pathlib import Path
 from typing import Any, Generic, TypeVar
 
@@ -34,7 +35,7 @@ class PerWorker(Generic[T]):
 
 
 class WordMemo:
-    """The results of a function for the words seen lately. It starts afresh when it is full."""
+    """The results of a function for words. When full it keeps its older half, where the common words are."""
 
     def __init__(self, result_type: pa.DataType):
         self._result_type = result_type
@@ -43,7 +44,7 @@ class WordMemo:
     def apply(self, function: Callable[[list[bytes]], Iterable], words: pa.Array) -> pa.Array:
         """The result for each of `words`; `function` is given only the distinct ones that are new."""
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
         known, coded = self._known, words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         results = list(map(known.get, distinct))
