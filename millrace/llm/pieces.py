@@ -6,7 +6,6 @@ takes the longest piece that is compatible with the one before, and steps back w
 and Neubeck, "So many tokens, so little time", 2024).
 """
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -143,6 +142,12 @@ class PieceModel:
         self._end_id = model["end_id"] if add_end else None
         self._memo = WordMemo(pa.large_binary())
 
+        # No merge joins two bytes that stand side by side in no piece, so words are cut there, between characters.
+        self._parts_words = np.ones((256, 256), bool)
+        self._parts_words[:, 0x80:0xC0] = False
+        for neighbours in {pair for piece in self._piece_ids for pair in pairwise(piece.encode())}:
+            self._parts_words[neighbours] = False
+
         # Control ids have no text. One entry beyond the vocabulary stands for a byte that belongs to no character.
         self._unknown_id, self._size = model["unknown_id"], model["size"]
         texts = [b""] * self._size + ["�".encode()]
@@ -153,15 +158,13 @@ class PieceModel:
         for byte, number in model["byte_ids"].items():
             texts[number], self._is_high_byte[number] = bytes([byte]), byte >= 0x80
         self._texts = pa.array(texts, pa.large_binary())
-        self._words_are_independent = not any(re.search("[^ ] ", piece) for piece in self._piece_ids)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         mark = _SPACE_MARK.encode()
         spaced = [b" " + text.replace(mark, b" ") if text else b"" for text in texts.cast(pa.binary()).to_pylist()]
         data, offsets = bytes_of(pa.array(spaced, pa.large_binary()))
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._words_are_independent:
-            is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
+        is_cut[1:-1] = self._parts_words[data[:-1], data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         packed, word_offsets = bytes_of(self._memo.apply(self._encode_words, between(data, cuts)))
