@@ -1,17 +1,19 @@
 """Classes of near copies, from banded DartMinHash signatures and exact verification.
 
 1. Equal texts become one node. Nodes that agree in a band of their signatures share a bucket.
-2. Every node is compared with the first node of each of its buckets, the hub. For a group of near copies, however
-   large, that takes a few comparisons per member and nearly always connects it.
-3. What remains are buckets whose other nodes still lie in different classes, mostly texts that merely quote the
-   same passage. A node can gain a link only if other classes hold enough of its shingles. The few nodes for which
-   they do are compared with all that could still match.
+2. Every node is compared with the hub of each of its buckets: the member whose own buckets are fullest, and which
+   therefore lies nearest the middle of its group. However large a group of near copies is, that takes a few
+   comparisons per member and nearly always connects it.
+3. What remains are buckets whose other nodes still lie in different classes: texts that quote the same passage,
+   or fill in the same template. Among these, two texts can match only if their rarest common shingle comes early
+   in both (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008). That rules
+   out the passage or template itself, and only texts that meet in such a shingle are compared.
 
 So every pair that shares a bucket is verified, already connected, or proven too far apart. No bucket is capped,
 and no list of pairs is ever made.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.frames import carry, column, restore, text_of
@@ -63,9 +65,7 @@ def _classify(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -
     numbered = distinct.withColumn("node", F.monotonically_increasing_id())
     nodes = materialize(numbered.select("node", "digest", "id", "copies", "sketch.*"))
 
-    placed = nodes.select("node", F.explode("buckets").alias("bucket"))
-    hubs = placed.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    crowded = materialize(lookup(placed, hubs.where(F.col("size") > 1), ["bucket"], "inner"))
+    crowded = _shared_buckets(nodes)
     texts = _fetch_texts(rows, nodes.join(crowded.select("node").distinct(), "node"))
 
     stars = crowded.select(F.col("hub").alias("group"), "node").distinct()
@@ -87,6 +87,16 @@ def _digest(text: Column) -> Column:
     return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
 
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """The `bucket`, its `size` and its `hub` for each `node` in a bucket of several."""
+    placed = nodes.select("node", F.explode("buckets").alias("bucket"))
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    company = F.sum("size").over(Window.partitionBy("node"))
+    shared = materialize(lookup(placed, sizes, ["bucket"], "inner").withColumn("company", company))
+    hubs = shared.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
+    return lookup(shared, hubs, ["bucket"])
+
+
 def _fetch_texts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `weight` and `text` of each wanted `node`. The rest of the corpus is passed over without a shuffle."""
     wanted = store(wanted.select("digest", "node", "weight"))
@@ -101,26 +111,56 @@ def _remaining_links(spokes: DataFrame, texts: DataFrame, similarity: Similarity
         return None
     suspects = texts.join(unsettled.rows.select("node", "label").distinct(), "node")
     shingles = materialize(suspects.select("node", "label", "weight", similarity.shingles(F.col("text")).alias("all")))
-    shared = _contested(shingles.select("node", "label", "weight", F.inline("all")), "shingle")
-    shares = shared.groupBy("node").agg((F.sum("times") / F.max("weight")).alias("share"))
-    able = shares.where(F.col("share") >= similarity.threshold).select("node")
-    contenders = store(unsettled.rows.join(able, "node"))
-    if not contenders.count:
+    prefixes = store(_prefixes(shingles.select("node", "label", "weight", F.inline("all")), similarity.threshold))
+    if not prefixes.count:
         return None
-
-    # A bucket's largest class needs no comparison with itself. Buckets with the same largest class form one
-    # group, so that a pair which shares many bands is still compared only once.
-    sizes = contenders.rows.groupBy("bucket", "label").count()
-    largest = sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "label"))["label"].alias("group"), F.count("*").alias("classes")
-    )
-    grouped = lookup(contenders.rows, largest.where(F.col("classes") > 1), ["bucket"], "inner")
-    sides = F.when(F.col("label") == F.col("group"), F.lit([False])).otherwise(F.lit([False, True]))
-    entries = materialize(grouped.select("group", "node", "label").distinct())
-    return link_similar(entries.withColumn("is_probe", F.explode(sides)), texts, similarity)
+    entries = store(_comparison_groups(prefixes.rows))
+    sides = F.when(F.col("is_stray"), F.lit([False, True])).otherwise(F.lit([False]))
+    both_sides = entries.rows.select("group", "node", "label", F.explode(sides).alias("is_probe"))
+    return link_similar(both_sides, texts, similarity) if entries.count else None
 
 
 def _contested(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` occurs under more than one `label`."""
-    spread = rows.groupBy(key).agg((F.min("label") != F.max("label")).alias("contested"))
-    return lookup(rows, spread.where("contested").select(key), [key], "inner")
+    """The rows whose `key` occurs under more than one `label`, with the key's `frequency`."""
+    is_contested = (F.min("label") != F.max("label")).alias("is_contested")
+    keys = rows.groupBy(key).agg(is_contested, F.count("*").alias("frequency"))
+    return lookup(rows, keys.where("is_contested").drop("is_contested"), [key], "inner")
+
+
+def _prefixes(shingles: DataFrame, threshold: float) -> DataFrame:
+    """Each node's shingles that can be the rarest one which it has in common with a similar node of another class.
+
+    The two then share no more than that shingle and the commoner ones, which is enough only for partners up to
+    the weight `heaviest`.
+    """
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
+    rest = F.sum("times").over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
+    ranked = _contested(shingles, "shingle").withColumn("rest", rest)
+    ranked = ranked.where(F.col("rest") / F.col("weight") >= threshold)
+    heaviest = F.ceil(F.col("rest") * (1 + threshold) / threshold) - F.col("weight")
+    return ranked.select("shingle", "node", "label", "weight", heaviest.alias("heaviest"))
+
+
+def _comparison_groups(prefixes: DataFrame) -> DataFrame:
+    """Groups of nodes in which every stray has to be compared with all others.
+
+    A shingle's strays are its nodes outside its largest class, which needs no comparison with itself. Shingles
+    with the same first stray form one group, so nodes that meet in many shingles are seldom compared twice.
+    """
+    classes = prefixes.groupBy("shingle", "label").count().groupBy("shingle")
+    largest = classes.agg(F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("classes"))
+    sided = lookup(prefixes, largest.where(F.col("classes") > 1), ["shingle"], "inner")
+    is_stray = F.col("label") != F.col("largest")
+
+    def extremes(among: Column) -> Column:
+        weight, heaviest = (F.when(among, F.col(name)) for name in ("weight", "heaviest"))
+        return F.struct(F.min(weight).alias("weight"), F.max(heaviest).alias("heaviest"))
+
+    first_stray = F.min(F.when(is_stray, F.col("node"))).alias("group")
+    bounds = sided.groupBy("shingle").agg(
+        first_stray, extremes(is_stray).alias("strays"), extremes(F.lit(True)).alias("all")
+    )
+    partners = F.when(is_stray, F.col("all")).otherwise(F.col("strays"))
+    may_match = (partners["weight"] <= F.col("heaviest")) & (F.col("weight") <= partners["heaviest"])
+    contenders = lookup(sided, bounds, ["shingle"], "inner").where(may_match)
+    return contenders.groupBy("group", "node", "label").agg(F.max(is_stray).alias("is_stray"))
