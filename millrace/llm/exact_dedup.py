@@ -29,6 +29,8 @@ def mark_exact_copies(
 
     Of each group the text with the most characters stays, and among those the one with the smallest id. Null
     and empty texts are equal. Rows that repeat one another all count in `group_size`, and share their verdict.
+
+    Every row is returned, so an empty table stays empty. An added column replaces any of the same name.
     """
     alone, grouped = _refine(docs, doc_id, text, normalize)
     alone = restore(alone, docs, keep_id=F.col("id"), group_size=F.lit(1).cast("bigint"), kept=F.lit(True))

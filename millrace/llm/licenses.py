@@ -32,6 +32,8 @@ def scan_licenses(
     lists every place in order, with its `label`, whether it `is_phrase`, and the words from `start` up to `end`,
     counted from 0. `matched_share` is the share of the text's words within any match: near 1 for a licence file,
     near 0 for prose with a notice. A null or empty text has no words, no matches and a share of 0.
+
+    Every row is returned, so an empty table stays empty. An added column replaces any of the same name.
     """
     wordings = [*phrases, *templates]
     automaton = TemplateAutomaton(wordings)

@@ -20,6 +20,8 @@ def drop_site_boilerplate(
 
     No page is ever regrouped from its lines. Each is joined with its site's list of boilerplate, which cannot be
     longer than the site's average page divided by `max_share`, however many pages the site has.
+
+    Every row is returned, so an empty table stays empty. An added column replaces any of the same name.
     """
     if not 0 < max_share <= 1:
         raise ValueError("max_share must be above 0 and at most 1")

@@ -32,6 +32,8 @@ def mark_near_copies(
     `class_id` is the smallest id in the class, and that document is the one `kept`. A text shorter than a shingle
     is similar only to texts of the same words; null, empty and blank texts form one class. Rows that repeat one
     another all count in `class_size`, and share their verdict.
+
+    Every row is returned, so an empty table stays empty. An added column replaces any of the same name.
     """
     rows, classes = _classify(docs, similarity, doc_id, text)
     class_id = F.when(F.isnull("label"), F.col("id")).otherwise(F.col("class_id"))
@@ -94,7 +96,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     company = F.sum("size").over(Window.partitionBy("node"))
     shared = materialize(lookup(placed, sizes, ["bucket"], "inner").withColumn("company", company))
     hubs = shared.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
-    return lookup(shared, hubs, ["bucket"])
+    return materialize(lookup(shared, hubs, ["bucket"]))
 
 
 def _fetch_texts(rows: DataFrame, wanted: DataFrame) -> DataFrame:

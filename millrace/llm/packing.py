@@ -33,7 +33,7 @@ def pack_batches(
     * `batch_id`, `slot`: its place. Both are gapless from 0, and only a bucket's last batch can be short.
 
     Within a bucket, sequences are dealt out in a random order that `seed` fixes. Only the histogram, of at most
-    `max_length` rows, is collected; a crowded bucket is numbered by many tasks.
+    `max_length` rows, is collected; a crowded bucket is numbered by many tasks. An empty table gives no batches.
     """
     if not 1 <= max_length <= batch_tokens or buckets < 1:
         raise ValueError("need 1 <= max_length <= batch_tokens, and at least one bucket")

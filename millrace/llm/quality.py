@@ -92,6 +92,8 @@ def judge_quality(
     * `kept`: not `base_failed`, and a content share of at least `min_content_share`.
 
     A null, empty or blank text has zero counts and a content share of 0, and is not kept.
+
+    Every row is returned, so an empty table stays empty. An added column replaces any of the same name.
     """
     judged = _judge(docs, model, text, min_content_share)
     return restore(judged, docs, **{name: F.col(name) for name in (*_FINDINGS, "base_failed", "kept")})

@@ -69,6 +69,8 @@ def assign_shards(
 
     A null key sorts first, and a null or negative `size` is 0. Rows with equal key and id share a shard and get
     consecutive slots. With fewer rows than shards, some shards stay empty.
+
+    Every row is returned, so an empty table stays empty. An added column replaces any of the same name.
     """
     if not 1 <= shards <= MAX_SLICES or not 0 <= tolerance < 0.5:
         raise ValueError(f"need 1 to {MAX_SLICES} shards and a tolerance from 0 to under 0.5")

@@ -48,6 +48,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, *, text: str = "text", batch_b
     Texts are cut at the ends of words, where no token can span the cut, and the segments are encoded in
     batches of `batch_bytes`, so a long text costs no more memory in the library than many short ones. Equal
     segments are encoded once. Under a tokenizer for which such cuts are not known to be safe, texts stay whole.
+
+    Every row is returned, so an empty table stays empty. An added column replaces any of the same name.
     """
     definition = read_vocabulary(tokenizer).decode()
     counter = PerWorker(docs.sparkSession, lambda shipped: TokenCounter(shipped, batch_bytes), definition)

@@ -42,6 +42,8 @@ def judge_urls(
     no rule fits is blocked if a rule blocks any of its aliases; `blocked_through` then names the smallest of
     them. Otherwise it is allowed, as is a null or malformed URL. An explicit allow takes precedence over such an
     inherited block: for the URL that it fits, and with `allow_covers_aliases` also for that URL's aliases.
+
+    Every row is returned, so an empty table stays empty. An added column replaces any of the same name.
     """
     edges = aliases.select(address_of(F.col("source")).alias("a"), address_of(F.col("target")).alias("b"))
     linked_url = F.concat(F.lit("://"), "node")
