@@ -1,7 +1,8 @@
 """From raw documents to training batches: quality rules, exact dedup, near dedup, packing.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus's tables. All but the last
-return the documents that they keep, unchanged.
+return the documents that they keep, unchanged and with all of their columns, whatever those are called. A null text
+counts as empty, a repeated row survives either dedup once, ties go to the smallest id, and no rows give no rows.
 
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
