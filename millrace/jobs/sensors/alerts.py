@@ -12,7 +12,7 @@ from dataclasses import replace
 from functools import reduce
 from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.jobs.sensors.readings import READING, SENSOR, read_readings, stream_readings
@@ -35,7 +35,7 @@ def _candidates(clock: str, duration: int) -> Callable:
     The readings that remain get the `previous` level, as the state no longer sees them all.
     """
 
-    def thin_out(readings: DataFrame, group: Sequence[Column], order: Sequence[str]) -> DataFrame:
+    def thin_out(readings: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
         in_order = Window.partitionBy(*group).orderBy(*order)
         falls = F.col("vc") < F.col("previous")
         rises = readings.withColumns({"previous": F.lag("vc").over(in_order), "_next": F.lead("vc").over(in_order)})
@@ -147,7 +147,8 @@ def rising_level_alert(
     """
     readings = read_readings(spark, source, "seq", *READING)
     progress = watermark_progress(readings)
-    outcome = resume_by_key(progress.attach(readings, "watermark"), SENSOR, shared_clock_logic(duration), None)
+    marked = progress.attach(readings, "watermark")
+    outcome = resume_by_key(marked, SENSOR, shared_clock_logic(duration), states=None, outline=readings)
     outcome = replace(outcome, rows=materialize(outcome.rows))
     pending = outcome.states.select(f"{STATE}.start_seq", "id", F.col(f"{STATE}.deadline").alias("alert_ts")).dropna()
     last_alerts = pending.withColumn("at_end", F.col("alert_ts") > F.lit(progress.latest))

@@ -61,7 +61,7 @@ class KeyedLogic:
     output_schema: str
     shortcut: Shortcut | None = None
     on_end: Callable[[tuple, tuple], Iterable[tuple]] | None = None
-    thin_out: Callable[[DataFrame, Sequence[Column], Sequence[str]], DataFrame] | None = None
+    thin_out: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] | None = None
 
     def has_state(self) -> Column:
         """Whether a row's `STATE` is any other than the initial one, which need not be stored."""
@@ -120,7 +120,7 @@ def process_by_key(
     rows: DataFrame, keys: Sequence[str], logic: KeyedLogic, order: Sequence[str] = ("seq",)
 ) -> DataFrame:
     """The rows that `logic` emits for each key's records in `order`. Records hold the non-key columns."""
-    return _process(rows, keys, order, logic, None, with_states=False).emitted
+    return _process(rows, _plan(rows, keys, order, logic), logic, None, with_states=False).emitted
 
 
 def resume_by_key(
@@ -129,9 +129,14 @@ def resume_by_key(
     logic: KeyedLogic,
     states: DataFrame | None,
     order: Sequence[str] = ("seq",),
+    outline: DataFrame | None = None,
 ) -> Outcome:
-    """Like `process_by_key`, continuing from the `states` that an earlier part of the log left."""
-    return _process(rows, keys, order, logic, states, with_states=True)
+    """Like `process_by_key`, continuing from the `states` that an earlier part of the log left.
+
+    `outline` has the keys and order of `rows` but is cheaper to read, and is searched for hot keys in their place.
+    """
+    slicing = _plan(rows if outline is None else outline, keys, order, logic)
+    return _process(rows, slicing, logic, states, with_states=True)
 
 
 def finish_keys(states: DataFrame, keys: Sequence[str], logic: KeyedLogic) -> DataFrame:
@@ -151,15 +156,13 @@ def by_input(on_first: Handler, on_second: Handler) -> Handler:
     return lambda key, state, record: (on_second if record.input_no else on_first)(key, state, record)
 
 
+def _plan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], logic: KeyedLogic) -> Slicing:
+    return Slicing.plan(rows, keys, order) if logic.shortcut else Slicing(tuple(keys), tuple(order))
+
+
 def _process(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    logic: KeyedLogic,
-    states: DataFrame | None,
-    with_states: bool,
+    rows: DataFrame, slicing: Slicing, logic: KeyedLogic, states: DataFrame | None, with_states: bool
 ) -> Outcome:
-    slicing = Slicing.plan(rows, keys, order) if logic.shortcut else Slicing(tuple(keys), tuple(order))
     records = slicing.label(rows)
     # A row that holds a state has a null order, so it sorts ahead of the records that continue from it.
     starts = rows.limit(0).withColumn(STATE, F.lit(None).cast(StructType.fromDDL(logic.state_schema)))
@@ -203,7 +206,7 @@ def _arrange(labelled: DataFrame, slicing: Slicing, logic: KeyedLogic) -> DataFr
     rows = slicing.sort(labelled)
     if logic.thin_out is None:
         return rows
-    return logic.thin_out(rows, slicing.placement, slicing.order).sortWithinPartitions(*slicing.group, *slicing.order)
+    return logic.thin_out(rows, slicing.group, slicing.order).sortWithinPartitions(*slicing.group, *slicing.order)
 
 
 def _walk(labelled: DataFrame, slicing: Slicing, logic: KeyedLogic, with_states: bool) -> DataFrame:

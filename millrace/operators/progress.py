@@ -17,7 +17,7 @@ from millrace.plans.slices import LONG_MAX, LONG_MIN
 from millrace.storage import Stored, store
 
 # Quantiles of the steps' places. They are finer at the ends, where stray arrival numbers would lie.
-_QUANTILES = (0.0, 0.002, 0.02, *(tenth / 10 for tenth in range(1, 10)), 0.98, 0.998, 1.0)
+_QUANTILES = (0.0, 0.002, 0.02, 0.2, 0.4, 0.6, 0.8, 0.98, 0.998, 1.0)
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Progress:
             return rows.withColumn(name, F.lit(None).cast("bigint"))
         reach = f"sequence({_cell(f'coalesce(_after, {LONG_MIN}L)', places, count)}, {_cell('_until', places, count)})"
         steps = self._steps().selectExpr(f"_time AS {name}", "_after", "_until", f"explode({reach}) AS _cell")
-        # There are as many cells as sightings, so the steps come to at most twice as many rows.
+        # There are as many cells as sightings, so the steps come to about twice as many rows.
         table = replace(self._sightings, rows=steps, count=2 * count, size=2 * self._sightings.size)
         placed = rows.withColumn("_cell", F.expr(_cell(self._order, places, count)))
         on_step = f"(_after IS NULL OR {self._order} > _after) AND {self._order} <= _until"
@@ -67,10 +67,13 @@ class Progress:
 
 
 def _cell(place: str, quantiles: Sequence[float], cells: int) -> str:
-    """SQL for a number up to `cells` that never falls as `place` rises, and that about one step shares."""
-    pieces = []
+    """SQL for a number up to about `cells` that never falls as `place` rises, and that about one step shares."""
+    branches, first = [f"WHEN {place} <= {quantiles[0]!r}D THEN 0D"], 0
     for (low, high), (lower, upper) in zip(pairwise(quantiles), pairwise(_QUANTILES)):
         if low < high:
-            share = cells * (upper - lower)
-            pieces.append(f"least(greatest(({place} - {low!r}D) * {share / (high - low)!r}D, 0), {share!r}D)")
-    return f"bigint({' + '.join(pieces) or 0})"
+            share = int(cells * (upper - lower))
+            within = f"({place} - {low!r}D) * {share / (high - low)!r}D"
+            branches.append(f"WHEN {place} <= {high!r}D THEN {first}D + {within}")
+            first += share + 1
+    # A cell that cannot be null saves the join a second copy of this expression.
+    return f"coalesce(bigint(CASE {' '.join(branches)} ELSE {first}D END), 0)"

@@ -96,11 +96,6 @@ class Slicing:
         """The columns that identify one key's rows within one slice."""
         return (KEY_HASH, SLICE, *self.keys) if self.cuts else self.keys
 
-    @property
-    def placement(self) -> list[Column]:
-        """What to partition a window by so that it sees each group, and needs no shuffle after `sort`."""
-        return [*map(F.col, self.group), *([] if self.cuts else [key_hash(self.keys)])]
-
     @property
     def is_hot(self) -> Column:
         """Whether a labelled row's key may span several slices."""
@@ -125,7 +120,7 @@ class Slicing:
         if self.cuts:
             placed = self.distribute(labelled)
         else:
-            placed = labelled.repartition(shuffle_partitions(labelled.sparkSession), key_hash(self.keys))
+            placed = labelled.repartition(shuffle_partitions(labelled.sparkSession), *(self.keys or [key_hash(())]))
         return placed.sortWithinPartitions(*self.group, *self.order)
 
     def _is_beyond(self, level: Sequence[tuple[int, ...]]) -> str:
