@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from millrace.operators.records import map_partitions, to_tuples
 from millrace.storage import SharedPath, open_in_task
@@ -21,6 +21,23 @@ from millrace.storage import SharedPath, open_in_task
 _LEDGER = "_pieces"
 _PIECE = "piece VARCHAR(200)"
 
+# How many connections read a table back at once, unless the caller says otherwise, and the rows of one fetch.
+READERS = 8
+_FETCHED_ROWS = 10_000
+
+
+def _shares(schema: StructType, readers: int, quote: Callable[[str], str] = str) -> list[str]:
+    """SQL conditions that give each row of a table to exactly one of its `readers`.
+
+    They go by the remainders of all integer columns. Ranges of one column would be ruined by an outlier, and its
+    remainders by a frequent value. A table without integer columns has one reader.
+    """
+    numbers = [quote(each.name) for each in schema if isinstance(each.dataType, IntegralType)]
+    if readers < 2 or not numbers:
+        return ["1 = 1"]
+    remainders = " + ".join(f"COALESCE(ABS(MOD({name}, {readers})), 0)" for name in numbers)
+    return [f"MOD({remainders}, {readers}) = {reader}" for reader in range(readers)]
+
 
 class RowSink:
     """A user-written sink. Each task that has rows opens its own copy, writes to it and always closes it."""
@@ -65,10 +82,14 @@ class DatabaseSink(RowSink):
     """Inserts through a Python DB-API connection, in one transaction per task, so a failed task adds nothing.
 
     The same transaction enters the piece in the ledger table `TABLE_pieces`, so a retried task adds nothing either.
+    The table is read back by `readers` tasks; give 1 for a database that lacks the function `MOD`.
     """
 
-    def __init__(self, connect: Callable[[], Any], table: str, schema: str, placeholder: str = "%s"):
+    def __init__(
+        self, connect: Callable[[], Any], table: str, schema: str, placeholder: str = "%s", readers: int = READERS
+    ):
         self._connect, self._schema = connect, schema
+        self._shares = _shares(StructType.fromDDL(schema), readers)
         self._columns = StructType.fromDDL(schema).names
         names, slots = ", ".join(self._columns), ", ".join([placeholder] * len(self._columns))
         self._insert = f"INSERT INTO {table} ({names}) VALUES ({slots})"
@@ -103,16 +124,15 @@ class DatabaseSink(RowSink):
             self._connection.close()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        def fetch(_: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            connection = self._connect()
-            try:
-                cursor = connection.cursor()
-                cursor.execute(self._select)
-                yield from map(tuple, iter(cursor.fetchone, None))
-            finally:
-                connection.close()
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for reader in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
+                with closing(self._connect()) as connection:
+                    cursor = connection.cursor()
+                    cursor.execute(f"{self._select} WHERE {self._shares[reader]}")
+                    while rows := cursor.fetchmany(_FETCHED_ROWS):
+                        yield from map(tuple, rows)
 
-        return map_partitions(spark.range(1, numPartitions=1), fetch, self._schema)
+        return map_partitions(spark.range(len(self._shares), numPartitions=len(self._shares)), fetch, self._schema)
 
 
 class FolderSink(RowSink):
@@ -146,7 +166,8 @@ class FolderSink(RowSink):
 class JdbcTable:
     """A table behind JDBC. Spark opens one connection per task and inserts in batches.
 
-    `options` holds `user`, `password` and any of Spark's JDBC options, such as `numPartitions`.
+    `options` holds `user`, `password` and any of Spark's JDBC options, such as `numPartitions`. That many
+    tasks, by default `READERS`, read the table back: by ranges if a `partitionColumn` is given, else by remainders.
     """
 
     url: str
@@ -194,4 +215,10 @@ class JdbcTable:
                 connection.rollback()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.jdbc(self.url, self.table, properties=self.options)
+        whole = spark.read.jdbc(self.url, self.table, properties=self.options)
+        options = {name.lower(): value for name, value in self.options.items()}
+        if "partitioncolumn" in options:
+            return whole
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        shares = _shares(whole.schema, int(options.get("numpartitions", READERS)), dialect.quoteIdentifier)
+        return spark.read.jdbc(self.url, self.table, predicates=shares, properties=self.options)

@@ -6,17 +6,18 @@ from functools import partial
 
 import pytest
 from pyspark.errors import PythonException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from millrace.jobs import sensors
 from millrace.logs import SENSOR_READINGS
 from millrace.sinks.documents import SearchIndex
 from millrace.sinks.hashes import RedisHash
-from millrace.sinks.rows import DatabaseSink, FolderSink, JdbcTable
+from millrace.sinks.rows import READERS, DatabaseSink, FolderSink, JdbcTable
 from millrace.sinks.tables import AppendTable, UpsertTable
 from millrace.sinks.topic import KafkaTopic
 from millrace.storage import SharedPath
 from millrace.streaming.delivery import Delivery
-from tests.support import assert_matches_sql, rows_of, write_lines
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_lines
 
 READINGS = "id string, ts bigint, vc int"
 
@@ -68,6 +69,20 @@ def test_a_crash_after_the_write_leaves_each_row_once(spark, feed, tmp_path, mon
     assert feed.run(sensors.insert_sensor_rows_stream, sink=sink) == [("s", 1, 2)] * 4
 
 
+@pytest.mark.parametrize("kind", ["python", "jdbc"])
+def test_readers_share_a_table_evenly_despite_outliers_and_a_frequent_value(spark, tmp_path, kind):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    sink = JdbcTable("jdbc:derby:memory:shared;create=true", "levels")
+    if kind == "python":
+        sink = DatabaseSink(database(tmp_path, "levels (id TEXT, ts INTEGER, vc INTEGER)"), "levels", READINGS, "?")
+    outliers = [(None, None, None), ("s", -(2**63), -(2**31)), ("s", 2**63 - 1, None), ("s", -3, 2)]
+    readings = [*outliers, *(("s", 1_700_000_000, level) for level in range(100 * READERS))]
+    sink.append(spark.createDataFrame(readings, READINGS).coalesce(1))
+    stored = sink.read(spark)
+    assert_same_rows(rows_of(stored), readings)
+    assert max(rows_of(stored.groupBy(F.spark_partition_id()).count(), "count")) <= (100 + len(outliers),)
+
+
 def test_credentials_are_not_printed():
     # The password is made up for the test.
     assert "not-a-secret" not in repr(JdbcTable("jdbc:none", "levels", {"password": "not-a-secret"}))
