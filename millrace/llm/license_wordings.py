@@ -20,11 +20,21 @@ _MIT = """
     persons to whom the <software is> furnished to do so, subject to the following conditions:
     The above copyright notice and this permission notice [(including the next paragraph)] shall be included in all
     copies or substantial portions of the {software | materials}.
+    [The {software is | materials are} provided "as is", without warranty of any kind, express or implied, including
+    but not limited to the warranties of merchantability, fitness for a particular purpose and
+    {noninfringement | non-infringement}. In no event shall <the authors or copyright holders> be liable for any claim,
+    damages or other liability, whether in an action of contract, tort or otherwise, arising from, out of or in
+    connection with the {software | materials} or the use or other dealings in the {software | materials}.]
 """
 
 _ISC = """
     Permission to use, copy, modify, {and | and/or} distribute this software for any purpose with or without fee is
     hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+    [The software is provided "as is" and <the author> disclaims all warranties with regard to this software including
+    all implied warranties of merchantability and fitness. In no event shall <the author> be liable for any special,
+    direct, indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or profits,
+    whether in an action of contract, negligence or other tortious action, arising out of or in connection with the use
+    or performance of this software.]
 """
 
 _BSD_CONDITIONS = """
@@ -39,7 +49,15 @@ _BSD_ENDORSEMENT = """
     [3.] {Neither the name of <holder> nor the names of its contributors may | The name of <holder> may not} be used
     to endorse or promote products derived from this software without specific prior written permission.
 """
-_BSD_DISCLAIMER = 'This software is provided [by <holder>] "as is"'
+_BSD_DISCLAIMER = """
+    This software is provided [by <holder>] "as is" [and any {express | expressed} or implied warranties, including,
+    but not limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed.
+    In no event shall <holder> be liable for any direct, indirect, incidental, special, exemplary, or consequential
+    damages (including, but not limited to, procurement of substitute goods or services; loss of use, data, or profits;
+    or business interruption) however caused and on any theory of liability, whether in contract, strict liability, or
+    tort (including negligence or otherwise) arising in any way out of the use of this software, even if advised of the
+    possibility of such damage.]
+"""
 
 _APACHE_NOTICE = """
     [(the "License"); you may not use this <file> except in compliance with the License.

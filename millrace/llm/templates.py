@@ -1,14 +1,13 @@
 """Wording templates, compiled into one automaton over words.
 
 In a template, `[...]` is optional, `{... | ...}` is one of several wordings, and `<name>` is replaceable by any
-one to `REPLACEABLE_WORDS` words. Regions may be nested. All other words are mandatory and must match exactly.
-Words are runs of ASCII letters, digits and non-ASCII characters; the case of A-Z, punctuation and line breaks
-do not matter, so a notice also matches inside a block of comments.
+one to `REPLACEABLE_WORDS` words; `<name:3>` sets a limit of its own. Regions may be nested. All other words are
+mandatory and must match exactly. Words are runs of ASCII letters, digits and non-ASCII characters; the case of
+A-Z, punctuation and line breaks do not matter, so a notice also matches inside a block of comments.
 """
 
 import re
 import string
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -21,45 +20,55 @@ from millrace.llm.batches import Words, byte_class, bytes_of
 REPLACEABLE_WORDS = 16
 
 _WORD_BYTES = byte_class((string.digits + string.ascii_lowercase).encode() + bytes(range(0x80, 0x100)))
-_MARKUP = re.compile(rb"<[^<>]*>|[][{|}<>]|[0-9a-z\x80-\xff]+")
+_WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+_MARKUP = re.compile(rb"<[^<>]*>|[][{|}<>]|" + _WORD.pattern)
+_OWN_LIMIT = re.compile(rb":([1-9][0-9]*)>")
 _CLOSING = {b"[": b"]", b"{": b"}"}
 _REMEMBERED_STEPS = 100_000
 
+_Positions = frozenset[int]
+_START: _Positions = frozenset([0])
+_ANY_WORD = -1
+
 
 class Template(NamedTuple):
     label: str
     markup: str
 
 
+def words_of(text: str) -> list[str]:
+    """The words of plain `text` as a template has them, without anything that could be taken for markup."""
+    return [word.decode() for word in _WORD.findall(text.encode().lower())]
+
+
 class _Fragment(NamedTuple):
-    """Part of a template: the positions at which it can begin and end, as bits, and whether it can be skipped."""
+    """Part of a template: the positions at which it can begin and end, and whether it can be skipped."""
 
-    first: int = 0
-    last: int = 0
+    first: _Positions = frozenset()
+    last: _Positions = frozenset()
     optional: bool = True
 
 
 class TemplateAutomaton:
-    """The position automaton (Glushkov, 1961) of all templates. A state is the set of positions just read, as bits.
+    """The position automaton (Glushkov, 1961) of all templates. A state is the set of positions just read.
 
-    Position 0 is the start. Words that no template holds share the code after the last of `vocabulary`.
+    Position 0 is the start, and every word of a template has one more, so memory follows the templates' length.
+    Words that no template holds share the code after the last of the vocabulary.
     """
 
     def __init__(self, templates: Sequence[Template]):
-        self._follows = [0]
-        self._positions: dict[bytes | None, int] = defaultdict(int)
+        self._vocabulary: dict[bytes, int] = {}
+        self._follows: list[tuple[int, ...]] = [()]
+        self._reads = [_ANY_WORD]
         self._template_ending_at: dict[int, int] = {}
         for number, template in enumerate(templates):
             tokens = iter([*_MARKUP.findall(template.markup.encode().lower()), None])
             whole = self._compile(tokens, until=None)
-            if whole.optional or whole.first & self._positions[None]:
+            if whole.optional or any(self._reads[position] == _ANY_WORD for position in whole.first):
                 raise ValueError(f"the template for {template.label} needs mandatory words, and fixed ones to open it")
-            self._follows[0] |= whole.first
-            self._template_ending_at |= dict.fromkeys(_members(whole.last), number)
-        any_word = self._positions.pop(None, 0)
-        self.vocabulary = list(self._positions)
-        self._accepts = [*(positions | any_word for positions in self._positions.values()), any_word]
-        self._steps: dict[tuple[int, int], tuple[int, set[int]]] = {}
+            self._follows[0] += tuple(whole.first)
+            self._template_ending_at |= dict.fromkeys(whole.last, number)
+        self._steps: dict[tuple[_Positions, int], tuple[_Positions, set[int]]] = {}
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, list[list[tuple[int, int, int]]]]:
         """Each text's number of words, and its matches as template number, first word and the word after the last.
@@ -68,14 +77,14 @@ class TemplateAutomaton:
         """
         data, offsets = bytes_of(texts)
         words = Words.split(np.frombuffer(data.tobytes().lower(), np.uint8), offsets, _WORD_BYTES)
-        known = pc.index_in(words.values, pa.array(self.vocabulary, pa.large_binary()))
-        codes = known.fill_null(len(self.vocabulary)).to_numpy().astype(np.int64)
+        known = pc.index_in(words.values, pa.array(list(self._vocabulary), pa.large_binary()))
+        codes = known.fill_null(len(self._vocabulary)).to_numpy().astype(np.int64)
         starts = self._openings(codes)
 
         found: list[dict[tuple[int, int], tuple[int, int, int]]] = [{} for _ in range(len(texts))]
         code_at, bounds = memoryview(codes), words.offsets.tolist()
         for start, owner in zip(starts.tolist(), np.searchsorted(bounds[1:], starts, "right").tolist()):
-            state, position, ends = 1, start, {}
+            state, position, ends = _START, start, {}
             while state and position < bounds[owner + 1]:
                 state, finished = self._step(state, code_at[position])
                 position += 1
@@ -86,24 +95,23 @@ class TemplateAutomaton:
 
     def _openings(self, codes: np.ndarray) -> np.ndarray:
         """The places whose first two words can open a template, which spares nearly all words a step in Python."""
-        size = len(self._accepts)
-        opens = np.array([bool(self._follows[0] & positions) for positions in self._accepts])
+        size = len(self._vocabulary) + 1
+        opens = np.isin(np.arange(size), [self._reads[position] for position in self._follows[0]])
         places = np.flatnonzero(opens[codes])
         pairs, kinds = np.unique(codes[places] * size + codes.take(places + 1, mode="clip"), return_inverse=True)
 
         def is_promising(first: int, second: int) -> bool:
-            state, finished = self._step(1, first)
+            state, finished = self._step(_START, first)
             return bool(finished or self._step(state, second)[0])
 
         return places[np.array([is_promising(*divmod(pair, size)) for pair in pairs.tolist()], bool)[kinds]]
 
-    def _step(self, state: int, code: int) -> tuple[int, set[int]]:
+    def _step(self, state: _Positions, code: int) -> tuple[_Positions, set[int]]:
         """The state after one more word, and the templates that are complete in it."""
         if (step := self._steps.get((state, code))) is None:
-            reached = 0
-            for position in _members(state):
-                reached |= self._follows[position] & self._accepts[code]
-            step = reached, {self._template_ending_at.get(position) for position in _members(reached)} - {None}
+            ahead = (follower for position in state for follower in self._follows[position])
+            reached = frozenset(position for position in ahead if self._reads[position] in (code, _ANY_WORD))
+            step = reached, {self._template_ending_at.get(position) for position in reached} - {None}
             if len(self._steps) < _REMEMBERED_STEPS:
                 self._steps[state, code] = step
         return step
@@ -121,32 +129,31 @@ class TemplateAutomaton:
                 part = self._compile(tokens, _CLOSING[token])
                 part = part._replace(optional=part.optional or token == b"[")
             elif token.startswith(b"<"):
-                part = chain = self._new_position(None)
-                for _ in range(REPLACEABLE_WORDS - 1):
-                    chain = self._join(chain, self._new_position(None))
-                    part = part._replace(last=part.last | chain.last)
+                limit = _OWN_LIMIT.search(token)
+                part = self._any_words(int(limit[1]) if limit else REPLACEABLE_WORDS)
             else:
-                part = self._new_position(token)
+                part = self._new_position(self._vocabulary.setdefault(token, len(self._vocabulary)))
             wording = self._join(wording, part)
         return wording
 
-    def _new_position(self, word: bytes | None) -> _Fragment:
-        bit = 1 << len(self._follows)
-        self._follows.append(0)
-        self._positions[word] |= bit
-        return _Fragment(bit, bit, optional=False)
+    def _any_words(self, limit: int) -> _Fragment:
+        part = chain = self._new_position(_ANY_WORD)
+        for _ in range(limit - 1):
+            chain = self._join(chain, self._new_position(_ANY_WORD))
+            part = part._replace(last=part.last | chain.last)
+        return part
+
+    def _new_position(self, code: int) -> _Fragment:
+        alone = frozenset([len(self._follows)])
+        self._follows.append(())
+        self._reads.append(code)
+        return _Fragment(alone, alone, optional=False)
 
     def _join(self, left: _Fragment, right: _Fragment) -> _Fragment:
-        for position in _members(left.last):
-            self._follows[position] |= right.first
+        for position in left.last:
+            self._follows[position] += tuple(right.first)
         return _Fragment(
-            left.first | (right.first if left.optional else 0),
-            right.last | (left.last if right.optional else 0),
+            left.first | right.first if left.optional else left.first,
+            left.last | right.last if right.optional else right.last,
             left.optional and right.optional,
         )
-
-
-def _members(bits: int) -> Iterator[int]:
-    while bits:
-        yield (position := bits.bit_length() - 1)
-        bits ^= 1 << position

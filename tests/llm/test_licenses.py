@@ -1,5 +1,6 @@
 """Wording templates against regular expressions, and licence notices. Holders and products are made up."""
 
+import pickle
 import re
 
 import pyarrow as pa
@@ -9,8 +10,10 @@ from hypothesis import strategies as st
 
 from millrace.llm import queries
 from millrace.llm.license_wordings import LICENSES
+from millrace.llm.licenses import scan_licenses
+from millrace.llm.spdx import from_spdx, read_spdx_templates
 from millrace.llm.templates import REPLACEABLE_WORDS, Template, TemplateAutomaton
-from tests.llm.corpus import ODD_TEXTS, prose, sample_texts, write_corpus
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, write_corpus
 from tests.support import rows_of
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -28,9 +31,26 @@ BSD = """
 ENDORSEMENT = """Neither the name of Example Widgets nor the names of its contributors may be used to endorse or
 promote products derived from this software without specific prior written permission."""
 
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND EXAMPLE WIDGETS DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL EXAMPLE WIDGETS BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+
+# This licence is made up for the test.
+SPDX_MARKUP = """<<beginOptional>>The Widget Licence<<endOptional>>
+<<var;name="copyright";original="Copyright (c) <year> <owner>";match=".{0,5000}">>
+You may copy this <<var;name="work";original="software";match="software|printed work">> [in any form] if:
+<<var;name="bullet";original="1.";match=".{0,20}">> you thank <<var;name="owner";original="<owner>";match=".+">>
+in writing<<beginOptional>> and <<beginOptional>>also <<endOptional>>in person<<endOptional>>.
+<<var;name="signature";original="The owner";match=".+">>"""
+
 # Pairs of markup and the regular expression of the same meaning, over words of one letter without spaces.
 WORDINGS = st.recursive(
-    st.sampled_from([("a", "a"), ("b", "b"), ("c", "c"), ("<any>", f".{{1,{REPLACEABLE_WORDS}}}")]),
+    st.sampled_from([("a", "a"), ("b", "b"), ("c", "c"), ("<any>", f".{{1,{REPLACEABLE_WORDS}}}"), ("<few:2>", "..?")]),
     lambda inner: st.one_of(
         inner.map(lambda part: (f"[{part[0]}]", f"(?:{part[1]})?")),
         st.tuples(inner, inner).map(lambda two: (f"{two[0][0]} {two[1][0]}", two[0][1] + two[1][1])),
@@ -81,6 +101,37 @@ def test_mandatory_wording_must_match_exactly(text, labels):
     assert [LICENSES[number].label for number, _, _ in matches] == labels
 
 
+@pytest.mark.parametrize(
+    "text, span",
+    [
+        ("Copyright 2001 Example. You may copy this software (in any form) if you thank us in writing. Hi!", (3, 17)),
+        ("The Widget Licence: you may copy this printed work in any form if a) you thank us all in writing", (0, 20)),
+        ("You may copy this software in any form if you thank us in writing and in person", (0, 17)),
+        ("You may copy this recipe in any form if you thank us in writing", None),
+        ("You may not copy this software in any form if you thank us in writing", None),
+        ("You may copy this software in any form if you thank in writing", None),
+        ("You may copy this software in any form if you pay a large fee and you thank us in writing", None),
+    ],
+)
+def test_spdx_markup(text, span):
+    _, [matches] = TemplateAutomaton([from_spdx("widget", SPDX_MARKUP)]).search(pa.array([text]))
+    assert matches == ([(0, *span)] if span else [])
+
+
+def test_a_folder_of_spdx_templates_beside_the_built_in_ones(spark, tmp_path):
+    (tmp_path / "Widget-1.0.template.txt").write_text(SPDX_MARKUP)
+    docs = documents(spark, [ISC, "You may copy this software in any form if you thank us in writing."])
+    found = scan_licenses(docs, [*LICENSES, *read_spdx_templates(str(tmp_path))])
+    assert rows_of(found, "doc_id", "matches.label", "matched_share") == [(0, ["isc"], 1), (1, ["widget-1.0"], 1)]
+
+
+def test_a_large_catalogue_takes_memory_in_proportion_to_its_words():
+    wordings = [prose(seed, 500) for seed in range(100)]
+    automaton = TemplateAutomaton([Template("test", wording) for wording in wordings])
+    assert len(pickle.dumps(automaton)) < 40 * 500 * len(wordings)
+    assert automaton.search(pa.array([f"See below. {wordings[77]}"]))[1] == [[(77, 2, 502)]]
+
+
 def test_findings_in_whole_texts(spark, tmp_path):
     notices = ["CC_BY cc\nby cc byé", "cc", "by all rights", "reserved"]
     texts = [*ODD_TEXTS, *sample_texts(), *notices, f"{prose(1, 200_000)} Licensed under CC BY 4.0"]
