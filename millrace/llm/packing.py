@@ -17,6 +17,7 @@ def pack_batches(
     *,
     doc_id: str = "doc_id",
     length: str = "n_tokens",
+    ids: str | None = None,
     max_length: int = 2048,
     buckets: int = 16,
     batch_tokens: int = 65_536,
@@ -32,12 +33,15 @@ def pack_batches(
     * `bucket`, `padded_length`: its bucket, from 0, and the length to which that bucket pads;
     * `batch_id`, `slot`: its place. Both are gapless from 0, and only a bucket's last batch can be short.
 
+    If `ids` names a column of token ids, its size is taken for the `length`, and each sequence also gets its own
+    `ids`, for `pad_batches`.
+
     Within a bucket, sequences are dealt out in a random order that `seed` fixes. Only the histogram, of at most
     `max_length` rows, is collected; a crowded bucket is numbered by many tasks. An empty table gives no batches.
     """
     if not 1 <= max_length <= batch_tokens or buckets < 1:
         raise ValueError("need 1 <= max_length <= batch_tokens, and at least one bucket")
-    sequences = store(_cut_sequences(docs, doc_id, length, max_length))
+    sequences = store(_cut_sequences(docs, doc_id, length, ids, max_length))
     width = F.greatest("n_tokens", F.lit(1))
     histogram = dict(sequences.rows.groupBy(width).count().collect())
     boundaries = best_boundaries(histogram, buckets) or [max_length]
@@ -48,7 +52,7 @@ def pack_batches(
     first_batches = offsets_of(-(-sizes // capacities))
 
     bucket = F.size(F.filter(F.lit(boundaries), lambda boundary: boundary < width))
-    drawn = sequences.rows.withColumns({"bucket": bucket, "draw": F.xxhash64(F.lit(seed), "doc_id", "part")})
+    drawn = sequences.rows.withColumns({"bucket": bucket, "draw": F.xxhash64(F.lit(seed), *sequences.rows.columns)})
     ranked = OrderedLog.of(drawn, ["bucket"], ["draw"], sequences.count).with_running(rank=Running.count()).rows
     place, capacity = F.col("rank") - 1, _of_bucket(capacities)
     return ranked.select(
@@ -60,6 +64,29 @@ def pack_batches(
     )
 
 
+def pad_batches(packed: DataFrame, pad_id: int = 0) -> DataFrame:
+    """One row per batch, ready for a data loader, from sequences that `pack_batches` placed with their `ids`.
+
+    Beside `batch_id` and `padded_length` there are three arrays in the order of the slots: `doc_ids`, `lengths`
+    and `input_ids`, whose rows are filled up with `pad_id`. The token budget bounds what is gathered in one row,
+    and the padding is added only after the shuffle. An empty table gives no batches.
+    """
+
+    def padded(member: Column) -> Column:
+        missing = F.col("padded_length") - member["n_tokens"]
+        return F.concat(member["ids"], F.array_repeat(F.lit(pad_id), missing.cast("int")))
+
+    members = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", "ids")))
+    batches = packed.groupBy("batch_id", "padded_length").agg(members.alias("members"))
+    return batches.select(
+        "batch_id",
+        "padded_length",
+        F.col("members.doc_id").alias("doc_ids"),
+        F.col("members.n_tokens").alias("lengths"),
+        F.transform("members", padded).alias("input_ids"),
+    )
+
+
 def best_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """At most `buckets` ascending lengths such that padding every sequence to the next of them adds least.
 
@@ -90,15 +117,20 @@ def best_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     return boundaries[::-1]
 
 
-def _cut_sequences(docs: DataFrame, doc_id: str, length: str, max_length: int) -> DataFrame:
-    total = F.greatest(column(length).cast("bigint"), F.lit(0))
+def _cut_sequences(docs: DataFrame, doc_id: str, length: str, ids: str | None, max_length: int) -> DataFrame:
+    tokens = F.coalesce(column(ids), F.array()) if ids else F.array()
+    total = F.greatest((F.size(tokens) if ids else column(length)).cast("bigint"), F.lit(0))
     last_part = F.call_function("div", F.greatest(total - 1, F.lit(0)), F.lit(max_length))
     parts = docs.select(
-        column(doc_id).alias("doc_id"), total.alias("total"), F.sequence(F.lit(0), last_part).alias("parts")
+        column(doc_id).alias("doc_id"),
+        tokens.alias("ids"),
+        total.alias("total"),
+        F.sequence(F.lit(0), last_part).alias("parts"),
     ).withColumn("part", F.explode("parts"))
     start = F.col("part") * max_length
     rest = F.least(F.col("total") - start, F.lit(max_length))
-    return parts.select("doc_id", "part", start.alias("token_start"), rest.alias("n_tokens"))
+    own_ids = [F.slice("ids", (start + 1).cast("int"), max_length).alias("ids")] if ids else []
+    return parts.select("doc_id", "part", start.alias("token_start"), rest.alias("n_tokens"), *own_ids)
 
 
 def _of_bucket(values: Sequence[int]) -> Column:

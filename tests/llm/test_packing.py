@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.llm import queries
-from millrace.llm.packing import best_boundaries, pack_batches
+from millrace.llm.packing import best_boundaries, pack_batches, pad_batches
 from tests.support import data_folder, rows_of
 
 
@@ -51,3 +51,18 @@ def test_the_samples_lose_no_token(spark):
     folder = data_folder("sf0.001")
     packed = queries.training_batches(spark, folder).groupBy("doc_id").sum("n_tokens")
     assert rows_of(packed) == rows_of(queries.document_token_counts(spark, folder), "doc_id", "n_tokens")
+
+
+def test_padded_batches_hold_every_token_id(spark):
+    rows = [(1, None), (2, []), (None, [7]), (3, [8, 9]), (3, [8, 9]), *((n, list(range(n))) for n in range(4, 30))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, tokens array<int>")
+    packed = pack_batches(docs, ids="tokens", max_length=8, buckets=3, batch_tokens=32)
+    sequences = Counter()
+    for batch in pad_batches(packed, pad_id=-1).collect():
+        assert len(batch.input_ids) * batch.padded_length <= 32
+        for doc_id, length, ids in zip(batch.doc_ids, batch.lengths, batch.input_ids, strict=True):
+            assert ids[length:] == [-1] * (batch.padded_length - length)
+            sequences[doc_id, *ids[:length]] += 1
+    whole = [(doc_id, ids or []) for doc_id, ids in rows]
+    assert sequences == Counter((n, *ids[at : at + 8]) for n, ids in whole for at in range(0, len(ids) or 1, 8))
+    assert pad_batches(pack_batches(docs.limit(0), ids="tokens")).collect() == []
