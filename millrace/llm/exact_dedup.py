@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.llm.batches import WHITE_SPACE
 from millrace.llm.frames import carry, column, restore, text_of
 from millrace.llm.sieve import Sieve
+from millrace.operators.ranking import first_per_key
 from millrace.plans.joins import lookup
 from millrace.storage import materialize
 
@@ -29,27 +30,33 @@ def mark_exact_copies(
 
     Of each group the text with the most characters stays, and among those the one with the smallest id. Null
     and empty texts are equal. Rows that repeat one another all count in `group_size`, and share their verdict.
+    Groups are counted by partial aggregation and joined back through `lookup`, so a huge one is never gathered.
 
     Every row is returned, so an empty table stays empty. An added column replaces any of the same name.
     """
-    alone, grouped = _refine(docs, doc_id, text, normalize)
+    alone, suspects = _refine(docs, doc_id, text, normalize)
+    suspects = materialize(suspects)
+    groups = suspects.groupBy("digest").agg(F.count("*").alias("size"), F.min("precedence").alias("first"))
+    grouped, is_first = lookup(suspects, groups, ["digest"]), F.col("precedence") == F.col("first")
     alone = restore(alone, docs, keep_id=F.col("id"), group_size=F.lit(1).cast("bigint"), kept=F.lit(True))
-    return alone.union(restore(grouped, docs, **{name: F.col(name) for name in ("keep_id", "group_size", "kept")}))
+    return alone.union(restore(grouped, docs, keep_id=F.col("first.id"), group_size=F.col("size"), kept=is_first))
 
 
 def drop_exact_copies(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", normalize: Normalizer = without_white_space
 ) -> DataFrame:
-    """The rows that `mark_exact_copies` keeps, with their own columns. A repeated row stays once."""
-    alone, grouped = _refine(docs, doc_id, text, normalize)
-    return restore(alone, docs).union(restore(grouped.where("kept").dropDuplicates(["digest"]), docs))
+    """The rows that `mark_exact_copies` keeps, with their own columns. A repeated row stays once.
+
+    Texts are shuffled once at most, and each task sends on only its own best row of a group.
+    """
+    alone, suspects = _refine(docs, doc_id, text, normalize)
+    return restore(alone, docs).union(restore(first_per_key(suspects, ["digest"], "precedence"), docs))
 
 
 def _refine(docs: DataFrame, doc_id: str, text: str, normalize: Normalizer) -> tuple[DataFrame, DataFrame]:
-    """The rows that the cheap keys prove unique, and the others with their groups.
+    """The rows that the cheap keys prove unique, and the others with their `digest` and their `precedence` in a group.
 
-    Only the latter are hashed in full, and only they ever enter a shuffle with their texts. Groups are counted
-    by partial aggregation and joined back through `lookup`, so a huge one is never gathered anywhere.
+    Only the latter are hashed in full, and only they ever enter a shuffle with their texts.
     """
     rows = carry(docs, id=column(doc_id), text=text_of(text))
     content = normalize(F.col("text")).cast("binary")
@@ -62,7 +69,4 @@ def _refine(docs: DataFrame, doc_id: str, text: str, normalize: Normalizer) -> t
     suspects, alone = Sieve(survivors, F.col("id")).split(rows, F.col("id"))
     precedence = F.struct((-F.char_length("text")).alias("shortness"), F.isnull("id").alias("unnamed"), "id")
     suspects = suspects.withColumns({"digest": F.unhex(F.sha2(content, 256)), "precedence": precedence})
-    suspects = materialize(suspects.drop("id", "text"))
-    groups = suspects.groupBy("digest").agg(F.count("*").alias("group_size"), F.min("precedence").alias("first"))
-    verdict = {"keep_id": F.col("first.id"), "kept": F.col("precedence") == F.col("first")}
-    return alone, lookup(suspects, groups, ["digest"]).withColumns(verdict)
+    return alone, suspects.drop("id", "text")

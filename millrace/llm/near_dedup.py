@@ -20,6 +20,7 @@ from millrace.llm.frames import carry, column, restore, text_of
 from millrace.llm.sieve import Sieve
 from millrace.llm.similarity import Similarity, link_similar
 from millrace.operators.components import connected_components, relabel
+from millrace.operators.ranking import top_per_group
 from millrace.plans.joins import lookup
 from millrace.storage import Stored, materialize, store
 
@@ -36,7 +37,7 @@ def mark_near_copies(
     Every row is returned, so an empty table stays empty. An added column replaces any of the same name.
     """
     rows, classes = _classify(docs, similarity, doc_id, text)
-    class_id = F.when(F.isnull("label"), F.col("id")).otherwise(F.col("class_id"))
+    class_id = F.when(F.isnull("class_size"), F.col("id")).otherwise(F.col("class_id"))
     return restore(
         lookup(rows, classes, ["digest"]),
         docs,
@@ -49,16 +50,22 @@ def mark_near_copies(
 def drop_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), *, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One row of each class, the one with the smallest id, with its own columns. A repeated row stays once."""
+    """One row of each class, the one with the smallest id, with its own columns. A repeated row stays once.
+
+    Rows are shuffled once at most, and each task sends on only one row of equal texts.
+    """
     rows, classes = _classify(docs, similarity, doc_id, text)
     suspects, alone = Sieve(classes.rows, F.col("digest")).split(rows, F.col("digest"))
-    firsts = lookup(suspects, classes, ["digest"]).where(F.isnull("label") | F.col("id").eqNullSafe(F.col("class_id")))
-    firsts = firsts.withColumn("digest", F.when(F.isnull("label"), F.col("digest"))).dropDuplicates(["label", "digest"])
+    distinct = top_per_group(suspects, ["digest"], [F.asc_nulls_last("id")], 1)
+    firsts = distinct.join(classes.rows, "digest", "left").where(F.coalesce("is_first", F.lit(True)))
     return restore(alone, docs).union(restore(firsts, docs))
 
 
 def _classify(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -> tuple[DataFrame, Stored]:
-    """The carried rows with `id` and `digest`, and the class of each digest that is in a class of several rows."""
+    """The carried rows with `id` and `digest`, and a table of the digests that are in a class of several rows.
+
+    That table has the `class_id`, the `class_size`, and whether the digest `is_first`: that of the row which stays.
+    """
     rows = carry(docs, id=column(doc_id), text=text_of(text), digest=_digest(text_of(text)))
     sketched = rows.select("id", "digest", similarity.sketch(F.col("text")).alias("sketch"))
     distinct = sketched.groupBy("digest").agg(
@@ -80,13 +87,20 @@ def _classify(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -
     if (links := _remaining_links(spokes, texts, similarity)) is not None:
         members = relabel(members, "label", connected_components(links))
 
-    classes = members.groupBy("label").agg(F.min("id").alias("class_id"), F.sum("copies").alias("class_size"))
-    classes = classes.where(F.col("class_size") > 1)
-    return rows.drop("text"), store(lookup(members.select("label", "digest"), classes, ["label"], "inner"))
+    first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "digest")).alias("first")
+    classes = members.groupBy("label").agg(first, F.sum("copies").alias("class_size")).where(F.col("class_size") > 1)
+    classified = lookup(members.select("label", "digest"), classes, ["label"], "inner").select(
+        "digest",
+        F.col("first.id").alias("class_id"),
+        "class_size",
+        (F.col("digest") == F.col("first.digest")).alias("is_first"),
+    )
+    return rows.drop("text"), store(classified)
 
 
 def _digest(text: Column) -> Column:
-    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+    # If the digest could be null, a join on it would hash every text a second time to rule that out.
+    return F.coalesce(F.substring(F.unhex(F.sha2(text, 256)), 1, 16), F.lit(b""))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -100,10 +114,13 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _fetch_texts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `weight` and `text` of each wanted `node`. The rest of the corpus is passed over without a shuffle."""
-    wanted = store(wanted.select("digest", "node", "weight"))
-    likely, _ = Sieve(wanted.rows, F.col("digest")).split(rows.select("digest", "text"), F.col("digest"))
-    return materialize(lookup(likely, wanted, ["digest"], "inner").drop("digest").dropDuplicates(["node"]))
+    """The `weight` and `text` of each wanted `node`. The rest of the corpus is passed over without a shuffle.
+
+    Equal texts are merged first, so the join meets no hot key and needs no further shuffle of texts.
+    """
+    wanted = materialize(wanted.select("digest", "node", "weight"))
+    likely, _ = Sieve(wanted, F.col("digest")).split(rows.select("digest", "text"), F.col("digest"))
+    return materialize(likely.dropDuplicates(["digest"]).join(wanted, "digest").drop("digest"))
 
 
 def _remaining_links(spokes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame | None:

@@ -2,7 +2,10 @@
 
 import os
 import random
+import re
 from collections.abc import Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -48,6 +51,13 @@ def write_corpus(folder: Path, texts: Sequence[str | None]) -> str:
     return str(folder)
 
 
+def shuffles_of_texts(result: DataFrame) -> int:
+    """How many exchanges in the plan of an operator on `documents` move their second column, the text."""
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    return len(re.findall(r"\) Exchange\nInput .*\b(?:text|_carried_1)#", plan.getvalue()))
+
+
 def sample_texts() -> list[str]:
     return pq.read_table(f"{data_folder('sf0.001')}/documents.parquet")["text"].to_pylist()
 

@@ -4,7 +4,7 @@ from millrace.llm import queries
 from millrace.llm.exact_dedup import _refine, drop_exact_copies, mark_exact_copies, without_white_space
 from millrace.llm.sieve import SIEVE_WORDS
 from millrace.session import default_settings
-from tests.llm.corpus import ODD_TEXTS, documents, prose, write_corpus
+from tests.llm.corpus import ODD_TEXTS, documents, prose, shuffles_of_texts, write_corpus
 from tests.support import assert_matches_sql, data_folder, rows_of
 
 
@@ -29,12 +29,19 @@ def test_the_longest_text_stays_and_then_the_smallest_id(spark):
 def test_only_texts_that_agree_in_length_and_prefix_are_hashed_in_full(spark):
     start = "x" * 300
     docs = documents(spark, [start + "a", start + "b", start + "a", start + "ab", "y" * 301])
-    alone, grouped = _refine(docs, "doc_id", "text", without_white_space)
+    alone, suspects = _refine(docs, "doc_id", "text", without_white_space)
     assert rows_of(alone, "id") == [(3,), (4,)]
-    assert rows_of(grouped, "keep_id") == [(0,), (0,), (1,)]
+    digests = dict(rows_of(suspects, "precedence.id", "digest"))
+    assert list(digests) == [0, 1, 2] and digests[0] == digests[2] != digests[1]
 
 
 def test_one_row_stays_of_repeated_rows_and_ids(spark):
     rows = [(1, "a"), (1, "a"), (1, "b"), (None, "b"), (None, "c"), (None, "c")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert rows_of(drop_exact_copies(docs)) == [(None, "c"), (1, "a"), (1, "b")]
+
+
+def test_dropping_a_hot_group_shuffles_texts_once(spark, no_broadcasts):
+    kept = drop_exact_copies(documents(spark, ["other", *["the same"] * 500, "the  same"]))
+    assert shuffles_of_texts(kept) == 1
+    assert rows_of(kept) == [(0, "other"), (501, "the  same")]

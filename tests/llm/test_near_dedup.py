@@ -12,8 +12,10 @@ from millrace.llm import queries, similarity
 from millrace.llm.batches import offsets_of
 from millrace.llm.darts import WeightedSets, dart_signatures
 from millrace.llm.near_dedup import drop_near_copies, mark_near_copies
+from millrace.llm.sieve import SIEVE_WORDS
 from millrace.llm.similarity import Similarity
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, write_corpus
+from millrace.session import default_settings
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, shuffles_of_texts, write_corpus
 from tests.support import rows_of
 
 
@@ -83,4 +85,7 @@ def test_one_document_of_each_class_stays_without_broadcasts(spark, no_broadcast
     original = prose(5, 300)
     texts = [prose(6, 50), *[original] * 300, *(edited(original, 1, seed) for seed in range(200)), prose(7, 50)]
     docs = documents(spark, texts)
-    assert rows_of(drop_near_copies(docs.union(docs))) == [(number, texts[number]) for number in (0, 1, 501)]
+    with default_settings(spark, {SIEVE_WORDS.setting: "1"}):
+        kept = drop_near_copies(docs.union(docs))
+    assert shuffles_of_texts(kept) == 1
+    assert rows_of(kept) == [(number, texts[number]) for number in (0, 1, 501)]
