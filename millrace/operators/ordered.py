@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.plans.slices import KEY_HASH, SLICE, Slicing
+from millrace.plans.slices import KEY_HASH, LONG_MAX, SLICE, Slicing
 from millrace.plans.thresholds import SLICE_ROWS
 
 # A slice of a summary takes this many times the rows of the smallest slice of a log.
@@ -85,6 +85,17 @@ class OrderedLog:
         """Add aggregates over the key's rows before each row; they are null for its first row."""
         return self._with_aggregates(columns, -1)
 
+    def with_mark_count(self, name: str, is_mark: Column) -> "OrderedLog":
+        """Add how many of the key's rows up to and including each row are marks.
+
+        Unlike `with_running`, this summarises earlier slices from the marks alone, without reading the other rows.
+        """
+        so_far = F.count_if(is_mark).over(self._within_slice().rowsBetween(Window.unboundedPreceding, 0))
+        if not self._slicing.cuts:
+            return self._continue(self._labelled.withColumn(name, so_far))
+        rows = self._attach(self._placed().withColumn(name, so_far), self._earlier_marks(is_mark))
+        return self._continue(rows.withColumn(name, F.col(name) + F.coalesce("_marks", F.lit(0))).drop("_marks"))
+
     def with_previous(self, value: Column, *names: str) -> "OrderedLog":
         """Add `value` of the key's previous row as `names[0]`, of the one before as `names[1]`, and so on."""
         within = self._within_slice()
@@ -119,6 +130,20 @@ class OrderedLog:
         rows = self._attach(self._placed().withColumns(local), carried)
         return self._continue(rows.withColumns(merged).drop(*carries))
 
+    def _earlier_marks(self, is_mark: Column) -> DataFrame:
+        """For each slice of a hot key, `_marks`: the number of marks before the slice, if there are any.
+
+        A count holds up to the next slice that has marks, or else up to the slice in which the key ends.
+        """
+        across = self._across_slices()
+        counts = self._per_hot_slice(self._labelled.where(is_mark), F.count("*").alias("_marks")).withColumns(
+            {"_marks": F.sum("_marks").over(across), "_first": F.col(SLICE) + 1, "_next": F.lead(SLICE).over(across)}
+        )
+        at_key_end = self._slicing.label(counts.withColumns(dict.fromkeys(self._slicing.order, F.lit(LONG_MAX))))
+        first, last = F.col("_first"), F.coalesce("_next", SLICE)
+        reached = F.explode(F.when(first <= last, F.sequence(first, last)))
+        return at_key_end.select(*self._slicing.keys, "_marks", reached.alias(SLICE))
+
     def _earlier_tails(self, value: Column, depth: int) -> DataFrame:
         """For each slice of a hot key, `_tail`: the last `depth` values before the slice, latest first."""
         backwards = Window.partitionBy(*self._slicing.group).orderBy(*map(F.desc, self._slicing.order))

@@ -29,5 +29,5 @@ def rolling_distinct(
     markers = firsts.rows.where(~F.col("_is_null")).select(*keys, order, F.lit(0).alias("_is_row"))
     merged = rows.withColumn("_is_row", F.lit(1)).unionByName(markers, allowMissingColumns=True)
     log = OrderedLog.of(merged, keys, (order, "_is_row"), total=firsts.count + (firsts.totals["rows"] or 0))
-    counted = log.with_running(**{name: Running.sum(1 - F.col("_is_row"))}).rows
+    counted = log.with_mark_count(name, F.col("_is_row") == 0).rows
     return counted.where(F.col("_is_row") == 1).drop("_is_row")

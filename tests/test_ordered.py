@@ -125,3 +125,18 @@ def test_sliding_count_windows_fire_before_they_are_full(spark, tiny_slices, siz
 def test_an_unfinished_count_window_is_left_out(spark):
     windows = tumbling_count_windows(from_collection(spark, range(1, 8), "value int"), 3, total=F.sum("value"))
     assert rows_of(windows) == [(1, 6), (2, 15)]
+
+
+@pytest.mark.parametrize("keys", [(), ("key",)])
+def test_a_distinct_count_carries_across_slices_without_new_values(spark, tiny_slices, keys):
+    def value_at(seq: int) -> int | None:
+        return None if seq < 200 else seq % 7 if 700 <= seq < 730 else 0
+
+    log = [(seq, "rare" if seq % 50 == 0 else "hot" if seq % 2 else None, value_at(seq)) for seq in range(1200)]
+    seen, expected = {}, []
+    for seq, key, value in log:
+        values = seen.setdefault(key if keys else None, set())
+        values |= {value} - {None}
+        expected.append((seq, len(values)))
+    counted = rolling_distinct(spark.createDataFrame(log, "seq bigint, key string, value int"), "value", "kinds", keys)
+    assert rows_of(counted, "seq", "kinds") == expected

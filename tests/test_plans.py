@@ -46,6 +46,11 @@ def test_a_scan_of_the_whole_log_uses_every_task(spark):
     assert re.search(r"Exchange shufflepartitionidpassthrough\(.*, 8\)", plan)
 
 
+def test_a_running_distinct_count_summarises_its_slices_without_the_log(spark):
+    plan = plan_of(traffic.unique_visitors_running(spark, data_folder("sf0.01")))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*behavior#", plan)) == 1
+
+
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     root = SharedPath(spark, spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
