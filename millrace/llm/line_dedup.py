@@ -9,7 +9,7 @@ from millrace.storage import materialize
 
 
 def drop_site_boilerplate(
-    pages: DataFrame, *, host: str = "host", text: str = "text", max_share: float = 0.1, min_pages: int = 3
+    pages: DataFrame, *, host: str = "host", text: str = "text", max_share: float = 0.01, min_pages: int = 3
 ) -> DataFrame:
     """Add `clean_text`, `n_lines` and `n_dropped`, dropping lines found on over `max_share` of their host's pages.
 
@@ -18,6 +18,9 @@ def drop_site_boilerplate(
     always stay. Every row is a page, so repeated rows and empty texts count in their host's total. Pages with a
     null or empty host belong to no site and are left as they are. A null or empty text has no lines.
 
+    A large site rotates through dozens of menus and banners, each on only a few pages in a hundred, so `max_share`
+    has to lie below that. Lines of an article that the site repeats as often go with them.
+
     No page is ever regrouped from its lines. Each is joined with its site's list of boilerplate, which cannot be
     longer than the site's average page divided by `max_share`, however many pages the site has.
 

@@ -20,7 +20,7 @@ WITH stripped AS (
 ), boilerplate AS (
     SELECT host, line FROM lines WHERE host <> ''
     GROUP BY host, line, host_pages
-    HAVING count(DISTINCT page_id) >= 3 AND count(DISTINCT page_id) / host_pages > 0.1
+    HAVING count(DISTINCT page_id) >= 3 AND count(DISTINCT page_id) / host_pages > 0.01
 ), kept AS (
     SELECT page_id, string_agg(line, chr(10) ORDER BY place) AS clean_text, count(*) AS n_kept
     FROM lines ANTI JOIN boilerplate USING (host, line)

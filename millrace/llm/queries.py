@@ -49,7 +49,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of each web page without the lines that over a tenth of its host's pages show."""
+    """The text of each web page without the lines that over 1% of its host's pages, and at least three, show."""
     pages = read_table(spark, folder, "pages")
     texts = pages.select("page_id", host_of(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text"))
     return drop_site_boilerplate(materialize(texts)).drop("text")

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from millrace.llm import queries
+from millrace.llm.frames import read_table
 from millrace.llm.line_dedup import drop_site_boilerplate
 from millrace.llm.web import visible_text
 from tests.support import assert_matches_sql, data_folder, rows_of
@@ -20,6 +21,31 @@ def test_samples_match_sql(spark):
     assert not result.where("n_dropped > 0").isEmpty()
 
 
+def test_the_largest_host_loses_its_menus_ads_and_footers_and_keeps_its_articles(spark):
+    folder = data_folder("sf0.1")
+    result = queries.pages_without_boilerplate(spark, folder)
+    largest = result.groupBy("host").count().orderBy(F.desc("count")).first().host
+    pages = result.where(F.col("host") == largest).join(read_table(spark, folder, "pages"), "page_id")
+
+    def share_kept(element: str) -> float:
+        shown = visible_text(F.regexp_extract("html", f"(?s){element}", 0))
+        texts = rows_of(pages.select(shown, "clean_text"))
+        kept = [line in clean.split("\n") for text, clean in texts for line in text.split("\n") if line]
+        return sum(kept) / len(kept)
+
+    assert share_kept("<nav>.*?</nav>") < 0.1
+    assert share_kept('<div class="ad">.*?</div>') < 0.15
+    assert share_kept("<footer>.*?</footer>") < 0.15
+    assert share_kept("<article>.*?</article>") > 0.9
+
+
+def test_rotating_templates_go_from_a_large_host_while_a_small_one_keeps_its_text(spark):
+    large = [("large", f"menu {n % 60}\nown {n}\nquote {n // 6}") for n in range(600)]
+    small = [("small", f"own {n}\nquote {n // 2}") for n in range(4)]
+    expected = [(text.partition("\n")[2], 1) for _, text in large] + [(text, 0) for _, text in small]
+    assert cleaned(spark, large + small) == expected
+
+
 def test_a_line_is_judged_by_its_share_of_its_own_hosts_pages(spark):
     pages = {
         ("a", "menu\nhalf\n\none\nmenu"): ("half\n\none", 2),
