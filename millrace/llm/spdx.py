@@ -3,14 +3,17 @@
 import re
 from pathlib import Path
 
-from millrace.llm.templates import REPLACEABLE_WORDS, Template, words_of
+from millrace.llm.templates import Template, words_of
 
 _FILE_ENDING = ".template.txt"
 _RULE = re.compile(r"(<<(?:beginOptional|endOptional|var)\b.*?>>(?!>))", re.DOTALL)
 _VARIABLE = re.compile(r'original="(.*)";\s*match="(.*?)"\s*(?:;|>>$)', re.DOTALL)
 _CHOICE = re.compile(r"[\w\s|,'/-]+")
-_ANY_TEXT = re.compile(r"\.(?:[*+]|\{\d+,(\d*)\})")
-_CHARACTERS_PER_WORD = 5
+_ANY_TEXT = re.compile(r"(?<!\\)\.(?:[*+]|\{\d+,(\d*)\})")
+_GAP = re.compile(r"""(?:\\[s\W]|[\s,:;'"/-])[*+?]?""")
+_GROUPING = {"(": "{", "(?:": "{", "|": "|", ")": "}", ")?": "|}"}
+# Free text, gaps, whole words whose last letter may be optional, and groups that do not cut through a word.
+_PATTERN_PART = re.compile(rf"{_ANY_TEXT.pattern}\??|{_GAP.pattern}|\w++\??+(?![\w(]|\)\??[\w(])|\((?:\?:)?|\)\??|\|")
 
 
 def read_spdx_templates(folder: str) -> list[Template]:
@@ -49,16 +52,29 @@ def from_spdx(label: str, markup: str) -> Template:
 
 
 def _variable(rule: str) -> str:
-    """A choice between plain wordings stays one. Any other pattern only sets how many words may stand there."""
+    """Plain wordings and free text keep their meaning. Any other pattern allows as many words as the original has."""
     if not (fields := _VARIABLE.search(rule)):
         raise ValueError(f"a variable needs an original and a match: {rule}")
-    usual, pattern = len(words_of(fields[1])), fields[2]
+    usual, pattern = words_of(fields[1]), fields[2]
     if _CHOICE.fullmatch(pattern):
         return f"{{{pattern}}}"
-    limit = usual
-    if free := _ANY_TEXT.fullmatch(pattern):
-        limit = usual + REPLACEABLE_WORDS
-        if free[1]:
-            limit = min(limit, int(free[1]) // _CHARACTERS_PER_WORD)
-    region = f"<variable:{max(limit, usual, 1)}>"
-    return f"[{region}]" if not usual or pattern.startswith((".*", ".{0,")) else region
+    if _ANY_TEXT.search(pattern):
+        return f"{{{' '.join(usual)} | {_with_free_text(pattern)}}}"
+    return f"<variable:{len(usual)}>" if usual else "[<variable:1>]"
+
+
+def _with_free_text(pattern: str) -> str:
+    """The markup for a pattern that holds free text. If words cannot express the rest, all of it is free."""
+    parts = [part[0] for part in _PATTERN_PART.finditer(pattern)]
+    return " ".join(map(_pattern_part, parts)) if "".join(parts) == pattern else "[<variable>]"
+
+
+def _pattern_part(part: str) -> str:
+    if free := _ANY_TEXT.match(part):
+        region = f"<variable:{free[1]} characters>" if free[1] else "<variable>"
+        return f"[{region}]" if part.startswith((".*", ".{0,")) else region
+    if part in _GROUPING:
+        return _GROUPING[part]
+    if _GAP.fullmatch(part):
+        return ""
+    return f"{{{part[:-1]} | {part[:-2]}}}" if part.endswith("?") else part

@@ -1,28 +1,30 @@
 """Wording templates, compiled into one automaton over words.
 
 In a template, `[...]` is optional, `{... | ...}` is one of several wordings, and `<name>` is replaceable by any
-one to `REPLACEABLE_WORDS` words; `<name:3>` sets a limit of its own. Regions may be nested. All other words are
-mandatory and must match exactly. Words are runs of ASCII letters, digits and non-ASCII characters; the case of
-A-Z, punctuation and line breaks do not matter, so a notice also matches inside a block of comments.
+number of words, from one up. `<name:3>` limits the words, and `<name:20 characters>` their length with single
+spaces between them. Regions may be nested. All other words are mandatory and must match exactly. Words are runs of
+ASCII letters, digits and non-ASCII characters; the case of A-Z, punctuation and line breaks do not matter, so a
+notice also matches inside a block of comments.
 """
 
+import math
 import re
 import string
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from millrace.llm.batches import Words, byte_class, bytes_of
-
-REPLACEABLE_WORDS = 16
+from millrace.llm.batches import Words, byte_class, bytes_of, offsets_of
 
 _WORD_BYTES = byte_class((string.digits + string.ascii_lowercase).encode() + bytes(range(0x80, 0x100)))
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _MARKUP = re.compile(rb"<[^<>]*>|[][{|}<>]|" + _WORD.pattern)
-_OWN_LIMIT = re.compile(rb":([1-9][0-9]*)>")
+_OWN_LIMIT = re.compile(rb":([1-9][0-9]*)( characters)?>")
 _CLOSING = {b"[": b"]", b"{": b"}"}
 _REMEMBERED_STEPS = 100_000
 
@@ -53,6 +55,7 @@ class TemplateAutomaton:
     """The position automaton (Glushkov, 1961) of all templates. A state is the set of positions just read.
 
     Position 0 is the start, and every word of a template has one more, so memory follows the templates' length.
+    An open region, which is one without a limit in words, is a single position that reads word after word.
     Words that no template holds share the code after the last of the vocabulary.
     """
 
@@ -61,19 +64,25 @@ class TemplateAutomaton:
         self._follows: list[tuple[int, ...]] = [()]
         self._reads = [_ANY_WORD]
         self._template_ending_at: dict[int, int] = {}
+        self._room: dict[int, float] = {}
+        self._regions_of: list[list[int]] = []
         for number, template in enumerate(templates):
+            first = len(self._reads)
             tokens = iter([*_MARKUP.findall(template.markup.encode().lower()), None])
             whole = self._compile(tokens, until=None)
             if whole.optional or any(self._reads[position] == _ANY_WORD for position in whole.first):
                 raise ValueError(f"the template for {template.label} needs mandatory words, and fixed ones to open it")
             self._follows[0] += tuple(whole.first)
             self._template_ending_at |= dict.fromkeys(whole.last, number)
+            self._regions_of.append([position for position in range(first, len(self._reads)) if position in self._room])
         self._steps: dict[tuple[_Positions, int], tuple[_Positions, set[int]]] = {}
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, list[list[tuple[int, int, int]]]]:
         """Each text's number of words, and its matches as template number, first word and the word after the last.
 
         From each start a template takes its longest match, and of matches that end alike the earliest stays.
+        An open region ends once its template is complete, and passes to a later match that reaches it, so that two
+        notices do not merge with the text between them.
         """
         data, offsets = bytes_of(texts)
         words = Words.split(np.frombuffer(data.tobytes().lower(), np.uint8), offsets, _WORD_BYTES)
@@ -81,18 +90,56 @@ class TemplateAutomaton:
         codes = known.fill_null(len(self._vocabulary)).to_numpy().astype(np.int64)
         starts = self._openings(codes)
 
+        lengths = pc.utf8_length(words.values.cast(pa.large_string(), safe=False)).to_numpy()
+        code_at, column_at, bounds = memoryview(codes), memoryview(offsets_of(lengths + 1)), words.offsets.tolist()
+        owners = np.searchsorted(bounds[1:], starts, "right").tolist()
+
         found: list[dict[tuple[int, int], tuple[int, int, int]]] = [{} for _ in range(len(texts))]
-        code_at, bounds = memoryview(codes), words.offsets.tolist()
-        for start, owner in zip(starts.tolist(), np.searchsorted(bounds[1:], starts, "right").tolist()):
-            state, position, ends = _START, start, {}
-            while state and position < bounds[owner + 1]:
-                state, finished = self._step(state, code_at[position])
-                position += 1
-                ends |= dict.fromkeys(finished, position)
-            for number, end in sorted(ends.items()):
+        for owner, owned in groupby(zip(owners, starts.tolist()), itemgetter(0)):
+            ends = self._ends([start for _, start in owned], bounds[owner + 1], code_at, column_at)
+            for (start, number), end in sorted(ends.items()):
                 found[owner].setdefault((number, end), (number, start - bounds[owner], end - bounds[owner]))
         return np.diff(words.offsets), [list(matches.values()) for matches in found]
 
+    def _ends(
+        self, starts: list[int], stop: int, code_at: memoryview, column_at: memoryview
+    ) -> dict[tuple[int, int], int]:
+        """Where the matches in one text end, by start and template number.
+
+        All starts advance together and an open region has one holder at a time, so the text is read once. The
+        holder is the last to enter, which has the most room left and can go on wherever an earlier one could.
+        """
+        waiting, place, ends = starts[::-1], 0, {}
+        states: dict[int, _Positions] = {}
+        held: dict[int, tuple[int, int]] = {}
+
+        def fits(region: int, entered: int) -> bool:
+            return column_at[place + 1] - column_at[entered] - 1 <= self._room[region]
+
+        while place < stop and (states or waiting):
+            if not states or (waiting and waiting[-1] == place):
+                place = waiting.pop()
+                states[place] = _START
+            before, states, complete = states, {}, set()
+            # The earliest start comes last, and so keeps a region that several enter at the same word.
+            for start in sorted(before, reverse=True):
+                state, finished = self._step(before[start], code_at[place])
+                for region in [position for position in state if position in self._room]:
+                    held[region] = start, place
+                    if not fits(region, place):
+                        state -= {region}
+                if state:
+                    states[start] = state
+                ends |= {(start, number): place + 1 for number in finished}
+                complete |= finished
+            for region, (start, entered) in list(held.items()):
+                if fits(region, entered) and not any(region in self._regions_of[number] for number in complete):
+                    states[start] = states.get(start, frozenset()) | {region}
+                else:
+                    del held[region]
+            place += 1
+        return ends
+
     def _openings(self, codes: np.ndarray) -> np.ndarray:
         """The places whose first two words can open a template, which spares nearly all words a step in Python."""
         size = len(self._vocabulary) + 1
@@ -129,13 +176,19 @@ class TemplateAutomaton:
                 part = self._compile(tokens, _CLOSING[token])
                 part = part._replace(optional=part.optional or token == b"[")
             elif token.startswith(b"<"):
-                limit = _OWN_LIMIT.search(token)
-                part = self._any_words(int(limit[1]) if limit else REPLACEABLE_WORDS)
+                part = self._replaceable(token)
             else:
                 part = self._new_position(self._vocabulary.setdefault(token, len(self._vocabulary)))
             wording = self._join(wording, part)
         return wording
 
+    def _replaceable(self, token: bytes) -> _Fragment:
+        limit = _OWN_LIMIT.search(token)
+        if limit and not limit[2]:
+            return self._any_words(int(limit[1]))
+        self._room[len(self._reads)] = int(limit[1]) if limit else math.inf
+        return self._new_position(_ANY_WORD)
+
     def _any_words(self, limit: int) -> _Fragment:
         part = chain = self._new_position(_ANY_WORD)
         for _ in range(limit - 1):

@@ -12,7 +12,7 @@ from millrace.llm import queries
 from millrace.llm.license_wordings import LICENSES
 from millrace.llm.licenses import scan_licenses
 from millrace.llm.spdx import from_spdx, read_spdx_templates
-from millrace.llm.templates import REPLACEABLE_WORDS, Template, TemplateAutomaton
+from millrace.llm.templates import Template, TemplateAutomaton, words_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, write_corpus
 from tests.support import rows_of
 
@@ -49,15 +49,20 @@ in writing<<beginOptional>> and <<beginOptional>>also <<endOptional>>in person<<
 <<var;name="signature";original="The owner";match=".+">>"""
 
 # Pairs of markup and the regular expression of the same meaning, over words of one letter without spaces.
-WORDINGS = st.recursive(
-    st.sampled_from([("a", "a"), ("b", "b"), ("c", "c"), ("<any>", f".{{1,{REPLACEABLE_WORDS}}}"), ("<few:2>", "..?")]),
-    lambda inner: st.one_of(
+PARTS = [("a", "a"), ("b", "b"), ("c", "c"), ("<many:16>", ".{1,16}"), ("<few:2>", "..?")]
+OPEN_REGIONS = [("<any>", ".+"), ("<short:5 characters>", ".{1,3}")]
+
+
+def combined(inner: st.SearchStrategy) -> st.SearchStrategy:
+    return st.one_of(
         inner.map(lambda part: (f"[{part[0]}]", f"(?:{part[1]})?")),
         st.tuples(inner, inner).map(lambda two: (f"{two[0][0]} {two[1][0]}", two[0][1] + two[1][1])),
         st.tuples(inner, inner).map(lambda two: (f"{{{two[0][0]} | {two[1][0]}}}", f"(?:{two[0][1]}|{two[1][1]})")),
-    ),
-    max_leaves=6,
-)
+    )
+
+
+WORDINGS = st.recursive(st.sampled_from(PARTS), combined, max_leaves=6)
+OPEN_WORDINGS = st.recursive(st.sampled_from(OPEN_REGIONS + PARTS), combined, max_leaves=6)
 
 
 @given(WORDINGS, st.lists(st.text("abcd", max_size=22), min_size=1, max_size=4))
@@ -74,6 +79,58 @@ def test_the_automaton_accepts_what_the_regular_expression_does(wording, texts):
     assert automaton.search(pa.array([" ".join(text) for text in texts]))[1] == list(map(expected, texts))
 
 
+@given(OPEN_WORDINGS, st.lists(st.text("abcd", max_size=30), min_size=1, max_size=4))
+@settings(max_examples=400, deadline=None)
+def test_open_regions_miss_no_text_and_invent_no_match(wording, texts):
+    pattern = re.compile(f"a{wording[1]}b")
+    automaton = TemplateAutomaton([Template("test", f"a {wording[0]} b")])
+    for text, matches in zip(texts, automaton.search(pa.array([" ".join(text) for text in texts]))[1], strict=True):
+        assert bool(matches) == bool(pattern.search(text))
+        assert all(pattern.fullmatch(text[start:end]) for _, start, end in matches)
+
+
+def spans(text: str, templates=LICENSES) -> list[tuple]:
+    _, [matches] = TemplateAutomaton(templates).search(pa.array([text]))
+    return [(templates[number].label, start, end) for number, start, end in matches]
+
+
+@pytest.mark.parametrize("length", [17, 20_000])
+def test_a_long_list_of_holders(length):
+    text = re.sub("(?i)Example Widgets", prose(1, length), BSD.format(more=ENDORSEMENT))
+    assert spans(text) == [("bsd-3-clause", 0, len(words_of(text)))]
+
+
+def test_a_region_does_not_run_on_into_the_next_licence():
+    whole, between = BSD.format(more=ENDORSEMENT), prose(1, 100)
+    broken = whole.partition(" nor the names")[0]
+    size, rest = len(words_of(whole)), len(words_of(broken)) + 100
+    assert [span[1:] for span in spans(f"{whole} {between} {whole}")] == [(0, size), (size + 100, 2 * size + 100)]
+    assert spans(f"{broken} {between} {whole}") == [("bsd-3-clause", rest, rest + size)]
+
+
+def test_many_unfinished_notices_do_not_each_read_to_the_end():
+    notice = Template("test", "made by <holder> for you")
+    assert spans("made by us " * 30_000 + "for you", [notice]) == [("test", 89_997, 90_002)]
+
+
+@pytest.mark.parametrize(
+    "pattern, holders, matches",
+    [
+        (".+", "x " * 6000, True),
+        (".*", "", True),
+        (".{0,5000}", "é " * 2499 + "xx", True),
+        (".{0,5000}", "é " * 2499 + "xxx", False),
+        (r"(the\s+makers?\s+of.+alike)|(us)", "the maker of " + "x " * 50 + "alike", True),
+        (r"(the\s+makers?\s+of.+alike)|(us)", "no maker of x alike", False),
+        ("[A-Z].+", "X " * 50, True),
+    ],
+    ids=["unbounded", "empty", "at the bound", "beyond it", "within wording", "other wording", "character class"],
+)
+def test_an_spdx_variable_runs_to_its_own_bound(pattern, holders, matches):
+    markup = f'You must thank <<var;name="owner";original="us";match="{pattern}">> in writing.'
+    assert bool(spans(f"You must thank {holders} in writing.", [from_spdx("widget", markup)])) == matches
+
+
 @pytest.mark.parametrize("markup", ["", "[only optional]", "<anything> first", "open [bracket", "stray } brace"])
 def test_unusable_templates_are_refused(markup):
     with pytest.raises(ValueError):
