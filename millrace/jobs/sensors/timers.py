@@ -13,7 +13,13 @@ from millrace.sinks.tables import publish
 from millrace.streaming.clock import clock_results, wait_for_clock
 from millrace.streaming.delivery import Delivery
 from millrace.streaming.job import REPLAY, StreamJob, StreamOptions
-from millrace.streaming.timers import TimerHandler, continue_with_timers, fire_first_row_timers, with_first_row_timers
+from millrace.streaming.timers import (
+    TimerHandler,
+    continue_with_timers,
+    fire_first_row_timers,
+    fire_silence_timers,
+    with_first_row_timers,
+)
 from millrace.streaming.windows import EventTime
 
 _NEVER_HEARD = (None, None, [])
@@ -81,12 +87,17 @@ def sensor_silence_alerts(
     """Alert on a stream when a sensor stays silent for `silence` seconds of all sensors' event time.
 
     The caller's `logic` and `on_timer` may set, cancel and answer timers as `continue_with_timers` describes.
+    Without either, no reading passes through Python.
     """
+    is_default = logic is None and on_timer is report_silence
     job, logic = StreamJob(spark, output, options), logic or silence_logic(silence)
-    state = job.keyed_rows(SENSOR, logic.has_state())
+    state = job.keyed_rows(SENSOR, None if is_default else logic.has_state())
 
     def alerts(delivery: Delivery) -> DataFrame:
-        return continue_with_timers(EventTime.of(delivery, delivery.rows), state, logic, on_timer)
+        clock = EventTime.of(delivery, delivery.rows)
+        if is_default:
+            return fire_silence_timers(clock, state, silence)
+        return continue_with_timers(clock, state, logic, on_timer)
 
     readings = stream_readings(job, source, "seq", "id", "ts", optional=["vc"])
     return job.append_results(readings, alerts, "alerts", flush=True)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.conditions import present
+from millrace.operators.ordered import OrderedLog, Running
 from millrace.operators.process import STATE, KeyedLogic, Shortcut, resume_by_key
 from millrace.operators.timers import with_fired_seq
 from millrace.plans.slices import LONG_MAX
@@ -45,6 +46,40 @@ def fire_first_row_timers(delivery: Delivery, time: str = "ts", order: str = "se
     return fired.withColumn("fired_seq", F.when(passed_by(before), F.col("first_seq")).otherwise(F.col("fired_seq")))
 
 
+def fire_silence_timers(clock: EventTime, state: KeyedRows, silence: int, order: str = "seq") -> DataFrame:
+    """The timers that fire in one delivery, where a key's newest row replaces its timer by one `silence` later.
+
+    Returns `set_seq`, the keys, `deadline_ts` and `at_end`. The state is each key's last timer, and only pending
+    ones are carried. All rows must have a time.
+    """
+    delivery, keys = clock.delivery, state.keys
+    deadline, is_pending = F.col("timer.deadline_ts"), F.col("timer.is_pending")
+
+    def latest(timers: DataFrame) -> DataFrame:
+        return timers.groupBy(*keys).agg(F.max("timer").alias("timer"))
+
+    # The largest timer of a key is the one in force: it has the latest deadline, and was the first to be set for it.
+    rank = F.bitwise_not(order).alias("rank")
+    own = F.struct((F.col(clock.time) + silence).alias("deadline_ts"), rank, F.lit(True).alias("is_pending"))
+    rows = clock.rows.select(*keys, order, "watermark", own.alias("timer"))
+    if delivery.is_last:
+        fired = delivery.with_recalled("timers", rows.select(*keys, "timer"))
+    else:
+        if (recalled := state.recall(delivery, delivery.rows)) is not None:
+            standing = F.col("timer").withField("is_pending", ~clock.had_reached(deadline))
+            rows = rows.unionByName(recalled.withColumn("timer", standing), allowMissingColumns=True)
+        met = OrderedLog.of(materialize(rows), keys, [order]).with_earlier(replaced=Running.max(F.col("timer"))).rows
+        setters = materialize(met.where(F.isnull("replaced") | (F.col("timer") > F.col("replaced"))))
+        state.save(delivery, latest(setters))
+        waiting = materialize(latest(delivery.with_recalled("timers", setters)).where(is_pending))
+        delivery.carry("timers", waiting.where(~clock.has_reached(deadline)))
+        replaced = setters.select(*keys, F.col("replaced").alias("timer"), "watermark")
+        fired_first = replaced.where(is_pending & (deadline <= F.col("watermark"))).drop("watermark")
+        fired = fired_first.union(waiting.where(clock.has_reached(deadline)))
+    set_seq = F.bitwise_not("timer.rank").alias("set_seq")
+    return fired.select(set_seq, *keys, deadline, F.lit(delivery.is_last).alias("at_end"))
+
+
 def continue_with_timers(
     clock: EventTime, state: KeyedRows, logic: KeyedLogic, on_timer: TimerHandler, order: str = "seq"
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from millrace.jobs import ingest, orders, sensors, traffic, words
 from millrace.logs import ORDERS, RECEIPTS, SENSOR_READINGS
 from millrace.sinks.tables import AppendTable
 from millrace.storage import SharedPath
-from millrace.streaming import keyed
+from millrace.streaming import keyed, timers
 from millrace.streaming.delivery import Delivery
 from millrace.streaming.history import History
 from millrace.streaming.job import StreamOptions
@@ -78,6 +78,17 @@ def test_only_pending_timers_are_carried(feed):
     assert feed.state("carried/1/timers", "id") == [("b",)]
 
 
+def test_default_silence_alerts_need_no_callbacks_and_carry_only_pending_timers(feed, monkeypatch):
+    monkeypatch.delattr(timers, "_firing_timers")
+    feed.deliver(SENSOR_READINGS, ("a", 1, 0), ("b", 6, 0), ("c", 6, 0))
+    assert feed.run(sensors.sensor_silence_alerts) == [(1, "a", 6, False)]
+    feed.deliver(SENSOR_READINGS, ("b", 6, 0), ("c", 11, 0), ("a", 2, 0), ("b", 7, 0))
+    fired = [(1, "a", 6, False), (2, "b", 11, False), (6, "a", 7, False)]
+    assert feed.run(sensors.sensor_silence_alerts) == fired
+    assert feed.state("carried/1/timers", "id") == [("b",), ("c",)]
+    assert feed.run(sensors.sensor_silence_alerts, "finish") == sorted([*fired, (5, "c", 16, True), (7, "b", 12, True)])
+
+
 def test_snapshots_forget_settled_keys(feed, monkeypatch):
     monkeypatch.setattr(keyed, "_SNAPSHOT_EVERY", 2)
     feed.deliver(ORDERS, (1, "pay", "t", 0), (2, "pay", "u", 0))
