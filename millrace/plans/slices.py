@@ -109,7 +109,9 @@ class Slicing:
         for height in reversed(range(len(self.cuts).bit_length())):
             level = self.cuts[2**height - 1 :: 2 ** (height + 1)]
             rows = rows.withColumn(SLICE, F.expr(f"{SLICE} * 2 + if({self._is_beyond(level)}, 1, 0)"))
-        return rows
+        # Each step names the one before several times. To plan a join or filter on the slice, Spark would write them
+        # out as one expression of exponential size. It leaves an exploded column alone, and the steps stay compiled.
+        return rows.withColumn(SLICE, F.explode(F.array(SLICE)))
 
     def distribute(self, labelled: DataFrame) -> DataFrame:
         """Give every slice a task of its own."""
