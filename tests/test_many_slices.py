@@ -8,8 +8,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from millrace.jobs import sensors
-from millrace.logs import SENSOR_READINGS
+from millrace.jobs import sensors, traffic
+from millrace.logs import SENSOR_READINGS, USER_BEHAVIOR
 from millrace.plans.slices import SLICE, Slicing
 from millrace.session import shuffle_partitions
 from tests.support import plan_of, rows_of, write_log
@@ -40,3 +40,10 @@ def test_forecasts_of_a_busy_sensor(spark, tmp_path):
     expected = [(n, "busy", n % 150, (n - 1) % 150, 4 * n >= 2700) for n in range(3, ROWS)]
     assert [row[:-1] for row in forecasts] == expected
     assert all(0 <= row[-1] <= 200 for row in forecasts)
+
+
+def test_visits_of_a_busy_visitor(spark, tmp_path):
+    events = [(n, 1, n % 7, 1, "pv" if n % 2 else "cart", 1800 * n + n // 100) for n in range(ROWS)]
+    write_log(tmp_path / "user_behavior.parquet", USER_BEHAVIOR, events, ["seq", *USER_BEHAVIOR.fields])
+    expected = [(1, events[n][-1], events[n + 99][-1], 100, 50, 7) for n in range(0, ROWS, 100)]
+    assert rows_of(traffic.visitor_sessions(spark, str(tmp_path))) == expected
