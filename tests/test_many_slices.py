@@ -8,8 +8,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from millrace.jobs import sensors, traffic
-from millrace.logs import SENSOR_READINGS, USER_BEHAVIOR
+from millrace.jobs import logins, sensors, traffic
+from millrace.logs import AD_CLICKS, LOGINS, SENSOR_READINGS, USER_BEHAVIOR
 from millrace.plans.slices import SLICE, Slicing
 from millrace.session import shuffle_partitions
 from tests.support import plan_of, rows_of, write_log
@@ -47,3 +47,17 @@ def test_visits_of_a_busy_visitor(spark, tmp_path):
     write_log(tmp_path / "user_behavior.parquet", USER_BEHAVIOR, events, ["seq", *USER_BEHAVIOR.fields])
     expected = [(1, events[n][-1], events[n + 99][-1], 100, 50, 7) for n in range(0, ROWS, 100)]
     assert rows_of(traffic.visitor_sessions(spark, str(tmp_path))) == expected
+
+
+def write_busy_logins(folder) -> list[int]:
+    """One user tries every second and succeeds every fifth time. Returns the attempts that raise an alert."""
+    attempts = [(n, 1, "192.0.2.1", "fail" if n % 5 else "success", n) for n in range(ROWS)]
+    write_log(folder / "login_log.parquet", LOGINS, attempts, ["seq", *LOGINS.fields])
+    return [n for n in range(ROWS) if n % 5 > 1]
+
+
+def test_the_watch_list_with_a_busy_user(spark, tmp_path):
+    alerts = write_busy_logins(tmp_path)
+    clicks = [(n, 1, 7, "north", "town", n) for n in range(103)]
+    write_log(tmp_path / "ad_click_log.parquet", AD_CLICKS, clicks, ["seq", *AD_CLICKS.fields])
+    assert rows_of(logins.suspicious_users(spark, str(tmp_path))) == [(1, len(alerts), 1, 3, True)]
