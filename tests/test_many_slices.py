@@ -8,10 +8,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from millrace.jobs import logins, sensors, traffic
-from millrace.logs import AD_CLICKS, LOGINS, SENSOR_READINGS, USER_BEHAVIOR
+from millrace.jobs import logins, sensors, traffic, words
+from millrace.logs import AD_CLICKS, LOGINS, SENSOR_READINGS, TEXT_LINES, USER_BEHAVIOR
 from millrace.plans.slices import SLICE, Slicing
 from millrace.session import shuffle_partitions
+from millrace.streaming.job import StreamOptions
 from tests.support import plan_of, rows_of, write_log
 
 ROWS = 900
@@ -61,3 +62,9 @@ def test_the_watch_list_with_a_busy_user(spark, tmp_path):
     clicks = [(n, 1, 7, "north", "town", n) for n in range(103)]
     write_log(tmp_path / "ad_click_log.parquet", AD_CLICKS, clicks, ["seq", *AD_CLICKS.fields])
     assert rows_of(logins.suspicious_users(spark, str(tmp_path))) == [(1, len(alerts), 1, 3, True)]
+
+
+def test_running_counts_of_a_frequent_word(spark, tmp_path):
+    write_log(tmp_path / "text_lines.parquet", TEXT_LINES, [(n, "la la la") for n in range(ROWS // 3)], ["seq", "line"])
+    counts = words.word_count_running(spark, str(tmp_path), options=StreamOptions(deliveries=1))
+    assert rows_of(counts) == [(n // 3, n % 3, "la", n + 1) for n in range(ROWS)]
