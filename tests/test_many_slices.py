@@ -68,3 +68,8 @@ def test_running_counts_of_a_frequent_word(spark, tmp_path):
     write_log(tmp_path / "text_lines.parquet", TEXT_LINES, [(n, "la la la") for n in range(ROWS // 3)], ["seq", "line"])
     counts = words.word_count_running(spark, str(tmp_path), options=StreamOptions(deliveries=1))
     assert rows_of(counts) == [(n // 3, n % 3, "la", n + 1) for n in range(ROWS)]
+
+
+def test_failed_logins_of_a_busy_user(spark, tmp_path):
+    expected = [(n, 1, "192.0.2.1", n, n - 1, n - 1) for n in write_busy_logins(tmp_path)]
+    assert rows_of(logins.login_failures(spark, str(tmp_path))) == expected
