@@ -73,3 +73,9 @@ def test_running_counts_of_a_frequent_word(spark, tmp_path):
 def test_failed_logins_of_a_busy_user(spark, tmp_path):
     expected = [(n, 1, "192.0.2.1", n, n - 1, n - 1) for n in write_busy_logins(tmp_path)]
     assert rows_of(logins.login_failures(spark, str(tmp_path))) == expected
+
+
+def test_failed_logins_of_a_busy_user_on_a_stream(spark, tmp_path):
+    expected = [(n, 1, n, n - 1) for n in write_busy_logins(tmp_path)]
+    alerts = logins.login_failures_stream(spark, str(tmp_path), options=StreamOptions(deliveries=2))
+    assert rows_of(alerts) == expected
